@@ -1,0 +1,59 @@
+"""Put names and values into SQL expressions safely.
+
+Tables here are wide and their columns come from the data, so expressions are composed as text:
+a projection then reaches the JVM in one piece instead of operator by operator.
+"""
+
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta, timezone
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# `$` is escaped because Spark substitutes `${...}` before it parses an expression.
+_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+
+
+def quoted(name: str) -> str:
+    """A column or table name as an identifier, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def listed(names: Iterable[str]) -> str:
+    """Names as a comma-separated list of identifiers."""
+    return ", ".join(map(quoted, names))
+
+
+def literal(value: str | int | float | date | datetime | timedelta | None) -> str:
+    """A Python value as a literal. A datetime becomes a timestamp without zone, meaning UTC."""
+    match value:
+        case None:
+            return "NULL"
+        case str():
+            return f"'{value.translate(_ESCAPES)}'"
+        case datetime():
+            utc = value.astimezone(timezone.utc).replace(tzinfo=None) if value.tzinfo else value
+            return f"TIMESTAMP_NTZ '{utc.isoformat(' ')}'"
+        case date():
+            return f"DATE '{value.isoformat()}'"
+        case timedelta():
+            return f"INTERVAL '{value.total_seconds():.6f}' SECOND"
+        case int() | float():
+            return repr(value)
+    raise TypeError(f"no SQL literal for {type(value).__name__}")
+
+
+def one_of(value: str, choices: Iterable) -> str:
+    """Whether `value` is among the Python values `choices`, of which there may be none."""
+    options = ", ".join(map(literal, choices))
+    return f"({value} IN ({options}))" if options else "false"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """Evaluate a costly `value` once, for a `body` that uses it several times as `name`."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def exprs(*texts: str) -> list[Column]:
+    """Expressions as columns, for `groupBy` and `agg`."""
+    return [F.expr(text) for text in texts]
