@@ -1,0 +1,10 @@
+WITH {{change_log}}
+SELECT TIMESTAMP '2024-03-16' AS loaded_at, op,
+       strftime(updated, '%Y-%m-%d %H:%M:%S.%f') AS updated,
+       workorder_id::VARCHAR AS workorder_id, account_id::VARCHAR AS account_id,
+       parent_id::VARCHAR AS parent_id, status, priority::VARCHAR AS priority,
+       amount::VARCHAR AS amount, billable::VARCHAR AS billable, due_date::VARCHAR AS due_date,
+       strftime(created_at, '%Y-%m-%d %H:%M:%S.%f') AS created_at,
+       site_code, invoice_no, notes, channel,
+       CASE WHEN landed_at < TIMESTAMP '2024-03-09' THEN 'historic' ELSE 'refresh' END AS load_path
+FROM log
