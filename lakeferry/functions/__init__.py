@@ -1 +1 @@
-"""Builders of Spark SQL expressions, for `selectExpr`, `where` and `expr`."""
+"""Column expressions. All of them run in the JVM."""

@@ -1,8 +1,11 @@
 """Arithmetic on timestamps without zone that doesn't depend on the session's time zone."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 
-from lakeferry.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lakeferry.functions.columns import floor_div
 
 MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
@@ -13,27 +16,33 @@ EPOCH = datetime(1970, 1, 1)
 
 def utc_now() -> datetime:
     """The present in UTC, without zone like every timestamp in the tables."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+def instant(at: datetime | None) -> Column:
+    """A datetime as a UTC timestamp without zone. `lit` would apply the machine's zone."""
+    if at and at.tzinfo:
+        at = at.astimezone(UTC).replace(tzinfo=None)
+    return F.lit(at.isoformat() if at else None).cast("timestamp_ntz")
 
 
-def elapsed(start: str, end: str, unit: timedelta = MICROSECOND) -> str:
+def elapsed(start: Column, end: Column, unit: timedelta = MICROSECOND) -> Column:
     """Whole units from `start` to `end`, rounded down also where `end` is the earlier."""
-    micros = f"((({end}) - ({start})) DIV {literal(MICROSECOND)})"
-    size = unit // MICROSECOND
-    return micros if size == 1 else f"(({micros} - pmod({micros}, {size})) DIV {size})"
+    micros = F.call_function("div", end - start, F.lit(MICROSECOND))
+    return micros if unit == MICROSECOND else floor_div(micros, unit // MICROSECOND)
 
 
-def since_epoch(instant: str, unit: timedelta = MICROSECOND) -> str:
+def since_epoch(timestamp: Column, unit: timedelta = MICROSECOND) -> Column:
     """Unix time in whole units."""
-    return elapsed(literal(EPOCH), instant, unit)
+    return elapsed(instant(EPOCH), timestamp, unit)
 
 
-def period_start(instant: str, period: timedelta) -> str:
-    """The start of the period, counted from midnight, that holds `instant`."""
-    into_period = f"pmod({since_epoch(instant)}, {period // MICROSECOND})"
-    return f"({instant} - {literal(MICROSECOND)} * {into_period})"
+def period_start(timestamp: Column, period: timedelta) -> Column:
+    """The start of the period, counted from midnight, that holds `timestamp`."""
+    into_period = F.pmod(since_epoch(timestamp), F.lit(period // MICROSECOND))
+    return timestamp - F.lit(MICROSECOND) * into_period
 
 
-def in_utc(zoned: str) -> str:
+def in_utc(zoned: Column) -> Column:
     """A timestamp with zone as the reading of a UTC clock."""
-    return f"({literal(EPOCH)} + {literal(MICROSECOND)} * unix_micros({zoned}))"
+    return instant(EPOCH) + F.lit(MICROSECOND) * F.unix_micros(zoned)

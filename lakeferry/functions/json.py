@@ -1,116 +1,167 @@
-"""Strict JSON reading in the JVM: whole bodies only, keys in any case, kinds never coerced.
+"""Strict JSON reading: whole bodies only, keys in any case, and no coercion between kinds.
 
-A *document* is a struct of two arrays: an object's lower-cased keys and its values as variants.
+Spark's own JSON functions ignore text after the first value, match keys by case, and read "12" as
+a number. The functions here close those gaps. Single JSON values are passed around as variants.
 """
 
-from lakeferry.functions.sql import let, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+from lakeferry.functions.columns import let
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OBJECT = "map<string,variant>"
+# A JSON string with its quotes.
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# The significant decimal digits that a double always holds.
+_DOUBLE_DIGITS = 15
+
+
+def is_object(body: Column) -> Column:
+    """Whether a body is one JSON object from start to end."""
+    return _parse_whole(body, "struct<end:string>").isNotNull()
+
+
+def members(body: Column) -> Column:
+    """A body that is one JSON object as a map from its exact keys to variants, else null."""
+    return _parse_whole(body, _OBJECT)
 
 
-def members(body: str) -> str:
-    """The keys and values of a body that is one JSON object from start to end, else null.
+def document(body: Column) -> Column:
+    """A body that is one JSON object as its lower-cased `names` and their `items`, else null.
 
-    Spark stops reading after the first value. So the body is put in an array before a marker
-    made from its own hash, which is the second element only if nothing trails the object.
+    These are two arrays and not a map, as keys that differ only in case would fail the job there.
     """
-    marker = f"CAST(xxhash64({body}) AS string)"
-    guarded = f"""concat('[', {body}, ',{{"', {marker}, '":0}}]')"""
-    parsed = f"from_json({guarded}, 'array<map<string,variant>>', map({_STRICT}))"
-    return let("pair", parsed, f"IF(map_keys(get(pair, 1)) = array({marker}), pair[0], NULL)")
 
+    def split(found: Column) -> Column:
+        names = F.transform(F.map_keys(found), F.lower).alias("names")
+        return F.when(found.isNotNull(), F.struct(names, F.map_values(found).alias("items")))
 
-def document(body: str) -> str:
-    """A body as a document, or null if it is not one JSON object."""
-    lowered = "transform(map_keys(found), name -> lower(name))"
-    split = f"named_struct('names', {lowered}, 'items', map_values(found))"
-    return let("found", members(body), f"IF(found IS NULL, NULL, {split})")
+    return let(members(body), split)
 
 
-def field(doc: str, path: str) -> str:
-    """The value at a dotted path of a document, matching keys in any case."""
+def field(doc: Column, path: str) -> Column:
+    """The value at a dotted path of a `document`, matching keys in any case."""
     first, *rest = path.lower().split(".")
-    value = f"get({doc}.items, CAST(array_position({doc}.names, {literal(first)}) AS int) - 1)"
+    value = F.get(doc["items"], F.array_position(doc["names"], first).cast("int") - 1)
     for key in rest:
         value = member(value, key)
     return value
 
 
-def member(value: str, key: str) -> str:
+def member(value: Column, key: str) -> Column:
     """The value under a key, in any case, of a JSON value; null unless that is an object."""
-    entries = f"try_cast({value} AS map<string,variant>)"
-    matching = f"map_filter({entries}, (key, item) -> lower(key) = {literal(key.lower())})"
-    return f"get(map_values({matching}), 0)"
+    matching = F.map_filter(value.try_cast(_OBJECT), lambda name, _: F.lower(name) == key.lower())
+    return F.get(F.map_values(matching), 0)
 
 
-def elements(value: str) -> str:
+def elements(value: Column) -> Column:
     """The elements of a JSON value; null unless it is an array."""
-    return f"try_cast({value} AS array<variant>)"
+    return value.try_cast("array<variant>")
 
 
-def kind(value: str) -> str:
+def kind(value: Column) -> Column:
     """The kind of a JSON value: array, boolean, null, number, object or string."""
-    return f"""CASE left(coalesce(to_json({value}), 'null'), 1)
-        WHEN '[' THEN 'array' WHEN '{{' THEN 'object' WHEN '"' THEN 'string' WHEN 'n' THEN 'null'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
+    return let(
+        F.lower(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)),
+        lambda name: F.when(name.isin("array", "boolean", "object", "string"), name)
+        .when(name != "void", "number")
+        .otherwise("null"),
+    )
 
 
-def string(value: str) -> str:
+def string(value: Column) -> Column:
     """A JSON string, unescaped; null for any other kind."""
     return _of_type(value, "STRING", "string")
 
 
-def string_or_boolean(value: str) -> str:
+def string_or_boolean(value: Column) -> Column:
     """A JSON string or boolean as text; null for any other kind."""
     return _of_type(value, "STRING|BOOLEAN", "string")
 
 
-def number(value: str, data_type: str = "double") -> str:
+def number(value: Column, data_type: str = "double") -> Column:
     """A JSON number; null for any other kind. Decimals round half away from zero."""
     return _of_type(value, "BIGINT|DECIMAL|DOUBLE", data_type)
 
 
-def integer(value: str, data_type: str = "bigint") -> str:
+def integer(value: Column, data_type: str = "bigint") -> Column:
     """A JSON number without fraction or exponent that fits `data_type`, else null."""
     return _of_type(value, "BIGINT", data_type)
 
 
-def fold_keys(text: str) -> str:
-    """Valid JSON text with the keys at every depth in lower case and all values untouched."""
-    untouched = rf'(?:[^"]++|"[a-z0-9_]*+"|{_STRING}(?!\s*+:))++'
-    pieces = literal(rf"{untouched}|{_STRING}\s*+:")
-    unescaped = "to_json(array(lower(json_object_keys(concat('{', piece, '0}'))[0])))"
-    return f"""array_join(transform(regexp_extract_all({text}, {pieces}, 0), piece -> CASE
-        WHEN NOT endswith(piece, ':') THEN piece
-        WHEN contains(piece, '\\\\') THEN concat(btrim({unescaped}, '[]'), ':')
-        ELSE lower(piece) END), '')"""
+def fold_keys(text: Column) -> Column:
+    """Valid JSON text with the keys at every depth in lower case and all values untouched.
+
+    The text is cut into stretches that need no change and the keys, with their colon, that do.
+    """
+    unchanged = rf'(?:[^"]++|"[a-z0-9_]*+"|{_STRING}(?!\s*+:))++'
+    pieces = F.regexp_extract_all(text, F.lit(rf"{unchanged}|{_STRING}\s*+:"), 0)
+
+    def fold(piece: Column) -> Column:
+        # An escape such as \u0054 can hide a capital letter, so such a key is parsed first.
+        key = F.get(F.json_object_keys(F.format_string("{%s0}", piece)), 0)
+        rewritten = F.concat(as_string_literal(F.lower(key)), F.lit(":"))
+        return (
+            F.when(~piece.endswith(":"), piece)
+            .when(piece.contains("\\"), rewritten)
+            .otherwise(F.lower(piece))
+        )
+
+    return F.array_join(F.transform(pieces, fold), "")
 
 
-def typed(text: str, schema: str) -> str:
-    """JSON text as a struct with the columns of `schema`. Other values in strings stay JSON."""
-    return f"from_json({text}, {literal(schema)}, map({_STRICT}))"
+def as_string_literal(text: Column) -> Column:
+    """Text in quotes and with JSON's escapes."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
-def misfits(text: str, schema: str) -> str:
-    """Whether a value at any depth has the wrong kind for its type in `schema`."""
-    options = f"map({_STRICT}, 'columnNameOfCorruptRecord', '_Misfit')"
-    checked = f"from_json({text}, {literal(schema + ', _Misfit string')}, {options})"
-    return f"({checked}._Misfit IS NOT NULL)"
+def typed(text: Column, schema: str) -> Column:
+    """JSON text as a struct with the DDL `schema`. Other values in string columns stay JSON."""
+    return F.from_json(text, schema, _STRICT)
 
 
-def comparable(text: str) -> str:
-    """The tokens of JSON text with sorted keys, such that equal values have equal tokens.
+def misfits(text: Column, schema: str) -> Column:
+    """Whether a value at any depth has the wrong kind for its type in a lower-case DDL `schema`."""
+    options = _STRICT | {"columnNameOfCorruptRecord": "_Misfit"}
+    return F.isnotnull(F.from_json(text, f"{schema}, _Misfit string", options)["_Misfit"])
 
-    Null members are left out, and a number that a double holds exactly is spelled as one.
+
+def comparable(text: Column) -> Column:
+    """The tokens of compact JSON text with sorted keys, such that equal values have equal tokens.
+
+    Null members are left out, and a number that a double holds exactly is spelled as a double.
     """
-    token = literal(rf'{_STRING}(?::null)?|[^",:\[\]{{}}]+|[\[\]{{}}]')
-    tokens = f"filter(regexp_extract_all({text}, {token}, 0), t -> NOT endswith(t, ':null'))"
-    is_short = "length(btrim(translate(t, '-.', ''), '0')) <= 15"
-    as_double = "CAST(try_cast(t AS double) + 0 AS string)"
-    return f"transform({tokens}, t -> coalesce(IF({is_short}, {as_double}, NULL), t))"
+    pattern = rf'{_STRING}(?::null)?|[^",:\[\]{{}}]+|[\[\]{{}}]'
+    tokens = F.regexp_extract_all(text, F.lit(pattern), 0)
+
+    def respell(token: Column) -> Column:
+        digits = F.length(F.btrim(F.translate(token, "-.", ""), F.lit("0")))
+        # Adding 0 turns -0.0 into 0.0.
+        as_double = (token.try_cast("double") + 0).cast("string")
+        is_short_number = token.rlike(r"^-?\d") & (digits <= _DOUBLE_DIGITS)
+        return F.when(is_short_number, as_double).otherwise(token)
+
+    return F.transform(F.filter(tokens, lambda token: ~token.endswith(":null")), respell)
+
+
+def _parse_whole(body: Column, object_type: str) -> Column:
+    """Parse a body only if nothing follows its first value.
+
+    The body is put in an array before a marker made from its own hash. That marker is the array's
+    second element only if the body was exactly one value.
+    """
+    marker = F.xxhash64(body).cast("string")
+    guarded = F.concat(F.lit("["), body, F.lit(',{"end":"'), marker, F.lit('"}]'))
+    return let(
+        F.from_json(guarded, f"array<{object_type}>", _STRICT),
+        lambda pair: F.when(F.get(pair, 1)["end"].cast("string") == marker, F.get(pair, 0)),
+    )
+
 
+def _of_type(value: Column, variant_types: str, data_type: str) -> Column:
+    def convert(held: Column) -> Column:
+        is_accepted = F.schema_of_variant(held).rlike(f"^({variant_types})")
+        return F.when(is_accepted, held.try_cast(data_type))
 
-def _of_type(value: str, variant_types: str, data_type: str) -> str:
-    accepted = f"schema_of_variant(held) RLIKE '^({variant_types})'"
-    return let("held", value, f"IF({accepted}, try_cast(held AS {data_type}), NULL)")
+    return let(value, convert)

@@ -2,37 +2,39 @@
 
 from collections.abc import Iterable
 
-from lakeferry.functions.sql import one_of
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from lakeferry.functions.columns import ColumnOrName
 
-def table_name(folder: str) -> str:
+
+def table_name(folder: ColumnOrName) -> Column:
     """The warehouse table that a lake folder feeds."""
-    return f"upper({folder})"
+    return F.upper(folder)
 
 
-def loader_name(table: str) -> str:
+def loader_name(table: ColumnOrName) -> Column:
     """The loader of a warehouse table."""
-    return f"concat({table}, '_PIPE')"
+    return F.concat(table, F.lit("_PIPE"))
 
 
-def manifest_name(folder: str) -> str:
+def manifest_name(folder: ColumnOrName) -> Column:
     """The name under which the source manifest lists a lake folder."""
-    return f"lower({folder})"
+    return F.lower(folder)
 
 
-def plain_name(folder: str) -> str:
+def plain_name(folder: ColumnOrName) -> Column:
     """A folder's name for systems that take no hyphens."""
-    return f"replace({folder}, '-', '_')"
+    return F.translate(folder, "-", "_")
 
 
-def matches(folder: str, pattern: str) -> str:
+def matches(name: ColumnOrName, pattern: ColumnOrName) -> Column:
     """Whether a whole name fits an include pattern, in which only % is special: any text."""
-    escaped = f"replace(replace({pattern}, '!', '!!'), '_', '!_')"
-    return f"({folder} LIKE {escaped} ESCAPE '!')"
+    return F.like(name, F.regexp_replace(pattern, "[!_]", "!$0"), F.lit("!"))
 
 
-def allowed(folder: str, deny_list: Iterable[str], ignore_case: bool = False) -> str:
+def allowed(name: Column, deny_list: Iterable[str], ignore_case: bool = False) -> Column:
     """Whether a name is absent from a deny list."""
     if ignore_case:
-        return f"(NOT {one_of(f'lower({folder})', map(str.lower, deny_list))})"
-    return f"(NOT {one_of(folder, deny_list)})"
+        return ~F.lower(name).isin([denied.lower() for denied in deny_list])
+    return ~name.isin(list(deny_list))

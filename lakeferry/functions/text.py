@@ -1,36 +1,45 @@
 """The text form that raw tables store values in, and the strict way back from it."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeferry.functions.clock import in_utc
-from lakeferry.functions.sql import literal
+from lakeferry.functions.columns import ColumnOrName
+
+# Options for `to_json` and `from_json` that keep a timestamp's microseconds.
+EXACT_TIMESTAMPS = {
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:[0-5]\d"
-_NESTED_OPTIONS = (
-    "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS',"
-    " 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS', 'timeZone', 'UTC')"
-)
+_WHOLE_SECONDS = len("yyyy-MM-dd HH:mm:ss")
 
 
-def as_text(value: str, data_type: T.DataType) -> str:
+def as_text(value: Column, data_type: T.DataType) -> Column:
     """A value as text: timestamps with six decimals, bytes in hex, nested values as JSON."""
     match data_type:
+        case T.StringType():
+            return value
         case T.TimestampType():
             return as_text(in_utc(value), T.TimestampNTZType())
         case T.TimestampNTZType():
             # date_format would pass through the session's zone and shift times in a DST gap.
-            text = f"CAST({value} AS string)"
-            return f"concat({text}, substr('.000000', length({text}) - 18))"
+            text = value.cast("string")
+            padding = F.substr(F.lit(".000000"), F.length(text) - (_WHOLE_SECONDS - 1))
+            return F.concat(text, padding)
         case T.BinaryType():
-            return f"hex({value})"
+            return F.hex(value)
         case T.ArrayType() | T.MapType() | T.StructType():
-            return f"to_json({value}, {_NESTED_OPTIONS})"
-    return f"CAST({value} AS string)"
+            return F.to_json(value, EXACT_TIMESTAMPS)
+    return value.cast("string")
 
 
-def from_text(text: str, data_type: T.DataType) -> str:
-    """Undo `as_text`. Any other spelling, such as padded or rounded text, gives null."""
+def from_text(text: Column, data_type: T.DataType) -> Column:
+    """Undo `as_text`. Any other spelling, such as padded or too precise text, gives null."""
     match data_type:
         case T.StringType():
             return text
@@ -49,34 +58,34 @@ def from_text(text: str, data_type: T.DataType) -> str:
             pattern = rf"{_DATE} {_TIME}\.\d{{6}}"
         case _:
             raise ValueError(f"text can't be converted to {data_type.simpleString()}")
-    return f"try_cast({_matching(text, pattern)} AS {data_type.simpleString()})"
+    return _if_matching(text, pattern).try_cast(data_type)
 
 
-def clock_reading(text: str) -> str:
+def clock_reading(text: Column) -> Column:
     """An ISO date and time with optional fraction and zone. The zone is dropped, not applied."""
     pattern = rf"\A({_DATE}[ T]{_TIME}(\.\d{{1,6}})?)(Z|[+-]\d\d:\d\d)?\z"
-    return f"try_cast(regexp_extract({text}, {literal(pattern)}, 1) AS timestamp_ntz)"
+    return F.regexp_extract(text, pattern, 1).try_cast("timestamp_ntz")
 
 
-def utc_instant(text: str) -> str:
+def utc_instant(text: Column) -> Column:
     """A real instant written yyyy-MM-ddTHH:mm:ssZ, else null."""
-    return f"try_cast(left({_matching(text, f'{_DATE}T{_TIME}Z')}, 19) AS timestamp_ntz)"
+    written = _if_matching(text, f"{_DATE}T{_TIME}Z")
+    return F.substring(written, 1, _WHOLE_SECONDS).try_cast("timestamp_ntz")
 
 
-def cut_to_bytes(value: str, data_type: T.DataType, limit: int) -> str:
+def cut_to_bytes(value: Column, data_type: T.DataType, limit: int) -> Column:
     """The longest start of a text or binary value that fits `limit` bytes, in whole characters."""
-    kept = str(limit)
+    kept = F.lit(limit)
     if isinstance(data_type, T.StringType):
         # A character ends within the limit if the next one starts at most one byte beyond it.
-        kept = f"length(CAST(substr(CAST({value} AS binary), 1, {limit + 1}) AS string)) - 1"
-    return f"IF(octet_length({value}) > {limit}, substr({value}, 1, {kept}), {value})"
+        kept = F.length(F.substring(value.cast("binary"), 1, limit + 1).cast("string")) - 1
+    return F.when(F.octet_length(value) > limit, F.substring(value, 1, kept)).otherwise(value)
 
 
-def fingerprint(*values: str) -> str:
+def fingerprint(*values: ColumnOrName) -> Column:
     """The SHA-256, in hex, of values in order. Null differs from empty text."""
-    return f"sha2(to_json(struct({', '.join(values)}), {_NESTED_OPTIONS}), 256)"
+    return F.sha2(F.to_json(F.struct(*values), EXACT_TIMESTAMPS), 256)
 
 
-def _matching(text: str, pattern: str) -> str:
-    whole = literal(rf"\A(?:{pattern})\z")
-    return f"IF({text} RLIKE {whole}, {text}, NULL)"
+def _if_matching(text: Column, pattern: str) -> Column:
+    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)

@@ -3,20 +3,20 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from lakeferry.functions.sql import literal, one_of
 from lakeferry.jobs.loading import finish_interrupted_load, history_entries
-from lakeferry.operators.cells import SHARED_COLUMNS
 from lakeferry.operators.raw import ensure_op, stamp_load_time, stringify
 from lakeferry.parallel import Outcomes, for_each_table
-from lakeferry.plans.lake import table_names, upkeep_files
-from lakeferry.plans.loads import loaded_ids
+from lakeferry.plans.lake import is_readable, table_names, upkeep_files
+from lakeferry.plans.loads import unloaded_files
 from lakeferry.settings import UPKEEP_DENY_LIST
-from lakeferry.sinks.warehouse import RawTable, Warehouse, lake_rows_as_raw, raw_schema
+from lakeferry.sinks.raw_table import RawTable, raw_schema
+from lakeferry.sinks.warehouse import Warehouse
 from lakeferry.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -29,44 +29,50 @@ class LoadCounts(NamedTuple):
 
 def backfill_table(table: RawTable, folder_rows: DataFrame, now: datetime) -> LoadCounts:
     """Replace a table with the rows of its lake folder, as text and stamped like any load."""
+    counts = LoadCounts(_size(table), folder_rows.count())
     rows = stamp_load_time(stringify(ensure_op(folder_rows)), now)
-    return _replace(table, rows, raw_schema(rows.columns), folder_rows.count())
+    table.replace(rows, counts.rows_after, raw_schema(rows.columns))
+    return _logged(table, counts)
 
 
 def backfill_tables(
     lake: Lake,
     warehouse: Warehouse,
     now: datetime,
-    table: str | None = None,
+    table_name: str | None = None,
     deny_list: Sequence[str] = UPKEEP_DENY_LIST,
 ) -> Outcomes:
     """Rebuild all tables, or one, from their lake folders; the results are `LoadCounts`.
 
-    The files are recorded as loaded, so that the next sync doesn't append them again.
+    The files are recorded as loaded at the end, so that the next sync doesn't append them again.
+    A backfill that was stopped must therefore be run again before that sync.
     """
     finish_interrupted_load(lake, warehouse, now)
     files = upkeep_files(lake.listing(), deny_list)
-    if table is not None:
-        files = files.where(f"table_name = {literal(table)}")
-    names = table_names(files)
-    if table is not None and not names:
-        raise LookupError(f"no lake folder outside the deny list feeds {table}")
-    split = lake.split(files, "table_name")
+    if table_name is not None:
+        files = files.where(F.col("table_name") == table_name)
+        if files.isEmpty():
+            raise LookupError(f"no lake folder outside the deny list feeds {table_name}")
+    files = lake.with_footers(files)
+    reader = lake.reader(files, "table_name")
 
     def rebuild(name: str) -> LoadCounts:
-        schema = raw_schema([*SHARED_COLUMNS, *split.cell_names(name)])
-        rows = lake_rows_as_raw(split.lake_rows(name), schema, now)
-        return _replace(warehouse.table(name), rows, schema, split.row_count(name))
-
-    outcomes = for_each_table(rebuild, names)
-    taken = files.where(f"footer IS NOT NULL AND {one_of('table_name', outcomes.succeeded)}")
-    unrecorded = taken.join(loaded_ids(warehouse.read_history()), "file_id", "left_anti")
-    warehouse.history.append(history_entries(unrecorded, now, "footer_rows"))
+        table, source = warehouse.table(name), partial(reader.text_rows, name)
+        counts = LoadCounts(_size(table), reader.row_count(name))
+        table.reload(source, reader.column_names(name), now, counts.rows_after)
+        return _logged(table, counts)
+
+    outcomes = for_each_table(rebuild, table_names(files))
+    taken = files.where(is_readable() & F.col("table_name").isin(list(outcomes.succeeded)))
+    unrecorded = unloaded_files(taken, warehouse.read_history())
+    warehouse.history.append(history_entries(unrecorded, now, F.col("footer_rows")))
     return outcomes
 
 
-def _replace(table: RawTable, rows: DataFrame, schema: StructType, expected: int) -> LoadCounts:
-    counts = LoadCounts(table.read().count() if table.exists() else 0, expected)
-    table.replace(rows, expected, schema)
+def _size(table: RawTable) -> int:
+    return table.read().count() if table.exists() else 0
+
+
+def _logged(table: RawTable, counts: LoadCounts) -> LoadCounts:
     log.info("backfilled %s: %d rows before, %d after", table.path, *counts)
     return counts

@@ -5,7 +5,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
-from lakeferry.functions.sql import listed, literal, quoted
+from lakeferry.functions.columns import quoted
+from lakeferry.operators.conversion import column_list
 from lakeferry.parallel import Outcomes, for_each_table
 from lakeferry.sinks.files import file_system, unglobbed
 
@@ -18,29 +19,38 @@ def recrawl(spark: SparkSession, root: str, database: str) -> Outcomes:
     """
     files = file_system(spark, root)
     root = files.qualified(root)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(root)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :root", {"root": root})
     for table in spark.catalog.listTables(database):
         if table.tableType == "EXTERNAL":
             spark.sql(f"DROP TABLE {quoted(database)}.{quoted(table.name)}")
     folders = {unquote(name): f"{root}/{name}" for name in files.names(root)}
 
     def register(entity: str) -> str:
-        folder = folders[entity]
-        parts, level = [], folder
-        while "=" in (first := next(iter(files.names(level)), "")):
-            parts.append(first.partition("=")[0])
-            level = f"{level}/{first}"
-        # Without partition discovery, which would read day=05 as the number 5.
-        found = spark.read.parquet(unglobbed(folder), mergeSchema=True, recursiveFileLookup=True)
-        columns = [*found.dtypes, *((part, "string") for part in parts)]
         name = f"{quoted(database)}.{quoted(re.sub('[^A-Za-z0-9]', '_', entity))}"
-        spark.sql(
-            f"""CREATE TABLE {name} ({", ".join(f"{quoted(c)} {kind}" for c, kind in columns)})
-            USING parquet {f"PARTITIONED BY ({listed(parts)})" if parts else ""}
-            LOCATION {literal(folder)}"""
-        )
-        if parts:
-            spark.catalog.recoverPartitions(name)
+        _create_table(spark, name, folders[entity])
         return name
 
-    return for_each_table(register, [name for name in folders if files.names(folders[name])])
+    return for_each_table(register, [entity for entity in folders if files.names(folders[entity])])
+
+
+def _create_table(spark: SparkSession, name: str, folder: str) -> None:
+    parts = _partition_columns(spark, folder)
+    # Without partition discovery, which would read day=05 as the number 5.
+    found = spark.read.parquet(unglobbed(folder), mergeSchema=True, recursiveFileLookup=True)
+    columns = column_list(dict(found.dtypes) | dict.fromkeys(parts, "string"))
+    partitioning = f"PARTITIONED BY ({', '.join(map(quoted, parts))})" if parts else ""
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION :folder",
+        {"folder": folder},
+    )
+    if parts:
+        spark.catalog.recoverPartitions(name)
+
+
+def _partition_columns(spark: SparkSession, folder: str) -> list[str]:
+    """The names in the first chain of `name=value` folders."""
+    files, parts = file_system(spark, folder), []
+    while "=" in (first := next(iter(files.names(folder)), "")):
+        parts.append(first.partition("=")[0])
+        folder = f"{folder}/{first}"
+    return parts

@@ -1,22 +1,22 @@
 """Rewrite lake folders of many small files into few large ones, without changing a row."""
 
 from collections.abc import Sequence
+from functools import partial
 from posixpath import basename, dirname
-from threading import Lock
 
 from pyspark.sql import SparkSession
 
-from lakeferry.functions import names
 from lakeferry.functions.clock import utc_now
 from lakeferry.jobs.loading import finish_interrupted_load, history_entries
 from lakeferry.operators.frames import local_frame
 from lakeferry.parallel import Outcomes, for_each_table
-from lakeferry.plans.lake import compaction_targets, upkeep_files
-from lakeferry.plans.loads import loaded_ids
+from lakeferry.plans.lake import compaction_targets, data_files, is_readable, upkeep_files
+from lakeferry.plans.loads import loaded_files
 from lakeferry.settings import FILESIZE_MB, UPKEEP_DENY_LIST
 from lakeferry.sinks.files import file_system
 from lakeferry.sinks.warehouse import Warehouse
-from lakeferry.sources.lake import Lake, ParquetLake, file_id
+from lakeferry.sources.lake import Lake
+from lakeferry.sources.parquet_lake import ParquetLake, file_id
 
 COMPACTION = "compaction"
 
@@ -28,7 +28,7 @@ def compact_lake(
     deny_list: Sequence[str] = UPKEEP_DENY_LIST,
     warehouse: Warehouse | None = None,
 ) -> Outcomes:
-    """Compact the readable files of all folders, or of one, through staging.
+    """Compact the readable files of all folders, or of one; the results are the new file counts.
 
     Files that arrive meanwhile are left for the next run. If a `warehouse` loads from this lake,
     pass it: only files that it has loaded are then compacted, and the new files enter its history
@@ -37,25 +37,21 @@ def compact_lake(
     if filesize_mb < 1:
         raise ValueError("filesize_mb must be at least 1")
     lake.finish(COMPACTION)
-    files = upkeep_files(lake.listing(folder), deny_list).where("footer IS NOT NULL")
+    files = upkeep_files(lake.listing(folder), deny_list)
     if warehouse:
         finish_interrupted_load(lake, warehouse, utc_now())
-        files = files.join(loaded_ids(warehouse.read_history()), "file_id", "left_semi")
-    targets = dict(compaction_targets(files, filesize_mb).select("folder", "target_files").collect())
-    split = lake.split(files, "folder")
-    history_lock = Lock()
+        files = loaded_files(files, warehouse.read_history())
+    files = lake.with_footers(files).where(is_readable())
+    targets = {row.folder: row.target_files for row in compaction_targets(files, filesize_mb).collect()}
+    reader = lake.reader(files, "folder")
 
     def compact(name: str) -> int:
-        def announce(new_files: list[str]) -> None:
-            with history_lock:
-                _mark_as_loaded(warehouse, name, new_files)
-
         lake.folder(name).publish(
-            split.source_rows(name).repartition(targets[name]),
+            reader.source_rows(name).repartition(targets[name]),
             COMPACTION,
-            replacing=split.stored_files(name),
-            expected_rows=split.row_count(name),
-            announce=announce if warehouse else None,
+            replacing=reader.stored_files(name),
+            expected_rows=reader.row_count(name),
+            announce=partial(_mark_as_loaded, warehouse, name) if warehouse else None,
         )
         return targets[name]
 
@@ -75,8 +71,7 @@ def compact_folder(
 
 
 def _mark_as_loaded(warehouse: Warehouse, folder: str, file_names: list[str]) -> None:
-    paths = [(folder, f"lake/{folder}/{name}") for name in file_names]
-    files = local_frame(warehouse.spark, paths, "folder string, file_path string").selectExpr(
-        f"{file_id('file_path')} AS file_id", f"{names.table_name('folder')} AS table_name"
-    )
-    warehouse.history.append(history_entries(files, utc_now()).hint("rebalance"))
+    paths = [(f"lake/{folder}/{name}",) for name in file_names]
+    files = data_files(local_frame(warehouse.spark, paths, "file_path string"))
+    entries = history_entries(files.withColumn("file_id", file_id("file_path")), utc_now())
+    warehouse.history.append(entries.hint("rebalance"))

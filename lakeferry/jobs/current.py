@@ -3,23 +3,23 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeferry.functions.sql import literal
 from lakeferry.operators.cells import names_by_table, spread_cells
-from lakeferry.operators.changelog import IS_LIVE, change_log, deciding_rows, merge_outcomes
-from lakeferry.operators.documents import FETCH_ORDER, MODIFIED_AT, RECORD, documents
-from lakeferry.operators.frames import empty_like
+from lakeferry.operators.changelog import change_log, deciding_rows, is_live, merge_outcomes
+from lakeferry.operators.documents import FETCH_ORDER, RECORD, documents, modified_at
+from lakeferry.operators.frames import empty_frame
 from lakeferry.operators.grouped import latest_per_key
 from lakeferry.parallel import for_each_table
 from lakeferry.sinks.files import path_segment
-from lakeferry.sinks.scratch import materialize
+from lakeferry.sinks.scratch import Routed
 from lakeferry.sinks.table import Batch, MergedTable, Table
 
 SEED = Batch("snapshot", 0)
 
 
 class Replica(MergedTable):
-    """The deciding log row of every key of a source table.
+    """The deciding log row of every key of a source table. `merge` takes a batch of changes.
 
     Deletes stay as markers, so that an older change which lands late can't revive a row.
     """
@@ -29,11 +29,11 @@ class Replica(MergedTable):
         self.key = key
 
     def seed(self, snapshot: DataFrame, changes: DataFrame) -> None:
-        """Start from a snapshot, once. Of `changes`, a batch or a stream, only the columns count."""
-        self.append(change_log(snapshot, empty_like(changes)), SEED)
+        """Start from a snapshot, once. `changes`, a batch or a stream, only lends its columns."""
+        self.append(change_log(snapshot, empty_frame(self.spark, changes.schema)), SEED)
 
     def live_rows(self) -> DataFrame:
-        return self.read().where(IS_LIVE)
+        return self.read().where(is_live())
 
     def merge_and_account(self, changes: DataFrame, amount: str) -> DataFrame:
         """Merge one day's changes, or a backlog of days, and return what each day did."""
@@ -46,25 +46,18 @@ class RecordTable(MergedTable):
     """The current document of every ERP record. Failed calls never replace or remove one."""
 
     def __init__(self, spark: SparkSession, path: str):
-        latest = partial(
-            latest_per_key,
-            keys=RECORD,
-            order=FETCH_ORDER,
-            first_received_at="min(first_received_at)",
-        )
-        super().__init__(spark, path, latest)
+        super().__init__(spark, path, _last_fetched)
 
     def upsert(self, responses: DataFrame) -> None:
         """Merge a batch of responses. Merging it again changes nothing."""
-        self.merge(
-            documents(responses).selectExpr(
-                *RECORD,
-                *FETCH_ORDER,
-                f"{MODIFIED_AT} AS modified_at",
-                "body",
-                "received_at AS first_received_at",
-            )
+        versions = documents(responses).select(
+            *RECORD,
+            *FETCH_ORDER,
+            modified_at().alias("modified_at"),
+            "body",
+            F.col("received_at").alias("first_received_at"),
         )
+        self.merge(versions)
 
 
 def write_current_tables(rows: DataFrame, root: str) -> DataFrame:
@@ -72,17 +65,20 @@ def write_current_tables(rows: DataFrame, root: str) -> DataFrame:
 
     Returns the winning lake rows, with the number of `versions` that each stands for.
     """
-    order = ("op IS NOT NULL", "updated", "file_id", "row_no")
-    winners = latest_per_key(rows, ["folder", "id"], order, versions="count(*)")
+    order = (F.isnotnull("op"), "updated", "file_id", "row_no")
     # Deletes are dropped only afterwards, so that a table without a row left is emptied too.
-    winners = materialize(winners, by="folder")
-    names = names_by_table(winners, "folder", "cells.name")
-    current = winners.where(IS_LIVE)
+    winners = Routed(latest_per_key(rows, ["folder", "id"], order, versions=F.count("*")), "folder")
+    names = names_by_table(winners.all(), "folder", "cells.name")
 
     def store(folder: str) -> None:
-        own_rows = current.where(f"folder = {literal(folder)}")
+        current = winners.of(folder).where(is_live())
         table = Table(rows.sparkSession, f"{root}/{path_segment(folder)}")
-        table.replace(spread_cells(own_rows, ["id", "updated"], names[folder]))
+        table.replace(spread_cells(current, ["id", "updated"], names[folder]))
 
     for_each_table(store, names).or_raise()
-    return current
+    return winners.all().where(is_live())
+
+
+def _last_fetched(versions: DataFrame) -> DataFrame:
+    first_arrival = F.min("first_received_at")
+    return latest_per_key(versions, RECORD, FETCH_ORDER, first_received_at=first_arrival)

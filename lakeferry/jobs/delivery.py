@@ -1,32 +1,31 @@
 """Deliver fetched JSON to one typed table per entity, partitioned by the time of arrival."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeferry.functions.sql import literal, one_of
 from lakeferry.operators import conversion
-from lakeferry.operators.documents import distinct_responses
+from lakeferry.operators.calls import distinct_responses
 from lakeferry.parallel import Outcomes, for_each_table
 from lakeferry.sinks.files import path_segment
 from lakeferry.sinks.partitioned import DAILY, ErrorOutput, PartitionedOutput, with_date_parts
-from lakeferry.sinks.scratch import materialize
+from lakeferry.sinks.scratch import Routed, materialize
 
 # The one column of an entity table that is neither declared nor a partition.
 RESPONSE_ID = "response_id"
 
-_ERRORS = "errors"
-_ERROR_COLUMNS = {
-    "response_id": "bigint",
+_OUTPUT, _ERRORS = "output", "errors"
+_RESPONSE_COLUMNS = {
+    RESPONSE_ID: "bigint",
     "entity": "string",
     "record_id": "string",
     "url": "string",
     "received_at": "timestamp_ntz",
     "http_status": "int",
     "body": "string",
-    "error_type": "string",
-    "folder": "string",
 }
+_ERROR_COLUMNS = _RESPONSE_COLUMNS | {"error_type": "string", "folder": "string"}
 
 
 class EntityStore:
@@ -45,53 +44,45 @@ class EntityStore:
         self.spark = spark
         self.schemas = schemas
         self.date_parts = date_parts
-        self.output = f"{root}/output"
+        self.output = f"{root}/{_OUTPUT}"
         self._errors = ErrorOutput(spark, f"{root}/{_ERRORS}", date_parts)
 
     def deliver(self, responses: DataFrame, entity: str | None = None) -> Outcomes:
         """Deliver the responses of all declared entities, or of one, and quarantine the rest."""
         schemas = self.schemas if entity is None else {entity: self.schemas[entity]}
-        classified = self._classify(responses.where(one_of("entity", schemas)), schemas)
-        # One pass parses and routes everything; each table's job then reads only its share.
-        routed = materialize(
-            classified.selectExpr(
-                "* EXCEPT (body, document)",
-                "IF(error_type IS NULL, document, NULL) AS document",
-                "IF(error_type IS NULL, NULL, body) AS body",
-                f"IF(error_type IS NULL, concat('output/', entity), '{_ERRORS}') AS route",
-            ),
-            by="route",
-        )
-
-        def write(route: str) -> None:
-            rows = routed.where(f"route = {literal(route)}")
-            if route == _ERRORS:
-                self._write_errors(rows)
+        classified = self._classify(responses.where(F.col("entity").isin(list(schemas))), schemas)
+        to_table = F.concat(F.lit(f"{_OUTPUT}/"), "entity")
+        target = F.when(F.isnull("error_type"), to_table).otherwise(_ERRORS)
+        # One pass checks and routes everything; each table's job then reads only its share.
+        routed = Routed(classified.withColumn("target", target), "target")
+
+        def write(name: str) -> None:
+            if name == _ERRORS:
+                self._write_errors(routed.of(name))
             else:
-                self._write_documents(route.removeprefix("output/"), rows)
+                self._write_documents(name.removeprefix(f"{_OUTPUT}/"), routed.of(name))
 
-        return for_each_table(write, [_ERRORS, *(f"output/{name}" for name in schemas)])
+        return for_each_table(write, [_ERRORS, *(f"{_OUTPUT}/{name}" for name in schemas)])
 
-    def quarantine(self, responses: DataFrame, error_types: Sequence[str] | None = None) -> None:
-        """Store only the responses that can't be delivered, those of undeclared entities too."""
-        wanted = one_of("error_type", error_types) if error_types else "error_type IS NOT NULL"
-        failed = self._classify(responses, self.schemas).where(wanted)
-        self._write_errors(materialize(failed.drop("document")))
+    def quarantine(self, responses: DataFrame, error_type: str | None = None) -> None:
+        """Store only what can't be delivered, or one type of it, for undeclared entities too."""
+        is_wanted = F.col("error_type") == error_type if error_type else F.isnotnull("error_type")
+        self._write_errors(materialize(self._classify(responses, self.schemas).where(is_wanted)))
 
     def repair(self) -> DataFrame:
         """Deliver the quarantined misfits to their day of arrival, with the faulty columns null.
 
         Returns one row per response and such column.
         """
-        misfits = self.read_errors().where("error_type = 'misfit'")
+        misfits = self.read_errors().where(F.col("error_type") == "misfit")
         repaired = materialize(conversion.without_misfit_columns(misfits, self.schemas))
 
         def write(entity: str) -> None:
-            self._write_documents(entity, repaired.where(f"entity = {literal(entity)}"))
+            self._write_documents(entity, repaired.where(F.col("entity") == entity))
 
         entities = [row.entity for row in repaired.select("entity").distinct().collect()]
         for_each_table(write, entities).or_raise()
-        return repaired.selectExpr("response_id", "entity", "record_id", "inline(faults)")
+        return repaired.select(RESPONSE_ID, "entity", "record_id", F.inline("faults"))
 
     def read(self, entity: str) -> DataFrame:
         columns = {**self.schemas[entity], RESPONSE_ID: "bigint"}
@@ -101,26 +92,25 @@ class EntityStore:
         return self._errors.read(self._with_parts(_ERROR_COLUMNS))
 
     def _classify(self, responses: DataFrame, schemas: conversion.Schemas) -> DataFrame:
-        needed = [name for name in responses.columns if name in _ERROR_COLUMNS]
-        classified = conversion.classify(distinct_responses(responses.selectExpr(*needed)), schemas)
-        return with_date_parts(classified, "received_at", self.date_parts)
+        distinct = distinct_responses(responses.select(*_RESPONSE_COLUMNS))
+        return with_date_parts(conversion.classify(distinct, schemas), "received_at", self.date_parts)
 
     def _write_documents(self, entity: str, fitting: DataFrame) -> None:
         carried = [RESPONSE_ID, *self.date_parts]
         self._table(entity).append_new(
-            fitting.selectExpr("document", *carried),
+            fitting.select("body", *carried),
             lambda rows: conversion.convert(rows, self.schemas[entity], carried),
         )
 
     def _write_errors(self, failed: DataFrame) -> None:
-        dated = "".join(f"'/{part}=', {part}, " for part in self.date_parts)
-        folder = f"concat('{_ERRORS}/', entity, {dated} '/', error_type, '/') AS folder"
-        rows = failed.selectExpr("*", folder).selectExpr(*_ERROR_COLUMNS, *self.date_parts)
+        dated = (F.concat(F.lit(f"{part}="), part) for part in self.date_parts)
+        folder = F.concat_ws("/", F.lit(_ERRORS), "entity", *dated, "error_type", F.lit(""))
+        rows = failed.withColumn("folder", folder).select(*_ERROR_COLUMNS, *self.date_parts)
         self._errors.append_new(rows)
 
     def _table(self, entity: str) -> PartitionedOutput:
         path = f"{self.output}/{path_segment(entity)}"
         return PartitionedOutput(self.spark, path, self.date_parts, [RESPONSE_ID])
 
-    def _with_parts(self, columns: dict[str, str]) -> str:
-        return conversion.column_list(columns | dict.fromkeys(self.date_parts, "string"))
+    def _with_parts(self, columns: Mapping[str, str]) -> str:
+        return conversion.column_list({**columns, **dict.fromkeys(self.date_parts, "string")})

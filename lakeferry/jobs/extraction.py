@@ -10,11 +10,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lakeferry.operators.calls import SUCCEEDED, with_error_envelopes
+from lakeferry.operators.calls import succeeded, with_error_envelopes
 from lakeferry.operators.frames import union_all
-from lakeferry.operators.grouped import latest_per_key, summarize
+from lakeferry.operators.grouped import latest_per_key
 from lakeferry.parallel import in_parallel
 from lakeferry.plans import requests as plan
 from lakeferry.settings import RETRIES
@@ -32,7 +33,7 @@ Alert = Callable[[DataFrame], None]
 
 def log_given_up(calls: DataFrame) -> None:
     """The default alert."""
-    count, example = calls.selectExpr("count(*)", "min(url)").first()
+    count, example = calls.agg(F.count("*"), F.min("url")).first()
     log.warning("%d URLs still fail after all retries, such as %s", count, example)
 
 
@@ -45,26 +46,32 @@ class Extraction:
 
     def summary(self) -> DataFrame:
         """One row per run: how many records it listed and fetched, and its `outcome`."""
-        counts = summarize(
-            self.records, ["run_id"], ids="count(*)", good="count_if(outcome = 'fetched')"
+        counts = self.records.groupBy("run_id").agg(
+            F.count("*").alias("listed"),
+            F.count_if(succeeded()).alias("fetched"),
+            F.count_if(~succeeded()).alias("unfetched"),
         )
-        return self.runs.join(counts, "run_id", "left").selectExpr(
-            "run_id",
-            "entity",
-            "run_date",
-            "query_filter",
-            "coalesce(ids, 0) AS listed",
-            "coalesce(good, 0) AS fetched",
-            "coalesce(ids - good, 0) AS unfetched",
-            """CASE WHEN NOT complete THEN 'aborted' WHEN ids IS NULL THEN 'empty'
-                WHEN good < ids THEN 'partial' ELSE 'complete' END AS outcome""",
+        figures = counts.columns[1:]
+        outcome = (
+            F.when(~F.col("complete"), "aborted")
+            .when(F.col("listed") == 0, "empty")
+            .when(F.col("unfetched") > 0, "partial")
+            .otherwise("complete")
+        )
+        return (
+            self.runs.join(counts, "run_id", "left")
+            .fillna(0, figures)
+            .select("run_id", "entity", "run_date", "query_filter", *figures, outcome.alias("outcome"))
         )
 
 
 def extract_entity(
     service: Service, entity: str, run_date: date, fullload: str | None, output: str, **options
 ) -> Extraction:
-    """Extract an entity: all records if `fullload` is "1", else those modified the day before."""
+    """Extract an entity: all records if `fullload` is "1", else those modified the day before.
+
+    `options` are those of `extract`.
+    """
     return extract(service, service.runs(entity, run_date, fullload), output, **options)
 
 
@@ -72,7 +79,7 @@ def extract(
     service: Service,
     runs: DataFrame,
     output: str,
-    query_filter: str | None = None,
+    query_filter: Column | None = None,
     retries: int = RETRIES,
     alert: Alert = log_given_up,
 ) -> Extraction:
@@ -80,38 +87,29 @@ def extract(
 
     Under `output`, `fetched` gets the responses to deliver, `errors` the failed calls with their
     envelopes and `given_up` the URLs that never succeeded. Repeating a run writes no record twice.
+    `query_filter` replaces the filter for yesterday's changes, for example with `after_filter`.
     """
     probes = _list(service, plan.probe_requests(runs, query_filter))
     pages = probes.unionByName(_list(service, plan.page_requests(probes).drop("total")))
     states = materialize(plan.run_states(pages))
     listed = plan.listed_records(pages, states).select(*_LISTED, "entity", "run_date").distinct()
-    requests = listed.selectExpr("*", f"{plan.record_url(service.base_url)} AS url")
+    requests = listed.withColumn("url", plan.record_url(service.base_url))
     calls = fetch_with_retries(service, requests, retries, alert=alert)
 
-    fetched, failed = calls.where(SUCCEEDED), calls.where(f"NOT {SUCCEEDED}")
-    given_up = failed.where(f"attempt = {retries}").select(*requests.columns)
-    errors = with_error_envelopes(failed.where("response_id IS NOT NULL"))
-    outputs = {
-        "fetched": (fetched, _LISTED),
-        "errors": (errors, ["response_id"]),
-        "given_up": (given_up, _LISTED),
-    }
-
-    def store(name: str) -> None:
-        rows, keys = outputs[name]
-        PartitionedOutput(runs.sparkSession, f"{output}/{name}", ["run_date"], keys).append_new(rows)
-
-    in_parallel(store, outputs)
-
-    last_calls = latest_per_key(
-        failed.join(given_up, _LISTED, "left_semi"), _LISTED, ["response_id IS NOT NULL", "attempt"]
+    fetched, failed = calls.where(succeeded()), calls.where(~succeeded())
+    given_up = failed.where(F.col("attempt") == retries).select(*requests.columns)
+    was_answered = F.isnotnull("response_id")
+    _store(
+        output,
+        fetched=(fetched, _LISTED),
+        errors=(with_error_envelopes(failed.where(was_answered)), ["response_id"]),
+        given_up=(given_up, _LISTED),
     )
-    records = fetched.unionByName(last_calls).selectExpr(
-        "*",
-        f"""CASE WHEN {SUCCEEDED} THEN 'fetched' WHEN response_id IS NULL THEN 'missing'
-            ELSE 'failed' END AS outcome""",
-    )
-    return Extraction(states, records)
+
+    in_vain = failed.join(given_up, _LISTED, "left_semi")
+    records = fetched.unionByName(latest_per_key(in_vain, _LISTED, [was_answered, "attempt"]))
+    outcome = F.when(succeeded(), "fetched").when(was_answered, "failed").otherwise("missing")
+    return Extraction(states, records.withColumn("outcome", outcome))
 
 
 def fetch_with_retries(
@@ -130,9 +128,9 @@ def fetch_with_retries(
     for attempt in range(retries + 1):
         if attempt:
             time.sleep(pause.total_seconds())
-        answers = service.fetch(requests, attempt).selectExpr("*", f"{attempt} AS attempt")
+        answers = service.fetch(requests, attempt).withColumn("attempt", F.lit(attempt))
         attempts.append(materialize(answers))
-        failed = attempts[-1].where(f"NOT {SUCCEEDED}")
+        failed = attempts[-1].where(~succeeded())
         if failed.isEmpty():
             break
         requests = failed.select(*requests.columns)
@@ -143,15 +141,24 @@ def fetch_with_retries(
 
 def retry_summary(calls: DataFrame, retries: int = RETRIES) -> DataFrame:
     """For each run and `round_no` of `fetch_with_retries`, its counts and the URLs `given_up`."""
-    return summarize(
-        calls,
-        ["run_id", "attempt AS round_no"],
-        requested="count(*)",
-        succeeded=f"count_if({SUCCEEDED})",
-        failed=f"count_if(NOT {SUCCEEDED})",
-        given_up=f"sort_array(collect_list(IF(attempt = {retries} AND NOT {SUCCEEDED}, url, NULL)))",
+    is_given_up = (F.col("attempt") == retries) & ~succeeded()
+    return calls.groupBy("run_id", F.col("attempt").alias("round_no")).agg(
+        F.count("*").alias("requested"),
+        F.count_if(succeeded()).alias("succeeded"),
+        F.count_if(~succeeded()).alias("failed"),
+        F.sort_array(F.collect_list(F.when(is_given_up, F.col("url")))).alias("given_up"),
     )
 
 
 def _list(service: Service, requests: DataFrame) -> DataFrame:
     return materialize(plan.parse_pages(service.list_pages(requests)))
+
+
+def _store(root: str, **outputs: tuple[DataFrame, list[str]]) -> None:
+    """Add rows, by their key, to the named outputs."""
+
+    def append(name: str) -> None:
+        rows, key = outputs[name]
+        PartitionedOutput(rows.sparkSession, f"{root}/{name}", ["run_date"], key).append_new(rows)
+
+    in_parallel(append, outputs)

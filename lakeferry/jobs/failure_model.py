@@ -5,58 +5,56 @@ whether its run is over the rate limit. Its fine level adds the entity, and is d
 coarse rate where it has seen few calls. Training is one aggregation, whatever the data's size.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from lakeferry.operators.calls import SUCCEEDED, request_loads
-from lakeferry.operators.documents import distinct_responses
-from lakeferry.operators.grouped import summarize
+from lakeferry.operators.calls import request_loads, succeeded
 from lakeferry.settings import RATE_LIMIT
 from lakeferry.sinks.scratch import materialize
 from lakeferry.sinks.table import Table
 
 _COARSE = ["is_retry", "is_crowded"]
+_FINE = [*_COARSE, "entity"]
 # An entity's own calls weigh as much as the coarse rate once it has this many.
 _PRIOR_CALLS = 200
 
 
 def call_features(responses: DataFrame) -> DataFrame:
-    """Each call once, with the model's inputs and whether it `failed`."""
-    calls = materialize(
-        distinct_responses(responses).selectExpr(
-            "response_id",
-            "run_id",
-            "requested_at",
-            "entity",
-            "attempt > 0 AS is_retry",
-            f"NOT {SUCCEEDED} AS failed",
-        )
+    """Each call once, with its `requested_at`, the model's inputs and whether it `failed`."""
+    sent = ["run_id", "requested_at"]
+    narrow = responses.select("response_id", *sent, "entity", "attempt", "http_status")
+    calls = materialize(narrow.distinct())
+    features = calls.join(request_loads(calls), sent).select(
+        "response_id",
+        "requested_at",
+        "entity",
+        (F.col("attempt") > 0).alias("is_retry"),
+        (F.col("load") > RATE_LIMIT).alias("is_crowded"),
+        (~succeeded()).alias("failed"),
     )
-    loads = request_loads(calls).selectExpr(
-        "run_id", "requested_at", f"load > {RATE_LIMIT} AS is_crowded"
-    )
-    return materialize(calls.join(loads, ["run_id", "requested_at"]))
+    return materialize(features)
 
 
 def train(calls: DataFrame, model: Table) -> None:
-    """Fit the rates to `call_features` and store them. Coarse rates have a null entity."""
-    counts = summarize(calls, [*_COARSE, "entity"], calls="count(*)", failures="count_if(failed)")
-    alike = f"OVER (PARTITION BY {', '.join(_COARSE)})"
-    rates = counts.selectExpr(
-        "*", f"(sum(failures) {alike} + 1) / (sum(calls) {alike} + 2) AS coarse"
-    ).selectExpr(
-        *_COARSE,
-        f"""stack(2, NULL, coarse, entity, (failures + {_PRIOR_CALLS} * coarse)
-            / (calls + {_PRIOR_CALLS})) AS (entity, rate)""",
+    """Fit the rates to `call_features` and store them."""
+    counts = calls.groupBy(*_FINE).agg(
+        F.count("*").alias("calls"), F.count_if("failed").alias("failures")
     )
-    model.replace(rates.distinct())
+    alike = Window.partitionBy(*_COARSE)
+    # One imagined failure and one success keep every rate strictly between 0 and 1.
+    coarse = (F.sum("failures").over(alike) + 1) / (F.sum("calls").over(alike) + 2)
+    fine = (F.col("failures") + coarse * _PRIOR_CALLS) / (F.col("calls") + _PRIOR_CALLS)
+    model.replace(counts.select(*_FINE, coarse.alias("coarse_rate"), fine.alias("fine_rate")))
 
 
 def score(calls: DataFrame, model: Table) -> DataFrame:
     """Add the stored model's `failure_probability`; one half for a kind of call it never saw."""
     rates = model.read()
-    coarse = rates.where("entity IS NULL").selectExpr(*_COARSE, "rate AS coarse")
+    # Two flags make at most four rows.
+    coarse = F.broadcast(rates.select(*_COARSE, "coarse_rate").distinct())
+    probability = F.coalesce("fine_rate", "coarse_rate", F.lit(0.5))
     return (
-        calls.join(rates, [*_COARSE, "entity"], "left")
+        calls.join(rates.drop("coarse_rate"), _FINE, "left")
         .join(coarse, _COARSE, "left")
-        .selectExpr(*calls.columns, "coalesce(rate, coarse, 0.5D) AS failure_probability")
+        .select(*calls.columns, probability.alias("failure_probability"))
     )

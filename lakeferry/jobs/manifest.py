@@ -4,8 +4,9 @@ from json import dumps
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lakeferry.operators.grouped import summarize
+from lakeferry.functions import json
 from lakeferry.operators.raw import LOADED_AT
 from lakeferry.settings import ERROR_AFTER_HOURS, WARN_AFTER_HOURS
 from lakeferry.sinks.files import file_system, unique_name
@@ -42,17 +43,20 @@ def write_manifest(
         error=error_after_hours,
         loaded_at=LOADED_AT,
     )
-    # JSON is YAML, so to_json quotes whatever a name holds.
-    entry = "to_json(struct(column_name AS name, data_type, nullable))"
-    lines = f"sort_array(collect_list(struct(ordinal, concat('          - ', {entry}) AS line))).line"
-    title = "concat('      - name: ', btrim(to_json(array(table_name)), '[]'))"
-    tables = summarize(
-        columns, ["table_name"], text=f"concat_ws('\\n', {title}, '        columns:', {lines})"
-    )
-    blocks = [table.text for table in sorted(tables.collect())] or ["      []"]
+    text = "\n".join([header, *(_table_blocks(columns) or ["      []"]), ""])
 
     files = file_system(columns.sparkSession, path)
     path = files.qualified(path)
     if files.exists(path):
         files.move(path, f"{dirname(path)}/{unique_name('_replaced')}-{basename(path)}")
-    files.create_text(path, "\n".join([header, *blocks, ""]))
+    files.create_text(path, text)
+
+
+def _table_blocks(columns: DataFrame) -> list[str]:
+    """The YAML of each table. JSON is YAML, so `to_json` quotes whatever a name holds."""
+    entry = F.to_json(F.struct(F.col("column_name").alias("name"), "data_type", "nullable"))
+    line = F.concat(F.lit("          - "), entry).alias("line")
+    lines = F.sort_array(F.collect_list(F.struct("ordinal", line)))["line"]
+    title = F.concat(F.lit("      - name: "), json.as_string_literal(F.col("table_name")))
+    block = F.concat_ws("\n", title, F.lit("        columns:"), lines)
+    return [text for _, text in sorted(columns.groupBy("table_name").agg(block).collect())]

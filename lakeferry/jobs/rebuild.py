@@ -2,58 +2,56 @@
 
 import logging
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeferry.functions.clock import in_utc
-from lakeferry.functions.sql import quoted
+from lakeferry.functions.columns import column
 from lakeferry.functions.text import as_text, clock_reading, from_text
 from lakeferry.operators.raw import LOADED_AT, collapse_copies, with_typed
 from lakeferry.parallel import Outcomes, for_each_table
+from lakeferry.sinks.raw_table import RawTable
 from lakeferry.sinks.table import Table
-from lakeferry.sinks.warehouse import RawTable, Warehouse
+from lakeferry.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def retype_column(table: RawTable, column: str, data_type: str) -> str:
+def retype_column(table: RawTable, name: str, data_type: str) -> str:
     """Rebuild a table with one column in another type.
 
     Returns `rebuilt`, or `no_column` or `already_right` if the table was left alone. A value that
     doesn't convert becomes null, and its whole row is kept as it was in the table's `rejects`.
     """
-    declared = {entry.name: entry for entry in table.columns()}
-    if column not in declared:
+    rows = table.read_with_lineage()
+    declared = next((entry for entry in table.columns() if entry.name == name), None)
+    if declared is None:
         return "no_column"
     # Warehouses report a timestamp type with its default precision spelled out.
-    if declared[column].data_type.upper() in (data_type.upper(), f"{data_type.upper()}(9)"):
+    if declared.data_type.upper() in (data_type.upper(), f"{data_type.upper()}(9)"):
         return "already_right"
 
     old_schema = table.version().schema
-    old = old_schema[table.stored_names()[column]]
-    target = T.DataType.fromDDL(data_type)
-    new = declared[column]._replace(data_type=data_type).stored_as(old.name, target)
-    value = quoted(old.name)
-    converted = _converted(value, old.dataType, target)
-    rows = table.read_with_lineage()
-
-    rejected = rows.where(f"{value} IS NOT NULL AND {converted} IS NULL")
-    total, faults = rows.selectExpr("count(*)", f"count({value}) - count({converted})").first()
-    if faults:
-        table.rejects(column).replace(rejected, faults)
-        log.warning("%s: %d values of %s are no %s", table.path, faults, column, data_type)
-    rebuilt = rows.selectExpr(
-        *(f"{converted} AS {value}" if name == old.name else quoted(name) for name in rows.columns)
-    )
-    table.replace(rebuilt, total, T.StructType([new if c is old else c for c in old_schema]))
+    old = old_schema[table.stored_names()[name]]
+    new = declared._replace(data_type=data_type).stored_as(old.name, T.DataType.fromDDL(data_type))
+    converted = _converted(column(old.name), old.dataType, new.dataType)
+
+    rejects = table.rejects(name)
+    rejects.replace(rows.where(column(old.name).isNotNull() & converted.isNull()))
+    if faults := rejects.read().count():
+        log.warning("%s: %d values of %s are no %s", table.path, faults, name, data_type)
+    new_schema = T.StructType([new if field is old else field for field in old_schema])
+    table.replace(rows.withColumn(old.name, converted), rows.count(), new_schema)
     return "rebuilt"
 
 
 def retype_tables(
-    warehouse: Warehouse, column: str = LOADED_AT, data_type: str = "TIMESTAMP_NTZ"
+    warehouse: Warehouse, name: str = LOADED_AT, data_type: str = "TIMESTAMP_NTZ"
 ) -> Outcomes:
     """Sweep the warehouse with `retype_column`; the results are the action on each table."""
     return for_each_table(
-        lambda name: retype_column(warehouse.table(name), column, data_type),
+        lambda table: retype_column(warehouse.table(table), name, data_type),
         warehouse.table_names(),
     )
 
@@ -63,6 +61,12 @@ def remove_copies(table: Table) -> None:
     table.replace(collapse_copies(table.read()))
 
 
+def consolidate(table: RawTable) -> None:
+    """Rewrite the many small loads of a raw table as one, which makes reading it faster."""
+    rows = table.read_with_lineage()
+    table.replace(rows.hint("rebalance"), rows.count(), table.version().schema)
+
+
 def build_typed_table(raw: Table, types: T.StructType, typed: Table, quarantine: Table) -> None:
     """Convert text columns to `types`, naming the values that fail in `bad_columns`.
 
@@ -70,11 +74,11 @@ def build_typed_table(raw: Table, types: T.StructType, typed: Table, quarantine:
     """
     source = raw.read()
     rows = with_typed(source, types)
-    quarantine.replace(rows.where("size(bad_columns) > 0").drop("typed"))
-    typed.replace(rows.selectExpr("typed.*", "bad_columns"), source.count())
+    quarantine.replace(rows.where(F.size("bad_columns") > 0).drop("typed"))
+    typed.replace(rows.select("typed.*", "bad_columns"), source.count())
 
 
-def _converted(value: str, source: T.DataType, target: T.DataType) -> str:
+def _converted(value: Column, source: T.DataType, target: T.DataType) -> Column:
     match source, target:
         case T.StringType(), T.TimestampNTZType():
             return clock_reading(value)

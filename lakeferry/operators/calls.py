@@ -2,68 +2,87 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from lakeferry.functions import json
 from lakeferry.functions.clock import MICROSECOND, since_epoch
-from lakeferry.functions.sql import literal
-from lakeferry.operators.grouped import summarize
+from lakeferry.functions.columns import floor_div, or_zero
 from lakeferry.settings import RATE_PERIOD
 
-SUCCEEDED = "(http_status <=> 200)"
+OK = 200
+TOO_MANY_REQUESTS = 429
+# What an error envelope says where the service sent no error document of its own.
 CONNECTION_MESSAGE = "url failed due connection issue"
 _PERIODS_PER_BLOCK = 12
 
 
+def succeeded() -> Column:
+    """Whether a call was answered with status 200; false if it got no answer."""
+    return F.equal_null("http_status", F.lit(OK))
+
+
+def throttled() -> Column:
+    """Whether the service refused a call for coming too fast."""
+    return F.equal_null("http_status", F.lit(TOO_MANY_REQUESTS))
+
+
+def distinct_responses(responses: DataFrame) -> DataFrame:
+    """Each response once. Rows with the same `response_id` are copies."""
+    return responses.dropDuplicates(["response_id"])
+
+
 def with_error_envelopes(calls: DataFrame) -> DataFrame:
     """The failed calls, each with a JSON `envelope` that names its URL.
 
     The envelope is the service's own error object, or a `msg` where there was none. Its `title`,
     `status` and `error_codes` are added as columns.
     """
-    message = literal(CONNECTION_MESSAGE)
-    content = f"coalesce(problem, map('msg', CAST({message} AS variant)))"
-    others = f"map_filter({content}, (key, item) -> key != 'url')"
-    details = json.elements("problem['o:errorDetails']")
-    codes = f"transform({details}, detail -> try_variant_get(detail, '$.errorCode', 'string'))"
+    problem, message = F.col("problem"), F.lit(CONNECTION_MESSAGE)
+    content = F.coalesce(problem, F.create_map(F.lit("msg"), message.cast("variant")))
+    envelope = F.map_concat(
+        F.map_filter(content, lambda key, _: key != "url"),
+        F.create_map(F.lit("url"), F.col("url").cast("variant")),
+    )
+    codes = F.transform(
+        json.elements(problem["o:errorDetails"]),
+        lambda detail: F.try_variant_get(detail, "$.errorCode", "string"),
+    )
     return (
-        calls.where(f"NOT {SUCCEEDED}")
-        .selectExpr("*", f"IF(http_status IS NULL, NULL, {json.members('body')}) AS problem")
-        .selectExpr(
+        calls.where(~succeeded())
+        .withColumn("problem", F.when(F.isnotnull("http_status"), json.members(F.col("body"))))
+        .select(
             *calls.columns,
-            f"to_json(map_concat({others}, map('url', CAST(url AS variant)))) AS envelope",
-            f"IF(problem IS NULL, {message}, NULL) AS msg",
-            f"{json.string('problem.title')} AS title",
-            f"{json.integer('problem.status', 'int')} AS status",
-            f"coalesce(array_compact({codes}), array()) AS error_codes",
+            F.to_json(envelope).alias("envelope"),
+            F.when(problem.isNull(), message).alias("msg"),
+            json.string(problem["title"]).alias("title"),
+            json.integer(problem["status"], "int").alias("status"),
+            F.coalesce(F.array_compact(codes), F.array()).alias("error_codes"),
         )
     )
 
 
-def request_loads(calls: DataFrame, period: timedelta = RATE_PERIOD, **counts: str) -> DataFrame:
-    """One row per run and instant: its `requests`, further named `counts`, and its `load`.
+def request_loads(calls: DataFrame, period: timedelta = RATE_PERIOD) -> DataFrame:
+    """One row per run and instant with its `requests`, how many were `refused`, and its `load`.
 
     The load is the number of the run's requests in the `period` that ends at the instant. A run
     is cut into blocks of time that overlap by one period, so a long run is never one task's work.
     """
-    span = period // MICROSECOND
-    block = period * _PERIODS_PER_BLOCK
-    own_block = since_epoch("requested_at", block)
-    reached_block = since_epoch(f"requested_at + {literal(period)}", block)
-    up_to = "PARTITION BY run_id, block ORDER BY micros RANGE BETWEEN UNBOUNDED PRECEDING AND"
-    instants = summarize(calls, ["run_id", "requested_at"], requests="count(*)", **counts)
+    span, micros = period // MICROSECOND, F.col("micros")
+    own_block = floor_div(micros, span * _PERIODS_PER_BLOCK)
+    reached_block = floor_div(micros + span, span * _PERIODS_PER_BLOCK)
+
+    def requests_up_to(offset: int) -> Column:
+        in_block = Window.partitionBy("run_id", "block").orderBy(micros)
+        return F.sum("requests").over(in_block.rangeBetween(Window.unboundedPreceding, offset))
+
     return (
-        instants.selectExpr(
-            "*",
-            f"{since_epoch('requested_at')} AS micros",
-            f"explode(sequence({own_block}, {reached_block})) AS block",
-        )
+        calls.groupBy("run_id", "requested_at")
+        .agg(F.count("*").alias("requests"), F.count_if(throttled()).alias("refused"))
+        .withColumn("micros", since_epoch(F.col("requested_at")))
+        .withColumn("block", F.explode(F.sequence(own_block, reached_block)))
         # Two growing frames take linear time; a sliding one would be summed anew for each row.
-        .selectExpr(
-            "*",
-            f"""sum(requests) OVER ({up_to} CURRENT ROW)
-                - coalesce(sum(requests) OVER ({up_to} {span} PRECEDING), 0) AS load""",
-        )
-        .where(f"block = {own_block}")
+        .withColumn("load", requests_up_to(0) - or_zero(requests_up_to(-span)))
+        .where(F.col("block") == own_block)
         .drop("micros", "block")
     )

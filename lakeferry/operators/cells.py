@@ -4,48 +4,63 @@ A *lake row* has `file_id`, `row_no`, the three columns that all replicated tabl
 `updated`, `id`) and `cells`: the file's other columns in order, as (name, val) pairs of text.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from lakeferry.functions.sql import literal, quoted
+from lakeferry.functions.columns import ColumnOrName, quoted
 from lakeferry.functions.text import as_text
-from lakeferry.operators.grouped import summarize
+from lakeferry.operators.raw import FILE_ID, OP, ROW_NO, op_name
 
 # The shared columns under the names they have in files.
-SHARED_COLUMNS = ("Op", "updated", "id")
+SHARED_COLUMNS = (OP, "updated", "id")
 
 
-def cell(name: str) -> str:
-    """The value of the cell whose name is exactly the expression `name`; null without one."""
-    return f"get(cells.val, CAST(array_position(cells.name, {name}) AS int) - 1)"
+def cell(name: Column | str) -> Column:
+    """The value of the cell with exactly that name; null if the row has none."""
+    return F.try_element_at(F.map_from_entries("cells"), F.lit(name))
 
 
-def text_values(names: Sequence[str]) -> dict[str, str]:
-    """For each column name of a table, the expression that gives its text from a lake row."""
-    op_column = next((name for name in names if name.lower() == "op"), None)
+def text_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Lake rows as text columns with their lineage. `columns` maps source names to new names."""
     shared = {
-        op_column: "op",
-        "updated": as_text("updated", TimestampNTZType()),
-        "id": "CAST(id AS string)",
+        op_name(columns): "op",
+        "updated": as_text(F.col("updated"), TimestampNTZType()),
+        "id": F.col("id").cast("string"),
     }
-    return {name: shared.get(name) or cell(literal(name)) for name in names}
+    values = [shared[name] if name in shared else cell(name) for name in columns]
+    return rows.select(*values, "file_id", "row_no").toDF(*columns.values(), FILE_ID, ROW_NO)
+
+
+def spread_cells(rows: DataFrame, shared: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The columns `shared`, with their types, followed by one text column for each cell name."""
+    stored = distinct_ignoring_case(names, taken=shared)
+    return rows.select(*map(str.lower, shared), *map(cell, names)).toDF(*shared, *stored)
 
 
 def own_names(names: Iterable[str]) -> list[str]:
     """A file's column names without the shared ones."""
-    return [name for name in names if name not in SHARED_COLUMNS and name.lower() != "op"]
+    return [name for name in names if name not in SHARED_COLUMNS and name.lower() != OP.lower()]
+
 
+def names_by_table(rows: DataFrame, by: str, names: ColumnOrName) -> dict[str, list[str]]:
+    """For each table in `rows`, the entries of the array `names`, by first position and name.
 
-def names_by_table(rows: DataFrame, by: str, names: str) -> dict[str, list[str]]:
-    """For each table in `rows`, the entries of the array `names`, by first position and name."""
-    layouts = rows.selectExpr(by, f"{names} AS names").distinct()
-    named = layouts.selectExpr(by, "posexplode_outer(names) AS (position, name)")
-    found = summarize(named, [by, "name"], position="min(position)").collect()
-    tables: dict[str, list[str]] = {row[by]: [] for row in found}
-    for _, name, table in sorted((r.position, r.name, r[by]) for r in found if r.name is not None):
-        tables[table].append(name)
+    What is collected is schema information: one row per table and column.
+    """
+    layouts = rows.select(by, names).toDF("table", "names").distinct()
+    found = (
+        layouts.select("table", F.posexplode_outer("names").alias("position", "name"))
+        .groupBy("table", "name")
+        .agg(F.min("position").alias("position"))
+        .collect()
+    )
+    tables: dict[str, list[str]] = {row.table: [] for row in found}
+    named = [row for row in found if row.name is not None]
+    for row in sorted(named, key=lambda row: (row.position, row.name)):
+        tables[row.table].append(row.name)
     return tables
 
 
@@ -61,14 +76,6 @@ def distinct_ignoring_case(names: Iterable[str], taken: Iterable[str] = ()) -> l
     return result
 
 
-def spread_cells(rows: DataFrame, shared: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """The columns `shared` followed by one text column for each cell name."""
-    stored = distinct_ignoring_case(names, taken=shared)
-    return rows.selectExpr(
-        *shared, *(f"{cell(literal(name))} AS {quoted(to)}" for name, to in zip(names, stored))
-    )
-
-
-def filled_values(columns: Iterable[str]) -> str:
-    """How many of a row's `columns` are not null."""
-    return f"size(array_compact(array({', '.join(map(quoted, columns))})))"
+def filled_values(columns: Iterable[str]) -> Column:
+    """How many of a row's text `columns` are not null."""
+    return F.size(F.array_compact(F.array(*map(quoted, columns))))

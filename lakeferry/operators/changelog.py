@@ -8,17 +8,32 @@ breaks ties; both are null in snapshot rows. Any change outranks the snapshot.
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from lakeferry.functions.sql import listed, literal, quoted
+from lakeferry.functions.clock import instant
+from lakeferry.functions.columns import MONEY, ColumnOrName, column, is_true, or_zero, quoted, sum_if
 from lakeferry.functions.text import as_text
 from lakeferry.operators.frames import union_all
-from lakeferry.operators.grouped import latest_per_key, summarize
+from lakeferry.operators.grouped import latest_per_key
 from lakeferry.operators.ordered import with_next, with_previous
 
-LOG_ORDER = ("change_id IS NOT NULL", "updated", "change_id")
-IS_LIVE = "op IS DISTINCT FROM 'D'"
-_POSITION = f"struct({', '.join(LOG_ORDER)})"
+MERGE_OUTCOMES = ("inserted", "replaced", "deleted", "ignored", "stale")
+
+
+def is_change() -> Column:
+    """Whether a log row is a captured change and not a snapshot row."""
+    return F.isnotnull("change_id")
+
+
+def is_live() -> Column:
+    """Whether the source row exists after a log row."""
+    return ~F.equal_null("op", F.lit("D"))
+
+
+def log_order() -> list[ColumnOrName]:
+    """The order of a key's log rows: the snapshot row, then the changes as they were committed."""
+    return [is_change(), "updated", "change_id"]
 
 
 def change_log(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
@@ -26,14 +41,19 @@ def change_log(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     return changes.unionByName(snapshot, allowMissingColumns=True)
 
 
+def narrow_log(log: DataFrame, key: str, columns: Sequence[str] = ()) -> DataFrame:
+    """A log with only some of the source columns, so that the others are not shuffled."""
+    return log.select(quoted(key), "change_id", "op", "updated", *map(quoted, columns))
+
+
 def deciding_rows(log: DataFrame, key: str) -> DataFrame:
     """The last log row of every key, deletes included."""
-    return latest_per_key(log, [key], LOG_ORDER)
+    return latest_per_key(log, [key], log_order())
 
 
 def current_rows(log: DataFrame, key: str) -> DataFrame:
     """The rows that the source table holds now."""
-    return deciding_rows(log, key).where(IS_LIVE)
+    return deciding_rows(log, key).where(is_live())
 
 
 def row_history(log: DataFrame, key: str) -> DataFrame:
@@ -42,83 +62,98 @@ def row_history(log: DataFrame, key: str) -> DataFrame:
     A snapshot row has always been valid. Of changes in one instant only the last shows, and a
     delete leaves a gap.
     """
-    starts = log.selectExpr("*", "IF(change_id IS NULL, NULL, updated) AS valid_from")
+    valid_from, valid_to = F.col("valid_from"), F.col("valid_to")
+    starts = log.withColumn("valid_from", F.when(is_change(), F.col("updated")))
     return (
-        with_next(starts, [key], LOG_ORDER, "valid_from", "valid_to")
-        .where(f"{IS_LIVE} AND (valid_from = valid_to) IS NOT TRUE")
-        .selectExpr("*", "valid_to IS NULL AS is_current")
+        with_next(starts, [key], log_order(), valid_from, "valid_to")
+        .where(is_live() & ~is_true(valid_from == valid_to))
+        .withColumn("is_current", valid_to.isNull())
     )
 
 
-def state_as_of(log: DataFrame, key: str, instant: datetime, columns: Sequence[str]) -> DataFrame:
-    """Each row as it truly was at `instant`, beside what had landed by then (`known_...`)."""
-    row = f"IF({IS_LIVE}, struct({listed(columns)}), NULL)"
-    had_landed = f"change_id IS NULL OR landed_at <= {literal(instant)}"
-    pictures = summarize(
-        log.where(f"change_id IS NULL OR updated <= {literal(instant)}"),
-        [quoted(key)],
-        actual=f"max_by({row}, {_POSITION})",
-        known=f"max_by({row}, {_POSITION}) FILTER (WHERE {had_landed})",
-    )
-    return pictures.where("actual IS NOT NULL OR known IS NOT NULL").selectExpr(
-        quoted(key),
-        "actual.*",
-        *(f"known.{quoted(name)} AS {quoted('known_' + name)}" for name in columns),
-        """CASE WHEN known IS NULL THEN 'true_only' WHEN actual IS NULL THEN 'known_only'
-            ELSE 'both' END AS presence""",
+def state_as_of(log: DataFrame, key: str, at: datetime, columns: Sequence[str]) -> DataFrame:
+    """Each row as it truly was `at` an instant, beside what had landed by then (`known_...`)."""
+
+    def by_then(timestamp: str) -> Column:
+        return ~is_change() | (F.col(timestamp) <= instant(at))
+
+    row = F.when(is_live(), F.struct(*map(quoted, columns)))
+    position = F.struct(*log_order())
+    actual, known = F.col("actual"), F.col("known")
+    presence = F.when(known.isNull(), "true_only").when(actual.isNull(), "known_only")
+    return (
+        log.where(by_then("updated"))
+        .groupBy(quoted(key))
+        .agg(
+            F.max_by(row, position).alias("actual"),
+            F.max_by(row, F.when(by_then("landed_at"), position)).alias("known"),
+        )
+        .where(actual.isNotNull() | known.isNotNull())
+        .select(
+            quoted(key),
+            "actual.*",
+            *(known[name].alias(f"known_{name}") for name in columns),
+            presence.otherwise("both").alias("presence"),
+        )
     )
 
 
 def closing_spans(log: DataFrame, key: str, first_day: date, last_day: date) -> DataFrame:
     """The rows that closed a day of the period, each with the `from_day` and `to_day` it did."""
-    closes = f"greatest(IF(change_id IS NULL, NULL, to_date(updated)), {literal(first_day)})"
-    dated = log.selectExpr("*", f"{closes} AS from_day").where(f"from_day <= {literal(last_day)}")
+    from_day = F.greatest(F.when(is_change(), F.to_date("updated")), F.lit(first_day))
+    dated = log.withColumn("from_day", from_day).where(F.col("from_day") <= last_day)
     # With one row per key and day, no key is larger than the calendar.
-    next_day = f"lead(from_day) OVER (PARTITION BY {quoted(key)} ORDER BY from_day)"
+    next_day = F.lead("from_day").over(Window.partitionBy(quoted(key)).orderBy("from_day"))
     return (
-        latest_per_key(dated, [key, "from_day"], LOG_ORDER)
-        .selectExpr("*", f"coalesce({next_day} - 1, {literal(last_day)}) AS to_day")
-        .where(IS_LIVE)
+        latest_per_key(dated, [key, "from_day"], log_order())
+        .withColumn("to_day", F.coalesce(F.date_sub(next_day, 1), F.lit(last_day)))
+        .where(is_live())
     )
 
 
 def column_changes(log: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per change and column that it altered, with the old and new value as text."""
-    narrow = log.select(*map(quoted, [key, "change_id", "op", "updated", *columns]))
-    before = f"IF({IS_LIVE}, struct({listed(columns)}), NULL)"
-
-    def difference(name: str) -> str:
-        new, old = quoted(name), f"_before.{quoted(name)}"
-        data_type = narrow.schema[name].dataType
-        return f"""IF({old} <=> {new}, NULL, named_struct('column_name', {literal(name)},
-            'old_value', {as_text(old, data_type)}, 'new_value', {as_text(new, data_type)}))"""
+    before = F.col("_before")
+
+    def difference(name: str) -> Column:
+        old, new, data_type = before[name], column(name), log.schema[name].dataType
+        entry = F.struct(
+            F.lit(name).alias("column_name"),
+            as_text(old, data_type).alias("old_value"),
+            as_text(new, data_type).alias("new_value"),
+        )
+        return F.when(~F.equal_null(old, new), entry)
 
+    image = F.when(is_live(), F.struct(*map(quoted, columns)))
     return (
-        with_previous(narrow, [key], LOG_ORDER, before, "_before")
-        .where(f"{IS_LIVE} AND _before IS NOT NULL")
-        .selectExpr("*", f"inline(array({', '.join(map(difference, columns))}))")
-        .where("column_name IS NOT NULL")
-        .selectExpr("change_id", "column_name", quoted(key), "updated", "old_value", "new_value")
+        with_previous(narrow_log(log, key, columns), [key], log_order(), image, "_before")
+        .where(is_live() & before.isNotNull())
+        .select("change_id", quoted(key), "updated", F.inline(F.array(*map(difference, columns))))
+        .where(F.isnotnull("column_name"))
+        .select("change_id", "column_name", quoted(key), "updated", "old_value", "new_value")
     )
 
 
 def apply_conflicts(log: DataFrame, key: str) -> DataFrame:
     """Inserts of rows that are present, and updates or deletes of rows that are absent."""
-    narrow = log.selectExpr(quoted(key), "change_id", "op", "updated")
-    before = f"named_struct('present', {IS_LIVE}, 'change_id', change_id)"
+    op = F.col("op")
+    state = F.struct(is_live().alias("present"), "change_id")
+    conflict = (
+        F.when(F.col("_before.present"), F.when(op == "I", "duplicate_insert"))
+        .when(op == "U", "missing_on_update")
+        .when(op == "D", "missing_on_delete")
+    )
     return (
-        with_previous(narrow, [key], LOG_ORDER, before, "_before")
-        .selectExpr(
+        with_previous(narrow_log(log, key), [key], log_order(), state, "_before")
+        .where(conflict.isNotNull())
+        .select(
             "change_id",
             quoted(key),
             "updated",
-            """CASE WHEN _before.present THEN IF(op = 'I', 'duplicate_insert', NULL)
-                WHEN op = 'U' THEN 'missing_on_update'
-                WHEN op = 'D' THEN 'missing_on_delete' END AS conflict""",
-            "IF(op = 'D', 'IGNORE_RECORD', 'LOG_ERROR') AS policy",
-            "_before.change_id AS previous_change_id",
+            conflict.alias("conflict"),
+            F.when(op == "D", "IGNORE_RECORD").otherwise("LOG_ERROR").alias("policy"),
+            F.col("_before.change_id").alias("previous_change_id"),
         )
-        .where("conflict IS NOT NULL")
     )
 
 
@@ -128,34 +163,41 @@ def merge_outcomes(replica: DataFrame, changes: DataFrame, key: str, amount: str
     `replica` holds the deciding row of each key. All days are accounted for in one pass: a key
     takes part with one winner per day, so no key is larger than the calendar.
     """
-    columns = [quoted(key), "change_id", "op", "updated", f"{quoted(amount)} AS _amount"]
-    dated = changes.selectExpr(*columns, "to_date(landed_at) AS batch_day")
-    winners = latest_per_key(dated, [key, "batch_day"], LOG_ORDER)
-    state = f"""named_struct('position', {_POSITION}, 'live', {IS_LIVE},
-        'amount', IF({IS_LIVE}, coalesce(_amount, 0), 0))"""
-    earlier_days = f"""PARTITION BY {quoted(key)} ORDER BY batch_day
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
+    dated = changes.withColumn("batch_day", F.to_date("landed_at"))
+    winners = latest_per_key(
+        narrow_log(dated, key, [amount, "batch_day"]), [key, "batch_day"], log_order()
+    )
+    state = F.struct(
+        F.struct(*log_order()).alias("position"),
+        is_live().alias("live"),
+        or_zero(F.when(is_live(), column(amount))).alias("amount"),
+    )
+    by_day = Window.partitionBy(quoted(key)).orderBy("batch_day")
+    old, new = F.col("old"), F.col("new")
+    outcome = (
+        F.when(old["position"] >= new["position"], "stale")
+        .when(new["live"] & old["live"], "replaced")
+        .when(new["live"], "inserted")
+        .when(old["live"], "deleted")
+        .otherwise("ignored")
+    )
     # The stored rows have no batch day: they sort first and give the opening totals.
-    steps = (
-        union_all([winners, replica.selectExpr(*columns)])
-        .selectExpr("batch_day", f"{state} AS new", f"max({state}) OVER ({earlier_days}) AS old")
-        .selectExpr(
-            "*",
-            """CASE WHEN old.position >= new.position THEN 'stale'
-                WHEN new.live THEN IF(old.live, 'replaced', 'inserted')
-                ELSE IF(old.live, 'deleted', 'ignored') END AS outcome""",
+    days = (
+        union_all([winners, narrow_log(replica, key, [amount])])
+        .select(quoted(key), "batch_day", state.alias("new"))
+        .withColumn("old", F.max(new).over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("outcome", outcome)
+        .groupBy("batch_day")
+        .agg(
+            *(F.count_if(F.col("outcome") == name).alias(name) for name in MERGE_OUTCOMES),
+            sum_if(F.col("outcome") != "stale", new["amount"] - or_zero(old["amount"])).alias("moved"),
         )
     )
-    outcomes = ("inserted", "replaced", "deleted", "ignored", "stale")
-    days = summarize(
-        steps,
-        ["batch_day"],
-        moved="sum(IF(outcome = 'stale', 0, new.amount - coalesce(old.amount, 0)))",
-        **{outcome: f"count_if(outcome = '{outcome}')" for outcome in outcomes},
-    )
-    return days.selectExpr(
+    # Only one row per day is left for this window.
+    so_far = Window.orderBy("batch_day")
+    return days.select(
         "batch_day",
-        *outcomes,
-        "sum(inserted - deleted) OVER (ORDER BY batch_day) AS live_rows",
-        "CAST(sum(moved) OVER (ORDER BY batch_day) AS decimal(38,2)) AS live_amount",
-    ).where("batch_day IS NOT NULL")
+        *MERGE_OUTCOMES,
+        F.sum(F.col("inserted") - F.col("deleted")).over(so_far).alias("live_rows"),
+        F.sum("moved").over(so_far).cast(MONEY).alias("live_amount"),
+    ).where(F.isnotnull("batch_day"))

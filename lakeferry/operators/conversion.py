@@ -1,4 +1,4 @@
-"""From JSON documents to the declared nested columns of their entity.
+"""From JSON bodies to the declared nested columns of their entity.
 
 Keys match ignoring case, absent columns are null and undeclared keys are dropped. A document
 *misfits* if a value, at any depth, has the wrong JSON kind for a column that is not a string.
@@ -8,10 +8,12 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from json import dumps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lakeferry.functions import json
-from lakeferry.functions.sql import literal, quoted
+from lakeferry.functions.columns import computed_once, quoted
+from lakeferry.operators.calls import succeeded
 
 # For each entity, the declared type of each column.
 Schemas = Mapping[str, Mapping[str, str]]
@@ -31,61 +33,69 @@ def column_list(columns: Mapping[str, str]) -> str:
 
 
 def classify(responses: DataFrame, schemas: Schemas) -> DataFrame:
-    """Add `document`, the body with lower-case keys, and `error_type`, null if it can be delivered.
+    """Add `error_type`, which is null if a response can be delivered.
 
     The error types are connection, http, malformed (no JSON object) and misfit.
     """
-    is_document = f"http_status = 200 AND {json.members('body')} IS NOT NULL"
-    misfit_cases = " ".join(
-        f"WHEN entity = {literal(entity)} AND "
-        f"{json.misfits('document', column_list(columns).lower())} THEN 'misfit'"
-        for entity, columns in schemas.items()
+    body, entity = F.col("body"), F.col("entity")
+    # Only kinds matter here, so the values may lose their case along with the keys. That is much
+    # cheaper than picking out the keys, which is left for bodies with escaped capitals.
+    lowered = F.when(body.rlike(r"\\u00[45]"), json.fold_keys(body)).otherwise(F.lower(body))
+    error_type = (
+        F.when(F.isnull("http_status"), "connection")
+        .when(~succeeded(), "http")
+        .when(F.isnull("_lowered"), "malformed")
     )
-    # Generators keep later filters from being pushed below the parsing and repeating it.
-    return responses.selectExpr(
-        "*", f"explode(array(IF({is_document}, {json.fold_keys('body')}, NULL))) AS document"
-    ).selectExpr(
-        "*",
-        f"""explode(array(CASE WHEN http_status IS NULL THEN 'connection'
-            WHEN http_status != 200 THEN 'http'
-            WHEN document IS NULL THEN 'malformed' {misfit_cases} END)) AS error_type""",
+    for name, columns in schemas.items():
+        misfits = json.misfits(F.col("_lowered"), column_list(columns).lower())
+        error_type = error_type.when(entity == name, F.when(misfits, "misfit"))
+    return (
+        responses.withColumn("_lowered", F.when(succeeded() & json.is_object(body), lowered))
+        .withColumn("error_type", computed_once(error_type))
+        .drop("_lowered")
     )
 
 
 def convert(fitting: DataFrame, columns: Mapping[str, str], carried: Sequence[str]) -> DataFrame:
-    """The declared `columns` of each fitting `document`, followed by the `carried` ones."""
+    """The declared `columns` of each `body` that fits them, followed by the `carried` columns."""
     schema = column_list(columns)
     # The cast gives nested fields their declared spelling back.
-    record = f"CAST({json.typed('document', schema.lower())} AS struct<{schema}>)"
-    return fitting.selectExpr(f"inline(array({record}))", *carried)
+    record = json.typed(json.fold_keys(F.col("body")), schema.lower()).cast(f"struct<{schema}>")
+    return fitting.select(F.inline(F.array(record)), *carried)
 
 
 def without_misfit_columns(misfitting: DataFrame, schemas: Schemas) -> DataFrame:
-    """Add a `document` that fits, made from each `body`, and the `faults` left out of it.
+    """Make each `body` fit by leaving out its `faults`, which are added as a column.
 
     A fault is a top-level `column_name` with its `declared_type` and the `found_kind`.
     """
-    declared = f"from_json({literal(dumps(schemas))}, 'map<string,map<string,string>>')[entity]"
-    alone = """concat('{"value":', texts[c.column_name], '}')"""
-    types = sorted({data_type for columns in schemas.values() for data_type in columns.values()})
-    cases = " ".join(
-        f"WHEN c.declared_type = {literal(data_type)} "
-        f"THEN {json.misfits(alone, f'value {data_type.lower()}')}"
-        for data_type in types
-    )
-    columns = f"""transform(map_entries(found), e -> named_struct('column_name', e.key,
-        'declared_type', {declared}[e.key], 'found_kind', {json.kind("e.value")}))"""
-    is_fault = f"""CASE WHEN coalesce(c.declared_type, 'string') = 'string' THEN false
-        WHEN c.found_kind = 'string' THEN true {cases} END"""
-    sound = "map_filter(found, (key, item) -> NOT array_contains(faults.column_name, key))"
-    return (
-        misfitting.selectExpr("*", f"{json.fold_keys('body')} AS folded")
-        .selectExpr(
-            "*",
-            "from_json(folded, 'map<string,variant>') AS found",
-            # Variants would turn 3.0 into 3, which fits an int although the original doesn't.
-            "from_json(folded, 'map<string,string>') AS texts",
+    declared = F.from_json(F.lit(dumps(schemas)), "map<string,map<string,string>>")[F.col("entity")]
+    types = {data_type for columns in schemas.values() for data_type in columns.values()}
+
+    def described(entry: Column) -> Column:
+        return F.struct(
+            entry["key"].alias("column_name"),
+            declared[entry["key"]].alias("declared_type"),
+            json.kind(entry["value"]).alias("found_kind"),
         )
-        .selectExpr("*", f"filter({columns}, c -> {is_fault}) AS faults")
-        .selectExpr(*misfitting.columns, "faults", f"to_json({sound}) AS document")
+
+    def is_fault(found: Column) -> Column:
+        declared_type = found["declared_type"]
+        alone = F.concat(F.lit('{"value":'), F.col("texts")[found["column_name"]], F.lit("}"))
+        takes_anything = declared_type.isNull() | (declared_type == "string")
+        verdict = F.when(takes_anything, False).when(found["found_kind"] == "string", True)
+        for data_type in sorted(types):
+            misfits = json.misfits(alone, f"value {data_type.lower()}")
+            verdict = verdict.when(declared_type == data_type, misfits)
+        return verdict
+
+    sound = F.map_filter("values", lambda key, _: ~F.array_contains("faults.column_name", key))
+    return (
+        misfitting.withColumn("folded", json.fold_keys(F.col("body")))
+        .withColumn("values", F.from_json("folded", "map<string,variant>"))
+        # A variant would print 3.0 as 3, which fits an int although the original doesn't.
+        .withColumn("texts", F.from_json("folded", "map<string,string>"))
+        .withColumn("faults", F.filter(F.transform(F.map_entries("values"), described), is_fault))
+        .withColumn("body", F.to_json(sound))
+        .drop("folded", "values", "texts")
     )

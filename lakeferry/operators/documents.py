@@ -5,82 +5,97 @@ fetched many times; its *current* document is the one requested last, whenever t
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from lakeferry.functions import json
-from lakeferry.functions.sql import let, literal, one_of
-from lakeferry.functions.text import utc_instant
-from lakeferry.operators.grouped import latest_per_key, summarize
+from lakeferry.functions.clock import instant
+from lakeferry.functions.columns import computed_once, let
+from lakeferry.functions.text import from_text, utc_instant
+from lakeferry.operators.calls import succeeded
+from lakeferry.operators.grouped import latest_per_key
+from lakeferry.settings import FULL_LOAD
 
 RECORD = ("entity", "record_id")
 FETCH_ORDER = ("requested_at", "response_id")
 
 
-def text_at(path: str) -> str:
+def text_at(path: str) -> Column:
     """The string at a dotted path of `doc`; null if it is absent or of another kind."""
-    return json.string(json.field("doc", path))
+    return json.string(json.field(F.col("doc"), path))
 
 
-def number_at(path: str, data_type: str = "double") -> str:
+def number_at(path: str, data_type: str = "double") -> Column:
     """The number at a dotted path of `doc`; null if it is absent or of another kind."""
-    return json.number(json.field("doc", path), data_type)
+    return json.number(json.field(F.col("doc"), path), data_type)
 
 
-MODIFIED_AT = let("written", text_at("lastModifiedDate"), utc_instant("written"))
+def date_at(path: str) -> Column:
+    """The date at a dotted path of `doc`; null unless it is a real date written yyyy-MM-dd."""
+    return let(text_at(path), lambda written: from_text(written, DateType()))
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Each response once. Rows with the same `response_id` are copies."""
-    return responses.dropDuplicates(["response_id"])
+def modified_at() -> Column:
+    """When the record in `doc` was last modified; null unless that is a well-formed instant."""
+    return let(text_at("lastModifiedDate"), utc_instant)
 
 
 def documents(responses: DataFrame, entities: Sequence[str] | None = None) -> DataFrame:
     """The responses that carry a document, with it as `doc`. Copies of a response stay."""
-    wanted = "true" if entities is None else one_of("entity", entities)
-    # A filter on `doc` would be pushed below the parse and repeat it; a generator parses once.
-    return responses.where(f"http_status = 200 AND {wanted}").selectExpr(
-        "*", f"explode(array_compact(array({json.document('body')}))) AS doc"
+    if entities is not None:
+        responses = responses.where(F.col("entity").isin(list(entities)))
+    return (
+        responses.where(succeeded())
+        .withColumn("doc", computed_once(json.document(F.col("body"))))
+        .where(F.isnotnull("doc"))
     )
 
 
 def current_records(
-    responses: DataFrame, entities: Sequence[str] | None = None, /, **fields: str
+    responses: DataFrame, entities: Sequence[str] | None = None, /, **fields: Column
 ) -> DataFrame:
     """One row per entity and record with the named `fields`, expressions on its current `doc`.
 
     The fields are taken before the versions meet, so no body is shuffled.
     """
-    versions = documents(responses, entities).selectExpr(
-        *RECORD, *FETCH_ORDER, *(f"{value} AS {name}" for name, value in fields.items())
+    versions = documents(responses, entities).select(
+        *RECORD, *FETCH_ORDER, *(value.alias(name) for name, value in fields.items())
     )
     return latest_per_key(versions, RECORD, FETCH_ORDER).drop(*FETCH_ORDER)
 
 
 def modifications(responses: DataFrame) -> DataFrame:
-    """Each document once, with its `modified_at`; null unless that is a well-formed instant."""
-    dated = documents(responses).selectExpr("response_id", *RECORD, f"{MODIFIED_AT} AS modified_at")
-    return dated.distinct()
+    """The `response_id`, record and `modified_at` of each document. Copies of a response stay."""
+    return documents(responses).select(
+        "response_id", *RECORD, computed_once(modified_at()).alias("modified_at")
+    )
 
 
 def incremental_window(versions: DataFrame, run_date: date, flags: Sequence[str]) -> DataFrame:
-    """What a run on `run_date` selects under each `fullload` flag.
+    """The `modifications` that a run on `run_date` selects under each `fullload` flag.
 
     The flag "1" selects every version. Any other selects those modified on the day before, so
     that the windows of consecutive runs neither overlap nor leave a gap.
     """
-    return versions.selectExpr(
-        f"explode(array({', '.join(map(literal, flags))})) AS fullload", "*"
-    ).where(f"fullload = '1' OR to_date(modified_at) = {literal(run_date)} - 1")
-
-
-def modified_after(versions: DataFrame, instant: datetime) -> DataFrame:
-    """The records modified strictly after `instant`, with the number and span of such versions."""
-    return summarize(
-        versions.where(f"modified_at > {literal(instant)}"),
-        RECORD,
-        versions="count(DISTINCT modified_at)",
-        first_modified_at="min(modified_at)",
-        last_modified_at="max(modified_at)",
+    in_window = F.to_date("modified_at") == run_date - timedelta(days=1)
+    return (
+        versions.distinct()
+        .select(F.explode(F.lit(list(flags))).alias("fullload"), "*")
+        .where((F.col("fullload") == FULL_LOAD) | in_window)
+    )
+
+
+def modified_after(versions: DataFrame, after: datetime) -> DataFrame:
+    """The records with `modifications` strictly after an instant, and their number and span."""
+    return (
+        versions.where(F.col("modified_at") > instant(after))
+        .groupBy(*RECORD)
+        .agg(
+            F.count_distinct("modified_at").alias("versions"),
+            F.min("modified_at").alias("first_modified_at"),
+            F.max("modified_at").alias("last_modified_at"),
+        )
     )

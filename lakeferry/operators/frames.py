@@ -1,15 +1,17 @@
 """Make, unite and describe DataFrames."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from lakeferry.functions.sql import literal, quoted
+from lakeferry.functions.columns import column, quoted
 from lakeferry.functions.text import as_text
+from lakeferry.parallel import in_parallel
 
 # From narrowest to widest.
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
@@ -24,9 +26,9 @@ def local_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def empty_like(rows: DataFrame) -> DataFrame:
-    """No rows, under the schema of a batch or a stream."""
-    return local_frame(rows.sparkSession, [], rows.schema)
+def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """No rows under a schema: a scan of no files, which starts no task."""
+    return spark.read.schema(schema).parquet()
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -38,9 +40,20 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
-def union_or_empty(spark: SparkSession, frames: Sequence[DataFrame], schema: str) -> DataFrame:
-    """The rows of any number of frames that all have `schema`."""
-    return union_all(frames) if frames else local_frame(spark, [], schema)
+def union_tables(
+    spark: SparkSession, read: Callable[[str], DataFrame], names: Iterable[str], schema: str
+) -> DataFrame:
+    """The rows that `read` gives for any number of tables, under one DDL `schema`.
+
+    The schema's first column is filled with the table's name; `read` supplies the others.
+    """
+    nothing = empty_frame(spark, schema)
+    label, *others = nothing.columns
+
+    def labelled(name: str) -> DataFrame:
+        return read(name).select(F.lit(name).alias(label), *others)
+
+    return union_all(in_parallel(labelled, names) or [nothing])
 
 
 def union_widening(frames: Sequence[DataFrame]) -> DataFrame:
@@ -48,23 +61,24 @@ def union_widening(frames: Sequence[DataFrame]) -> DataFrame:
     found = defaultdict(set)
     for frame in frames:
         for name, data_type in frame.dtypes:
-            found[name.lower()].add(data_type)
+            found[name.lower()].add("integer" if data_type in INTEGER_TYPES else data_type)
 
-    def widened(column: StructField) -> str:
-        value, types = quoted(column.name), found[column.name.lower()]
-        if len(types) == 1 or types <= set(INTEGER_TYPES):
-            return value
-        return f"{as_text(value, column.dataType)} AS {value}"
+    def widened(frame: DataFrame) -> DataFrame:
+        conflicting = [field for field in frame.schema if len(found[field.name.lower()]) > 1]
+        return frame.withColumns({f.name: as_text(column(f.name), f.dataType) for f in conflicting})
 
-    return union_all([frame.selectExpr(*map(widened, frame.schema)) for frame in frames])
+    return union_all([widened(frame) for frame in frames])
 
 
 def column_counts(rows: DataFrame) -> DataFrame:
     """One row per column, from one scan: its `ordinal`, `data_type`, `row_count`, `filled_rows`."""
-    entries = ", ".join(
-        f"""named_struct('column_name', {literal(name)}, 'ordinal', {ordinal},
-            'data_type', {literal(data_type)}, 'row_count', count(*),
-            'filled_rows', count({quoted(name)}))"""
-        for ordinal, (name, data_type) in enumerate(rows.dtypes, 1)
+    names, types = map(list, zip(*rows.dtypes))
+    filled = F.array(*(F.count(quoted(name)) for name in names))
+    counts = rows.agg(F.count("*").alias("row_count"), filled.alias("filled"))
+    return counts.select("row_count", F.posexplode("filled").alias("index", "filled_rows")).select(
+        F.get(F.lit(names), "index").alias("column_name"),
+        (F.col("index") + 1).alias("ordinal"),
+        F.get(F.lit(types), "index").alias("data_type"),
+        "row_count",
+        "filled_rows",
     )
-    return rows.selectExpr(f"inline(array({entries}))")

@@ -1,33 +1,25 @@
-"""One row per key, by aggregations that shrink a hot key in every task before the shuffle."""
+"""One row per key, by an aggregation that shrinks a hot key in every task before the shuffle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lakeferry.functions.sql import exprs, listed, quoted
+from lakeferry.functions.columns import ColumnOrName, quoted
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **aggregates: Column
 ) -> DataFrame:
     """The whole row with the greatest `order` of each key, in the input's column order.
 
-    Named `aggregates` are computed over all rows of the key, and add or replace a column.
+    Named `aggregates` are computed over all rows of the key, and add or replace a column. Spark
+    can't prune columns through this step, so select the needed ones first.
     """
-    carried = [name for name in rows.columns if name not in keys and name not in aggregates]
+    carried = [quoted(name) for name in rows.columns if name not in (*keys, *aggregates)]
     winners = rows.groupBy(*map(quoted, keys)).agg(
-        *exprs(
-            f"max_by(struct({listed(carried)}), struct({', '.join(order)})) AS _winner",
-            *(f"{aggregate} AS {quoted(name)}" for name, aggregate in aggregates.items()),
-        )
+        F.max_by(F.struct(*carried), F.struct(*order)).alias("_winner"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
     names = dict.fromkeys([*rows.columns, *aggregates])
-    return winners.selectExpr(
-        *(f"_winner.{quoted(name)}" if name in carried else quoted(name) for name in names)
-    )
-
-
-def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
-    """Group by the expressions `keys` and compute the named `aggregates`."""
-    named = [f"{aggregate} AS {quoted(name)}" for name, aggregate in aggregates.items()]
-    return rows.groupBy(*exprs(*keys)).agg(*exprs(*named))
+    return winners.select("*", "_winner.*").select(*map(quoted, names))

@@ -3,19 +3,22 @@
 Every input has one row per `node` and a `parent` that may be null, unknown or part of a loop.
 The walks use pointer jumping: each pass joins a node to the node it has reached so far, which
 multiplies the distance covered. A chain of n links takes about log n passes of one row per node,
-and no pairs of ancestors and descendants are ever listed.
+and no pairs of ancestors and descendants are ever listed. Each pass is written to shared storage,
+so its joins are between inputs of known size, and adaptive execution splits a popular ancestor.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lakeferry.functions.sql import listed, quoted
+from lakeferry.functions.columns import is_true
 from lakeferry.operators.frames import union_all
-from lakeferry.operators.grouped import summarize
 from lakeferry.sinks.scratch import materialize
 
 _JUMPS_PER_PASS = 3
+# The states of a walk.
+_OPEN, _ENDED, _LOOPED = "open", "ended", "looped"
 
 
 def chain_ends(nodes: DataFrame) -> DataFrame:
@@ -24,77 +27,85 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
     A walk ends at a node whose parent is null or unknown. For a walk into a loop, `top` is the
     loop's smallest node and `depth` is null. So nodes are connected exactly if they share a top.
     """
-    carried = [quoted(name) for name in nodes.columns]
-    known = nodes.selectExpr("node AS parent", "true AS _linked")
-    walking = materialize(
-        nodes.join(known, "parent", "left").selectExpr(
-            *carried,
-            "IF(_linked, parent, node) AS top",
-            "IF(_linked, 1L, 0L) AS depth",
-            "parent AS _smallest",
-            "IF(_linked, 'open', 'ended') AS _state",
-        )
-    )
-    settled = [walking.where("_state != 'open'")]
-    while not (walking := walking.where("_state = 'open'")).isEmpty():
-        onward = union_all([walking, *settled]).selectExpr(
-            "node AS top", "struct(top, depth, _smallest, _state) AS _next"
+    state, after_jump = F.col("_state"), _after_jump()
+    is_open = state == _OPEN
+    walks = materialize(_first_steps(nodes))
+    settled = [walks.where(~is_open)]
+    while not (walks := walks.where(is_open)).isEmpty():
+        onward = union_all([walks, *settled]).select(
+            F.col("node").alias("top"), F.struct(*after_jump).alias("_next")
         )
         for _ in range(_JUMPS_PER_PASS):
-            walking = _jump(walking, onward, carried)
-        walking = materialize(walking)
-        settled.append(walking.where("_state != 'open'"))
-    return union_all(settled).selectExpr(
-        *carried, "top", "IF(_state = 'ended', depth, NULL) AS depth", "_state = 'looped' AS looped"
+            walks = walks.join(onward, "top", "left").withColumns(after_jump).drop("_next")
+        walks = materialize(walks)
+        settled.append(walks.where(~is_open))
+    return union_all(settled).select(
+        *nodes.columns,
+        "top",
+        F.when(state == _ENDED, F.col("depth")).alias("depth"),
+        (state == _LOOPED).alias("looped"),
     )
 
 
-def _jump(walking: DataFrame, onward: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """Extend each open walk by the walk of the node it has reached."""
-    # Two consecutive stretches with the same smallest node have gone all the way around a loop.
-    closes_loop = "_next._state = 'open' AND _smallest = _next._smallest"
-    return walking.join(onward, "top", "left").selectExpr(
-        *carried,
-        f"""CASE WHEN _state != 'open' THEN top WHEN {closes_loop} THEN _smallest
-            ELSE _next.top END AS top""",
-        "IF(_state = 'open', depth + _next.depth, depth) AS depth",
-        "least(_smallest, _next._smallest) AS _smallest",
-        f"""CASE WHEN _state != 'open' THEN _state WHEN {closes_loop} THEN 'looped'
-            ELSE _next._state END AS _state""",
+def _first_steps(nodes: DataFrame) -> DataFrame:
+    """Each node's walk of one step, or of none where its parent is no node."""
+    known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("_linked"))
+    linked = is_true("_linked")
+    return nodes.join(known, "parent", "left").select(
+        *nodes.columns,
+        F.when(linked, F.col("parent")).otherwise(F.col("node")).alias("top"),
+        linked.cast("bigint").alias("depth"),
+        F.col("parent").alias("_smallest"),
+        F.when(linked, _OPEN).otherwise(_ENDED).alias("_state"),
     )
 
 
+def _after_jump() -> dict[str, Column]:
+    """A walk's columns once it is extended by `_next`, the walk of the node it has reached."""
+    top, depth, smallest, state, onward = map(F.col, ("top", "depth", "_smallest", "_state", "_next"))
+    is_settled = state != _OPEN
+    # Two consecutive stretches with the same smallest node have gone all the way around a loop.
+    closes_loop = (onward["_state"] == _OPEN) & (onward["_smallest"] == smallest)
+    return {
+        "top": F.when(is_settled, top).when(closes_loop, smallest).otherwise(onward["top"]),
+        "depth": F.when(is_settled, depth).otherwise(depth + onward["depth"]),
+        "_smallest": F.least(smallest, onward["_smallest"]),
+        "_state": F.when(is_settled, state).when(closes_loop, _LOOPED).otherwise(onward["_state"]),
+    }
+
+
 def family_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Sum `measures` over each node and all nodes that reach it, each of them once."""
     chains = chain_ends(nodes.select("node", "parent", *measures))
-    # A loop is opened at its top. The loop's members are then the nodes above the top's parent.
-    forest = chains.selectExpr(
-        "node", "IF(node = top, NULL, parent) AS above", *map(quoted, measures), "0L AS _on_loop"
+    is_top = F.col("node") == F.col("top")
+    # A loop is opened at its top. A mark on the top's parent then rises through all its members.
+    forest = chains.select("node", F.when(~is_top, F.col("parent")).alias("above"), *measures)
+    marks = chains.where(is_top & F.col("looped")).select(
+        F.col("parent").alias("node"), F.lit(1).alias("_on_loop")
     )
-    loop_marks = chains.where("looped AND node = top").selectExpr("parent AS node", "1L AS _on_loop")
-    totals = _subtree_sums(union_all([forest, loop_marks]), [*measures, "_on_loop"])
-    on_loop = totals.where("_on_loop > 0")
-    around_loop = (
+    totals = _subtree_sums(union_all([forest, marks]), [*measures, "_on_loop"])
+    # Whoever reaches one member of a loop reaches them all, so each has the totals of the top.
+    on_loop = totals.where(F.isnotnull("_on_loop"))
+    loop_totals = (
         on_loop.select("node")
         .join(chains.select("node", "top"), "node")
         .join(on_loop.withColumnRenamed("node", "top"), "top")
     )
-    return union_all([totals.where("_on_loop = 0"), around_loop]).select("node", *measures)
+    return union_all([totals.where(F.isnull("_on_loop")), loop_totals]).select("node", *measures)
 
 
 def _subtree_sums(forest: DataFrame, measures: Sequence[str]) -> DataFrame:
     """After pass k, a node holds its descendants less than 2^k below and knows who is 2^k above."""
-    sums = {name: f"sum({quoted(name)})" for name in measures}
+    aggregates = [F.max("above").alias("above"), *(F.sum(name).alias(name) for name in measures)]
     while True:
-        totals = materialize(summarize(forest, ["node"], above="max(above)", **sums))
-        rising = totals.where("above IS NOT NULL")
+        totals = materialize(forest.groupBy("node").agg(*aggregates))
+        rising = totals.where(F.isnotnull("above"))
         if rising.isEmpty():
             return totals.drop("above")
-        handed_up = rising.selectExpr("above AS node", *map(quoted, measures))
-        further = rising.join(rising.selectExpr("node AS above", "above AS further"), "above")
-        forest = union_all(
-            [totals.drop("above"), handed_up, further.selectExpr("node", "further AS above")]
-        )
+        handed_up = rising.drop("node").withColumnRenamed("above", "node")
+        links = rising.select("node", "above")
+        doubled = links.toDF("node", "via").join(links.toDF("via", "above"), "via").drop("via")
+        forest = union_all([totals.drop("above"), handed_up, doubled])
 
 
 def nearest_covering(nodes: DataFrame, requests: DataFrame) -> DataFrame:
@@ -103,43 +114,38 @@ def nearest_covering(nodes: DataFrame, requests: DataFrame) -> DataFrame:
     The new columns are `found` and `hops`. Both are null if the walk ends or comes back to a
     node it has seen; the start never covers its own request.
     """
-    carried = [quoted(name) for name in requests.columns]
     levels = _capacity_levels(nodes)
-    walking = requests.selectExpr("*", "start AS _node", "1L AS hops")
+    at, above, hops = F.col("_at"), F.col("_above"), F.col("hops")
+    is_covered = is_true(F.col("_best") >= F.col("need"))
+    skips = above.isNotNull() & ~is_covered
+    # Skip ever shorter stretches that cover nothing, to stop right below the first node that does.
+    walks = requests.withColumns({"_at": F.col("start"), "hops": F.lit(1).cast("bigint")})
     for height in reversed(range(len(levels) - 1)):
-        skips = "_above IS NOT NULL AND (_best >= need) IS NOT TRUE"
-        walking = walking.join(levels[height], "_node", "left").selectExpr(
-            *carried,
-            f"IF({skips}, _above, _node) AS _node",
-            f"IF({skips}, hops + {1 << height}, hops) AS hops",
+        walks = walks.join(levels[height], "_at", "left").select(
+            *requests.columns,
+            F.when(skips, above).otherwise(at).alias("_at"),
+            F.when(skips, hops + 2**height).otherwise(hops).alias("hops"),
         )
-    covers = "_best >= need AND _above != start"
-    return walking.join(levels[0], "_node", "left").selectExpr(
-        *carried, f"IF({covers}, _above, NULL) AS found", f"IF({covers}, hops, NULL) AS hops"
+    is_found = is_covered & (above != F.col("start"))
+    return walks.join(levels[0], "_at", "left").select(
+        *requests.columns,
+        F.when(is_found, above).alias("found"),
+        F.when(is_found, hops).alias("hops"),
     )
 
 
 def _capacity_levels(nodes: DataFrame) -> list[DataFrame]:
-    """Level k has the node 2^k above each node and the greatest capacity on the way there.
+    """Level k has the node 2^k `_above` each node and the `_best` capacity on the way there.
 
-    Once looking twice as far raises no node's greatest capacity, looking further can't either.
+    Once looking twice as far raises no node's best capacity, looking further can't either.
     """
-    columns = ("_node", "_above", "_best")
-    links = nodes.selectExpr("node AS _node", "parent AS _above")
-    capacities = nodes.selectExpr("node AS _above", "capacity AS _best")
-    levels = [materialize(links.join(capacities, "_above"))]
+    links = nodes.select("node", "parent").toDF("_at", "_above")
+    capacities = nodes.select("node", "capacity").toDF("_above", "_best")
+    levels = [materialize(links.join(capacities, "_above").select("_at", "_above", "_best"))]
+    best = F.greatest("_near", "_far")
     while True:
-        onward = levels[-1].selectExpr("_node AS _above", f"struct({listed(columns)}) AS _next")
-        doubled = materialize(
-            levels[-1]
-            .join(onward, "_above", "left")
-            .selectExpr(
-                "_node",
-                "_next._above",
-                "greatest(_best, _next._best) AS _best",
-                "greatest(_best, _next._best) IS DISTINCT FROM _best AS _raised",
-            )
-        )
-        if doubled.where("_raised").isEmpty():
+        near, far = levels[-1].toDF("_at", "_via", "_near"), levels[-1].toDF("_via", "_above", "_far")
+        doubled = materialize(near.join(far, "_via", "left").withColumn("_best", best))
+        if doubled.where(~F.equal_null("_best", "_near")).isEmpty():
             return levels
-        levels.append(doubled.select(*columns))
+        levels.append(doubled.select("_at", "_above", "_best"))

@@ -3,38 +3,42 @@
 A plain window sorts each key's rows in one task. Here a key that is too large for that is cut
 into consecutive slices of its order. The window runs per slice, and what a slice needs from its
 neighbours (their last row, their sum) comes from a summary with one row per slice. A sample only
-decides where the cuts fall: every row is processed and results are exact for any cuts.
+decides where the cuts fall: every row is processed, and results are exact for any cuts.
 
 `order` must be unique within a key. The input is scanned more than once, so materialize it
 first unless it is a plain scan.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lakeferry.functions.sql import listed, literal, quoted
-from lakeferry.operators.grouped import summarize
+from lakeferry.functions.columns import ColumnOrName, or_zero, quoted
+from lakeferry.functions.text import EXACT_TIMESTAMPS
 from lakeferry.session import task_count
 
-# Session setting: keys with fewer rows than this are never cut.
+# Session setting: keys with fewer rows than this are not cut.
 MIN_SLICE_ROWS = "spark.lakeferry.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 20_000
 _MAX_SLICES = 8192
+_SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
 
+Order = Sequence[ColumnOrName]
+
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
+    rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str
 ) -> DataFrame:
     """Add `value` as it was in the key's previous row; null in its first."""
     return _with_neighbour(rows, keys, order, value, name, descending=False)
 
 
 def with_next(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
+    rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str
 ) -> DataFrame:
     """Add `value` as it is in the key's next row; null in its last."""
     return _with_neighbour(rows, keys, order, value, name, descending=True)
@@ -43,110 +47,121 @@ def with_next(
 def with_running_sum(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
+    order: Order,
+    value: Column,
     name: str,
     descending: bool = False,
 ) -> DataFrame:
     """Add the sum of `value` over the key's rows up to and including each. Nulls count as 0."""
-    groups = _SlicedGroups(rows, keys, order, descending)
-    result = f"coalesce(sum({value}) OVER ({groups.window} ROWS UNBOUNDED PRECEDING), 0)"
-    if not groups.is_cut:
-        return groups.add(name, result)
-    earlier_slices = f"{groups.across_slices} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return groups.add(
+    window = _SlicedWindow(rows, keys, order, descending)
+    up_to_row = window.within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier_slices = window.across_slices.rowsBetween(Window.unboundedPreceding, -1)
+    return window.add(
         name,
-        result,
-        carry=f"sum(sum({value})) OVER ({earlier_slices})",
-        combined="_within + coalesce(_carry, 0)",
+        within=F.sum(value).over(up_to_row),
+        carry=F.sum(F.sum(value)).over(earlier_slices),
+        combine=lambda within, carry: or_zero(within) + or_zero(carry),
     )
 
 
 def with_row_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, descending: bool = False
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, descending: bool = False
 ) -> DataFrame:
     """Number each key's rows from 1, as bigint."""
-    return with_running_sum(rows, keys, order, "1", name, descending)
+    return with_running_sum(rows, keys, order, F.lit(1), name, descending)
 
 
 def _with_neighbour(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    name: str,
-    descending: bool,
+    rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str, descending: bool
 ) -> DataFrame:
-    groups = _SlicedGroups(rows, keys, order, descending)
-    if not groups.is_cut:
-        return groups.add(name, f"lag({value}) OVER ({groups.window})")
+    window = _SlicedWindow(rows, keys, order, descending)
     # Boxed, so that a neighbour whose value is null differs from having no neighbour.
-    boxed = f"named_struct('value', {value})"
-    last_of_slice = f"{'min_by' if descending else 'max_by'}({boxed}, struct({', '.join(order)}))"
-    return groups.add(
+    boxed = F.struct(value.alias("value"))
+    last_of_slice = (F.min_by if descending else F.max_by)(boxed, F.struct(*order))
+    return window.add(
         name,
-        f"lag({boxed}) OVER ({groups.window})",
-        carry=f"lag({last_of_slice}) OVER ({groups.across_slices})",
-        combined="coalesce(_within, _carry).value",
+        within=F.lag(boxed).over(window.within_slice),
+        carry=F.lag(last_of_slice).over(window.across_slices),
+        combine=lambda within, carry: F.coalesce(within, carry)["value"],
     )
 
 
-class _SlicedGroups:
-    """Rows with the slice that each falls in, which is null for keys that are not cut."""
-
-    def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool
-    ):
-        slice_of_row = _slice_expression(rows, keys, order)
-        direction = "DESC" if descending else "ASC"
-        sorting = ", ".join(f"{term} {direction}" for term in order)
-        self.is_cut = slice_of_row is not None
-        partition = listed([*keys, "_slice"] if self.is_cut else keys)
-        self.window = f"PARTITION BY {partition} ORDER BY {sorting}"
-        self.across_slices = f"PARTITION BY _key ORDER BY _slice {direction}"
-        self._key = f"struct({listed(keys)}) AS _key"
-        self._columns = [quoted(column) for column in rows.columns]
-        self._rows = rows.selectExpr("*", f"{slice_of_row} AS _slice") if self.is_cut else rows
-
-    def add(self, name: str, within: str, carry: str = "", combined: str = "_within") -> DataFrame:
-        """Add a column from a result `within` each slice and a `carry` from earlier slices."""
-        rows = self._rows.selectExpr("*", f"{within} AS _within")
-        if carry:
-            cut_rows = self._rows.where("_slice IS NOT NULL").selectExpr("*", self._key)
-            # At most two rows per cut, and there are about _MAX_SLICES cuts at most.
-            carries = F.broadcast(summarize(cut_rows, ["_key", "_slice"], _carry=carry))
-            rows = rows.selectExpr("*", self._key).join(carries, ["_key", "_slice"], "left")
-        return rows.selectExpr(*self._columns, f"{combined} AS {quoted(name)}")
+class _Cuts(NamedTuple):
+    """Whether a row's key is cut, and a number that never falls along such a key's order."""
+
+    is_cut: Column
+    slice_number: Column
+
 
+class _SlicedWindow:
+    """The two windows that together stand in for one over `keys` and `order`."""
 
-def _slice_expression(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> str | None:
-    """An expression that never falls along a large key's order; None if no key is large."""
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order, descending: bool):
+        self._rows = rows
+        self._keys = [quoted(key) for key in keys]
+        self._cuts = _find_cuts(rows, self._keys, order)
+        direction = F.desc if descending else F.asc
+        partition = [*self._keys, "_slice"] if self._cuts else self._keys
+        self.within_slice = Window.partitionBy(*partition).orderBy(*map(direction, order))
+        self.across_slices = Window.partitionBy("_key").orderBy(direction("_slice"))
+
+    def add(
+        self, name: str, within: Column, carry: Column, combine: Callable[[Column, Column], Column]
+    ) -> DataFrame:
+        """Add a column from a result `within` each slice and a `carry` from earlier slices."""
+        if not self._cuts:
+            return self._rows.withColumn(name, combine(within, F.lit(None)))
+        # The keys are joined as a struct, in which null equals null.
+        labels = {"_key": F.struct(*self._keys), "_slice": F.when(*self._cuts)}
+        cut_rows = self._rows.where(self._cuts.is_cut).withColumns(labels)
+        # At most two rows per cut, and the sample gives about _MAX_SLICES cuts at most.
+        carries = F.broadcast(cut_rows.groupBy(*labels).agg(carry.alias("_carry")))
+        return (
+            self._rows.withColumns(labels)
+            .withColumn("_within", within)
+            .join(carries, list(labels), "left")
+            .withColumn(name, combine(F.col("_within"), F.col("_carry")))
+            .drop(*labels, "_within", "_carry")
+        )
+
+
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Order) -> _Cuts | None:
+    """Cut every large key about each `slice_rows` rows; None if no key is large."""
     spark = rows.sparkSession
     total = rows.count()
     smallest = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(smallest, total // min(4 * task_count(spark), _MAX_SLICES))
+    slice_rows = max(smallest, total // min(_SLICES_PER_TASK * task_count(spark), _MAX_SLICES))
     if total <= slice_rows:
         return None
 
-    key_hash = f"xxhash64({listed(keys)})"
-    terms = ", ".join(f"'term{index}', {term}" for index, term in enumerate([key_hash, *order]))
-    place = f"named_struct({terms})"
+    key_hash = F.xxhash64(*keys)
+    place = F.struct(key_hash.alias("key_hash"), F.struct(*order).alias("order"))
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.selectExpr(f"{place} AS place").sample(stride / slice_rows, seed=0)
+    # The sample has about _MAX_SLICES * _SAMPLES_PER_SLICE rows at most, whatever the input.
+    sample = rows.select(place.alias("place")).sample(stride / slice_rows, seed=0)
+    in_key = Window.partitionBy("place.key_hash").orderBy("place")
     cuts = (
-        sample.selectExpr("*", "row_number() OVER (PARTITION BY place.term0 ORDER BY place) AS n")
-        .where(f"n % {stride} = 0")
-        .selectExpr("place.term0 AS key_hash", "to_json(place) AS place")
+        sample.withColumn("number", F.row_number().over(in_key))
+        .where(F.col("number") % stride == 0)
+        .select("place.key_hash", F.to_json("place", EXACT_TIMESTAMPS).alias("place"))
         .collect()
     )
     if not cuts:
         return None
 
-    text = literal(f"[{','.join(cut.place for cut in cuts)}]")
-    data_type = literal(ArrayType(sample.schema["place"].dataType).simpleString())
-    bounds = f"sort_array(from_json({text}, {data_type}))"
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
-    binary_search = f"""aggregate(array({steps}), 0,
-        (_at, _step) -> IF(get({bounds}, _at + _step - 1) <= {place}, _at + _step, _at))"""
-    large_keys = ", ".join(f"{value}L" for value in {cut.key_hash for cut in cuts})
-    return f"IF({key_hash} IN ({large_keys}), {binary_search}, NULL)"
+    places = F.lit(f"[{','.join(cut.place for cut in cuts)}]")
+    bounds = F.from_json(places, ArrayType(sample.schema["place"].dataType), EXACT_TIMESTAMPS)
+    return _Cuts(
+        is_cut=key_hash.isin({cut.key_hash for cut in cuts}),
+        slice_number=_count_up_to(F.sort_array(bounds), len(cuts), place),
+    )
+
+
+def _count_up_to(bounds: Column, size: int, value: Column) -> Column:
+    """How many of `size` sorted `bounds` are at most `value`, by binary search."""
+    steps = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -1,72 +1,83 @@
 """Between source rows and the all-text rows of raw warehouse tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from lakeferry.functions.sql import literal, quoted
+from lakeferry.functions.clock import instant
+from lakeferry.functions.columns import column, computed_once, quoted
 from lakeferry.functions.text import as_text, cut_to_bytes, from_text
-from lakeferry.operators.frames import union_all
-from lakeferry.operators.grouped import summarize
 from lakeferry.settings import LARGE_VALUE_BYTES
 
+# When a row was loaded, and whether it is an insert, update or delete.
 LOADED_AT = "loaded_at"
+OP = "Op"
+# A row's lineage: the lake file that it came from and its place there.
+FILE_ID = "_file_id"
+ROW_NO = "_row_no"
+
+
+def op_name(names: Iterable[str]) -> str | None:
+    """The op column among `names`, in whatever case it is written."""
+    return next((name for name in names if name.lower() == OP.lower()), None)
 
 
 def stringify(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every column but `keep` as text, so that no change of type at the source breaks a load."""
-    columns = [column for column in rows.schema if column.name not in keep]
-    return _rewrite(rows, {c.name: as_text(quoted(c.name), c.dataType) for c in columns})
+    fields = [field for field in rows.schema if field.name not in keep]
+    return rows.withColumns({f.name: as_text(column(f.name), f.dataType) for f in fields})
 
 
-def ensure_op(rows: DataFrame, name: str = "Op") -> DataFrame:
+def ensure_op(rows: DataFrame, name: str = OP) -> DataFrame:
     """Put a null op column first, unless there is one in any case. Snapshot files have none."""
-    if name.lower() in map(str.lower, rows.columns):
+    if op_name(rows.columns):
         return rows
-    return rows.selectExpr(f"CAST(NULL AS string) AS {quoted(name)}", "*")
+    return rows.select(F.lit(None).cast("string").alias(name), "*")
 
 
 def stamp_load_time(rows: DataFrame, at: datetime, name: str = LOADED_AT) -> DataFrame:
     """Put the time of the load first."""
-    return rows.selectExpr(f"{literal(at)} AS {quoted(name)}", "*")
+    return rows.select(instant(at).alias(name), "*")
 
 
 def align_schema(rows: DataFrame, target: StructType) -> DataFrame:
     """The target's columns in its order and types; null where `rows` has none of that name."""
-    values = {name: quoted(name) for name in rows.columns}
-    return rows.selectExpr(
-        *(
-            f"CAST({values.get(c.name, 'NULL')} AS {c.dataType.simpleString()}) AS {quoted(c.name)}"
-            for c in target
-        )
-    )
+    present = {field.name: field.dataType for field in rows.schema}
+
+    def aligned(field: StructField) -> Column | str:
+        if present.get(field.name) == field.dataType:
+            return quoted(field.name)
+        value = column(field.name) if field.name in present else F.lit(None)
+        return value.cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(aligned, target))
 
 
 def limit_large_values(
     rows: DataFrame, columns: Sequence[str], limit: int = LARGE_VALUE_BYTES
 ) -> DataFrame:
     """Cut those of `columns` that `rows` has to `limit` bytes."""
-    large = [column for column in rows.schema if column.name in columns]
-    return _rewrite(rows, {c.name: cut_to_bytes(quoted(c.name), c.dataType, limit) for c in large})
+    large = [field for field in rows.schema if field.name in columns]
+    return rows.withColumns({f.name: cut_to_bytes(column(f.name), f.dataType, limit) for f in large})
 
 
 def cut_values(
-    rows: DataFrame, keys: Sequence[str], column: str, limit: int = LARGE_VALUE_BYTES
+    rows: DataFrame, keys: Sequence[str], name: str, limit: int = LARGE_VALUE_BYTES
 ) -> DataFrame:
-    """One row per value that `limit_large_values` cuts: its key, its sizes and what is kept."""
-    value = quoted(column)
-    kept = cut_to_bytes(value, rows.schema[column].dataType, limit)
+    """One row per value of a column that `limit_large_values` cuts, with its sizes and `kept`."""
+    value = column(name)
     return (
-        rows.where(f"octet_length({value}) > {limit}")
-        .selectExpr(*map(quoted, keys), value, f"{kept} AS kept")
-        .selectExpr(
+        rows.where(F.octet_length(value) > limit)
+        .withColumn("kept", cut_to_bytes(value, rows.schema[name].dataType, limit))
+        .select(
             *map(quoted, keys),
-            f"{literal(column)} AS column_name",
-            f"bigint(octet_length({value})) AS original_bytes",
-            "bigint(octet_length(kept)) AS kept_bytes",
-            f"bigint(length({value}) - length(kept)) AS lost_chars",
+            F.lit(name).alias("column_name"),
+            F.octet_length(value).cast("bigint").alias("original_bytes"),
+            F.octet_length("kept").cast("bigint").alias("kept_bytes"),
+            (F.length(value) - F.length("kept")).cast("bigint").alias("lost_chars"),
             "kept",
         )
     )
@@ -74,43 +85,40 @@ def cut_values(
 
 def with_typed(rows: DataFrame, types: StructType) -> DataFrame:
     """Add `typed`, the text columns converted strictly, and `bad_columns`, those that don't."""
-    values = ", ".join(f"{literal(c.name)}, {from_text(quoted(c.name), c.dataType)}" for c in types)
-    faults = ", ".join(
-        f"IF({quoted(name)} IS NOT NULL AND typed.{quoted(name)} IS NULL, {literal(name)}, NULL)"
+    typed = F.struct(*(from_text(column(f.name), f.dataType).alias(f.name) for f in types))
+    faults = [
+        F.when(column(name).isNotNull() & F.col("typed")[name].isNull(), name)
         for name in sorted(types.names)
-    )
-    return rows.selectExpr("*", f"named_struct({values}) AS typed").selectExpr(
-        "*", f"array_compact(array({faults})) AS bad_columns"
+    ]
+    return rows.withColumn("typed", computed_once(typed)).withColumn(
+        "bad_columns", F.array_compact(F.array(*faults))
     )
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:
-    """One row per group that differs only in load time, with the least one and `copies`.
+    """One row per group that differs only in load time, with the least load time and `copies`.
 
     Rows that were collapsed before keep their weight, so collapsing again changes nothing.
     """
     values = [quoted(name) for name in rows.columns if name not in (LOADED_AT, "copies")]
-    copies = "sum(coalesce(copies, 1))" if "copies" in rows.columns else "count(*)"
-    groups = summarize(rows, values, loaded_at=f"min({LOADED_AT})", copies=copies)
-    return groups.selectExpr(LOADED_AT, *values, "copies")
+    weight = F.coalesce("copies", F.lit(1)) if "copies" in rows.columns else F.lit(1)
+    return (
+        rows.groupBy(*values)
+        .agg(F.min(LOADED_AT).alias(LOADED_AT), F.sum(weight).alias("copies"))
+        .select(LOADED_AT, *values, "copies")
+    )
 
 
 def signature_counts(lake: DataFrame, raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each combination of `columns`, as text, is `in_lake` and `in_warehouse`."""
     signature = [quoted(name) for name in columns]
-    sides = [
-        stringify(lake.selectExpr(*signature)).selectExpr("*", "true AS _from_lake"),
-        raw.selectExpr(*signature, "false AS _from_lake"),
-    ]
-    return summarize(
-        union_all(sides),
-        signature,
-        in_lake="count_if(_from_lake)",
-        in_warehouse="count_if(NOT _from_lake)",
-    )
-
-
-def _rewrite(rows: DataFrame, values: dict[str, str]) -> DataFrame:
-    return rows.selectExpr(
-        *(f"{values.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns)
+    lake_side = stringify(lake.select(*signature)).withColumn("_from_lake", F.lit(True))
+    raw_side = raw.select(*signature).withColumn("_from_lake", F.lit(False))
+    return (
+        lake_side.unionByName(raw_side)
+        .groupBy(*signature)
+        .agg(
+            F.count_if("_from_lake").alias("in_lake"),
+            F.count_if(~F.col("_from_lake")).alias("in_warehouse"),
+        )
     )

@@ -3,33 +3,52 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lakeferry.functions import names
-from lakeferry.functions.sql import literal
-from lakeferry.operators.grouped import latest_per_key, summarize
+from lakeferry.functions.clock import instant
+from lakeferry.functions.columns import floor_div, sum_if
+from lakeferry.operators.grouped import latest_per_key
 from lakeferry.operators.ordered import with_row_number
+from lakeferry.operators.raw import OP
 from lakeferry.settings import HISTORIC_AFTER, MEGABYTE, SYNC_DENY_LIST, UPKEEP_DENY_LIST
 
 FILE_ORDER = ("modified_at", "file_path")
-HAS_OP = "exists(footer, entry -> lower(entry.name) = 'op')"
-_DATA_FILE = literal(r"\Alake/[^/]+/[^/]+\.parquet\z")
+
+
+def is_readable() -> Column:
+    """Whether a file's footer could be read."""
+    return F.isnotnull("footer")
+
+
+def has_op() -> Column:
+    """Whether a file has an op column, in any case. Snapshot files don't."""
+    return F.exists("footer.name", lambda name: F.lower(name) == OP.lower())
+
+
+def is_historic(now: datetime, after: timedelta = HISTORIC_AFTER) -> Column:
+    """Whether a file is too old for a refresh, so that only a table's first load takes it."""
+    return F.col("modified_at") < instant(now - after)
 
 
 def data_files(listing: DataFrame) -> DataFrame:
     """The objects at lake/FOLDER/NAME.parquet, with `folder`, `file_name` and `table_name`."""
-    folder = "split_part(file_path, '/', 2)"
-    return listing.where(f"file_path RLIKE {_DATA_FILE}").selectExpr(
-        "*",
-        f"{folder} AS folder",
-        "split_part(file_path, '/', 3) AS file_name",
-        f"{names.table_name(folder)} AS table_name",
+    is_data_file = F.rlike("file_path", F.lit(r"\Alake/[^/]+/[^/]+\.parquet\z"))
+    folder = _path_part(2)
+    return listing.where(is_data_file).withColumns(
+        {"folder": folder, "file_name": _path_part(3), "table_name": names.table_name(folder)}
     )
 
 
+def sync_files(listing: DataFrame, deny_list: Sequence[str] = SYNC_DENY_LIST) -> DataFrame:
+    """The data files that go to the warehouse."""
+    return data_files(listing).where(names.allowed(F.col("folder"), deny_list, ignore_case=True))
+
+
 def upkeep_files(listing: DataFrame, deny_list: Sequence[str] = UPKEEP_DENY_LIST) -> DataFrame:
     """The data files that compaction and backfill may touch."""
-    return data_files(listing).where(names.allowed("folder", deny_list))
+    return data_files(listing).where(names.allowed(F.col("folder"), deny_list))
 
 
 def table_names(files: DataFrame) -> list[str]:
@@ -39,47 +58,38 @@ def table_names(files: DataFrame) -> list[str]:
 
 def newest_files(files: DataFrame, by: str) -> DataFrame:
     """The newest data file of each folder or table; its footer stands for the present schema."""
-    return latest_per_key(files.select(by, "file_id", "footer", *FILE_ORDER), [by], FILE_ORDER)
-
-
-def is_historic(instant: str, now: datetime, after: timedelta = HISTORIC_AFTER) -> str:
-    """Whether a file is too old for a refresh, so that only a table's first load takes it."""
-    return f"({instant} < {literal(now - after)})"
+    return latest_per_key(files, [by], FILE_ORDER)
 
 
 def discover_tables(listing: DataFrame) -> DataFrame:
     """One row per folder with any object beneath it, its size, and its names downstream."""
-    objects = listing.where("file_path RLIKE '^lake/[^/]+/'")
-    folders = summarize(
-        objects,
-        ["split_part(file_path, '/', 2) AS folder"],
-        object_count="count(*)",
-        total_bytes="sum(size_bytes)",
-    )
-    return folders.selectExpr(
-        "*",
-        f"{names.table_name('folder')} AS table_name",
-        f"{names.loader_name(names.table_name('folder'))} AS loader_name",
-        f"{names.manifest_name('folder')} AS manifest_name",
-        f"{names.plain_name('folder')} AS plain_name",
+    return (
+        listing.where(F.col("file_path").rlike("^lake/[^/]+/"))
+        .groupBy(_path_part(2).alias("folder"))
+        .agg(F.count("*").alias("object_count"), F.sum("size_bytes").alias("total_bytes"))
+        .withColumns(
+            {
+                "table_name": names.table_name("folder"),
+                "loader_name": names.loader_name(names.table_name("folder")),
+                "manifest_name": names.manifest_name("folder"),
+                "plain_name": names.plain_name("folder"),
+            }
+        )
     )
 
 
 def file_inventory(listing: DataFrame, now: datetime) -> DataFrame:
     """Every data file with its `recency` in the folder, whether it `is_historic`, and its kind."""
-    files = data_files(listing).selectExpr(
-        "*",
-        f"""CASE WHEN footer IS NULL THEN 'unreadable' WHEN {HAS_OP} THEN 'changes'
-            ELSE 'snapshot' END AS file_kind""",
-    )
-    return with_row_number(files, ["folder"], FILE_ORDER, "recency", descending=True).selectExpr(
+    kind = F.when(~is_readable(), "unreadable").when(has_op(), "changes").otherwise("snapshot")
+    files = data_files(listing).withColumn("file_kind", kind)
+    return with_row_number(files, ["folder"], FILE_ORDER, "recency", descending=True).select(
         "file_id",
         "folder",
         "file_name",
         "size_bytes",
         "modified_at",
         "recency",
-        f"{is_historic('modified_at', now)} AS is_historic",
+        is_historic(now).alias("is_historic"),
         "file_kind",
     )
 
@@ -91,52 +101,55 @@ def select_tables(
     upkeep_deny_list: Sequence[str] = UPKEEP_DENY_LIST,
 ) -> DataFrame:
     """For each folder and include pattern: is it selected, and does each deny list let it in."""
-    selected = names.matches("folder", "pattern")
-    in_sync = names.allowed("folder", sync_deny_list, ignore_case=True)
+    folder, selected = F.col("folder"), names.matches("folder", "pattern")
     return (
         data_files(listing)
-        .select("folder")
+        .select(folder)
         .distinct()
-        .selectExpr("folder", f"explode(array({', '.join(map(literal, patterns))})) AS pattern")
-        .selectExpr(
-            "*",
-            f"{selected} AS selected",
-            f"{selected} AND {in_sync} AS in_sync",
-            f"{selected} AND {names.allowed('folder', upkeep_deny_list)} AS in_upkeep",
+        .withColumn("pattern", F.explode(F.lit(list(patterns))))
+        .withColumns(
+            {
+                "selected": selected,
+                "in_sync": selected & names.allowed(folder, sync_deny_list, ignore_case=True),
+                "in_upkeep": selected & names.allowed(folder, upkeep_deny_list),
+            }
         )
     )
 
 
-def target_files(total_bytes: str, filesize_mb: str | int) -> str:
-    """How many files of the target size a folder fills; a smaller folder still needs one."""
-    return f"greatest(1, {total_bytes} DIV ({filesize_mb} * {MEGABYTE}L))"
-
-
 def compaction_plan(files: DataFrame, filesizes_mb: Sequence[int]) -> DataFrame:
     """For each folder and target size: how many files it has, should have, and would save."""
-    sized = files.selectExpr(
-        "*", f"explode(array({', '.join(map(literal, filesizes_mb))})) AS filesize_mb"
-    )
-    target = target_files("sum(size_bytes)", "filesize_mb")
-    return summarize(
-        sized,
-        ["folder", "filesize_mb"],
-        file_count="count(*)",
-        total_bytes="sum(size_bytes)",
-        small_files=f"count_if(size_bytes < filesize_mb * {MEGABYTE}L)",
-        target_files=target,
-        files_saved=f"count(*) - {target}",
+    target_bytes = F.col("filesize_mb").cast("bigint") * MEGABYTE
+    return (
+        files.withColumn("filesize_mb", F.explode(F.lit(list(filesizes_mb))))
+        .groupBy("folder", "filesize_mb")
+        .agg(
+            F.count("*").alias("file_count"),
+            F.sum("size_bytes").alias("total_bytes"),
+            F.count_if(F.col("size_bytes") < target_bytes).alias("small_files"),
+        )
+        .withColumn("target_files", _target_files(F.col("total_bytes"), target_bytes))
+        .withColumn("files_saved", F.col("file_count") - F.col("target_files"))
     )
 
 
 def compaction_targets(files: DataFrame, filesize_mb: int) -> DataFrame:
     """For each folder, what compaction would rewrite and into how many `target_files`."""
-    readable_bytes = "sum(IF(footer IS NULL, 0, size_bytes))"
-    return summarize(
-        files,
-        ["folder"],
-        files_before="count(footer)",
-        bytes_before=readable_bytes,
-        unreadable_files="count_if(footer IS NULL)",
-        target_files=target_files(readable_bytes, filesize_mb),
+    return (
+        files.groupBy("folder")
+        .agg(
+            F.count_if(is_readable()).alias("files_before"),
+            sum_if(is_readable(), "size_bytes").alias("bytes_before"),
+            F.count_if(~is_readable()).alias("unreadable_files"),
+        )
+        .withColumn("target_files", _target_files(F.col("bytes_before"), filesize_mb * MEGABYTE))
     )
+
+
+def _target_files(total_bytes: Column, target_bytes: Column | int) -> Column:
+    """How many files of the target size a folder fills; a smaller folder still needs one."""
+    return F.greatest(floor_div(total_bytes, target_bytes), F.lit(1))
+
+
+def _path_part(number: int) -> Column:
+    return F.split_part("file_path", F.lit("/"), F.lit(number))

@@ -2,97 +2,122 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lakeferry.functions import names
-from lakeferry.functions.sql import literal
-from lakeferry.operators.cells import SHARED_COLUMNS, cell
-from lakeferry.operators.grouped import summarize
+from lakeferry.operators.cells import SHARED_COLUMNS
 from lakeferry.operators.raw import LOADED_AT
-from lakeferry.plans.lake import is_historic, newest_files
-from lakeferry.plans.schema import RAW_NAMES, table_definitions
+from lakeferry.plans.lake import is_historic, is_readable
+from lakeferry.plans.schema import raw_names, table_definitions
 
 
-def loaded_ids(history: DataFrame) -> DataFrame:
-    """The files that reached the warehouse. A failed load doesn't count."""
-    return history.where("outcome = 'loaded'").select("file_id").distinct()
+def was_loaded() -> Column:
+    """Whether a row of the load history is a good load."""
+    return F.col("outcome") == "loaded"
+
+
+def has_failed() -> Column:
+    """Whether a row of the load history is a failed load."""
+    return F.col("outcome") == "failed"
+
+
+def loaded_files(files: DataFrame, history: DataFrame) -> DataFrame:
+    """The files that have reached the warehouse."""
+    return files.join(_loaded_ids(history), "file_id", "left_semi")
+
+
+def unloaded_files(files: DataFrame, history: DataFrame) -> DataFrame:
+    """The files that have not reached the warehouse. A failed load doesn't count."""
+    return files.join(_loaded_ids(history), "file_id", "left_anti")
 
 
 def of_existing_tables(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """The data files that have a warehouse table to go to."""
-    return files.join(catalog.select("table_name").distinct(), "table_name", "left_semi")
+    return files.join(catalog, "table_name", "left_semi")
 
 
 def pending_files(
     files: DataFrame, catalog: DataFrame, history: DataFrame, now: datetime
 ) -> DataFrame:
     """Recent files of existing tables that were never loaded."""
-    recent = of_existing_tables(files.where(f"NOT {is_historic('modified_at', now)}"), catalog)
-    return recent.join(loaded_ids(history), "file_id", "left_anti")
+    return unloaded_files(of_existing_tables(files.where(~is_historic(now)), catalog), history)
 
 
 def unregistered_tables(files: DataFrame, loaders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Tables without a loader, with the data that waits for one."""
-    waiting = summarize(
-        files,
-        ["table_name"],
-        loader_name=names.loader_name("table_name"),
-        file_count="count(*)",
-        total_bytes="sum(size_bytes)",
-        oldest_file_at="min(modified_at)",
+    waiting = files.groupBy("table_name", names.loader_name("table_name").alias("loader_name")).agg(
+        F.count("*").alias("file_count"),
+        F.sum("size_bytes").alias("total_bytes"),
+        F.min("modified_at").alias("oldest_file_at"),
     )
     return (
         waiting.join(_registered(loaders), "loader_name", "left_anti")
         .join(table_definitions(catalog), "table_name", "left")
-        .selectExpr(*waiting.columns, "last_ordinal IS NOT NULL AS table_exists")
+        .select(*waiting.columns, F.isnotnull("last_ordinal").alias("table_exists"))
     )
 
 
-def sync_plan(files: DataFrame, catalog: DataFrame, loaders: DataFrame) -> DataFrame:
-    """One row per table: the `action` on it, its `new_columns`, and the `loader_action`.
+def sync_plan(newest: DataFrame, catalog: DataFrame, loaders: DataFrame) -> DataFrame:
+    """For each table's `newest` file: the `action`, the `new_columns`, and the `loader_action`.
 
-    A new table takes its newest file's columns in order. An existing one gains those it lacks in
-    sorted order; as names are compared and not counted, a rename is noticed too.
+    A new table takes that file's columns in order. An existing one gains those it lacks in sorted
+    order; as names are compared and not counted, a rename is noticed too.
     """
+    is_new, needed = F.isnull("column_names"), raw_names()
+    lacking = F.sort_array(F.array_except(needed, "column_names"))
+    action = (
+        F.when(~is_readable(), "failed")
+        .when(is_new, "created")
+        .when(F.size(lacking) > 0, "altered")
+        .otherwise("unchanged")
+    )
+    loader_action = (
+        F.when(~is_readable(), "none")
+        .when(F.isnull("registered"), "created")
+        .when(action == "altered", "replaced")
+        .otherwise("none")
+    )
     return (
-        newest_files(files, "table_name")
+        newest.withColumn("loader_name", names.loader_name("table_name"))
         .join(table_definitions(catalog), "table_name", "left")
-        .selectExpr(
-            "*",
-            f"{names.loader_name('table_name')} AS loader_name",
-            f"""IF(column_names IS NULL, {RAW_NAMES},
-                sort_array(array_except({RAW_NAMES}, column_names))) AS new_columns""",
-        )
         .join(_registered(loaders), "loader_name", "left")
-        .selectExpr(
+        .select(
             "table_name",
             "loader_name",
-            "new_columns",
-            """CASE WHEN footer IS NULL THEN 'failed' WHEN column_names IS NULL THEN 'created'
-                WHEN size(new_columns) > 0 THEN 'altered' ELSE 'unchanged' END AS action""",
-            """CASE WHEN action = 'failed' THEN 'none' WHEN registered IS NULL THEN 'created'
-                WHEN action = 'altered' THEN 'replaced' ELSE 'none' END AS loader_action""",
+            F.when(is_new, needed).otherwise(lacking).alias("new_columns"),
+            action.alias("action"),
+            loader_action.alias("loader_action"),
         )
     )
 
 
 def row_alignment(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """How lake rows fit their tables: `row_values` in table order, and the `dropped_values`."""
-    shared = ", ".join(map(literal, (LOADED_AT, *SHARED_COLUMNS)))
-    definitions = table_definitions(catalog).selectExpr(
-        "*", f"array_except(column_names, array({shared})) AS own_names"
-    )
-    is_dropped = "c.val IS NOT NULL AND NOT array_contains(column_names, c.name)"
-    return rows.join(definitions, "table_name").selectExpr(
+    own_names = F.array_except("column_names", F.lit([LOADED_AT, *SHARED_COLUMNS]))
+    definitions = table_definitions(catalog).withColumn("own_names", own_names)
+
+    def value_of(name: Column) -> Column:
+        return F.get("cells", F.array_position("cells.name", name).cast("int") - 1)["val"]
+
+    def is_dropped(cell: Column) -> Column:
+        return cell["val"].isNotNull() & ~F.array_contains("column_names", cell["name"])
+
+    return rows.join(definitions, "table_name").select(
         "file_id",
         "row_no",
         "table_name",
         "op",
-        "CAST(id AS string) AS id",
-        f"transform(own_names, wanted -> {cell('wanted')}) AS row_values",
-        f"size(filter(cells, c -> {is_dropped})) AS dropped_values",
+        F.col("id").cast("string"),
+        F.transform("own_names", value_of).alias("row_values"),
+        F.size(F.filter("cells", is_dropped)).alias("dropped_values"),
     )
 
 
+def _loaded_ids(history: DataFrame) -> DataFrame:
+    return history.where(was_loaded()).select("file_id").distinct()
+
+
 def _registered(loaders: DataFrame) -> DataFrame:
-    return loaders.selectExpr("upper(loader_name) AS loader_name", "true AS registered").distinct()
+    in_upper_case = F.upper("loader_name").alias("loader_name")
+    return loaders.select(in_upper_case, F.lit(True).alias("registered")).distinct()

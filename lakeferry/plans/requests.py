@@ -6,45 +6,61 @@ ids page by page and then fetches each id. It is *complete* if the probe and all
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lakeferry.functions import json
 from lakeferry.functions.clock import MILLISECOND
-from lakeferry.functions.sql import literal
-from lakeferry.operators.grouped import summarize
+from lakeferry.functions.columns import computed_once, floor_div, is_true, or_zero
 from lakeferry.operators.ordered import with_row_number
-from lakeferry.settings import PAGE_SIZE, RATE_LIMIT, RATE_PERIOD
+from lakeferry.settings import FULL_LOAD, PAGE_SIZE, RATE_LIMIT, RATE_PERIOD
 from lakeferry.sinks.scratch import materialize
 
 PROBE_OFFSET = -1
 RUN_COLUMNS = ("run_id", "entity", "run_date", "fullload")
-# Only this exact flag asks for a full load.
-IS_FULL_LOAD = "(fullload <=> '1')"
+_PAGE = ["run_id", "page_offset"]
 _LAST_OFFSET = 2**31 - 1
 
+# The service's list filters, and the format of the days in them.
+_WINDOW_FILTER = 'lastModifiedDate ON_OR_AFTER "%s" AND lastModifiedDate BEFORE "%s"'
+_AFTER_FILTER = 'lastModifiedDate AFTER "%s"'
+_DAY_FORMAT = "dd/MM/yyyy"
 
-def window_filter(run_date: str) -> str:
+
+def is_full_load() -> Column:
+    """Whether a run lists all records. Any other flag than "1", or none, means yesterday's."""
+    return F.equal_null("fullload", F.lit(FULL_LOAD))
+
+
+def is_probe() -> Column:
+    """Whether a list request only asks for the number of records."""
+    return F.col("page_offset") == PROBE_OFFSET
+
+
+def window_filter(run_date: Column) -> Column:
     """The service's filter for the records modified on the day before a run."""
-    template = literal('lastModifiedDate ON_OR_AFTER "%s" AND lastModifiedDate BEFORE "%s"')
-    return f"format_string({template}, {_day(f'{run_date} - 1')}, {_day(run_date)})"
+    bounds = (F.date_format(day, _DAY_FORMAT) for day in (F.date_sub(run_date, 1), run_date))
+    return F.format_string(_WINDOW_FILTER, *bounds)
 
 
-def after_filter(day: str) -> str:
+def after_filter(day: Column) -> Column:
     """The service's filter for the records modified after a day, without an upper bound."""
-    return f"""format_string('lastModifiedDate AFTER "%s"', {_day(day)})"""
+    return F.format_string(_AFTER_FILTER, F.date_format(day, _DAY_FORMAT))
 
 
-def record_url(base_url: str) -> str:
+def record_url(base_url: str) -> Column:
     """The address of the record that a row's `entity` and `record_id` name."""
-    return f"concat({literal(base_url)}, '/', entity, '/', record_id)"
+    return F.concat_ws("/", F.lit(base_url), "entity", "record_id")
 
 
-def probe_requests(runs: DataFrame, query_filter: str | None = None) -> DataFrame:
+def probe_requests(runs: DataFrame, query_filter: Column | None = None) -> DataFrame:
     """The first request of each run. Unless it is a full load, it asks for yesterday's changes."""
-    return runs.selectExpr(
+    if query_filter is None:
+        query_filter = window_filter(F.col("run_date"))
+    return runs.select(
         *RUN_COLUMNS,
-        f"IF({IS_FULL_LOAD}, NULL, {query_filter or window_filter('run_date')}) AS query_filter",
-        f"{PROBE_OFFSET} AS page_offset",
+        F.when(~is_full_load(), query_filter).alias("query_filter"),
+        F.lit(PROBE_OFFSET).alias("page_offset"),
     )
 
 
@@ -53,73 +69,68 @@ def parse_pages(answers: DataFrame) -> DataFrame:
 
     Either is null where the body doesn't have it, and so is the id of an item without one.
     """
-    carried = [name for name in answers.columns if name != "body"]
-    items = json.elements("page['items']")
+    page = F.col("page")
+    items = json.elements(page["items"])
     return (
-        answers.selectExpr("*", f"explode(array({json.members('body')})) AS page")
-        .selectExpr(
-            *carried,
-            f"{json.integer('page.totalResults')} AS total",
-            f"transform({items}, item -> try_variant_get(item, '$.id', 'string')) AS ids",
-        )
-        .dropDuplicates(["run_id", "page_offset"])
+        answers.withColumn("page", computed_once(json.members(F.col("body"))))
+        .withColumn("total", json.integer(page["totalResults"]))
+        .withColumn("ids", F.transform(items, lambda item: F.try_variant_get(item, "$.id", "string")))
+        .drop("body", "page")
+        .distinct()
     )
 
 
 def page_requests(pages: DataFrame) -> DataFrame:
     """For each probe among parsed pages, a copy for every `page_offset` below its total."""
-    offsets = f"sequence(0, int(least(total - 1, {_LAST_OFFSET})), {PAGE_SIZE})"
-    return _probes(pages).where("total > 0").selectExpr("*", f"explode({offsets}) AS page_offset")
+    last = F.least(F.col("total") - 1, F.lit(_LAST_OFFSET)).cast("int")
+    offsets = F.sequence(F.lit(0), last, F.lit(PAGE_SIZE))
+    return _probes(pages).where(F.col("total") > 0).withColumn("page_offset", F.explode(offsets))
 
 
 def check_pages(pages: DataFrame) -> DataFrame:
     """Every page that a probe calls for, beside what the run really received."""
-    answered = pages.selectExpr(
-        "run_id", "page_offset", "array_size(ids) AS found_items", "true AS requested"
+    answered = pages.select(
+        *_PAGE, F.array_size("ids").alias("found_items"), F.lit(True).alias("requested")
+    )
+    expected = F.least(F.col("total") - F.col("page_offset"), F.lit(PAGE_SIZE)).cast("int")
+    state = (
+        F.when(F.isnull("requested"), "unrequested")
+        .when(F.isnull("found_items"), "failed")
+        .when(F.col("found_items") != expected, "drifted")
+        .otherwise("ok")
     )
     return (
         page_requests(pages)
-        .join(answered, ["run_id", "page_offset"], "left")
-        .selectExpr(
-            "run_id",
-            "page_offset",
-            "entity",
-            f"int(least({PAGE_SIZE}, total - page_offset)) AS expected_items",
-            "found_items",
-            """CASE WHEN requested IS NULL THEN 'unrequested' WHEN found_items IS NULL THEN 'failed'
-                WHEN found_items != expected_items THEN 'drifted' ELSE 'ok' END AS page_state""",
-        )
+        .join(answered, _PAGE, "left")
+        .select(*_PAGE, "entity", expected.alias("expected_items"), "found_items", state.alias("page_state"))
     )
 
 
 def run_states(pages: DataFrame) -> DataFrame:
     """The probe of every probed run, with `complete`."""
     probes = _probes(pages)
-    answered = summarize(_needed_pages(pages, probes), ["run_id"], answered="count(*)")
-    return probes.join(answered, "run_id", "left").selectExpr(
-        *probes.columns, f"(coalesce(answered, 0) * {PAGE_SIZE} >= total) IS TRUE AS complete"
-    )
+    answered = _needed_pages(pages, probes).groupBy("run_id").count()
+    complete = is_true(or_zero("count") * PAGE_SIZE >= F.col("total"))
+    return probes.join(answered, "run_id", "left").select(*probes.columns, complete.alias("complete"))
 
 
 def listed_records(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """The `record_id` of each item that the complete ones of `runs` list, repeats included."""
-    return _needed_pages(pages, runs.where("complete")).selectExpr(
-        *runs.columns, "explode(array_compact(ids)) AS record_id"
+    return _needed_pages(pages, runs.where(F.col("complete"))).select(
+        *runs.columns, F.explode(F.array_compact("ids")).alias("record_id")
     )
 
 
 def record_urls(pages: DataFrame, base_url: str) -> DataFrame:
     """The address of every listed item, and whether its run had listed it before."""
     items = materialize(
-        pages.where("page_offset >= 0")
-        .selectExpr("*", "posexplode(ids) AS (position, record_id)")
-        .where("record_id IS NOT NULL")
-        .selectExpr(
-            "run_id", "page_offset", "position + 1 AS item_no", f"{record_url(base_url)} AS url"
-        )
+        pages.where(F.col("page_offset") >= 0)
+        .select(*_PAGE, "entity", F.posexplode("ids").alias("index", "record_id"))
+        .where(F.isnotnull("record_id"))
+        .select(*_PAGE, (F.col("index") + 1).alias("item_no"), record_url(base_url).alias("url"))
     )
     numbered = with_row_number(items, ["run_id", "url"], ["page_offset", "item_no"], "listing")
-    return numbered.selectExpr(*items.columns, "listing > 1 AS is_repeat")
+    return numbered.select(*items.columns, (F.col("listing") > 1).alias("is_repeat"))
 
 
 def throttle_schedule(
@@ -127,32 +138,26 @@ def throttle_schedule(
 ) -> DataFrame:
     """Give each URL of a run a `send_ms`, evenly spaced at `limit` requests per `period`."""
     urls = materialize(requests.select("run_id", "url").distinct())
-    sizes = materialize(summarize(urls, ["run_id"], run_size="count(*)"))
+    # Joining two stored inputs lets adaptive execution split a very large run.
+    sizes = materialize(urls.groupBy("run_id").agg(F.count("*").alias("run_size")))
+    send_ms = floor_div((F.col("turn") - 1) * (period // MILLISECOND), limit)
     return (
         with_row_number(urls, ["run_id"], ["url"], "turn")
         .join(sizes, "run_id")
-        .selectExpr(
-            "run_id",
-            "url",
-            "run_size",
-            f"(turn - 1) * {period // MILLISECOND} DIV {limit} AS send_ms",
-        )
+        .select("run_id", "url", "run_size", send_ms.alias("send_ms"))
     )
 
 
-def _day(day: str) -> str:
-    return f"date_format({day}, 'dd/MM/yyyy')"
-
-
 def _probes(pages: DataFrame) -> DataFrame:
-    return pages.where(f"page_offset = {PROBE_OFFSET}").drop("page_offset", "ids")
+    return pages.where(is_probe()).drop("page_offset", "ids")
 
 
 def _needed_pages(pages: DataFrame, probes: DataFrame) -> DataFrame:
     """The answered pages at the offsets that the probes call for, with the probes' columns."""
+    offset = F.col("page_offset")
     return (
-        pages.where(f"page_offset >= 0 AND page_offset % {PAGE_SIZE} = 0 AND ids IS NOT NULL")
-        .select("run_id", "page_offset", "ids")
+        pages.where((offset >= 0) & (offset % PAGE_SIZE == 0) & F.isnotnull("ids"))
+        .select(*_PAGE, "ids")
         .join(probes, "run_id")
-        .where("page_offset < total")
+        .where(offset < F.col("total"))
     )

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeferry.jobs.current import Replica, write_current_tables
 from lakeferry.operators import changelog
@@ -30,7 +31,7 @@ def cdc_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     rows = changelog.current_rows(inputs.workorder_log().drop("landed_at"), WORKORDER_KEY)
     table = inputs.table("workorders")
-    table.replace(rows.selectExpr(*WORKORDER_COLUMNS, "channel", "updated", "op AS last_op"))
+    table.replace(rows.select(*WORKORDER_COLUMNS, "channel", "updated", F.col("op").alias("last_op")))
     return table.read()
 
 
@@ -46,7 +47,7 @@ def cdc_merge_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every work order, with the interval in which it was valid."""
     history = changelog.row_history(Inputs(spark, data_dir).workorder_log(), WORKORDER_KEY)
-    return history.selectExpr(*WORKORDER_COLUMNS, "channel", "valid_from", "valid_to", "is_current")
+    return history.select(*WORKORDER_COLUMNS, "channel", "valid_from", "valid_to", "is_current")
 
 
 def cdc_state_as_of(
@@ -77,14 +78,13 @@ def cdc_current_state_all_tables(spark: SparkSession, data_dir: str) -> DataFram
     """Rebuild and store the present rows of every lake table at once."""
     inputs = Inputs(spark, data_dir)
     current = write_current_tables(inputs.lake().rows(), f"{inputs.scratch}/current")
-    return current.selectExpr("folder", "id", "updated", "file_id", "cells", "versions")
+    return current.select("folder", "id", "updated", "file_id", "cells", "versions")
 
 
 def workorder_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current work order with the family that follow-up links join it to."""
-    log = Inputs(spark, data_dir).workorder_log()
-    narrow = log.selectExpr(WORKORDER_KEY, "change_id", "op", "updated", "parent_id", "amount")
-    return hierarchies.workorder_families(changelog.current_rows(narrow, WORKORDER_KEY))
+    workorders = Inputs(spark, data_dir).current_workorders("parent_id", "amount")
+    return hierarchies.workorder_families(workorders)
 
 
 def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +93,9 @@ def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     replica = Replica(spark, f"{inputs.scratch}/replica", WORKORDER_KEY)
     snapshot, changes = inputs.read("workorder_snapshot"), inputs.stream("workorder_changes")
     follow_changes(snapshot, changes, replica, f"{inputs.scratch}/checkpoint")
-    return replica.read().selectExpr(
+    return replica.read().select(
         WORKORDER_KEY,
-        f"NOT ({changelog.IS_LIVE}) AS is_deleted",
+        (~changelog.is_live()).alias("is_deleted"),
         "change_id",
         "updated",
         "account_id",

@@ -1,13 +1,11 @@
 """Delivery of fetched JSON to typed, partitioned entity tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeferry.functions.sql import literal, one_of
 from lakeferry.jobs.catalog import recrawl
 from lakeferry.jobs.delivery import RESPONSE_ID, EntityStore
-from lakeferry.operators.frames import column_counts, union_all, union_or_empty
-from lakeferry.operators.grouped import summarize
-from lakeferry.parallel import in_parallel
+from lakeferry.operators.frames import column_counts, union_all, union_tables
 from lakeferry.queries.inputs import Inputs
 from lakeferry.sinks.files import unique_name
 from lakeferry.sinks.partitioned import DAILY, HOURLY
@@ -26,18 +24,18 @@ _CRAWLED = """entity string, column_name string, data_type string, is_partition
 def nightly_entity_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver all entities and refresh the catalog; account for every response by arrival day."""
     store, tables = _deliver_and_crawl(Inputs(spark, data_dir))
-
-    def delivered(entity: str) -> DataFrame:
-        return spark.table(tables[entity]).selectExpr(f"{literal(entity)} AS entity", *DAILY)
-
-    undelivered = store.read_errors().selectExpr("entity", *DAILY, "error_type")
-    return summarize(
-        union_all([undelivered, *in_parallel(delivered, tables)]),
-        ["entity", *DAILY],
-        delivered="count_if(error_type IS NULL)",
-        misfits="count_if(error_type = 'misfit')",
-        malformed="count_if(error_type = 'malformed')",
-        failed_calls="count_if(error_type IN ('http', 'connection'))",
+    schema = ", ".join(f"{name} string" for name in ("entity", *DAILY))
+    delivered = union_tables(spark, lambda entity: spark.table(tables[entity]), tables, schema)
+    error_type = F.col("error_type")
+    return (
+        union_all([delivered, store.read_errors()])
+        .groupBy("entity", *DAILY)
+        .agg(
+            F.count_if(error_type.isNull()).alias("delivered"),
+            F.count_if(error_type == "misfit").alias("misfits"),
+            F.count_if(error_type == "malformed").alias("malformed"),
+            F.count_if(error_type.isin("http", "connection")).alias("failed_calls"),
+        )
     )
 
 
@@ -46,7 +44,7 @@ def deliver_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     store = inputs.entity_store()
     store.deliver(inputs.responses(), "invoice").or_raise()
-    return store.read("invoice").selectExpr(RESPONSE_ID, *INVOICE_FIELDS, *DAILY)
+    return store.read("invoice").select(RESPONSE_ID, *INVOICE_FIELDS, *DAILY)
 
 
 def deliver_customers_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +52,7 @@ def deliver_customers_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     store = inputs.entity_store(HOURLY)
     store.deliver(inputs.responses(), "customer").or_raise()
-    return store.read("customer").selectExpr(RESPONSE_ID, *CUSTOMER_FIELDS, *HOURLY)
+    return store.read("customer").select(RESPONSE_ID, *CUSTOMER_FIELDS, *HOURLY)
 
 
 def buffered_delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +61,8 @@ def buffered_delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store, entity = inputs.entity_store(), "customerpayment"
     checkpoint = f"{inputs.scratch}/checkpoint"
     deliver_stream(inputs.path("api_responses"), store, checkpoint, entity, continuous=False)
-    return store.read(entity).selectExpr(
-        RESPONSE_ID, *PAYMENT_FIELDS, "customer.id AS customer_id", *DAILY
+    return store.read(entity).select(
+        RESPONSE_ID, *PAYMENT_FIELDS, F.col("customer.id").alias("customer_id"), *DAILY
     )
 
 
@@ -73,15 +71,15 @@ def delivery_error_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     store = inputs.entity_store()
     store.quarantine(inputs.responses())
-    return store.read_errors().selectExpr(RESPONSE_ID, "entity", "error_type", "folder", "url", "body")
+    return store.read_errors().select(RESPONSE_ID, "entity", "error_type", "folder", "url", "body")
 
 
 def repair_misfit_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the misfits, deliver them without their faulty columns, and name those columns."""
     inputs = Inputs(spark, data_dir)
     store = inputs.entity_store()
-    store.quarantine(inputs.responses(), ["misfit"])
-    return store.repair().selectExpr(
+    store.quarantine(inputs.responses(), "misfit")
+    return store.repair().select(
         RESPONSE_ID, "column_name", "entity", "record_id", "declared_type", "found_kind"
     )
 
@@ -91,20 +89,16 @@ def recrawl_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     _, tables = _deliver_and_crawl(Inputs(spark, data_dir))
 
     def describe(entity: str) -> DataFrame:
-        name = tables[entity]
-        partitions = spark.sql(f"SHOW PARTITIONS {name}").collect()
+        partitions = spark.sql(f"SHOW PARTITIONS {tables[entity]}").collect()
         parts = [level.partition("=")[0] for level in partitions[0].partition.split("/")]
-        columns = column_counts(spark.table(name).drop(RESPONSE_ID))
-        return columns.selectExpr(
-            f"{literal(entity)} AS entity",
-            "column_name",
-            "data_type",
-            f"{one_of('column_name', parts)} AS is_partition",
-            "filled_rows",
-            f"{len(partitions)}L AS partition_count",
+        return column_counts(spark.table(tables[entity]).drop(RESPONSE_ID)).withColumns(
+            {
+                "is_partition": F.col("column_name").isin(parts),
+                "partition_count": F.lit(len(partitions)).cast("bigint"),
+            }
         )
 
-    return union_or_empty(spark, in_parallel(describe, tables), _CRAWLED)
+    return union_tables(spark, describe, tables, _CRAWLED)
 
 
 def _deliver_and_crawl(inputs: Inputs) -> tuple[EntityStore, dict[str, str]]:

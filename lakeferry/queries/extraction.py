@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeferry.functions.clock import SECOND, since_epoch
 from lakeferry.jobs.extraction import extract, fetch_with_retries, retry_summary
@@ -23,15 +24,15 @@ def extract_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out all full loads; one row per listed record with the call that decided its outcome."""
     inputs = Inputs(spark, data_dir)
     service = inputs.service()
-    extraction = extract(service, service.all_runs().where(plans.IS_FULL_LOAD), inputs.scratch)
-    return extraction.records.selectExpr(
+    extraction = extract(service, service.all_runs().where(plans.is_full_load()), inputs.scratch)
+    return extraction.records.select(
         "run_id",
         "record_id",
         "entity",
         "url",
         "outcome",
         "response_id",
-        "IF(outcome = 'missing', NULL, attempt) AS attempt",
+        F.when(F.col("outcome") != "missing", F.col("attempt")).alias("attempt"),
         "http_status",
         "body",
     )
@@ -41,14 +42,15 @@ def extract_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out all daily extractions; one row per run with its filter, counts and outcome."""
     inputs = Inputs(spark, data_dir)
     service = inputs.service()
-    runs = service.all_runs().where(f"NOT {plans.IS_FULL_LOAD}")
+    runs = service.all_runs().where(~plans.is_full_load())
     return extract(service, runs, inputs.scratch).summary()
 
 
 def retry_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch each run's URLs, retry the failures five times, and count what each retry achieved."""
     inputs = Inputs(spark, data_dir)
-    requests = inputs.read("api_responses").where("attempt = 0").select("run_id", "url").distinct()
+    first_calls = inputs.read("api_responses").where(F.col("attempt") == 0)
+    requests = first_calls.select("run_id", "url").distinct()
     return retry_summary(fetch_with_retries(inputs.service(match_on=requests.columns), requests))
 
 
@@ -59,7 +61,8 @@ def list_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_record_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URL of every listed item in listing order, marking those that a run listed again."""
-    return plans.record_urls(plans.parse_pages(Inputs(spark, data_dir).read("api_pages")), SERVICE_URL)
+    pages = plans.parse_pages(Inputs(spark, data_dir).read("api_pages"))
+    return plans.record_urls(pages, SERVICE_URL)
 
 
 def sign_requests(
@@ -67,9 +70,9 @@ def sign_requests(
 ) -> DataFrame:
     """The OAuth signature of every record fetch, with its id as nonce and its time as clock."""
     calls = Inputs(spark, data_dir).read("api_responses")
-    requests = calls.selectExpr("response_id", "url", "requested_at").distinct()
-    sent = since_epoch("requested_at", SECOND)
-    return oauth.sign_requests(requests, credentials, "response_id", sent).drop("requested_at")
+    requests = calls.select("response_id", "url", "requested_at").distinct()
+    nonce, sent = F.col("response_id"), since_epoch(F.col("requested_at"), SECOND)
+    return oauth.sign_requests(requests, credentials, nonce, sent).drop("requested_at")
 
 
 def throttle_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +83,7 @@ def throttle_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failed call as a JSON error document that names its URL."""
     calls = Inputs(spark, data_dir).read("api_responses")
-    distinct = calls.selectExpr("response_id", "url", "http_status", "body").distinct()
+    distinct = calls.select("response_id", "url", "http_status", "body").distinct()
     return with_error_envelopes(distinct).drop("http_status", "body")
 
 

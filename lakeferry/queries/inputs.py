@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lakeferry.jobs.delivery import EntityStore
-from lakeferry.operators.changelog import change_log
+from lakeferry.operators.changelog import change_log, current_rows, narrow_log
 from lakeferry.operators.conversion import entity_schemas
 from lakeferry.plans.lake import data_files
 from lakeferry.plans.requests import parse_pages
-from lakeferry.schemas import SCHEMAS
+from lakeferry.schemas import SCHEMAS, WORKORDER_KEY
 from lakeferry.sinks.partitioned import DAILY
+from lakeferry.sinks.raw_table import RawTable
 from lakeferry.sinks.scratch import materialize, scratch_folder
 from lakeferry.sinks.table import Table
-from lakeferry.sinks.warehouse import RawTable, Warehouse
-from lakeferry.sources.lake import ExportedLake
+from lakeferry.sinks.warehouse import Warehouse
+from lakeferry.sources.exported_lake import ExportedLake
 from lakeferry.sources.service import RecordedService
 from lakeferry.sources.tables import Tables
 
@@ -67,6 +68,9 @@ class Inputs(Tables):
     def workorder_log(self) -> DataFrame:
         return change_log(self.read("workorder_snapshot"), self.read("workorder_changes"))
 
+    def current_workorders(self, *columns: str) -> DataFrame:
+        return current_rows(narrow_log(self.workorder_log(), WORKORDER_KEY, columns), WORKORDER_KEY)
+
     def responses(self) -> DataFrame:
         """The service's record responses, for queries that parse their bodies."""
         return self.read_spread("api_responses", "response_id")

@@ -3,8 +3,9 @@
 from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeferry.functions.sql import literal
+from lakeferry.functions.clock import instant
 from lakeferry.jobs import failure_model
 from lakeferry.queries.inputs import FIRST_DAY, NOW, Inputs
 from lakeferry.reports import changes as reports
@@ -68,7 +69,7 @@ def api_failure_model(
     """Train and store the failure model on earlier calls, and score the later ones with it."""
     inputs = Inputs(spark, data_dir)
     calls, model = failure_model.call_features(inputs.read("api_responses")), inputs.table("model")
-    is_earlier = f"requested_at < {literal(trained_until)}"
+    is_earlier = F.col("requested_at") < instant(trained_until)
     failure_model.train(calls.where(is_earlier), model)
-    scored = failure_model.score(calls.where(f"NOT {is_earlier}"), model)
-    return scored.selectExpr("response_id", "failed", "failure_probability")
+    scored = failure_model.score(calls.where(~is_earlier), model)
+    return scored.select("response_id", "failed", "failure_probability")

@@ -3,13 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeferry.functions.sql import literal
+from lakeferry.functions.clock import instant
 from lakeferry.jobs.current import RecordTable
-from lakeferry.operators.changelog import current_rows
 from lakeferry.queries.inputs import NOW, Inputs
 from lakeferry.reports import finance, hierarchies, records
-from lakeferry.schemas import WORKORDER_KEY
 
 FIRST_BUILD_UNTIL = datetime(2024, 3, 1)
 
@@ -18,9 +17,9 @@ def entity_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of current records, merge the later deliveries in, and read it back."""
     inputs = Inputs(spark, data_dir)
     responses, table = inputs.responses(), RecordTable(spark, f"{inputs.scratch}/records")
-    is_earlier = f"received_at < {literal(FIRST_BUILD_UNTIL)}"
+    is_earlier = F.col("received_at") < instant(FIRST_BUILD_UNTIL)
     table.upsert(responses.where(is_earlier))
-    table.upsert(responses.where(f"NOT {is_earlier}"))
+    table.upsert(responses.where(~is_earlier))
     return table.read().drop("requested_at")
 
 
@@ -64,9 +63,8 @@ def vendor_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def workorder_billing_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicated work orders against the ERP invoices that they name."""
     inputs = Inputs(spark, data_dir)
-    log = inputs.workorder_log()
-    narrow = log.selectExpr(WORKORDER_KEY, "change_id", "op", "updated", "invoice_no", "amount")
-    return finance.billing_check(current_rows(narrow, WORKORDER_KEY), inputs.responses())
+    workorders = inputs.current_workorders("invoice_no", "amount")
+    return finance.billing_check(workorders, inputs.responses())
 
 
 def supervisor_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,22 @@
 """Database replication: snapshots and captured changes on their way to the lake."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeferry.functions.sql import literal
 from lakeferry.jobs.snapshot import settle_snapshot, snapshot_tables
-from lakeferry.operators.frames import column_counts, union_all
+from lakeferry.operators.frames import column_counts, union_tables
 from lakeferry.operators.raw import align_schema, cut_values
-from lakeferry.parallel import in_parallel
 from lakeferry.queries.inputs import NOW, Inputs
 from lakeferry.schemas import WORKORDER_KEY
 from lakeferry.sinks.folder import LakeFolder
 from lakeferry.sources.database import ExportedDatabase
-from lakeferry.sources.lake import ParquetLake
+from lakeferry.sources.parquet_lake import ParquetLake
 from lakeferry.streaming.replication import replicate_table
 
 SOURCE_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem")
 
+_COPIED = "table_name string, column_name string, ordinal int, row_count bigint, null_count bigint"
+
 
 def snapshot_full_load(spark: SparkSession, data_dir: str, pattern: str = "%") -> DataFrame:
     """Copy the source database to the lake; count the rows and nulls of each column that arrived."""
@@ -24,15 +25,10 @@ def snapshot_full_load(spark: SparkSession, data_dir: str, pattern: str = "%") -
     outcomes = snapshot_tables(ExportedDatabase(inputs, SOURCE_TABLES), lake, NOW, pattern)
 
     def counts(name: str) -> DataFrame:
-        return column_counts(lake.folder(name).read()).selectExpr(
-            f"{literal(name)} AS table_name",
-            "column_name",
-            "ordinal",
-            "row_count",
-            "row_count - filled_rows AS null_count",
-        )
+        null_count = F.col("row_count") - F.col("filled_rows")
+        return column_counts(lake.folder(name).read()).withColumn("null_count", null_count)
 
-    return union_all(in_parallel(counts, outcomes.succeeded or outcomes.or_raise()))
+    return union_tables(spark, counts, outcomes.succeeded or outcomes.or_raise(), _COPIED)
 
 
 def replicate_snapshot_and_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +46,8 @@ def snapshot_live_database(spark: SparkSession, data_dir: str) -> DataFrame:
     copy, captured = inputs.read("workorder_snapshot"), inputs.read("workorder_changes")
     handover = settle_snapshot(copy, captured, WORKORDER_KEY)
     later = handover.remaining(inputs.stream("workorder_changes"))
-    return _replicate(inputs, handover.snapshot, later).selectExpr(
-        "IF(op IS NULL, 'snapshot', 'changes') AS phase", "*"
-    )
+    phase = F.when(F.isnull("op"), "snapshot").otherwise("changes")
+    return _replicate(inputs, handover.snapshot, later).select(phase.alias("phase"), "*")
 
 
 def lob_truncation_log(spark: SparkSession, data_dir: str) -> DataFrame:

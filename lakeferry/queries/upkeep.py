@@ -1,17 +1,16 @@
 """Upkeep: compaction of the lake, and backfills and repairs of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeferry.functions.sql import literal
 from lakeferry.jobs import backfill, rebuild
 from lakeferry.jobs.compaction import compact_lake
 from lakeferry.operators.cells import SHARED_COLUMNS, filled_values
-from lakeferry.operators.frames import local_frame, union_all, union_or_empty
-from lakeferry.operators.grouped import summarize
-from lakeferry.operators.raw import LOADED_AT
-from lakeferry.parallel import in_parallel
+from lakeferry.operators.frames import local_frame, union_all, union_tables
+from lakeferry.operators.raw import LOADED_AT, OP
 from lakeferry.plans import lake as plans
+from lakeferry.plans.loads import was_loaded
 from lakeferry.queries.inputs import NOW, Inputs
 from lakeferry.reports.loads import distinct_loads
 from lakeferry.settings import FILESIZE_MB
@@ -33,30 +32,32 @@ def compact_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def values_per_row(folder: str) -> DataFrame:
         rows = lake.folder(folder).read()
-        filled = filled_values(rows.columns[len(SHARED_COLUMNS) :])
-        return rows.selectExpr(f"{literal(folder)} AS folder", f"{filled} AS filled")
+        return rows.select(filled_values(rows.columns[len(SHARED_COLUMNS) :]).alias("filled"))
 
-    stored = union_or_empty(spark, in_parallel(values_per_row, compacted), "folder string, filled int")
-    after = summarize(stored, ["folder"], rows="count(*)", filled="sum(filled)")
-    before = plans.compaction_targets(plans.upkeep_files(lake.listing()), FILESIZE_MB)
-    return before.join(after, "folder", "left").selectExpr(
-        *before.columns, "coalesce(rows, 0) AS rows_after", "coalesce(filled, 0) AS values_after"
+    after = (
+        union_tables(spark, values_per_row, compacted, "folder string, filled int")
+        .groupBy("folder")
+        .agg(F.count("*").alias("rows_after"), F.sum("filled").alias("values_after"))
     )
+    before = plans.compaction_targets(plans.upkeep_files(lake.listing()), FILESIZE_MB)
+    return before.join(after, "folder", "left").fillna(0)
 
 
 def backfill_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the broken raw work order table from the lake; count rows by op before and after."""
     inputs = Inputs(spark, data_dir)
     table = inputs.raw_workorders()
-    before = table.read().selectExpr("op", "true AS is_old")
+    before = table.read().select("op", F.lit(True).alias("is_old"))
     backfill.backfill_table(table, inputs.workorder_log().drop("change_id", "landed_at"), NOW)
-    return summarize(
-        union_all([before, table.read().selectExpr("op", "workorder_id", "channel")]),
-        ["op"],
-        rows_before="count(is_old)",
-        rows_after="count(*) - count(is_old)",
-        keys_after="count(DISTINCT workorder_id)",
-        channels_after="count(channel)",
+    return (
+        union_all([before, table.read()])
+        .groupBy("op")
+        .agg(
+            F.count("is_old").alias("rows_before"),
+            F.count_if(F.isnull("is_old")).alias("rows_after"),
+            F.count_distinct("workorder_id").alias("keys_after"),
+            F.count("channel").alias("channels_after"),
+        )
     )
 
 
@@ -64,39 +65,39 @@ def backfill_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every table off the deny list from the lake; compare it with what had been loaded."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse("load_history")
-    loaded = distinct_loads(warehouse.read_history().where("outcome = 'loaded'"))
+    before = (
+        distinct_loads(warehouse.read_history().where(was_loaded()))
+        .groupBy("table_name")
+        .agg(F.sum("rows_loaded").alias("rows_before"))
+    )
     rebuilt = backfill.backfill_tables(inputs.lake(), warehouse, NOW).or_raise()
-    first_own = len((LOADED_AT, *SHARED_COLUMNS))
+
+    def own_columns(name: str) -> dict[str, str]:
+        names = warehouse.table(name).stored_names()
+        return {own: names[own] for own in names if own not in (LOADED_AT, *SHARED_COLUMNS)}
 
     def values_per_row(name: str) -> DataFrame:
-        rows = warehouse.table(name).read()
-        filled = filled_values(rows.columns[first_own:])
-        return rows.selectExpr(f"{literal(name)} AS table_name", "Op", f"{filled} AS filled")
-
-    frames = in_parallel(values_per_row, rebuilt)
-    after = summarize(
-        union_or_empty(spark, frames, "table_name string, Op string, filled int"),
-        ["table_name"],
-        rows="count(*)",
-        deletes="count_if(Op = 'D')",
-        filled="sum(filled)",
+        filled = filled_values(own_columns(name).values())
+        return warehouse.table(name).read().select(OP, filled.alias("filled"))
+
+    after = (
+        union_tables(spark, values_per_row, rebuilt, f"table_name string, {OP} string, filled int")
+        .groupBy("table_name")
+        .agg(
+            F.count("*").alias("rows_after"),
+            F.count_if(F.col(OP) == "D").alias("deletes_after"),
+            F.sum("filled").alias("values_after"),
+        )
     )
-    columns = [
-        (name, sorted(column.name for column in warehouse.table(name).columns()[first_own:]))
-        for name in rebuilt
-    ]
+    columns = [(name, sorted(own_columns(name))) for name in rebuilt]
     return (
         local_frame(spark, columns, "table_name string, data_columns array<string>")
-        .join(summarize(loaded, ["table_name"], earlier="sum(rows_loaded)"), "table_name", "left")
+        .join(before, "table_name", "left")
         .join(after, "table_name", "left")
-        .selectExpr(
-            "table_name",
-            "coalesce(earlier, 0) AS rows_before",
-            "coalesce(rows, 0) AS rows_after",
-            "coalesce(deletes, 0) AS deletes_after",
-            "data_columns",
-            "coalesce(filled, 0) AS values_after",
+        .select(
+            "table_name", "rows_before", "rows_after", "deletes_after", "data_columns", "values_after"
         )
+        .fillna(0)
     )
 
 
@@ -112,14 +113,12 @@ def retype_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse("warehouse_columns")
     actions = rebuild.retype_tables(warehouse).or_raise()
-    after = warehouse.catalog().selectExpr("table_name", "column_name", "data_type AS new_type")
+    before = inputs.read("warehouse_columns").withColumnRenamed("data_type", "old_type")
+    after = warehouse.catalog().withColumnRenamed("data_type", "new_type")
     return (
-        inputs.read("warehouse_columns")
-        .join(after, ["table_name", "column_name"])
+        before.join(after, ["table_name", "column_name", "ordinal"])
         .join(local_frame(spark, actions.items(), "table_name string, action string"), "table_name")
-        .selectExpr(
-            "table_name", "column_name", "ordinal", "action", "data_type AS old_type", "new_type"
-        )
+        .select("table_name", "column_name", "ordinal", "action", "old_type", "new_type")
     )
 
 

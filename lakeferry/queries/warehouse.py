@@ -1,19 +1,20 @@
 """Loading the warehouse from the lake, and checking that it was loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeferry.functions.sql import literal, quoted
+from lakeferry.functions.columns import column
 from lakeferry.jobs import loading, sync
 from lakeferry.operators.cells import SHARED_COLUMNS
-from lakeferry.operators.frames import union_or_empty
-from lakeferry.operators.grouped import summarize
-from lakeferry.parallel import in_parallel
+from lakeferry.operators.frames import union_tables
+from lakeferry.operators.raw import FILE_ID, OP, ROW_NO
 from lakeferry.plans import loads as plans
 from lakeferry.plans.schema import rows_at_statements
 from lakeferry.queries.inputs import NOW, WORKORDERS, Inputs
 from lakeferry.reports import loads as reports
 from lakeferry.schemas import WORKORDER_COLUMNS
-from lakeferry.streaming.ingest import ingest_in_file_order, ingest_rows
+from lakeferry.streaming.drift import ingest_in_file_order
+from lakeferry.streaming.ingest import ingest_rows
 
 VISIT_COLUMNS = (
     "site_id",
@@ -41,7 +42,7 @@ def load_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = inputs.warehouse().table(WORKORDERS)
     shapes = [inputs.read("workorder_snapshot"), inputs.read("workorder_changes").drop("change_id")]
     loading.first_load(table, shapes, NOW)
-    return table.read().selectExpr(
+    return table.read().select(
         "loaded_at", "op", "updated", *WORKORDER_COLUMNS, "channel", "load_path"
     )
 
@@ -52,25 +53,20 @@ def auto_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = inputs.warehouse()
     checkpoint = f"{inputs.scratch}/checkpoint"
     ingest_rows(inputs.stream("lake_rows"), inputs.data_files, warehouse, checkpoint)
-
-    def shared_columns(name: str) -> DataFrame:
-        rows = warehouse.table(name).read_with_lineage()
-        return rows.selectExpr("_file_id", f"{literal(name)} AS table_name", "Op", "updated")
-
-    stored = union_or_empty(
+    stored = union_tables(
         spark,
-        in_parallel(shared_columns, warehouse.table_names()),
-        "_file_id bigint, table_name string, Op string, updated string",
+        lambda name: warehouse.table(name).read_with_lineage(),
+        warehouse.table_names(),
+        f"table_name string, {FILE_ID} bigint, {OP} string, updated string",
     )
-    return summarize(
-        stored,
-        ["_file_id AS file_id", "table_name"],
-        row_count="count(*)",
-        inserts="count_if(Op = 'I')",
-        updates="count_if(Op = 'U')",
-        deletes="count_if(Op = 'D')",
-        no_op="count_if(Op IS NULL)",
-        last_updated="max(CAST(updated AS timestamp_ntz))",
+    op = F.col(OP)
+    return stored.groupBy(F.col(FILE_ID).alias("file_id"), "table_name").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(op == "I").alias("inserts"),
+        F.count_if(op == "U").alias("updates"),
+        F.count_if(op == "D").alias("deletes"),
+        F.count_if(op.isNull()).alias("no_op"),
+        F.max(F.col("updated").cast("timestamp_ntz")).alias("last_updated"),
     )
 
 
@@ -85,14 +81,15 @@ def restart_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         table,
         f"{inputs.scratch}/checkpoint",
     )
-    stored = {name: quoted(stored_as) for name, stored_as in table.stored_names().items()}
-    return table.read_with_lineage().selectExpr(
-        "_file_id AS file_id",
-        "_row_no AS row_no",
-        "Op AS op",
-        "CAST(updated AS timestamp_ntz) AS updated",
-        "CAST(id AS bigint) AS id",
-        *(f"{stored.get(name, 'string(NULL)')} AS {name}" for name in VISIT_COLUMNS),
+    stored = {name: column(stored_as) for name, stored_as in table.stored_names().items()}
+    never_seen = F.lit(None).cast("string")
+    return table.read_with_lineage().select(
+        F.col(FILE_ID).alias("file_id"),
+        F.col(ROW_NO).alias("row_no"),
+        F.col(OP).alias("op"),
+        F.col("updated").cast("timestamp_ntz"),
+        F.col("id").cast("bigint"),
+        *(stored.get(name, never_seen).alias(name) for name in VISIT_COLUMNS),
     )
 
 
@@ -102,7 +99,7 @@ def apply_source_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
     statements = inputs.read("source_ddl")
     actions = sync.apply_source_ddl(statements, inputs.warehouse("warehouse_columns"))
     kept = rows_at_statements(inputs.lake().rows(), statements)
-    return actions.join(kept, ["folder", "issued_at"]).selectExpr(
+    return actions.join(kept, ["folder", "issued_at"]).select(
         "ddl_id", "table_name", "action", "added_column", "rows_kept"
     )
 
@@ -110,7 +107,7 @@ def apply_source_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
 def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen each warehouse table to its newest file; list its columns and where each is from."""
     inputs = Inputs(spark, data_dir)
-    return sync.evolve_tables(inputs.read("lake_files"), inputs.warehouse("warehouse_columns"))
+    return sync.evolve_tables(inputs.lake(), inputs.warehouse("warehouse_columns"))
 
 
 def unregistered_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,12 +122,15 @@ def refresh_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the last week's files that were never loaded; one row per file with its outcome."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse("warehouse_columns", "load_history")
-    failed = warehouse.read_history().where("outcome = 'failed'")
-    failures = summarize(failed, ["file_id"], failures="count(DISTINCT load_id)")
-    loads = loading.refresh(inputs.lake(), warehouse, NOW).files
-    return loads.join(failures, "file_id", "left").selectExpr(
-        "file_id", "table_name", "outcome", "rows_loaded", "nvl(failures, 0) AS earlier_failures"
+    failures = (
+        warehouse.read_history()
+        .where(plans.has_failed())
+        .groupBy("file_id")
+        .agg(F.count_distinct("load_id").alias("earlier_failures"))
     )
+    loads = loading.refresh(inputs.lake(), warehouse, NOW).files
+    outcomes = loads.select("file_id", "table_name", "outcome", "rows_loaded")
+    return outcomes.join(failures, "file_id", "left").fillna(0)
 
 
 def copy_into_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +145,8 @@ def copy_into_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deletes logged in the raw work order table, read by name with columns and a filter."""
     columns = ("workorder_id", "account_id", "status", "amount", "updated", "loaded_at")
-    return Inputs(spark, data_dir).warehouse("workorder_raw").scan(WORKORDERS, columns, "op = 'D'")
+    warehouse = Inputs(spark, data_dir).warehouse("workorder_raw")
+    return warehouse.scan(WORKORDERS, columns, F.col("op") == "D")
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

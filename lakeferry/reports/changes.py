@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeferry.functions.clock import HOUR, SECOND, elapsed, period_start
-from lakeferry.functions.sql import literal, quoted
-from lakeferry.operators.changelog import closing_spans
-from lakeferry.operators.grouped import summarize
+from lakeferry.functions.clock import HOUR, SECOND, elapsed, instant, period_start
+from lakeferry.functions.columns import money_sum, or_zero, sum_if
+from lakeferry.operators.changelog import closing_spans, narrow_log
 from lakeferry.schemas import WORKORDER_KEY
 
+_LAG_QUANTILES = {"p50_lag": 0.5, "p95_lag": 0.95, "p99_lag": 0.99}
 # A quantile's rank is off by at most 1 / _QUANTILE_ACCURACY of the rows.
 _QUANTILE_ACCURACY = 2000
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
@@ -20,40 +20,35 @@ _MAD_TO_SIGMA = 1.4826
 
 def daily_backlog(log: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The work orders that existed at the end of each day, by status, with amounts and overdues."""
-    needed = [WORKORDER_KEY, "change_id", "op", "updated", "status", "amount", "due_date"]
-    # Rows that span the same days are added up before they are repeated for each day.
-    spans = summarize(
-        closing_spans(log.selectExpr(*needed), WORKORDER_KEY, first_day, last_day),
-        [
-            "lower(trim(status)) AS status",
-            "from_day",
-            "to_day",
-            "IF(due_date < to_day, greatest(due_date, from_day - 1), NULL) AS due_date",
-        ],
-        workorders="count(*)",
-        amount="sum(amount)",
-    )
-    return summarize(
-        spans.selectExpr("*", "explode(sequence(from_day, to_day)) AS day"),
-        ["day", "status"],
-        workorders="sum(workorders)",
-        total_amount="CAST(coalesce(sum(amount), 0) AS decimal(38,2))",
-        overdue="sum(IF(due_date < day, workorders, 0))",
+    narrow = narrow_log(log, WORKORDER_KEY, ["status", "amount", "due_date"])
+    due_date, day = F.col("due_date"), F.col("day")
+    # Rows that span the same days are added up before they are repeated for each day. For that,
+    # due dates before a span are made equal, and those after it are dropped.
+    due_in_span = F.when(due_date < F.col("to_day"), F.greatest(due_date, F.date_sub("from_day", 1)))
+    return (
+        closing_spans(narrow, WORKORDER_KEY, first_day, last_day)
+        .withColumns({"status": F.lower(F.trim("status")), "due_date": due_in_span})
+        .groupBy("status", "from_day", "to_day", "due_date")
+        .agg(F.count("*").alias("workorders"), F.sum("amount").alias("amount"))
+        .withColumn("day", F.explode(F.sequence("from_day", "to_day")))
+        .groupBy("day", "status")
+        .agg(
+            F.sum("workorders").alias("workorders"),
+            money_sum("amount").alias("total_amount"),
+            sum_if(due_date < day, "workorders").alias("overdue"),
+        )
     )
 
 
 def lag_quantiles(changes: DataFrame) -> DataFrame:
     """Per landing day, the greatest and estimated typical seconds from commit to lake."""
-    lag = elapsed("updated", "landed_at", SECOND)
-    days = summarize(
-        changes,
-        ["to_date(landed_at) AS landed_day"],
-        changes="count(*)",
-        max_lag=f"max({lag})",
-        lags=f"percentile_approx({lag}, array(0.5, 0.95, 0.99), {_QUANTILE_ACCURACY})",
-    )
-    return days.selectExpr(
-        "* EXCEPT (lags)", "lags[0] AS p50_lag", "lags[1] AS p95_lag", "lags[2] AS p99_lag"
+    lag = elapsed(F.col("updated"), F.col("landed_at"), SECOND)
+    quantiles = F.percentile_approx(lag, list(_LAG_QUANTILES.values()), _QUANTILE_ACCURACY)
+    return (
+        changes.groupBy(F.to_date("landed_at").alias("landed_day"))
+        .agg(F.count("*").alias("changes"), F.max(lag).alias("max_lag"), quantiles.alias("lags"))
+        .withColumns({name: F.get("lags", index) for index, name in enumerate(_LAG_QUANTILES)})
+        .drop("lags")
     )
 
 
@@ -62,18 +57,18 @@ def hot_keys(changes: DataFrame, columns: Sequence[str], one_in: int = 200) -> D
 
     The counts are exact: a hot value shrinks to one row per task before the shuffle.
     """
-
-    def per_column(value: str) -> str:
-        entries = (f"{literal(name)}, {value.format(quoted(name))}" for name in columns)
-        return f"stack({len(columns)}, {', '.join(entries)})"
-
-    keys = changes.selectExpr(f"{per_column('{}')} AS (key_column, key_value)")
-    counts = summarize(keys.where("key_value IS NOT NULL"), keys.columns, estimated_changes="count(*)")
-    totals = changes.selectExpr(f"{per_column('count({})')} AS (key_column, total_changes)")
-    # `totals` has one row per column.
-    return counts.join(F.broadcast(totals), "key_column").where(
-        f"estimated_changes * {one_in} >= total_changes"
+    columns = list(columns)
+    counts = (
+        changes.unpivot([], columns, "key_column", "key_value")
+        .where(F.isnotnull("key_value"))
+        .groupBy("key_column", "key_value")
+        .agg(F.count("*").alias("estimated_changes"))
     )
+    filled = changes.agg(*(F.count(name).alias(name) for name in columns))
+    # One row per column.
+    totals = F.broadcast(filled.unpivot([], columns, "key_column", "total_changes"))
+    is_hot = F.col("estimated_changes") * one_in >= F.col("total_changes")
+    return counts.join(totals, "key_column").where(is_hot)
 
 
 def volume_anomalies(
@@ -83,29 +78,26 @@ def volume_anomalies(
 
     Hours without a change are scored too: a silent stop is the anomaly that matters most.
     """
-    counts = summarize(
-        changes.where(f"updated >= {literal(start)} AND updated < {literal(end)}"),
-        [f"{period_start('updated', HOUR)} AS hour_start"],
-        counted="count(*)",
+    updated, score = F.col("updated"), F.col("score")
+    counts = (
+        changes.where((updated >= instant(start)) & (updated < instant(end)))
+        .groupBy(period_start(updated, HOUR).alias("hour_start"))
+        .count()
     )
-    hours = changes.sparkSession.range((end - start) // HOUR).selectExpr(
-        f"{literal(start)} + {literal(HOUR)} * id AS hour_start"
+    hours = changes.sparkSession.range((end - start) // HOUR).select(
+        (instant(start) + F.lit(HOUR) * F.col("id")).alias("hour_start")
     )
-    peers = "OVER (PARTITION BY hour_of_day, is_weekend)"
+    is_weekend = F.weekday(F.to_date("hour_start")) >= 5
+    peers = Window.partitionBy("hour_of_day", "is_weekend")
+    difference = F.col("changes") - F.col("expected")
+    anomaly = F.when(score > threshold, "surge").when(score < -threshold, "drop").otherwise("none")
     return (
         hours.join(counts, "hour_start", "left")
-        .selectExpr(
-            "hour_start",
-            "coalesce(counted, 0) AS changes",
-            "hour(hour_start) AS hour_of_day",
-            "weekday(to_date(hour_start)) >= 5 AS is_weekend",
-        )
-        .selectExpr("*", f"median(changes) {peers} AS expected")
-        .selectExpr("*", f"median(abs(changes - expected)) {peers} AS deviation")
-        .selectExpr(
-            "* EXCEPT (hour_of_day, is_weekend)",
-            f"(changes - expected) / greatest({_MAD_TO_SIGMA}D * deviation, 1) AS score",
-            f"""CASE WHEN score > {threshold} THEN 'surge' WHEN score < -{threshold} THEN 'drop'
-                ELSE 'none' END AS anomaly""",
-        )
+        .select("hour_start", or_zero("count").alias("changes"))
+        .withColumns({"hour_of_day": F.hour("hour_start"), "is_weekend": is_weekend})
+        .withColumn("expected", F.median("changes").over(peers))
+        .withColumn("deviation", F.median(F.abs(difference)).over(peers))
+        .withColumn("score", difference / F.greatest(F.col("deviation") * _MAD_TO_SIGMA, F.lit(1)))
+        .withColumn("anomaly", anomaly)
+        .drop("hour_of_day", "is_weekend")
     )

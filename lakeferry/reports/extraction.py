@@ -2,74 +2,106 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from lakeferry.functions.sql import literal
-from lakeferry.operators.calls import request_loads
-from lakeferry.operators.documents import distinct_responses
+from lakeferry.functions import json
+from lakeferry.functions.columns import computed_once, sum_if
+from lakeferry.operators.calls import distinct_responses, request_loads, succeeded
+from lakeferry.operators.documents import FETCH_ORDER, RECORD
 from lakeferry.operators.frames import union_all
-from lakeferry.operators.grouped import summarize
-from lakeferry.plans.requests import IS_FULL_LOAD, listed_records, run_states
+from lakeferry.operators.grouped import latest_per_key
+from lakeferry.plans.requests import is_full_load, listed_records, run_states
 from lakeferry.settings import RATE_LIMIT
 from lakeferry.sinks.scratch import materialize
 
 
 def deleted_records(pages: DataFrame) -> DataFrame:
     """Records that were once listed but are missing from their entity's latest full listing."""
-    runs = run_states(pages).where("complete")
-    checks = summarize(runs.where(IS_FULL_LOAD), ["entity"], checked_on="max(run_date)")
-    telling = f"run_date < checked_on OR run_date = checked_on AND {IS_FULL_LOAD}"
-    runs = materialize(runs.join(checks, "entity").where(telling))
-    last_listings = summarize(
-        listed_records(pages, runs),
-        ["entity", "record_id"],
-        last_listed_on="max(run_date)",
-        checked_on="max(checked_on)",
+    run_date, checked_on = F.col("run_date"), F.col("checked_on")
+    runs = materialize(run_states(pages).where(F.col("complete")))
+    checks = runs.where(is_full_load()).groupBy("entity").agg(F.max(run_date).alias("checked_on"))
+    is_relevant = (run_date < checked_on) | ((run_date == checked_on) & is_full_load())
+    return (
+        listed_records(pages, runs.join(checks, "entity").where(is_relevant))
+        .groupBy("entity", "record_id")
+        .agg(F.max(run_date).alias("last_listed_on"), F.max(checked_on).alias("checked_on"))
+        .where(F.col("last_listed_on") < checked_on)
     )
-    return last_listings.where("last_listed_on < checked_on")
 
 
 def coverage_gaps(pages: DataFrame, entities: DataFrame, first: date, last: date) -> DataFrame:
     """The stretches of nights without a complete run, and the full load that healed each."""
-    calendar = entities.distinct().selectExpr(
-        "entity", f"explode(sequence({literal(first)}, {literal(last)})) AS run_date", "true AS due"
+    complete, run_date = F.col("complete"), F.col("run_date")
+    calendar = entities.distinct().select(
+        "entity",
+        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("run_date"),
+        F.lit(True).alias("due"),
     )
     # From here on an entity has one row per night, however many runs it had.
-    nights = summarize(
-        union_all([calendar, run_states(pages)]),
-        ["entity", "run_date"],
-        uncovered="count(due) > 0 AND count_if(complete) = 0",
-        aborted="count_if(NOT complete)",
-        heals=f"bool_or(complete AND {IS_FULL_LOAD})",
+    nights = (
+        union_all([calendar, run_states(pages)])
+        .groupBy("entity", "run_date")
+        .agg(
+            ((F.count("due") > 0) & (F.count_if(complete) == 0)).alias("uncovered"),
+            F.count_if(~complete).alias("aborted"),
+            F.bool_or(complete & is_full_load()).alias("heals"),
+        )
     )
-    backwards = "PARTITION BY entity ORDER BY run_date DESC"
-    uncovered = (
-        nights.selectExpr("*", f"min(IF(heals, run_date, NULL)) OVER ({backwards}) AS healed_on")
-        .where("uncovered")
-        .selectExpr("*", f"run_date + row_number() OVER ({backwards}) AS stretch")
+    backwards = Window.partitionBy("entity").orderBy(run_date.desc())
+    return (
+        nights.withColumn("healed_on", F.min(F.when(F.col("heals"), run_date)).over(backwards))
+        .where(F.col("uncovered"))
+        # Along consecutive nights the date falls as fast as the row number rises.
+        .withColumn("stretch", F.date_add(run_date, F.row_number().over(backwards)))
+        .groupBy("entity", "stretch")
+        .agg(
+            F.min(run_date).alias("gap_start"),
+            F.max(run_date).alias("gap_end"),
+            F.count("*").cast("int").alias("nights"),
+            F.sum("aborted").alias("aborted_runs"),
+            F.min("healed_on").alias("healed_on"),
+        )
+        .drop("stretch")
     )
-    return summarize(
-        uncovered,
-        ["entity", "stretch"],
-        gap_start="min(run_date)",
-        gap_end="max(run_date)",
-        nights="int(count(*))",
-        aborted_runs="sum(aborted)",
-        healed_on="min(healed_on)",
-    ).drop("stretch")
 
 
 def rate_limit_audit(responses: DataFrame, limit: int = RATE_LIMIT) -> DataFrame:
     """Per run: how far and how often it went over the rate limit, and how often it was refused."""
-    instants = request_loads(distinct_responses(responses), refused="count_if(http_status = 429)")
-    over = f"load > {limit}"
-    return summarize(
-        instants,
-        ["run_id"],
-        requests="sum(requests)",
-        peak_load="max(load)",
-        over_limit=f"sum(IF({over}, requests, 0))",
-        first_breach_at=f"min(IF({over}, requested_at, NULL))",
-        refused="sum(refused)",
-        refused_over_limit=f"sum(IF({over}, refused, 0))",
+    is_over = F.col("load") > limit
+    return (
+        request_loads(distinct_responses(responses))
+        .groupBy("run_id")
+        .agg(
+            F.sum("requests").alias("requests"),
+            F.max("load").alias("peak_load"),
+            sum_if(is_over, "requests").alias("over_limit"),
+            F.min(F.when(is_over, F.col("requested_at"))).alias("first_breach_at"),
+            F.sum("refused").alias("refused"),
+            sum_if(is_over, "refused").alias("refused_over_limit"),
+        )
+    )
+
+
+def refetch_backlog(responses: DataFrame) -> DataFrame:
+    """The records whose last fetch brought no document, so that their copy is stale or missing.
+
+    The daily extraction asks for such a record again only once it is modified again. That also
+    holds for a cut-off body with status 200, which no retry notices.
+    """
+    status = F.col("http_status")
+    problem = (
+        F.when(status.isNull(), "connection")
+        .when(~succeeded(), "http")
+        .when(~json.is_object(F.col("body")), "malformed")
+    )
+    calls = responses.select(
+        *RECORD, *FETCH_ORDER, "url", status, computed_once(problem).alias("problem")
+    )
+    last_good_at = F.max(F.when(F.isnull("problem"), F.col("requested_at")))
+    return (
+        latest_per_key(calls, RECORD, FETCH_ORDER, last_good_at=last_good_at)
+        .where(F.isnotnull("problem"))
+        .withColumnRenamed("requested_at", "last_tried_at")
+        .select(*RECORD, "url", "problem", "http_status", "last_tried_at", "last_good_at")
     )

@@ -2,33 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import DateType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lakeferry.functions.sql import let, literal
-from lakeferry.functions.text import from_text
-from lakeferry.operators.documents import RECORD, current_records, number_at, text_at
-from lakeferry.operators.grouped import summarize
+from lakeferry.functions.columns import MONEY, money_sum, or_zero, sum_if
+from lakeferry.operators.documents import RECORD, current_records, date_at, number_at, text_at
 from lakeferry.operators.ordered import with_running_sum
 from lakeferry.sinks.scratch import materialize
 
-MONEY = "decimal(38,2)"
-# A document's total in the base currency.
-BASE_VALUE = f"coalesce({number_at('total')}, 0) * coalesce({number_at('exchangeRate')}, 1)"
 
-_AGE_BANDS = {
-    "not_due": "days_late <= 0",
-    "days_1_30": "days_late BETWEEN 1 AND 30",
-    "days_31_60": "days_late BETWEEN 31 AND 60",
-    "days_61_90": "days_late BETWEEN 61 AND 90",
-    "days_over_90": "days_late > 90",
-    "undated": "days_late IS NULL",
-}
-
-
-def money_sum(amount: str) -> str:
-    """The sum of amounts, ignoring nulls; 0 if there are none."""
-    return f"CAST(coalesce(sum({amount}), 0) AS {MONEY})"
+def base_value() -> Column:
+    """A document's total in the base currency."""
+    return or_zero(number_at("total")) * F.coalesce(number_at("exchangeRate"), F.lit(1))
 
 
 def receivables_aging(responses: DataFrame, today: date) -> DataFrame:
@@ -39,31 +24,45 @@ def receivables_aging(responses: DataFrame, today: date) -> DataFrame:
         customer_id=text_at("entity.id"),
         currency=text_at("currency.refName"),
         remaining=number_at("amountRemaining", MONEY),
-        days_late=f"datediff({literal(today)}, {_date_at('dueDate')})",
+        days_late=F.datediff(F.lit(today), date_at("dueDate")),
     )
-    figures = {"invoices": "count(*)", "open_amount": money_sum("remaining")}
-    figures |= {band: money_sum(f"IF({when}, remaining, NULL)") for band, when in _AGE_BANDS.items()}
+    remaining, days_late = F.col("remaining"), F.col("days_late")
+    bands = {
+        "not_due": days_late <= 0,
+        "days_1_30": days_late.between(1, 30),
+        "days_31_60": days_late.between(31, 60),
+        "days_61_90": days_late.between(61, 90),
+        "days_over_90": days_late > 90,
+        "undated": days_late.isNull(),
+    }
     return (
-        summarize(invoices.where("remaining > 0"), ["customer_id", "currency"], **figures)
+        invoices.where(remaining > 0)
+        .groupBy("customer_id", "currency")
+        .agg(
+            F.count("*").alias("invoices"),
+            money_sum(remaining).alias("open_amount"),
+            *(money_sum(F.when(within, remaining)).alias(band) for band, within in bands.items()),
+        )
         .join(_company_names(responses, "customer"), "customer_id", "left")
-        .selectExpr("customer_id", "currency", "company_name", *figures)
+        .select("customer_id", "currency", "company_name", "invoices", "open_amount", *bands)
     )
 
 
 def customer_ledger(responses: DataFrame) -> DataFrame:
     """Invoices, credit memos and payments with the running `balance` of customer and currency."""
+    entity, total = F.col("entity"), number_at("total", MONEY)
+    payer = F.when(entity == "customerpayment", text_at("customer.id"))
     entries = current_records(
         responses,
         ["invoice", "creditmemo", "customerpayment"],
-        customer_id=f"""IF(entity = 'customerpayment', {text_at("customer.id")},
-            {text_at("entity.id")})""",
+        customer_id=payer.otherwise(text_at("entity.id")),
         currency=text_at("currency.refName"),
-        tran_date=_date_at("tranDate"),
-        amount=let("total", number_at("total", MONEY), "IF(entity = 'invoice', total, -total)"),
+        tran_date=date_at("tranDate"),
+        amount=F.when(entity == "invoice", total).otherwise(-total),
     )
     entries = materialize(entries.dropna(subset=["customer_id", "tran_date", "amount"]))
-    order = ["tran_date", *RECORD]
-    return with_running_sum(entries, ["customer_id", "currency"], order, "amount", "balance")
+    account, order = ["customer_id", "currency"], ["tran_date", *RECORD]
+    return with_running_sum(entries, account, order, F.col("amount"), "balance")
 
 
 def vendor_monthly_spend(responses: DataFrame) -> DataFrame:
@@ -72,50 +71,51 @@ def vendor_monthly_spend(responses: DataFrame) -> DataFrame:
         responses,
         ["purchaseorder", "vendorbill"],
         vendor_id=text_at("entity.id"),
-        month=f"left(string({_date_at('tranDate')}), 7)",
-        value=BASE_VALUE,
+        month=F.date_format(date_at("tranDate"), "yyyy-MM"),
+        value=base_value(),
     )
-    figures = {
-        "order_count": "count_if(entity = 'purchaseorder')",
-        "ordered": "sum(IF(entity = 'purchaseorder', value, 0))",
-        "bill_count": "count_if(entity = 'vendorbill')",
-        "billed": "sum(IF(entity = 'vendorbill', value, 0))",
-    }
+    is_order = F.col("entity") == "purchaseorder"
+    vendors = _company_names(responses, "vendor").withColumnRenamed("company_name", "vendor_name")
     return (
-        summarize(purchases.where("month IS NOT NULL"), ["vendor_id", "month"], **figures)
-        .join(_company_names(responses, "vendor"), "vendor_id", "left")
-        .selectExpr("vendor_id", "month", "company_name AS vendor_name", *figures)
+        purchases.where(F.isnotnull("month"))
+        .groupBy("vendor_id", "month")
+        .agg(
+            F.count_if(is_order).alias("order_count"),
+            sum_if(is_order, "value").alias("ordered"),
+            F.count_if(~is_order).alias("bill_count"),
+            sum_if(~is_order, "value").alias("billed"),
+        )
+        .join(vendors, "vendor_id", "left")
+        .select("vendor_id", "month", "vendor_name", "order_count", "ordered", "bill_count", "billed")
     )
 
 
 def billing_check(workorders: DataFrame, responses: DataFrame) -> DataFrame:
-    """Current work orders against the invoices they name, matched ignoring case and padding."""
-    work = summarize(
-        workorders.where("trim(invoice_no) != ''"),
-        ["upper(trim(invoice_no)) AS invoice_no"],
-        workorders="count(*)",
-        work_amount=money_sum("amount"),
+    """Current work orders against the invoices they name, matched ignoring case and padding.
+
+    Each side is added up per invoice number before the join, so no pairs are formed.
+    """
+    invoice_no = F.upper(F.trim("invoice_no")).alias("invoice_no")
+    work = (
+        workorders.where(F.trim("invoice_no") != "")
+        .groupBy(invoice_no)
+        .agg(F.count("*").alias("workorders"), money_sum("amount").alias("work_amount"))
     )
     invoices = current_records(
-        responses,
-        ["invoice"],
-        invoice_no=f"upper(trim({text_at('tranId')}))",
-        subtotal=number_at("subtotal", MONEY),
+        responses, ["invoice"], invoice_no=text_at("tranId"), subtotal=number_at("subtotal", MONEY)
     )
-    billed = summarize(invoices, ["invoice_no"], matches="count(*)", billed=money_sum("subtotal"))
-    return work.join(billed, "invoice_no", "left").selectExpr(
-        *work.columns,
-        "coalesce(matches, 0) AS invoices",
-        "coalesce(billed, 0) AS invoiced_amount",
-        """CASE WHEN matches IS NULL THEN 'no_invoice' WHEN matches > 1 THEN 'several_invoices'
-            WHEN billed = work_amount THEN 'equal' ELSE 'differs' END AS finding""",
+    billed = invoices.groupBy(invoice_no).agg(
+        F.count("*").alias("invoices"), money_sum("subtotal").alias("invoiced_amount")
     )
-
-
-def _date_at(path: str) -> str:
-    return let("written", text_at(path), from_text("written", DateType()))
+    finding = (
+        F.when(F.col("invoices") == 0, "no_invoice")
+        .when(F.col("invoices") > 1, "several_invoices")
+        .when(F.col("invoiced_amount") == F.col("work_amount"), "equal")
+        .otherwise("differs")
+    )
+    return work.join(billed, "invoice_no", "left").fillna(0).withColumn("finding", finding)
 
 
 def _company_names(responses: DataFrame, entity: str) -> DataFrame:
     companies = current_records(responses, [entity], company_name=text_at("companyName"))
-    return companies.selectExpr(f"record_id AS {entity}_id", "company_name")
+    return companies.select(F.col("record_id").alias(f"{entity}_id"), "company_name")

@@ -1,54 +1,52 @@
 """Reporting lines, the subsidiary tree and work order families, at any depth and with loops."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from lakeferry.functions.columns import money_sum
 from lakeferry.operators.documents import current_records, number_at, text_at
-from lakeferry.operators.grouped import summarize
 from lakeferry.operators.hierarchy import chain_ends, family_totals, nearest_covering
-from lakeferry.reports.finance import BASE_VALUE, money_sum
+from lakeferry.reports.finance import base_value
 from lakeferry.sinks.scratch import materialize
 
 
 def supervisor_chains(responses: DataFrame) -> DataFrame:
     """Where each employee's reporting line ends: at a root, at a missing supervisor, or never."""
     employees = materialize(_nodes(responses, "employee", parent=text_at("supervisor.id")))
-    roots = employees.where("parent IS NULL").selectExpr("node AS top", "true AS rooted")
+    tops = employees.select(F.col("node").alias("top"), F.isnull("parent").alias("rooted"))
+    looped = F.col("looped")
+    state = F.when(looped, "loop").when(F.col("rooted"), "rooted").otherwise("broken")
     return (
         chain_ends(employees)
-        .join(roots, "top", "left")
-        .selectExpr(
-            "node AS employee_id",
-            "parent AS supervisor_id",
-            "CASE WHEN looped THEN 'loop' WHEN rooted THEN 'rooted' ELSE 'broken' END AS chain_state",
-            "IF(looped, NULL, top) AS top_id",
-            "int(depth) AS depth",
+        .join(tops, "top")
+        .select(
+            F.col("node").alias("employee_id"),
+            F.col("parent").alias("supervisor_id"),
+            state.alias("chain_state"),
+            F.when(~looped, F.col("top")).alias("top_id"),
+            F.col("depth").cast("int"),
         )
     )
 
 
 def subsidiary_rollup(responses: DataFrame) -> DataFrame:
     """Each subsidiary's own invoice total, and that of all subsidiaries beneath it."""
-    invoices = current_records(
-        responses, ["invoice"], node=text_at("subsidiary.id"), value=BASE_VALUE
+    own_totals = (
+        current_records(responses, ["invoice"], node=text_at("subsidiary.id"), value=base_value())
+        .groupBy("node")
+        .agg(F.count("*").alias("family_invoices"), F.sum("value").alias("family_amount"))
     )
-    own = summarize(invoices, ["node"], invoices="count(*)", amount="sum(value)")
     subsidiaries = materialize(
         _nodes(responses, "subsidiary", parent=text_at("parent.id"))
-        .join(own, "node", "left")
-        .selectExpr(
-            "node",
-            "parent",
-            "1L AS family_size",
-            "coalesce(invoices, 0) AS family_invoices",
-            "coalesce(amount, 0) AS family_amount",
-        )
+        .join(own_totals, "node", "left")
+        .fillna(0)
+        .withColumn("family_size", F.lit(1))
     )
     return (
         family_totals(subsidiaries, ["family_size", "family_invoices", "family_amount"])
-        .join(subsidiaries.selectExpr("node", "family_amount AS own_amount"), "node")
-        .selectExpr(
-            "node AS subsidiary_id", "family_size", "own_amount", "family_invoices", "family_amount"
-        )
+        .join(subsidiaries.select("node", F.col("family_amount").alias("own_amount")), "node")
+        .withColumnRenamed("node", "subsidiary_id")
+        .select("subsidiary_id", "family_size", "own_amount", "family_invoices", "family_amount")
     )
 
 
@@ -57,37 +55,36 @@ def purchase_order_approvers(responses: DataFrame) -> DataFrame:
     employees = _nodes(
         responses,
         "employee",
-        parent=f"coalesce({text_at('purchaseOrderApprover.id')}, {text_at('supervisor.id')})",
+        parent=F.coalesce(text_at("purchaseOrderApprover.id"), text_at("supervisor.id")),
         capacity=number_at("purchaseOrderApprovalLimit"),
     )
     orders = current_records(
         responses, ["purchaseorder"], need=number_at("total"), start=text_at("employee.id")
     )
-    return nearest_covering(materialize(employees), orders).selectExpr(
-        "record_id AS order_id",
-        "need AS total",
-        "start AS requester_id",
-        "found AS approver_id",
-        "int(hops) AS hops",
+    return nearest_covering(materialize(employees), orders).select(
+        F.col("record_id").alias("order_id"),
+        F.col("need").alias("total"),
+        F.col("start").alias("requester_id"),
+        F.col("found").alias("approver_id"),
+        F.col("hops").cast("int"),
     )
 
 
 def workorder_families(workorders: DataFrame) -> DataFrame:
     """Group current work orders that follow each other up; a family is named by its least id."""
-    nodes = workorders.selectExpr("workorder_id AS node", "parent_id AS parent", "amount")
+    nodes = workorders.select("workorder_id", "parent_id", "amount").toDF("node", "parent", "amount")
     members = chain_ends(materialize(nodes))
-    families = summarize(
-        members,
-        ["top"],
-        family_id="min(node)",
-        family_size="count(*)",
-        family_amount=money_sum("amount"),
+    families = members.groupBy("top").agg(
+        F.min("node").alias("family_id"),
+        F.count("*").alias("family_size"),
+        money_sum("amount").alias("family_amount"),
     )
     # Joining two stored inputs lets adaptive execution split a very large family.
-    return members.join(materialize(families), "top").selectExpr(
-        "node AS workorder_id", "family_id", "family_size", "family_amount"
+    return members.join(materialize(families), "top").select(
+        F.col("node").alias("workorder_id"), "family_id", "family_size", "family_amount"
     )
 
 
-def _nodes(responses: DataFrame, entity: str, **fields: str) -> DataFrame:
-    return current_records(responses, [entity], **fields).selectExpr("record_id AS node", *fields)
+def _nodes(responses: DataFrame, entity: str, **fields: Column) -> DataFrame:
+    records = current_records(responses, [entity], **fields)
+    return records.select(F.col("record_id").alias("node"), *fields)

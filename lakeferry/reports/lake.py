@@ -1,115 +1,135 @@
 """What the lake's files hold and how that changes. `rows` are lake rows with their `folder`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from lakeferry.functions.text import fingerprint
-from lakeferry.operators.grouped import summarize
 from lakeferry.operators.ordered import with_previous
-from lakeferry.plans.lake import FILE_ORDER, data_files
+from lakeferry.operators.raw import OP
+from lakeferry.plans.lake import FILE_ORDER, data_files, is_readable
 from lakeferry.plans.schema import merged_schemas
 from lakeferry.sinks.scratch import materialize
 
+_COLUMN = ["folder", "column_name"]
 # HyperLogLog with 2^14 registers: a standard error of 0.8% in at most 16 KB per sketch.
 _SKETCH_BITS = 14
-_FILE_PLACE = f"struct({', '.join(FILE_ORDER)})"
+# A row's hash is summed in pieces that are short enough never to overflow a decimal.
+_HASH_PIECES = 4
+_HEX_DIGITS_PER_PIECE = 15
 
 
 def merged_columns(listing: DataFrame, rows: DataFrame) -> DataFrame:
     """Each folder's merged schema, with the number of `filled_rows` in each column."""
-    filled = summarize(_cells(rows), ["folder", "column_name"], filled="count(val)")
-    columns = merged_schemas(data_files(listing))
-    return columns.join(filled, ["folder", "column_name"], "left").selectExpr(
-        *columns.columns, "coalesce(filled, 0) AS filled_rows"
-    )
+    filled = _cells(rows).groupBy(*_COLUMN).agg(F.count("val").alias("filled_rows"))
+    return merged_schemas(data_files(listing)).join(filled, _COLUMN, "left").fillna(0)
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Exact counts and sizes of every column, and an estimate of its different values."""
+    value = F.col("val")
     # Values are hashed first because the sketch would skip empty text.
-    sketch = f"hll_sketch_agg(IF(val IS NULL, NULL, xxhash64(val)), {_SKETCH_BITS})"
-    return summarize(
-        _cells(rows),
-        ["folder", "column_name"],
-        cell_count="count(*)",
-        null_count="count_if(val IS NULL)",
-        empty_count="count_if(val = '')",
-        max_bytes="bigint(max(octet_length(val)))",
-        distinct_estimate=f"hll_sketch_estimate({sketch})",
+    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
+    return (
+        _cells(rows)
+        .groupBy(*_COLUMN)
+        .agg(
+            F.count("*").alias("cell_count"),
+            F.count_if(value.isNull()).alias("null_count"),
+            F.count_if(value == "").alias("empty_count"),
+            F.max(F.octet_length(value)).cast("bigint").alias("max_bytes"),
+            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+        )
     )
 
 
 def changed_keys(rows: DataFrame, days: int = 7) -> DataFrame:
     """Estimates of the different ids changed on each day, and in the `days` that end with it."""
-    daily = summarize(
-        rows.where("op IS NOT NULL"),
-        ["folder", "to_date(updated) AS day"],
-        changes="count(*)",
-        sketch=f"hll_sketch_agg(id, {_SKETCH_BITS})",
-    )
-    recent = f"PARTITION BY folder ORDER BY unix_date(day) RANGE {days - 1} PRECEDING"
-    return daily.selectExpr(
-        "folder",
-        "day",
-        "changes",
-        "hll_sketch_estimate(sketch) AS day_keys",
-        f"hll_sketch_estimate(hll_union_agg(sketch) OVER ({recent})) AS week_keys",
+    recent = Window.partitionBy("folder").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
+    return (
+        rows.where(F.isnotnull("op"))
+        .groupBy("folder", F.to_date("updated").alias("day"))
+        .agg(F.count("*").alias("changes"), F.hll_sketch_agg("id", _SKETCH_BITS).alias("sketch"))
+        .withColumn("day_keys", F.hll_sketch_estimate("sketch"))
+        .withColumn("week_keys", F.hll_sketch_estimate(F.hll_union_agg("sketch").over(recent)))
+        .drop("sketch")
     )
 
 
 def schema_drift(listing: DataFrame) -> DataFrame:
     """Each column that a file added, dropped, readded or retyped against its folder's previous."""
-    files = data_files(listing.where("footer IS NOT NULL")).selectExpr(
-        "file_id", "folder", *FILE_ORDER, "filter(footer, entry -> entry.name != 'Op') AS columns"
-    )
-    # An entry is boxed in its struct, so that a column of unknown type differs from none.
-    pairs = """map_values(map_zip_with(map_from_arrays(before.name, before),
-        map_from_arrays(columns.name, columns), (name, old, new) -> struct(name, old, new)))"""
+    columns = F.filter("footer", lambda entry: entry["name"] != OP).alias("columns")
+    files = data_files(listing.where(is_readable())).select("file_id", "folder", *FILE_ORDER, columns)
+    place, old, new = F.struct(*FILE_ORDER), F.col("old"), F.col("new")
+
+    # Whole entries are compared, so that a column of unknown type differs from no column.
+    by_name = (F.map_from_arrays(f"{footer}.name", footer) for footer in ("before", "columns"))
+    pairs = F.map_values(F.map_zip_with(*by_name, lambda name, a, b: F.struct(name, a, b)))
     differences = (
-        with_previous(files, ["folder"], FILE_ORDER, "columns", "before")
-        .where("before != columns")
-        .selectExpr("*", f"inline({pairs}) AS (column_name, old, new)")
-        .where("old IS DISTINCT FROM new")
+        with_previous(files, ["folder"], FILE_ORDER, F.col("columns"), "before")
+        .where(F.col("before") != F.col("columns"))
+        .select("*", F.inline(pairs).alias("column_name", "old", "new"))
+        .where(~F.equal_null(old, new))
+    )
+    first_seen = (
+        files.groupBy("folder", "columns")
+        .agg(F.min(place).alias("first_seen"))
+        .withColumn("column_name", F.explode("columns.name"))
+        .groupBy(*_COLUMN)
+        .agg(F.min("first_seen").alias("first_seen"))
     )
-    first_seen = summarize(
-        files.selectExpr("*", "explode(columns.name) AS column_name"),
-        ["folder", "column_name"],
-        first_seen=f"min({_FILE_PLACE})",
+    drift = (
+        F.when(new.isNull(), "dropped")
+        .when(old.isNotNull(), "retyped")
+        .when(F.col("first_seen") < place, "readded")
+        .otherwise("added")
     )
-    return differences.join(first_seen, ["folder", "column_name"]).selectExpr(
+    return differences.join(first_seen, _COLUMN).select(
         "file_id",
         "column_name",
         "folder",
         "modified_at",
-        f"""CASE WHEN new IS NULL THEN 'dropped' WHEN old IS NOT NULL THEN 'retyped'
-            WHEN first_seen < {_FILE_PLACE} THEN 'readded' ELSE 'added' END AS drift""",
-        "old.data_type AS old_type",
-        "new.data_type AS new_type",
+        drift.alias("drift"),
+        old["data_type"].alias("old_type"),
+        new["data_type"].alias("new_type"),
     )
 
 
 def duplicate_files(listing: DataFrame, rows: DataFrame) -> DataFrame:
     """Files that hold the same rows, in any order, as an earlier file of their folder.
 
-    A file's content is the sum of its rows' SHA-256 hashes, in four lanes of 60 bits. Sums don't
-    depend on order and add up inside each task, so no rows are shuffled or compared in pairs.
+    A file's content is the sum of its rows' SHA-256 hashes, 240 bits of each. Sums don't depend
+    on order and add up inside each task, so no rows are shuffled or compared in pairs.
     """
-    hashed = rows.selectExpr("file_id", f"{fingerprint('op', 'updated', 'id', 'cells')} AS hash")
-    lanes = {
-        f"lane{lane}": f"sum(CAST(conv(substr(hash, {1 + 15 * lane}, 15), 16, 10) AS decimal(28)))"
-        for lane in range(4)
-    }
-    contents = summarize(hashed, ["file_id"], row_count="count(*)", **lanes)
+    contents = (
+        rows.withColumn("hash", fingerprint("op", "updated", "id", "cells"))
+        .groupBy("file_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.array(*map(_hash_sum, range(_HASH_PIECES))).alias("content"),
+        )
+    )
     files = materialize(data_files(listing).drop("footer").join(contents, "file_id"))
-    same_content = ["folder", "row_count", *lanes]
-    groups = summarize(
-        files, same_content, original_file_id=f"min_by(file_id, {_FILE_PLACE})", files="count(*)"
+    same_content = ["folder", "row_count", "content"]
+    originals = (
+        files.groupBy(*same_content)
+        .agg(
+            F.min_by("file_id", F.struct(*FILE_ORDER)).alias("original_file_id"),
+            F.count("*").alias("files"),
+        )
+        .where(F.col("files") > 1)
     )
+    # Joining two stored inputs lets adaptive execution split a very large group of copies.
     return (
-        files.join(materialize(groups.where("files > 1")), same_content)
-        .where("file_id != original_file_id")
+        files.join(materialize(originals), same_content)
+        .where(F.col("file_id") != F.col("original_file_id"))
         .select("file_id", "folder", "original_file_id", "row_count")
     )
 
 
+def _hash_sum(piece: int) -> Column:
+    digits = F.substring("hash", 1 + piece * _HEX_DIGITS_PER_PIECE, _HEX_DIGITS_PER_PIECE)
+    return F.sum(F.conv(digits, 16, 10).cast("decimal(28)"))
+
+
 def _cells(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("folder", "inline(cells) AS (column_name, val)")
+    return rows.select("folder", F.inline("cells").alias("column_name", "val"))

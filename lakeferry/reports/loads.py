@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lakeferry.functions.clock import HOUR, SECOND, elapsed, period_start
-from lakeferry.functions.sql import literal
-from lakeferry.operators.grouped import summarize
+from lakeferry.functions.clock import HOUR, MICROSECOND, SECOND, elapsed, instant, period_start
+from lakeferry.functions.columns import or_zero, sum_if
 from lakeferry.operators.raw import signature_counts
 from lakeferry.plans.lake import data_files
+from lakeferry.plans.loads import has_failed, was_loaded
 from lakeferry.settings import (
     ERROR_AFTER_HOURS,
     MEGABYTE,
@@ -19,7 +20,7 @@ from lakeferry.settings import (
 )
 from lakeferry.sinks.scratch import materialize
 
-_ROWS_LOADED = "coalesce(sum(IF(outcome = 'loaded', rows_loaded, 0)), 0)"
+_MIN_SAMPLES = 3
 
 
 def distinct_loads(history: DataFrame) -> DataFrame:
@@ -35,83 +36,97 @@ def freshness(
     error_after_hours: int = ERROR_AFTER_HOURS,
 ) -> DataFrame:
     """The age of each table's last good load, rated pass, warn or error. None is an error."""
-    loads = history.where(f"outcome = 'loaded' AND finished_at <= {literal(now)}")
-    last_loads = summarize(loads, ["table_name"], last_loaded_at="max(finished_at)")
+    last_loads = (
+        history.where(was_loaded() & (F.col("finished_at") <= instant(now)))
+        .groupBy("table_name")
+        .agg(F.max("finished_at").alias("last_loaded_at"))
+    )
+    last = F.col("last_loaded_at")
+    rating = (
+        F.when(last >= instant(now - warn_after_hours * HOUR), "pass")
+        .when(last >= instant(now - error_after_hours * HOUR), "warn")
+        .otherwise("error")
+    )
     return (
         catalog.select("table_name")
         .distinct()
         .join(last_loads, "table_name", "left")
-        .selectExpr(
-            "*",
-            f"{elapsed('last_loaded_at', literal(now), SECOND)} AS age_seconds",
-            f"""CASE WHEN last_loaded_at >= {literal(now - warn_after_hours * HOUR)} THEN 'pass'
-                WHEN last_loaded_at >= {literal(now - error_after_hours * HOUR)} THEN 'warn'
-                ELSE 'error' END AS freshness""",
-        )
+        .withColumns({"age_seconds": elapsed(last, instant(now), SECOND), "freshness": rating})
     )
 
 
 def sync_periods(history: DataFrame, period: timedelta = SYNC_PERIOD) -> DataFrame:
     """For each sync period, the tables that loaded and failed, its totals and its status code."""
-    tables = summarize(
-        distinct_loads(history),
-        [f"{period_start('started_at', period)} AS period_start", "table_name"],
-        failed="bool_or(outcome = 'failed')",
-        loads="count(*)",
-        rows=_ROWS_LOADED,
-    )
-    return summarize(
-        tables,
-        ["period_start"],
-        succeeded_tables="sort_array(collect_list(IF(failed, NULL, table_name)))",
-        failed_tables="sort_array(collect_list(IF(failed, table_name, NULL)))",
-        load_count="sum(loads)",
-        rows_loaded="sum(rows)",
-        status_code="IF(bool_or(failed), 500, 200)",
+    failed, table = F.col("failed"), F.col("table_name")
+    return (
+        distinct_loads(history)
+        .groupBy(period_start(F.col("started_at"), period).alias("period_start"), table)
+        .agg(
+            F.bool_or(has_failed()).alias("failed"),
+            F.count("*").alias("loads"),
+            sum_if(was_loaded(), "rows_loaded").alias("rows"),
+        )
+        .groupBy("period_start")
+        .agg(
+            F.sort_array(F.collect_list(F.when(~failed, table))).alias("succeeded_tables"),
+            F.sort_array(F.collect_list(F.when(failed, table))).alias("failed_tables"),
+            F.sum("loads").alias("load_count"),
+            F.sum("rows").alias("rows_loaded"),
+            F.when(F.bool_or(failed), 500).otherwise(200).alias("status_code"),
+        )
     )
 
 
 def load_audit(listing: DataFrame, history: DataFrame) -> DataFrame:
     """Whether every data file was loaded exactly once and in full, and nothing else was."""
-    loads = summarize(
-        distinct_loads(history),
-        ["file_id"],
-        good="count_if(outcome = 'loaded')",
-        bad="count_if(outcome = 'failed')",
-        counted="sum(IF(outcome = 'loaded', rows_loaded, NULL))",
+    loads = (
+        distinct_loads(history)
+        .groupBy("file_id")
+        .agg(
+            F.count_if(was_loaded()).alias("good"),
+            F.count_if(has_failed()).alias("bad"),
+            F.sum(F.when(was_loaded(), F.col("rows_loaded"))).alias("counted"),
+        )
+    )
+    good, counts_agree = F.col("good"), F.col("counted") == F.col("footer_rows")
+    finding = (
+        F.when(F.isnull("folder"), "unknown_file")
+        .when(good.isNull(), "never_tried")
+        .when(good == 0, "failed")
+        .when(good > 1, "doubled")
+        .when(counts_agree.isNull(), "unverified")
+        .when(~counts_agree, "miscounted")
+        .otherwise("ok")
     )
     return (
         data_files(listing)
         .join(loads, "file_id", "full")
-        .selectExpr(
+        .select(
             "file_id",
             "folder",
-            "coalesce(good, 0) AS good_loads",
-            "coalesce(bad, 0) AS failed_loads",
-            "coalesce(counted, 0) AS rows_loaded",
-            """CASE WHEN folder IS NULL THEN 'unknown_file'
-                WHEN good IS NULL THEN 'never_tried'
-                WHEN good = 0 THEN 'failed'
-                WHEN good > 1 THEN 'doubled'
-                WHEN counted = footer_rows THEN 'ok'
-                WHEN counted != footer_rows THEN 'miscounted'
-                ELSE 'unverified' END AS finding""",
+            or_zero(good).alias("good_loads"),
+            or_zero("bad").alias("failed_loads"),
+            or_zero("counted").alias("rows_loaded"),
+            finding.alias("finding"),
         )
     )
 
 
 def reconcile(lake_rows: DataFrame, raw: DataFrame, signature: Sequence[str]) -> DataFrame:
     """Per day of `updated`, the rows that a raw table matches, misses, doubles or can't explain."""
-    surplus = "greatest(in_warehouse - in_lake, 0)"
-    return summarize(
-        signature_counts(lake_rows, raw, signature),
-        ["left(updated, 10) AS day"],
-        in_lake="sum(in_lake)",
-        in_warehouse="sum(in_warehouse)",
-        matched="sum(least(in_lake, in_warehouse))",
-        missing="sum(greatest(in_lake - in_warehouse, 0))",
-        doubled=f"sum(IF(in_lake > 0, {surplus}, 0))",
-        unexplained=f"sum(IF(in_lake = 0, {surplus}, 0))",
+    in_lake, in_warehouse = F.col("in_lake"), F.col("in_warehouse")
+    matched = F.least(in_lake, in_warehouse)
+    return (
+        signature_counts(lake_rows, raw, signature)
+        .groupBy(F.substring("updated", 1, len("yyyy-MM-dd")).alias("day"))
+        .agg(
+            F.sum(in_lake).alias("in_lake"),
+            F.sum(in_warehouse).alias("in_warehouse"),
+            F.sum(matched).alias("matched"),
+            F.sum(in_lake - matched).alias("missing"),
+            sum_if(in_lake > 0, in_warehouse - matched).alias("doubled"),
+            sum_if(in_lake == 0, in_warehouse).alias("unexplained"),
+        )
     )
 
 
@@ -119,35 +134,24 @@ def duration_model(
     listing: DataFrame, history: DataFrame, budget: timedelta = SYNC_BUDGET
 ) -> DataFrame:
     """Per table, the least-squares line from file size to load time, and what fits the budget."""
+    duration = elapsed(F.col("started_at"), F.col("finished_at")) / (SECOND // MICROSECOND)
     samples = materialize(
-        distinct_loads(history.where("outcome = 'loaded'"))
+        distinct_loads(history.where(was_loaded()))
         .join(listing, "file_id")
-        .selectExpr(
-            "table_name",
-            f"size_bytes / {MEGABYTE} AS mb",
-            f"{elapsed('started_at', 'finished_at')} / 1e6 AS seconds",
-        )
+        .select("table_name", (F.col("size_bytes") / MEGABYTE).alias("mb"), duration.alias("seconds"))
     )
-    can_fit = "count(*) >= 3 AND min(mb) < max(mb)"
-    lines = summarize(
-        samples,
-        ["table_name"],
-        base_seconds=f"IF({can_fit}, regr_intercept(seconds, mb), NULL)",
-        seconds_per_mb=f"IF({can_fit}, regr_slope(seconds, mb), NULL)",
+    can_fit = (F.count("*") >= _MIN_SAMPLES) & (F.min("mb") < F.max("mb"))
+    lines = samples.groupBy("table_name").agg(
+        F.count("*").alias("samples"),
+        F.when(can_fit, F.regr_intercept("seconds", "mb")).alias("base_seconds"),
+        F.when(can_fit, F.regr_slope("seconds", "mb")).alias("seconds_per_mb"),
     )
+    base, slope = F.col("base_seconds"), F.col("seconds_per_mb")
+    residual = F.col("seconds") - base - slope * F.col("mb")
     # Residuals take a second pass, as deriving them from sums loses their digits in a close fit.
-    fits = summarize(
-        samples.join(lines, "table_name"),
-        lines.columns,
-        samples="count(*)",
-        rmse="sqrt(avg(pow(seconds - base_seconds - seconds_per_mb * mb, 2)))",
-    )
-    affordable = f"({budget // SECOND} - base_seconds) / seconds_per_mb"
-    return fits.selectExpr(
-        "table_name",
-        "samples",
-        "base_seconds",
-        "seconds_per_mb",
-        "rmse",
-        f"IF(seconds_per_mb > 0, {affordable}, NULL) AS budget_mb",
+    return (
+        samples.join(lines, "table_name")
+        .groupBy(*lines.columns)
+        .agg(F.sqrt(F.avg(residual * residual)).alias("rmse"))
+        .withColumn("budget_mb", F.when(slope > 0, (budget.total_seconds() - base) / slope))
     )

@@ -1,29 +1,35 @@
 """The quality of fetched ERP records: their changes, their links and their undeclared fields."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lakeferry.functions import json
-from lakeferry.functions.sql import literal, one_of
-from lakeferry.operators.documents import (
-    FETCH_ORDER,
-    RECORD,
-    current_records,
-    distinct_responses,
-    documents,
-    text_at,
-)
-from lakeferry.operators.grouped import summarize
+from lakeferry.functions.columns import is_true
+from lakeferry.operators.calls import distinct_responses, succeeded
+from lakeferry.operators.documents import FETCH_ORDER, RECORD, current_records, documents, text_at
 from lakeferry.operators.ordered import with_previous
 from lakeferry.sinks.scratch import materialize
 
-# Links between records: the field, the entities that have it (None for all), and its target.
+_MODIFIED = "lastmodifieddate"
+
+
+class Link(NamedTuple):
+    """A field that holds the id of another record. Without `owners`, any entity may have it."""
+
+    field: str
+    target: str
+    owners: tuple[str, ...] | None = None
+
+
 LINKS = (
-    ("entity", ("invoice", "creditmemo"), "customer"),
-    ("customer", ("customerpayment",), "customer"),
-    ("entity", ("vendorbill", "purchaseorder", "vendorsubsidiaryrelationship"), "vendor"),
-    ("subsidiary", None, "subsidiary"),
-    ("parent", ("subsidiary",), "subsidiary"),
-    ("supervisor", ("employee",), "employee"),
+    Link("entity", "customer", ("invoice", "creditmemo")),
+    Link("customer", "customer", ("customerpayment",)),
+    Link("entity", "vendor", ("vendorbill", "purchaseorder", "vendorsubsidiaryrelationship")),
+    Link("subsidiary", "subsidiary"),
+    Link("parent", "subsidiary", ("subsidiary",)),
+    Link("supervisor", "employee", ("employee",)),
 )
 
 
@@ -32,95 +38,137 @@ def field_changes(responses: DataFrame) -> DataFrame:
 
     A change is `silent` if the modification date stayed, so that incremental runs would miss it.
     """
-    # Variants print with sorted keys and no spacing, so most equal values have equal text.
-    values = f"from_json({json.fold_keys('body')}, 'map<string,variant>')"
-    texts = f"transform_values({values}, (name, item) -> to_json(item))"
-    versions = materialize(
-        documents(distinct_responses(responses.where("http_status = 200"))).selectExpr(
-            *RECORD, *FETCH_ORDER, f"map_filter({texts}, (name, text) -> text != 'null') AS fields"
+
+    def change_kind(name: Column, old: Column, new: Column) -> Column:
+        return (
+            F.when((old == new) | (name == _MODIFIED), None)
+            .when(old.isNull(), "added")
+            .when(new.isNull(), "removed")
+            .when(json.comparable(old) != json.comparable(new), "changed")
         )
-    )
-    change = f"""CASE WHEN old = new OR name = 'lastmodifieddate' THEN NULL
-        WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
-        WHEN {json.comparable("old")} != {json.comparable("new")} THEN 'changed' END"""
-    compared = f"map_zip_with(before.fields, fields, (name, old, new) -> {change})"
-    changes = f"map_filter({compared}, (name, kind) -> kind IS NOT NULL)"
+
+    before, after = F.col("previous.fields"), F.col("fields")
+    changes = F.map_filter(F.map_zip_with(before, after, change_kind), lambda _, k: k.isNotNull())
+    version = F.struct("response_id", "fields")
     return (
-        with_previous(versions, RECORD, FETCH_ORDER, "struct(response_id, fields)", "before")
-        .selectExpr("*", f"explode({changes}) AS (field, change_kind)")
-        .selectExpr(
+        with_previous(_field_texts(responses), RECORD, FETCH_ORDER, version, "previous")
+        .select(
             "response_id",
-            "field",
             *RECORD,
-            "before.response_id AS previous_response_id",
-            "change_kind",
-            "(before.fields.lastmodifieddate = fields.lastmodifieddate) IS TRUE AS silent",
+            F.col("previous.response_id").alias("previous_response_id"),
+            is_true(before[_MODIFIED] == after[_MODIFIED]).alias("silent"),
+            F.explode(changes).alias("field", "change_kind"),
         )
+        .select("response_id", "field", *RECORD, "previous_response_id", "change_kind", "silent")
     )
 
 
+def _field_texts(responses: DataFrame) -> DataFrame:
+    """Each document once, with `fields`: the JSON text of its non-null values by lower-case key."""
+    body = F.col("body")
+    values = F.from_json(F.when(json.is_object(body), json.fold_keys(body)), "map<string,variant>")
+    # Variants print with sorted keys and no spacing, so most equal values have equal text.
+    texts = F.transform_values(values, lambda _, value: F.to_json(value))
+    fields = F.map_filter(texts, lambda _, text: text != "null").alias("fields")
+    versions = distinct_responses(responses.where(succeeded())).select(*RECORD, *FETCH_ORDER, fields)
+    return materialize(versions).where(F.isnotnull("fields"))
+
+
 def flatten_references(responses: DataFrame, entity_columns: DataFrame) -> DataFrame:
-    """One row per current record and declared reference: its id, name and target entity."""
-    first_link = f"get({json.elements(json.member('value', 'links'))}, 0)"
-    href = json.string(json.member(first_link, "href"))
-    flattened = f"""IF({json.member("value", "id")} IS NULL, NULL, named_struct(
-        'column_name', name,
-        'ref_id', {json.string_or_boolean(json.member("value", "id"))},
-        'ref_name', {json.string(json.member("value", "refName"))},
-        'target_entity', try_element_at(split({href}, '/'), -2)))"""
-    references = f"array_compact(zip_with(doc.names, doc.items, (name, value) -> {flattened}))"
-    declared = entity_columns.where("contains(data_type, 'refName')")
+    """One row per current record and declared link column: its id, name and target entity."""
+
+    def flattened(name: Column, value: Column) -> Column:
+        ref_id = json.string_or_boolean(json.member(value, "id"))
+        first_link = F.get(json.elements(json.member(value, "links")), 0)
+        href = json.string(json.member(first_link, "href"))
+        entry = F.struct(
+            name.alias("column_name"),
+            ref_id.alias("ref_id"),
+            json.string(json.member(value, "refName")).alias("ref_name"),
+            F.try_element_at(F.split(href, "/"), F.lit(-2)).alias("target_entity"),
+        )
+        return F.when(ref_id.isNotNull(), entry)
+
+    found = F.array_compact(F.zip_with("doc.names", "doc.items", flattened))
+    declared = entity_columns.where(F.col("data_type").contains("refName"))
     return (
-        current_records(responses, found=references)
-        .selectExpr(*RECORD, "inline(found)")
-        .where("ref_id IS NOT NULL")
+        current_records(responses, found=found)
+        .select(*RECORD, F.inline("found"))
         .join(declared, ["entity", "column_name"], "left_semi")
-        .selectExpr(*RECORD, "column_name", "ref_id", "ref_name", "target_entity")
+        .select(*RECORD, "column_name", "ref_id", "ref_name", "target_entity")
     )
 
 
 def dangling_references(responses: DataFrame) -> DataFrame:
     """The records that current records link to although they were never delivered."""
-    links = ", ".join(
-        f"""named_struct('target_entity', {literal(target)}, 'target_id',
-            IF({one_of("entity", owners) if owners else "true"}, {text_at(f"{field}.id")}, NULL),
-            'linked_from', entity)"""
-        for field, owners, target in LINKS
-    )
+    entity = F.col("entity")
+
+    def mention(target_entity: Column, target_id: Column, linked_from: Column) -> Column:
+        return F.struct(
+            target_entity.alias("target_entity"),
+            target_id.alias("target_id"),
+            linked_from.cast("string").alias("linked_from"),
+        )
+
+    def followed(link: Link) -> Column:
+        has_link = entity.isin(*link.owners) if link.owners else F.lit(True)
+        return mention(F.lit(link.target), F.when(has_link, text_at(f"{link.field}.id")), entity)
+
     # Each record also vouches for itself, so one aggregation does the work of an anti-join.
-    itself = "struct(entity AS target_entity, record_id AS target_id, string(NULL) AS linked_from)"
-    mentions = current_records(responses, links=f"array({links})").selectExpr(
-        f"inline(array_append(links, {itself}))"
-    )
-    targets = summarize(
-        mentions.where("target_id IS NOT NULL"),
-        ["target_entity", "target_id"],
-        reference_count="count(linked_from)",
-        from_entities="sort_array(collect_set(linked_from))",
-        delivered="bool_or(linked_from IS NULL)",
+    mentions = F.array(*map(followed, LINKS), mention(entity, F.col("record_id"), F.lit(None)))
+    return (
+        current_records(responses, mentions=mentions)
+        .select(F.inline("mentions"))
+        .where(F.isnotnull("target_id"))
+        .groupBy("target_entity", "target_id")
+        .agg(
+            F.count("linked_from").alias("reference_count"),
+            F.sort_array(F.collect_set("linked_from")).alias("from_entities"),
+            F.bool_or(F.isnull("linked_from")).alias("delivered"),
+        )
+        .where(~F.col("delivered"))
+        .drop("delivered")
     )
-    return targets.where("NOT delivered").drop("delivered")
 
 
 def undeclared_fields(responses: DataFrame, entity_columns: DataFrame) -> DataFrame:
     """The top-level keys that the service sends and delivery drops, with their kinds of value."""
-    fields = documents(responses).selectExpr(
-        "response_id",
-        "entity",
-        "received_at",
-        "inline(arrays_zip(doc.names, doc.items)) AS (column_name, value)",
-    )
-    # Copies of a response are dropped last, when only the few undeclared fields are left.
-    undeclared = (
-        fields.join(entity_columns, ["entity", "column_name"], "left_anti")
-        .selectExpr("* EXCEPT (value)", f"{json.kind('value')} AS kind")
+    return (
+        _undeclared_values(responses, entity_columns)
+        .withColumn("value", json.kind(F.col("value")))
+        # Copies of a response are dropped only now that just the undeclared fields are left.
         .distinct()
+        .groupBy("entity", F.col("column_name").alias("field"))
+        .agg(
+            F.count("*").alias("documents"),
+            F.sort_array(F.collect_set("value")).alias("kinds"),
+            F.min("received_at").alias("first_seen_at"),
+            F.max("received_at").alias("last_seen_at"),
+        )
     )
-    return summarize(
-        undeclared,
-        ["entity", "column_name AS field"],
-        documents="count(*)",
-        kinds="sort_array(collect_set(kind))",
-        first_seen_at="min(received_at)",
-        last_seen_at="max(received_at)",
+
+
+def proposed_columns(responses: DataFrame, entity_columns: DataFrame) -> DataFrame:
+    """Declarations to add to `entity_columns`, so that delivery keeps the undeclared fields.
+
+    No document seen so far would misfit them: a field is boolean or double only if all its values
+    are, and else a string, which holds any value as JSON text.
+    """
+    kinds = F.array_remove("kinds", "null")
+    data_type = (
+        F.when(kinds == F.lit(["boolean"]), "boolean")
+        .when(kinds == F.lit(["number"]), "double")
+        .otherwise("string")
+    )
+    return undeclared_fields(responses, entity_columns).select(
+        "entity", F.col("field").alias("column_name"), data_type.alias("data_type")
+    )
+
+
+def _undeclared_values(responses: DataFrame, entity_columns: DataFrame) -> DataFrame:
+    members = F.inline(F.arrays_zip("doc.names", "doc.items")).alias("column_name", "value")
+    return (
+        documents(responses)
+        .select("response_id", "entity", "received_at", members)
+        .join(entity_columns, ["entity", "column_name"], "left_anti")
     )

@@ -1,5 +1,7 @@
 """A Spark session with the settings that suit the library."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -10,12 +12,16 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording a call site for every expression makes wide projections slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, config: Mapping[str, str] | None = None
+) -> SparkSession:
     """Return the running session or start one. On a cluster, leave `master` to spark-submit."""
-    builder = SparkSession.builder.appName("lakeferry").config(map=DEFAULTS | (config or {}))
+    builder = SparkSession.builder.appName("lakeferry").config(map={**DEFAULTS, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -40,7 +40,9 @@ ERROR_AFTER_HOURS = 24
 MEGABYTE = 1024 * 1024
 FILESIZE_MB = 64
 
-# REST service: ids per list page, the request cap, and the retries of failed fetches.
+# REST service: the only flag that asks for a full load, the ids per list page, the request cap,
+# and the retries of failed fetches.
+FULL_LOAD = "1"
 PAGE_SIZE = 1000
 RATE_LIMIT = 10
 RATE_PERIOD = timedelta(seconds=5)

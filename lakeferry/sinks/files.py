@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from posixpath import dirname
 from urllib.parse import quote, urlsplit
@@ -67,6 +69,19 @@ class FileSystem:
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """A new folder beneath `parent`, which is removed when the block ends.
+
+        This is the only way in which the library deletes anything.
+        """
+        folder = f"{parent}/{unique_name(prefix)}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -5,30 +5,35 @@ of what was written, and only the keys of the touched partitions have to be read
 a write that stopped halfway: the rerun adds just the rows that are missing.
 """
 
+import secrets
 from collections.abc import Callable, Sequence
 from posixpath import dirname
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeferry.functions.sql import listed
 from lakeferry.parallel import in_parallel
 from lakeferry.session import task_count
-from lakeferry.sinks.files import file_system, path_segment, unglobbed, unique_name
+from lakeferry.sinks.files import file_system, path_segment, unglobbed
 from lakeferry.sinks.scratch import unmarked_writer
 
 DAILY = ("year", "month", "day")
 HOURLY = (*DAILY, "hour")
 
+# Hadoop's committer publishes whatever lies in the work folder with this number.
+_WORK_FOLDER = "mapreduce.job.application.attempt.id"
 
-def with_date_parts(rows: DataFrame, instant: str, parts: Sequence[str] = DAILY) -> DataFrame:
-    """Add the zero-padded `parts` of a timestamp as text columns."""
-    padded = (f"lpad({p}({instant}), {4 if p == 'year' else 2}, '0') AS {p}" for p in parts)
-    return rows.selectExpr("*", *padded)
+
+def with_date_parts(rows: DataFrame, timestamp: str, parts: Sequence[str] = DAILY) -> DataFrame:
+    """Add the zero-padded `parts` of a timestamp column as text columns."""
+    digits = {part: 4 if part == "year" else 2 for part in parts}
+    return rows.withColumns(
+        {part: F.lpad(F.extract(F.lit(part), timestamp), digits[part], "0") for part in parts}
+    )
 
 
 class PartitionedOutput:
-    """Snappy Parquet in `name=value` folders, one level for each of `parts`."""
+    """Snappy Parquet in `name=value` folders, one level for each of `parts`. One writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str, parts: Sequence[str], keys: Sequence[str]):
         self.spark = spark
@@ -44,25 +49,33 @@ class PartitionedOutput:
 
         `rows` is scanned more than once. Costly work belongs in `convert`, which runs last.
         """
-        if self._files.exists(self.path):
-            touched = map(self._folder, rows.select(*self.parts).distinct().collect())
-            folders = [unglobbed(folder) for folder in touched if self._files.exists(folder)]
-            if folders:
-                reader = self.spark.read.schema(rows.select(*self.keys).schema)
-                rows = rows.join(reader.parquet(*folders), self.keys, "left_anti")
+        if folders := self._stored_partitions_of(rows):
+            stored_keys = self.spark.read.schema(rows.select(*self.keys).schema).parquet(*folders)
+            rows = rows.join(stored_keys, self.keys, "left_anti")
         # Ranges give a small partition one file, and spread a large one over many tasks.
         rows = rows.repartitionByRange(task_count(self.spark), *self.parts, *self.keys)
         self._write(convert(rows) if convert else rows)
 
     def read(self, schema: str) -> DataFrame:
         """The stored rows. Declaring the partition columns as text keeps their zero padding."""
-        return self.spark.read.schema(schema).parquet(unglobbed(self.path))
+        return self.spark.read.schema(schema).parquet(*self._existing([self.path]))
+
+    def _stored_partitions_of(self, rows: DataFrame) -> list[str]:
+        if not self._files.exists(self.path):
+            return []
+        touched = rows.select(*self.parts).distinct().collect()
+        return self._existing([self._folder(values) for values in touched])
+
+    def _existing(self, folders: Sequence[str]) -> list[str]:
+        return [unglobbed(folder) for folder in folders if self._files.exists(folder)]
 
     def _folder(self, values: Sequence) -> str:
         return "/".join([self.path, *(f"{p}={value}" for p, value in zip(self.parts, values))])
 
     def _write(self, rows: DataFrame) -> None:
-        unmarked_writer(rows).parquet(self.path, "append", self.parts, compression="snappy")
+        # In the default work folder, the leftovers of a killed run would be published as well.
+        writer = unmarked_writer(rows).option(_WORK_FOLDER, secrets.randbits(31))
+        writer.parquet(self.path, "append", self.parts, compression="snappy")
 
 
 class ErrorOutput(PartitionedOutput):
@@ -73,7 +86,7 @@ class ErrorOutput(PartitionedOutput):
 
     def read(self, schema: str) -> DataFrame:
         reader = self.spark.read.schema(schema)
-        return reader.parquet(unglobbed(self.path), recursiveFileLookup=True)
+        return reader.parquet(*self._existing([self.path]), recursiveFileLookup=True)
 
     def _folder(self, values: Sequence) -> str:
         *date, error_type, entity = values
@@ -82,18 +95,18 @@ class ErrorOutput(PartitionedOutput):
 
     def _write(self, rows: DataFrame) -> None:
         """Spark only writes `name=value` folders, so the files are staged and then moved."""
-        staging = f"{self.path}/{unique_name('_staging')}"
-        routed = rows.selectExpr("*", f"concat_ws(',', {listed(self.parts)}) AS route")
-        unmarked_writer(routed).parquet(staging, partitionBy="route", compression="snappy")
-
-        def move_into_place(route: str) -> None:
-            values = unquote(route.removeprefix("route=")).split(",", len(self.parts) - 1)
-            source, target = f"{staging}/{route}", self._folder(values)
-            if self._files.exists(target):
-                for name in self._files.names(source):
-                    self._files.move(f"{source}/{name}", f"{target}/{name}")
-            else:
-                self._files.make_folder(dirname(target))
-                self._files.move(source, target)
-
-        in_parallel(move_into_place, self._files.names(staging))
+        routed = rows.withColumn("route", F.hex(F.concat_ws(",", *self.parts)))
+        with self._files.temporary_folder(self.path, "_staging") as staging:
+            unmarked_writer(routed).parquet(staging, "append", "route", compression="snappy")
+            routes = [f"{staging}/{name}" for name in self._files.names(staging)]
+            in_parallel(self._move_into_place, routes)
+
+    def _move_into_place(self, staged: str) -> None:
+        route = bytes.fromhex(staged.rpartition("=")[2]).decode()
+        target = self._folder(route.split(",", len(self.parts) - 1))
+        if self._files.exists(target):
+            for name in self._files.names(staged):
+                self._files.move(f"{staged}/{name}", f"{target}/{name}")
+        else:
+            self._files.make_folder(dirname(target))
+            self._files.move(staged, target)

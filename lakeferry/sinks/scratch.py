@@ -2,22 +2,36 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from lakeferry.sinks.files import unique_name
+from lakeferry.sinks.files import file_system, unglobbed, unique_name
+
+_temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path beneath `spark.checkpoint.dir`, which only a local session may leave unset."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lakeferry-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/lakeferry/{unique_name(purpose)}"
+    """A new path for intermediate files."""
+    return f"{_temporary_root.get() or _shared_root(spark)}/{unique_name(purpose)}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate files of the block when it ends.
+
+    DataFrames that jobs return may read such files, so use or store them inside the block.
+    """
+    root = _shared_root(spark)
+    with file_system(spark, root).temporary_folder(root, "run") as folder:
+        token = _temporary_root.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_root.reset(token)
 
 
 def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
@@ -25,12 +39,38 @@ def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
 
-def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
-    """Compute `rows` once and return them read back, with no lineage and a known size.
-
-    With `by`, a later filter on that column reads only the matching rows.
-    """
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute `rows` once and return them read back, with no lineage and a known size."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    unmarked_writer(rows).parquet(folder, partitionBy=by)
-    return spark.read.schema(rows.schema).parquet(folder)
+    unmarked_writer(rows).parquet(folder, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(unglobbed(folder))
+
+
+class Routed:
+    """Mixed rows, computed once and stored by a text column, for one job per value to pick up."""
+
+    def __init__(self, rows: DataFrame, by: str):
+        self._by = by
+        # Folders are named by hash, as not every value makes a valid folder name.
+        self._stored = materialize(rows.withColumn("_route", F.xxhash64(by)), "_route")
+
+    def all(self) -> DataFrame:
+        return self._stored.drop("_route")
+
+    def of(self, value: str) -> DataFrame:
+        """The rows with one value. No other value's files are opened."""
+        in_folder = F.col("_route") == F.xxhash64(F.lit(value))
+        return self._stored.where(in_folder & (F.col(self._by) == value)).drop("_route")
+
+
+def _shared_root(spark: SparkSession) -> str:
+    """The library's part of `spark.checkpoint.dir`, which only a local session may leave unset."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lakeferry-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/lakeferry"

@@ -1,13 +1,14 @@
-"""Parquet tables that change in one step, which a plain folder can't.
+"""All-or-nothing writes to plain Parquet, which Spark's own overwrite and append are not.
 
-Rows are first written to a new part folder under `data/`. They join the table when the next
-numbered file under `versions/` lists that part. So a stop at any point leaves the previous
-contents readable, and earlier versions stay available. A table takes one writer at a time.
+Rows are first written to a new folder under `data/`. They count once the next numbered pointer
+file under `versions/` names that folder. So a stop at any point leaves the previous contents
+readable, also on object stores. Appends may interleave; a replacement needs the table to itself.
 """
 
 import dataclasses
 import json
 from collections.abc import Callable, Mapping, Sequence
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,10 @@ class Batch(NamedTuple):
 
 @dataclasses.dataclass(frozen=True)
 class Version:
-    """A table at one moment. Number 0 stands for a table that doesn't exist yet."""
+    """What a pointer file says: the schema, the data folders, and each writer's last batch.
+
+    Number 0 stands for a table that doesn't exist yet.
+    """
 
     number: int = 0
     schema: StructType = dataclasses.field(default_factory=StructType)
@@ -60,26 +64,23 @@ class Table:
         self.path = path
         self._files = file_system(spark, path)
         self._latest = Version()
+        self._appending = Lock()
 
-    def version(self, number: int | None = None) -> Version:
-        """The present version, or an earlier one."""
-        if number is not None:
-            stored = json.loads(self._files.read_text(self._version_file(number)))
+    def version(self) -> Version:
+        """The table as it is now."""
+        if self._files.exists(self._pointer(self._latest.number + 1)):
+            number = int(self._files.names(f"{self.path}/versions")[-1].removesuffix(".json"))
+            stored = json.loads(self._files.read_text(self._pointer(number)))
             schema = StructType.fromJson(stored["schema"])
-            return Version(number, schema, stored["parts"], stored["progress"])
-        if self._files.exists(self._version_file(self._latest.number + 1)):
-            newest = self._files.names(f"{self.path}/versions")[-1]
-            self._latest = self.version(int(newest.removesuffix(".json")))
+            self._latest = Version(number, schema, stored["parts"], stored["progress"])
         return self._latest
 
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """The rows of the present or an earlier version. Later writes don't affect the result."""
-        version = self.version(number)
-        if not version.number:
-            raise FileNotFoundError(f"there is no table at {self.path}")
+    def read(self) -> DataFrame:
+        """The present rows. Later writes don't affect the result."""
+        version = self._existing_version()
         return self._scan(version.schema, version.parts)
 
     def read_batch(self, batch: Batch) -> DataFrame:
@@ -93,32 +94,31 @@ class Table:
 
     def adopt(self, parquet_path: str, schema: StructType | None = None) -> None:
         """Start the table from existing Parquet data, which is neither copied nor ever changed."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        schema = schema or self.spark.read.parquet(parquet_path).schema
+        schema = schema or self.spark.read.parquet(unglobbed(parquet_path)).schema
         self._commit(Version(), schema=schema, parts=[self._files.qualified(parquet_path)])
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, creating the table from their schema if it is missing."""
-        base = self.version()
-        if batch and base.has(batch):
+        if batch and self.version().has(batch):
             return
-        stored_types = {column.name: column.dataType.simpleString() for column in base.schema}
-        clashes = [name for name, given in rows.dtypes if stored_types.get(name, given) != given]
-        if clashes:
-            raise TypeError(f"{self.path} stores {', '.join(clashes)} with another type")
+        self._check_types(rows)
         part = self._stage(rows, batch.name if batch else "rows")
-        self._commit(
-            base,
-            schema=base.schema if base.number else rows.schema,
-            parts=[*base.parts, part],
-            progress={**base.progress, batch.writer: batch.position} if batch else base.progress,
-        )
+        with self._appending:
+            base = self.version()
+            self._commit(
+                base,
+                schema=base.schema if base.number else rows.schema,
+                parts=[*base.parts, part],
+                progress={**base.progress, **dict([batch] if batch else [])},
+            )
 
     def replace(
         self, rows: DataFrame, expected_rows: int | None = None, schema: StructType | None = None
     ) -> None:
-        """Stage new contents, check their row count if one is given, and only then switch."""
+        """Stage new contents, check their row count if one is given, and only then switch.
+
+        Fails rather than lose rows that someone else appended meanwhile.
+        """
         base = self.version()
         schema = schema or rows.schema
         part = self._stage(rows, "full")
@@ -130,6 +130,16 @@ class Table:
         """Empty the table and keep its definition."""
         self.replace(self.read().limit(0), schema=self.version().schema)
 
+    def _existing_version(self) -> Version:
+        if not (version := self.version()).number:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return version
+
+    def _check_types(self, rows: DataFrame) -> None:
+        stored = {field.name: field.dataType.simpleString() for field in self.version().schema}
+        if clashes := [name for name, given in rows.dtypes if stored.get(name, given) != given]:
+            raise TypeError(f"{self.path} stores {', '.join(clashes)} with another type")
+
     def _stage(self, rows: DataFrame, label: str) -> str:
         part = unique_name(label)
         unmarked_writer(rows).parquet(self._folder(part))
@@ -140,21 +150,21 @@ class Table:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _commit(self, base: Version, **changes) -> None:
-        """Publish the version after `base`. Fails if another writer has done so meanwhile."""
+        """Publish the version after `base`; a `FileExistsError` if another writer has done so."""
         version = dataclasses.replace(base, number=base.number + 1, **changes)
         stored = {
             "schema": version.schema.jsonValue(),
             "parts": version.parts,
             "progress": version.progress,
         }
-        self._files.create_text(self._version_file(version.number), json.dumps(stored))
+        self._files.create_text(self._pointer(version.number), json.dumps(stored))
         self._latest = version
 
     def _folder(self, part: str) -> str:
         is_full_path = "/" in part
         return part if is_full_path else f"{self.path}/data/{part}"
 
-    def _version_file(self, number: int) -> str:
+    def _pointer(self, number: int) -> str:
         return f"{self.path}/versions/{number:012d}.json"
 
 
@@ -162,7 +172,8 @@ class MergedTable(Table):
     """A keyed table where a merge costs as much as its batch, not as much as the table.
 
     `combine` reduces rows to one per key and must give the same result when applied in stages, as
-    "latest wins" and sums do. Batches are stored side by side and combined when read.
+    "latest wins" and sums do. Batches are stored side by side and combined when read. Once there
+    are more than `max_parts`, they are rewritten as one.
     """
 
     def __init__(
@@ -176,9 +187,10 @@ class MergedTable(Table):
         self.combine = combine
         self._max_parts = max_parts
 
-    def read(self, number: int | None = None) -> DataFrame:
-        rows = super().read(number)
-        return self.combine(rows) if len(self.version(number).parts) > 1 else rows
+    def read(self) -> DataFrame:
+        version = self._existing_version()
+        rows = self._scan(version.schema, version.parts)
+        return self.combine(rows) if len(version.parts) > 1 else rows
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows of the given keys, without combining the rest of the table."""
@@ -187,14 +199,14 @@ class MergedTable(Table):
     def merge(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self.append(self.combine(rows), batch)
         if len(self.version().parts) > self._max_parts:
-            self._fold()
+            self._rewrite_small_parts()
 
-    def _fold(self) -> None:
+    def _rewrite_small_parts(self) -> None:
         """Combine the newer parts into one. A part larger than all after it is left as it is."""
         base = self.version()
         sizes = [self._files.size(self._folder(part)) for part in base.parts]
         kept = 0
         while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
             kept += 1
-        folded = self._stage(self.combine(self._scan(base.schema, base.parts[kept:])), "folded")
-        self._commit(base, parts=[*base.parts[:kept], folded])
+        combined = self._stage(self.combine(self._scan(base.schema, base.parts[kept:])), "combined")
+        self._commit(base, parts=[*base.parts[:kept], combined])

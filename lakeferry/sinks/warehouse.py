@@ -1,130 +1,21 @@
 """The warehouse: append-only raw tables, their loaders and the history of file loads."""
 
 from collections import defaultdict
-from collections.abc import Iterable
-from datetime import datetime
-from typing import NamedTuple
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeferry.functions.clock import since_epoch
-from lakeferry.functions.sql import literal, one_of, quoted
-from lakeferry.functions.text import as_text
-from lakeferry.operators.cells import distinct_ignoring_case, text_values
-from lakeferry.operators.frames import local_frame
-from lakeferry.operators.raw import LOADED_AT
+from lakeferry.functions.columns import quoted
+from lakeferry.operators.frames import empty_frame, local_frame
 from lakeferry.parallel import in_parallel
 from lakeferry.schemas import SCHEMAS
 from lakeferry.sinks.files import file_system, path_segment
+from lakeferry.sinks.raw_table import RawColumn, RawTable
 from lakeferry.sinks.table import Table
 
-# Where a row came from. These columns are in the files but not in the table's definition.
-LINEAGE = (T.StructField("_file_id", T.LongType()), T.StructField("_row_no", T.IntegerType()))
-
-
-class RawColumn(NamedTuple):
-    """A column as the warehouse catalog declares it."""
-
-    name: str
-    ordinal: int
-    data_type: str
-
-    def stored_as(self, name: str, data_type: T.DataType) -> T.StructField:
-        return T.StructField(name, data_type, metadata={"declared": self._asdict()})
-
-
-def declared_columns(schema: T.StructType) -> list[RawColumn]:
-    """The declarations of a table's stored columns. Adopted Parquet data speaks for itself."""
-    return [
-        RawColumn(**stored.metadata["declared"])
-        if "declared" in stored.metadata
-        else RawColumn(stored.name, position, stored.dataType.simpleString())
-        for position, stored in enumerate(schema, 1)
-    ]
-
-
-def extend_schema(schema: T.StructType, columns: list[RawColumn]) -> T.StructType:
-    """`schema` followed by `columns`. Only the load time is typed; source columns are text."""
-    taken = [*schema.names, *(column.name for column in LINEAGE)]
-    names = distinct_ignoring_case((column.name for column in columns), taken)
-    added = [column.stored_as(name, _stored_type(column)) for name, column in zip(names, columns)]
-    return T.StructType([*schema, *added])
-
-
-def raw_schema(names: Iterable[str], base: T.StructType | None = None) -> T.StructType:
-    """A raw table's schema once it has all `names`. A new table starts with the load time."""
-    base = base or extend_schema(T.StructType(), [RawColumn(LOADED_AT, 1, "TIMESTAMP_NTZ")])
-    present = {column.name: column.ordinal for column in declared_columns(base)}
-    missing = [name for name in dict.fromkeys(names) if name not in present]
-    numbered = enumerate(missing, max(present.values()) + 1)
-    return extend_schema(base, [RawColumn(name, ordinal, "STRING") for ordinal, name in numbered])
-
-
-def lake_rows_as_raw(rows: DataFrame, schema: T.StructType, loaded_at: datetime) -> DataFrame:
-    """Lake rows in a raw table's columns, matched by exact name, with load time and lineage."""
-    names = [column.name for column in declared_columns(schema)]
-    values = text_values(names)
-    return rows.selectExpr(
-        *(
-            _load_time(loaded_at, stored)
-            if name == LOADED_AT
-            else f"CAST({values[name]} AS {stored.dataType.simpleString()}) AS {quoted(stored.name)}"
-            for name, stored in zip(names, schema)
-        ),
-        "file_id AS _file_id",
-        "row_no AS _row_no",
-    )
-
-
-def _stored_type(column: RawColumn) -> T.DataType:
-    declared = column.data_type.upper()
-    if column.name != LOADED_AT or not declared.startswith("TIMESTAMP"):
-        return T.StringType()
-    return T.TimestampNTZType() if declared.startswith("TIMESTAMP_NTZ") else T.TimestampType()
-
-
-def _load_time(at: datetime, stored: T.StructField) -> str:
-    value = literal(at)
-    if isinstance(stored.dataType, T.TimestampType):
-        value = f"timestamp_micros({since_epoch(value)})"
-    elif isinstance(stored.dataType, T.StringType):
-        value = as_text(value, T.TimestampNTZType())
-    return f"{value} AS {quoted(stored.name)}"
-
-
-class RawTable(Table):
-    """A table whose columns only ever grow, and whose rows remember their file."""
-
-    def columns(self) -> list[RawColumn]:
-        return declared_columns(self.version().schema)
-
-    def stored_names(self) -> dict[str, str]:
-        """The name that each declared column is read under. They differ only in case clashes."""
-        schema = self.version().schema
-        return {column.name: name for column, name in zip(declared_columns(schema), schema.names)}
-
-    def define(self, columns: list[RawColumn]) -> None:
-        """Create the table, empty, unless it exists."""
-        if not (base := self.version()).number:
-            self._commit(base, schema=extend_schema(T.StructType(), columns))
-
-    def widen(self, names: Iterable[str]) -> None:
-        """Add the missing `names` as text, rewriting no row. A missing table is created."""
-        base = self.version()
-        schema = raw_schema(names, base.schema)
-        if len(schema) > len(base.schema):
-            self._commit(base, schema=schema)
-
-    def read_with_lineage(self) -> DataFrame:
-        """The rows with `_file_id` and `_row_no`, which are null where no file is known."""
-        version = self.version()
-        return self._scan(T.StructType([*version.schema, *LINEAGE]), version.parts)
-
-    def rejects(self, column: str) -> Table:
-        """The rows, as they were, whose `column` didn't convert when it was retyped."""
-        return Table(self.spark, f"{self.path}/rejects/{path_segment(column)}")
+RUNNING = "RUNNING"
 
 
 class Warehouse:
@@ -149,9 +40,11 @@ class Warehouse:
         folders = file_system(self.spark, self.root).names(f"{self.root}/tables")
         return sorted(name for name in map(unquote, folders) if self.table(name).exists())
 
-    def scan(self, name: str, columns: Iterable[str], condition: str = "true") -> DataFrame:
+    def scan(
+        self, name: str, columns: Iterable[str], condition: Column | str = "true"
+    ) -> DataFrame:
         """Chosen columns and rows of a table; both choices reach the Parquet reader."""
-        return self.table(name).read().where(condition).selectExpr(*map(quoted, columns))
+        return self.table(name).read().where(condition).select(*map(quoted, columns))
 
     def catalog(self) -> DataFrame:
         """One row per table and column, with `ordinal` and the declared `data_type`."""
@@ -171,14 +64,15 @@ class Warehouse:
     def read_history(self) -> DataFrame:
         return self._read_or_empty(self.history, SCHEMAS["load_history"])
 
-    def set_loaders(self, names: list[str], run_state: str = "RUNNING") -> None:
+    def set_loaders(self, names: Sequence[str], run_state: str = RUNNING) -> None:
         """Register loaders, each in place of any that has its name in another case."""
-        if names:
-            replaced = one_of("upper(loader_name)", map(str.upper, names))
-            rows = [(name, run_state) for name in names]
-            registered = local_frame(self.spark, rows, SCHEMAS["warehouse_loaders"])
-            others = self.read_loaders().where(f"NOT {replaced}")
-            self.loaders.replace(others.union(registered).hint("rebalance"))
+        if not names:
+            return
+        is_replaced = F.upper("loader_name").isin([name.upper() for name in names])
+        rows = [(name, run_state) for name in names]
+        registered = local_frame(self.spark, rows, SCHEMAS["warehouse_loaders"])
+        loaders = self.read_loaders().where(~is_replaced).union(registered)
+        self.loaders.replace(loaders.hint("rebalance"))
 
     def _read_or_empty(self, table: Table, schema: str) -> DataFrame:
-        return table.read() if table.exists() else local_frame(self.spark, [], schema)
+        return table.read() if table.exists() else empty_frame(self.spark, schema)

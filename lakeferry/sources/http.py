@@ -11,14 +11,14 @@ from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeferry.functions.clock import EPOCH
-from lakeferry.functions.sql import literal
 from lakeferry.operators.frames import local_frame
-from lakeferry.plans.requests import PROBE_OFFSET
+from lakeferry.plans.requests import is_probe
 from lakeferry.settings import RATE_LIMIT, RATE_PERIOD, RETRY_PAUSE
 from lakeferry.sources.oauth import Credentials
 
@@ -85,7 +85,7 @@ class HttpService:
 
     Each task keeps to its share by itself and also waits before its first request. So the limit
     holds without coordination, from one step to the next and when a lost task is run again.
-    Speculative execution would add callers, and has to be off.
+    Speculative execution would add callers, and is refused.
     """
 
     def __init__(
@@ -102,6 +102,8 @@ class HttpService:
     ):
         if not 1 <= workers <= limit:
             raise ValueError(f"workers must be between 1 and the limit of {limit}")
+        if spark.conf.get("spark.speculation", "false").lower() == "true":
+            raise ValueError("turn spark.speculation off, as it would send requests twice")
         self.base_url = base_url.rstrip("/")
         self.retry_pause = retry_pause
         self._spark = spark
@@ -113,24 +115,24 @@ class HttpService:
         """One run, whose id is the same when the night is extracted again."""
         schema = "entity string, run_date date, fullload string"
         run = local_frame(self._spark, [(entity, run_date, fullload)], schema)
-        return run.selectExpr("xxhash64(*) AS run_id", "*")
+        return run.select(F.xxhash64(*run.columns).alias("run_id"), "*")
 
     def list_pages(self, requests: DataFrame) -> DataFrame:
-        query = f"map('q', query_filter, 'offset', string(nullif(page_offset, {PROBE_OFFSET})))"
+        offset = F.when(~is_probe(), F.col("page_offset").cast("string"))
+        query = F.create_map(F.lit("q"), "query_filter", F.lit("offset"), offset)
         answers = self._send(
             requests,
-            url=f"concat({literal(self.base_url)}, '/', entity)",
-            query=f"map_filter({query}, (name, value) -> value IS NOT NULL)",
+            url=F.concat_ws("/", F.lit(self.base_url), "entity"),
+            query=F.map_filter(query, lambda _, value: value.isNotNull()),
         )
         return answers.select(*requests.columns, "body")
 
     def fetch(self, requests: DataFrame, attempt: int) -> DataFrame:
-        answers = self._send(requests, url="url", query="CAST(map() AS map<string,string>)")
-        return answers.selectExpr(
-            "*", f"xxhash64(run_id, url, {attempt}, requested_at) AS response_id"
-        )
+        answers = self._send(requests, F.col("url"), F.create_map().cast("map<string,string>"))
+        call = ("run_id", "url", F.lit(attempt), "requested_at")
+        return answers.withColumn("response_id", F.xxhash64(*call))
 
-    def _send(self, requests: DataFrame, url: str, query: str) -> DataFrame:
+    def _send(self, requests: DataFrame, url: Column, query: Column) -> DataFrame:
         """Every action on the result calls the service again, so callers materialize it."""
         caller = self._caller
         added = StructType.fromDDL(_ANSWER)
@@ -148,7 +150,7 @@ class HttpService:
                     names = asked.schema.names + arrow_schema.names
                     yield pa.RecordBatch.from_arrays(asked.columns + columns, names)
 
-        prepared = requests.selectExpr("*", f"{url} AS _url", f"{query} AS _query")
+        prepared = requests.withColumns({"_url": url, "_query": query})
         return (
             prepared.repartition(self._workers)
             .mapInArrow(call_all, StructType([*prepared.schema, *added]))

@@ -1,58 +1,44 @@
-"""The lake as two DataFrames: a listing of its objects, and the rows of its files.
+"""What the loading and upkeep jobs need of a lake, which has one folder per source table.
 
-Listed paths start with `lake/`, which stands for the lake's root. Rows are lake rows as
-described in `operators.cells`, so that one job can serve tables with any columns.
+`ParquetLake` is the lake on a file system. `ExportedLake` is the same lake given as two tables,
+its listing and its rows. Listed paths start with `lake/`, which stands for the lake's root.
 """
 
 from abc import ABC, abstractmethod
-from collections import defaultdict
-from typing import Protocol
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeferry.functions.clock import in_utc
-from lakeferry.functions.sql import literal, quoted
-from lakeferry.functions.text import as_text
-from lakeferry.operators.cells import SHARED_COLUMNS, names_by_table, own_names, spread_cells
-from lakeferry.operators.frames import union_or_empty, union_widening
-from lakeferry.parallel import in_parallel, shared_property
-from lakeferry.plans.lake import data_files
-from lakeferry.schemas import SCHEMAS
-from lakeferry.sinks.files import file_system, unglobbed
+from lakeferry.sinks.files import file_system
 from lakeferry.sinks.folder import UPKEEP, LakeFolder
-from lakeferry.sinks.scratch import materialize
-from lakeferry.sources.footers import with_footers
-from lakeferry.sources.tables import ANY_FILE_AGE
 
-_OBJECT = "path string, modificationTime timestamp, length bigint, content binary"
 
+class TableReader(ABC):
+    """Reads chosen data files table by table, so that a job on one table scans no other's rows."""
 
-def file_id(file_path: str) -> str:
-    """The id under which a `ParquetLake` lists a path."""
-    return f"xxhash64({file_path})"
-
-
-class Split(Protocol):
-    """Chosen data files sorted out by table, so that a job on one table reads no other's rows."""
-
-    def lake_rows(self, name: str) -> DataFrame:
-        """The table's rows with their cells."""
+    @abstractmethod
+    def column_names(self, table: str) -> list[str]:
+        """The columns that a raw table needs for these rows, including the op column."""
 
-    def source_rows(self, name: str) -> DataFrame:
-        """The table's rows under one schema, with every column that any of its files has."""
+    @abstractmethod
+    def text_rows(self, table: str, columns: Mapping[str, str]) -> DataFrame:
+        """The rows as a `TextSource` gives them."""
 
-    def cell_names(self, name: str) -> list[str]:
-        """The names of the cells in the table's rows."""
+    @abstractmethod
+    def source_rows(self, table: str) -> DataFrame:
+        """The rows under one schema, with every column that any of the files has."""
 
-    def row_count(self, name: str) -> int:
-        """The number of the table's rows."""
+    @abstractmethod
+    def row_count(self, table: str) -> int:
+        """The number of rows."""
 
-    def stored_files(self, name: str) -> list[str]:
-        """The names of the files under the lake's root that hold these rows now."""
+    @abstractmethod
+    def stored_files(self, table: str) -> list[str]:
+        """The names of the files in the lake folder that hold these rows now."""
 
 
 class Lake(ABC):
-    """What the loading and upkeep jobs need of a lake."""
+    """A listing of files with their footers, their rows, and folders to write to."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -61,193 +47,29 @@ class Lake(ABC):
 
     @abstractmethod
     def listing(self, folder: str | None = None) -> DataFrame:
-        """The objects of the lake, or of one folder, with their footers."""
+        """The `file_id`, `file_path`, `size_bytes` and `modified_at` of all or a folder's files."""
+
+    @abstractmethod
+    def with_footers(self, entries: DataFrame) -> DataFrame:
+        """Listed entries with `footer` and `footer_rows`, which are null for unreadable files.
+
+        This opens each file, so narrow the listing down first.
+        """
 
     @abstractmethod
     def rows(self) -> DataFrame:
-        """The lake rows of all data files, each with its `folder`."""
+        """The rows of all data files as lake rows (see `operators.cells`), with their `folder`."""
 
     @abstractmethod
-    def split(self, files: DataFrame, by: str) -> Split:
-        """Sort data files out by their column `by`, which is `folder` or `table_name`."""
+    def reader(self, files: DataFrame, by: str) -> TableReader:
+        """Read data files, with their footers, by their column `folder` or `table_name`."""
 
     def folder(self, name: str) -> LakeFolder:
-        if name in (".", ".."):
-            raise ValueError(f"{name} is no folder inside the lake")
+        if "/" in name or name in ("", ".", ".."):
+            raise ValueError(f"{name!r} is no folder of the lake")
         return LakeFolder(self.spark, f"{self.root}/{name}")
 
     def finish(self, job: str) -> None:
         """Complete the swaps that a stopped job left open in any folder."""
         for name in self._files.names(f"{self.root}/{UPKEEP}"):
             self.folder(name).finish(job)
-
-
-class ParquetLake(Lake):
-    """A lake on a file system: one folder of Parquet files per source table under `root`."""
-
-    def listing(self, folder: str | None = None) -> DataFrame:
-        path = self.root if folder is None else f"{self.root}/{folder}"
-        objects = self.spark.read.load(unglobbed(path), "binaryFile", recursiveFileLookup=True)
-        return self.with_footers(self._listed(objects))
-
-    def arrivals(self) -> DataFrame:
-        """The Parquet files that appear in any folder, as a stream of entries without footers."""
-        reader = self.spark.readStream.format("binaryFile").schema(_OBJECT)
-        pattern = f"{unglobbed(self.root)}/*/*.parquet"
-        return self._listed(reader.load(pattern, maxFileAge=ANY_FILE_AGE, ignoreMissingFiles=True))
-
-    def with_footers(self, entries: DataFrame) -> DataFrame:
-        """Read the footers of listed entries, once."""
-        path = f"concat({literal(self.root)}, substr(file_path, length('lake/'))) AS path"
-        return materialize(with_footers(entries.selectExpr("*", path)).drop("path"))
-
-    def rows(self) -> DataFrame:
-        split = _FileSplit(self, data_files(self.listing()), "folder")
-        frames = in_parallel(
-            lambda name: split.lake_rows(name).selectExpr("*", f"{literal(name)} AS folder"),
-            split.tables,
-        )
-        return union_or_empty(self.spark, frames, f"{SCHEMAS['lake_rows']}, folder string")
-
-    def split(self, files: DataFrame, by: str) -> Split:
-        return _FileSplit(self, files, by)
-
-    def _listed(self, objects: DataFrame) -> DataFrame:
-        """Entries of the listing. As `content` is not selected, no file is opened."""
-        file_path = f"concat('lake', substr(path, {len(self.root) + 1}))"
-        return objects.selectExpr(
-            f"{file_id(file_path)} AS file_id",
-            f"{file_path} AS file_path",
-            "length AS size_bytes",
-            f"{in_utc('modificationTime')} AS modified_at",
-        )
-
-
-class _FileSplit:
-    """Reads a table straight from its readable files, with one scan per layout of columns.
-
-    Spark plans a scan from its paths, so the file entries are collected; the rows never are.
-    """
-
-    def __init__(self, lake: ParquetLake, files: DataFrame, by: str):
-        self._lake = lake
-        self._by = by
-        self._readable = files.where("footer IS NOT NULL")
-        entries = self._readable.selectExpr(
-            "modified_at",
-            "folder",
-            "file_name",
-            "footer_rows",
-            "xxhash64(footer) AS layout",
-            f"{by} AS name",
-        )
-        self.tables = defaultdict(list)
-        for entry in sorted(entries.collect()):
-            self.tables[entry.name].append(entry)
-
-    def lake_rows(self, name: str) -> DataFrame:
-        frames = [_as_lake_rows(scan, folder) for folder, scan in self._scans(name)]
-        return union_or_empty(self._lake.spark, frames, SCHEMAS["lake_rows"])
-
-    def source_rows(self, name: str) -> DataFrame:
-        return union_widening([scan for _, scan in self._scans(name)])
-
-    def cell_names(self, name: str) -> list[str]:
-        files = self._readable.where(f"{self._by} = {literal(name)} AND footer_rows > 0")
-        return own_names(names_by_table(files, self._by, "footer.name").get(name, []))
-
-    def row_count(self, name: str) -> int:
-        return sum(entry.footer_rows for entry in self.tables.get(name, []))
-
-    def stored_files(self, name: str) -> list[str]:
-        return [entry.file_name for entry in self.tables.get(name, [])]
-
-    def _scans(self, name: str) -> list[tuple[str, DataFrame]]:
-        layouts = defaultdict(list)
-        for entry in self.tables.get(name, []):
-            path = f"{self._lake.root}/{entry.folder}/{entry.file_name}"
-            layouts[entry.folder, entry.layout].append(unglobbed(path))
-        read = self._lake.spark.read.parquet
-        return [(folder, read(*paths)) for (folder, _), paths in layouts.items()]
-
-
-def _as_lake_rows(scan: DataFrame, folder: str) -> DataFrame:
-    texts = {column.name: as_text(quoted(column.name), column.dataType) for column in scan.schema}
-    op_column = next((name for name in texts if name.lower() == "op"), None)
-    op, updated, key = (texts.pop(name, "string(NULL)") for name in (op_column, "updated", "id"))
-    cells = ", ".join(f"named_struct('name', {literal(n)}, 'val', {v})" for n, v in texts.items())
-    prefix = literal(f"lake/{folder}/")
-    file_path = f"concat({prefix}, url_decode(replace(_metadata.file_name, '+', '%2B')))"
-    return scan.selectExpr(
-        f"{file_id(file_path)} AS file_id",
-        "CAST(_metadata.row_index + 1 AS int) AS row_no",
-        f"{op} AS op",
-        f"CAST({updated} AS timestamp_ntz) AS updated",
-        f"{key} AS id",
-        f"CAST(array({cells}) AS array<struct<name:string,val:string>>) AS cells",
-    )
-
-
-class ExportedLake(Lake):
-    """A lake given as two tables, its listing and its rows. Rewritten folders go under `root`."""
-
-    def __init__(self, listing: DataFrame, rows: DataFrame, root: str):
-        super().__init__(listing.sparkSession, root)
-        self._listing = listing
-        self._rows = rows
-
-    def listing(self, folder: str | None = None) -> DataFrame:
-        if folder is None:
-            return self._listing
-        return self._listing.where(f"startswith(file_path, {literal(f'lake/{folder}/')})")
-
-    def rows(self) -> DataFrame:
-        return self._rows.join(data_files(self._listing).select("file_id", "folder"), "file_id")
-
-    def split(self, files: DataFrame, by: str) -> Split:
-        return _RoutedSplit(self, files, route_rows(self._rows, files, by), by)
-
-
-def route_rows(rows: DataFrame, files: DataFrame, by: str) -> DataFrame:
-    """Store mixed lake rows by their file's column `by`, in one pass for all tables."""
-    routed = rows.join(files.select("file_id", by), "file_id")
-    # Rebalancing gives a small table one file and still splits a large one over many tasks.
-    return materialize(routed.hint("rebalance", by), by)
-
-
-class _RoutedSplit:
-    """Reads a table from its partition of the routed rows. All cells stay text."""
-
-    def __init__(self, lake: Lake, files: DataFrame, routed: DataFrame, by: str):
-        self._lake = lake
-        self._files = files
-        self._routed = routed
-        self._by = by
-
-    def lake_rows(self, name: str) -> DataFrame:
-        return self._routed.where(f"{self._by} = {literal(name)}")
-
-    def source_rows(self, name: str) -> DataFrame:
-        names = dict.fromkeys(self.cell_names(name) + own_names(self._footer_names.get(name, [])))
-        return spread_cells(self.lake_rows(name), SHARED_COLUMNS, list(names))
-
-    def cell_names(self, name: str) -> list[str]:
-        return self._cell_names.get(name, [])
-
-    def row_count(self, name: str) -> int:
-        return self._row_counts.get(name, 0)
-
-    def stored_files(self, name: str) -> list[str]:
-        return self._lake.folder(name).file_names()
-
-    @shared_property
-    def _cell_names(self) -> dict[str, list[str]]:
-        return names_by_table(self._routed, self._by, "cells.name")
-
-    @shared_property
-    def _footer_names(self) -> dict[str, list[str]]:
-        return names_by_table(self._files, self._by, "footer.name")
-
-    @shared_property
-    def _row_counts(self) -> dict[str, int]:
-        return dict(self._routed.groupBy(self._by).count().collect())

@@ -7,11 +7,9 @@ from dataclasses import dataclass, field
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.sql import literal
-
 
 @dataclass(frozen=True)
 class Credentials:
@@ -48,25 +46,27 @@ class Credentials:
 
 
 def sign_requests(
-    requests: DataFrame, credentials: Credentials, nonce: str, timestamp: str
+    requests: DataFrame, credentials: Credentials, nonce: Column, timestamp: Column
 ) -> DataFrame:
     """Add `oauth_timestamp`, `base_string` and `signature` for each `url`, to be sent elsewhere.
 
-    `nonce` and `timestamp` (Unix seconds) are expressions. Only the HMAC runs in Python, as a
-    key written into an expression would show in query plans and event logs.
+    `timestamp` is in Unix seconds. Only the HMAC runs in Python, as a key written into an
+    expression would show in query plans and event logs.
     """
-    values = {name: literal(value) for name, value in credentials.fixed_parameters.items()}
-    values |= {"oauth_nonce": f"string({nonce})", "oauth_timestamp": "string(oauth_timestamp)"}
-    pairs = ", ".join(f"concat('{name}=', {values[name]})" for name in sorted(values))
-    parameters = _form_encoded(f"concat_ws('&', {pairs})")
+    values = {name: F.lit(value) for name, value in credentials.fixed_parameters.items()}
+    values |= {"oauth_nonce": nonce, "oauth_timestamp": F.col("oauth_timestamp")}
+    pairs = [F.concat(F.lit(f"{name}="), values[name].cast("string")) for name in sorted(values)]
+    base_string = F.concat_ws(
+        "&", F.lit("GET"), _form_encoded(F.col("url")), _form_encoded(F.concat_ws("&", *pairs))
+    )
 
     @F.arrow_udf("string")
     def sign(base_strings: pa.Array) -> pa.Array:
         return pa.array(map(credentials.sign, base_strings.to_pylist()), pa.string())
 
     return (
-        requests.selectExpr("*", f"{timestamp} AS oauth_timestamp")
-        .selectExpr("*", f"concat('GET&', {_form_encoded('url')}, '&', {parameters}) AS base_string")
+        requests.withColumn("oauth_timestamp", timestamp)
+        .withColumn("base_string", base_string)
         .withColumn("signature", F.url_encode(sign("base_string")))
     )
 
@@ -75,6 +75,7 @@ def _escape(text: str) -> str:
     return quote(text, safe="")
 
 
-def _form_encoded(text: str) -> str:
+def _form_encoded(text: Column) -> Column:
     """Keep letters, digits and _.-~, write a space as + and any other byte as %XX."""
-    return f"replace(replace(url_encode({text}), '*', '%2A'), '%7E', '~')"
+    encoded = F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A"))
+    return F.replace(encoded, F.lit("%7E"), F.lit("~"))

@@ -6,11 +6,11 @@ from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lakeferry.functions.sql import literal
-from lakeferry.operators.calls import SUCCEEDED
+from lakeferry.operators.calls import succeeded
 from lakeferry.operators.grouped import latest_per_key
-from lakeferry.plans.requests import PROBE_OFFSET, RUN_COLUMNS
+from lakeferry.plans.requests import RUN_COLUMNS, is_probe
 from lakeferry.sinks.scratch import materialize
 
 ANSWER_COLUMNS = ("response_id", "requested_at", "received_at", "http_status", "body")
@@ -33,7 +33,10 @@ class Service(Protocol):
 
 
 class RecordedService:
-    """Replays the recorded answers of earlier runs, to reprocess or audit them."""
+    """Replays the recorded answers of earlier runs, to reprocess or audit them.
+
+    A request gets the response that has its values in the columns `match_on`.
+    """
 
     retry_pause = timedelta(0)
 
@@ -50,12 +53,13 @@ class RecordedService:
         self._responses = responses.select(*match_on, "attempt", *ANSWER_COLUMNS)
 
     def all_runs(self) -> DataFrame:
-        return self._pages.where(f"page_offset = {PROBE_OFFSET}").select(*RUN_COLUMNS).distinct()
+        return self._pages.where(is_probe()).select(*RUN_COLUMNS).distinct()
 
     def runs(self, entity: str, run_date: date, fullload: str | None) -> DataFrame:
         return self.all_runs().where(
-            f"""entity = {literal(entity)} AND run_date = {literal(run_date)}
-                AND fullload <=> {literal(fullload)}"""
+            (F.col("entity") == entity)
+            & (F.col("run_date") == run_date)
+            & F.col("fullload").eqNullSafe(fullload)
         )
 
     def list_pages(self, requests: DataFrame) -> DataFrame:
@@ -63,13 +67,18 @@ class RecordedService:
         return requests.join(self._pages.select(*keys, "body"), keys, "left")
 
     def fetch(self, requests: DataFrame, attempt: int) -> DataFrame:
-        recorded = (self._retries if attempt else self._responses).where(f"attempt = {attempt}")
-        # Of several answers to one attempt, the first success counts, or else the last failure.
-        preference = (SUCCEEDED, f"IF({SUCCEEDED}, ~response_id, response_id)")
-        answers = latest_per_key(recorded.drop("attempt"), self._keys, preference)
-        return requests.join(answers, self._keys, "left")
+        answers = self._retries if attempt else self._answers
+        to_attempt = answers.where(F.col("attempt") == attempt).drop("attempt")
+        return requests.join(to_attempt, self._keys, "left")
+
+    @cached_property
+    def _answers(self) -> DataFrame:
+        """Of several responses to one attempt, the first success, or else the last failure."""
+        response_id = F.col("response_id")
+        preference = [succeeded(), F.when(succeeded(), F.bitwise_not(response_id)), response_id]
+        return latest_per_key(self._responses, [*self._keys, "attempt"], preference)
 
     @cached_property
     def _retries(self) -> DataFrame:
         """The few answers to retries, set apart so that each retry needn't scan all bodies."""
-        return materialize(self._responses.where("attempt > 0"))
+        return materialize(self._answers.where(F.col("attempt") > 0))

@@ -15,12 +15,12 @@ ANY_FILE_AGE = "36500d"
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, or one single file, as a stream."""
+    """The Parquet files that arrive beneath a folder, or one single file, as a stream."""
     reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     if file_system(spark, path).is_folder(path):
-        return reader.parquet(path)
+        return reader.parquet(unglobbed(path), recursiveFileLookup=True)
     # The source refuses the path of a file, but takes a pattern that matches only that file.
     return reader.parquet(f"{unglobbed(dirname(path))}/{{{unglobbed(basename(path))}}}")
 
@@ -33,10 +33,6 @@ class Tables:
         self.folder = str(folder).rstrip("/")
         self._files = file_system(spark, self.folder)
 
-    def table_names(self) -> list[str]:
-        names = self._files.names(self.folder)
-        return [name.removesuffix(".parquet") for name in names if name.endswith(".parquet")]
-
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

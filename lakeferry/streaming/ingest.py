@@ -1,29 +1,26 @@
 """Streams from the lake into raw tables, which grow with the columns that arrive."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
-from itertools import groupby, zip_longest
-from threading import Event, Thread
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeferry.functions import names
 from lakeferry.functions.clock import utc_now
-from lakeferry.functions.sql import literal
-from lakeferry.jobs.loading import append_rows, finish_interrupted_load, load_queued
-from lakeferry.operators.cells import SHARED_COLUMNS, names_by_table, own_names
-from lakeferry.operators.grouped import summarize
+from lakeferry.jobs.loading import finish_interrupted_load, load_queued
+from lakeferry.jobs.sync import widen_tables
+from lakeferry.operators.cells import SHARED_COLUMNS, names_by_table, text_columns
 from lakeferry.parallel import for_each_table
-from lakeferry.plans.lake import data_files
-from lakeferry.plans.loads import loaded_ids
-from lakeferry.settings import SYNC_BUDGET
-from lakeferry.sinks.files import unique_name
-from lakeferry.sinks.scratch import materialize
+from lakeferry.plans.lake import is_readable, sync_files
+from lakeferry.plans.loads import unloaded_files
+from lakeferry.plans.schema import raw_names
 from lakeferry.sinks.table import Batch
-from lakeferry.sinks.warehouse import RawTable, Warehouse, lake_rows_as_raw
-from lakeferry.sources.lake import ParquetLake, route_rows
+from lakeferry.sinks.warehouse import RUNNING, Warehouse
+from lakeferry.sources.exported_lake import route_rows
+from lakeferry.sources.parquet_lake import ParquetLake
 from lakeferry.streaming.runner import run_batches
 
 
@@ -32,7 +29,7 @@ def watch_lake(
     warehouse: Warehouse,
     checkpoint: str,
     every: timedelta | None = None,
-    deny_list: tuple[str, ...] = (),
+    deny_list: Sequence[str] = (),
     clock: Callable[[], datetime] = utc_now,
 ) -> StreamingQuery:
     """Load each Parquet file that appears in the lake, creating and widening tables as needed.
@@ -44,17 +41,10 @@ def watch_lake(
 
     def load(arrived: DataFrame, _batch: Batch) -> None:
         finish_interrupted_load(lake, warehouse, clock())
-        halted = warehouse.read_loaders().where("run_state != 'RUNNING'")
-        unloaded = (
-            data_files(arrived)
-            .where(names.allowed("folder", deny_list, ignore_case=True))
-            .selectExpr("*", f"{names.loader_name('table_name')} AS loader_name")
-            .join(halted.selectExpr("upper(loader_name) AS loader_name"), "loader_name", "left_anti")
-            .join(loaded_ids(warehouse.read_history()), "file_id", "left_anti")
-        )
-        files = lake.with_footers(unloaded)
-        columns = names_by_table(files.where("footer IS NOT NULL"), "table_name", "footer.name")
-        _widen(warehouse, {table: own_names(found) for table, found in columns.items()})
+        wanted = _of_running_loaders(sync_files(arrived, deny_list), warehouse)
+        files = lake.with_footers(unloaded_files(wanted, warehouse.read_history()))
+        columns = names_by_table(files.where(is_readable()), "table_name", raw_names())
+        widen_tables(warehouse, columns).or_raise()
         warehouse.queue.replace(files)
         load_queued(lake, warehouse, clock())
 
@@ -75,93 +65,20 @@ def ingest_rows(
     """
 
     def load(arrived: DataFrame, batch: Batch) -> None:
-        routed = route_rows(arrived, files(), "table_name")
-        columns = names_by_table(routed, "table_name", "cells.name")
-        _widen(warehouse, columns)
+        routed, now = route_rows(arrived, files(), "table_name"), clock()
+        cell_names = names_by_table(routed.all(), "table_name", "cells.name")
 
-        def rows_of(table: str) -> DataFrame:
-            return routed.where(f"table_name = {literal(table)}")
+        def append(name: str) -> None:
+            table = warehouse.table(name)
+            table.widen([*SHARED_COLUMNS, *cell_names[name]])
+            table.load(partial(text_columns, routed.of(name)), now, batch)
 
-        append_rows(warehouse, columns, rows_of, clock(), batch).or_raise()
+        for_each_table(append, cell_names).or_raise()
 
     return run_batches(rows, checkpoint, load, every)
 
 
-def ingest_in_file_order(
-    rows: DataFrame,
-    files: Callable[[], DataFrame],
-    table: RawTable,
-    checkpoint: str,
-    every: timedelta | None = None,
-    drain_limit: timedelta = SYNC_BUDGET,
-    clock: Callable[[], datetime] = utc_now,
-) -> StreamingQuery:
-    """Load one table's files oldest first, changing its definition where the source did.
-
-    A batch is cut before every file that brings a column the batch hasn't had. The files before
-    the cut are finished within `drain_limit`, then the table is widened and loading resumes. Each
-    stretch is a batch of its own to the table, so a restart goes on with the first one missing.
-    """
-
-    def load(arrived: DataFrame, batch: Batch) -> None:
-        listed = files().selectExpr("file_id", "footer", "struct(modified_at, file_path) AS place")
-        arrived = materialize(arrived.join(listed.drop("footer"), "file_id"))
-        stretches = _stretches(arrived, listed)
-        for index, ((start, columns), following) in enumerate(zip_longest(stretches, stretches[1:])):
-            table.widen(columns)
-            pending = arrived.where(f"place >= {start}")
-            if following:
-                pending = pending.where(f"place < {following[0]}")
-            with _time_limit(table.spark, drain_limit if following else None):
-                raw = lake_rows_as_raw(pending, table.version().schema, clock())
-                table.append(raw, Batch(f"{batch.writer}.{index}", batch.position))
-
-    return run_batches(rows, checkpoint, load, every)
-
-
-def _widen(warehouse: Warehouse, columns: dict[str, list[str]]) -> None:
-    def widen(table: str) -> None:
-        warehouse.table(table).widen([*SHARED_COLUMNS, *columns[table]])
-
-    for_each_table(widen, columns).or_raise()
-
-
-def _stretches(rows: DataFrame, listed: DataFrame) -> list[tuple[str, list[str]]]:
-    """The `place`, as SQL, of each file that is the first with some columns, and those columns."""
-    shared = f"array({', '.join(map(literal, SHARED_COLUMNS))})"
-    in_footer = "filter(coalesce(footer.name, array()), name -> lower(name) != 'op')"
-    columns = (
-        rows.selectExpr("file_id", "cells.name AS names")
-        .distinct()
-        .join(listed, "file_id")
-        .selectExpr("place", f"posexplode(concat({shared}, {in_footer}, names)) AS (position, name)")
-    )
-    firsts = summarize(columns, ["name"], first="min(struct(place, position))").collect()
-    firsts.sort(key=lambda column: column.first)
-    return [
-        (
-            f"named_struct('modified_at', {literal(place[0])}, 'file_path', {literal(place[1])})",
-            [column.name for column in group],
-        )
-        for place, group in groupby(firsts, lambda column: column.first.place)
-    ]
-
-
-@contextmanager
-def _time_limit(spark: SparkSession, limit: timedelta | None) -> Iterator[None]:
-    """Cancel the Spark jobs of the block once `limit` has passed, which makes the block fail."""
-    context, tag, finished = spark.sparkContext, unique_name("drain"), Event()
-
-    def cancel_when_late() -> None:
-        patience = None if limit is None else limit.total_seconds()
-        while not finished.wait(patience):
-            context.cancelJobsWithTag(tag)
-            patience = 0.01
-
-    context.addJobTag(tag)
-    Thread(target=cancel_when_late, daemon=True).start()
-    try:
-        yield
-    finally:
-        finished.set()
-        context.removeJobTag(tag)
+def _of_running_loaders(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The files whose table has no loader that is paused or stopped."""
+    halted = warehouse.read_loaders().where(F.col("run_state") != RUNNING)
+    return files.join(halted, names.loader_name("table_name") == F.upper("loader_name"), "left_anti")

@@ -5,16 +5,18 @@ how the input is cut into batches, on its order, or on restarts.
 """
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeferry.functions.clock import HOUR, MILLISECOND, SECOND, elapsed, period_start
-from lakeferry.functions.sql import literal
-from lakeferry.operators.calls import SUCCEEDED
+from lakeferry.functions.columns import or_zero
+from lakeferry.operators.calls import succeeded, throttled
 from lakeferry.operators.frames import union_all
-from lakeferry.operators.grouped import summarize
 from lakeferry.plans.lake import data_files
+from lakeferry.plans.loads import was_loaded
 from lakeferry.settings import SETTLE_TIME
 from lakeferry.sinks.scratch import materialize
 from lakeferry.sinks.table import Batch, MergedTable, Table
@@ -31,16 +33,16 @@ class ChangeCounts:
 
     def follow(self, changes: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """The stream's state is one row per hour. An hour is stored again whenever it changes."""
-        hours = summarize(
-            changes,
-            [f"{period_start('updated', HOUR)} AS hour_start"],
-            inserts="count_if(op = 'I')",
-            updates="count_if(op = 'U')",
-            deletes="count_if(op = 'D')",
-            late_rows=f"count_if(landed_at > updated + {literal(self._late_after)})",
-            max_delay_seconds=f"max({elapsed('updated', 'landed_at', SECOND)})",
+        op, updated, landed_at = F.col("op"), F.col("updated"), F.col("landed_at")
+        hours = changes.groupBy(period_start(updated, HOUR).alias("hour_start")).agg(
+            F.count_if(op == "I").alias("inserts"),
+            F.count_if(op == "U").alias("updates"),
+            F.count_if(op == "D").alias("deletes"),
+            F.count_if(landed_at > updated + self._late_after).alias("late_rows"),
+            F.max(elapsed(updated, landed_at, SECOND)).alias("max_delay_seconds"),
         )
 
+        # A repeated batch is merged again and not skipped, as Spark saves state only if it is read.
         def store(changed_hours: DataFrame, _batch: Batch) -> None:
             self._hours.merge(changed_hours)
 
@@ -52,19 +54,14 @@ class ChangeCounts:
     @staticmethod
     def _newest(hours: DataFrame) -> DataFrame:
         """An hour's figures only rise, so its greatest are its newest."""
-        figures = {name: f"max({name})" for name in hours.columns if name != "hour_start"}
-        return summarize(hours, ["hour_start"], **figures)
+        figures = hours.drop("hour_start").columns
+        return hours.groupBy("hour_start").agg(*(F.max(name).alias(name) for name in figures))
 
 
 class ErrorRates:
     """Calls and failures per entity, in sliding windows of request time."""
 
-    _COUNTED = {
-        "calls": "true",
-        "failures": f"NOT {SUCCEEDED}",
-        "throttled": "http_status <=> 429",
-        "connection_failures": "http_status IS NULL",
-    }
+    _WINDOW = ("entity", "window_start")
 
     def __init__(
         self,
@@ -76,89 +73,85 @@ class ErrorRates:
         self._checkpoint = f"{root}/checkpoint"
         self._seen = Table(spark, f"{root}/calls")
         self._windows = MergedTable(spark, f"{root}/windows", self._add_up)
-        self._spans = f"'{length // SECOND} seconds', '{slide // SECOND} seconds'"
+        self._durations = (f"{length // SECOND} seconds", f"{slide // SECOND} seconds")
 
     def follow(self, responses: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        calls = responses.selectExpr("response_id", "entity", "requested_at", "http_status")
+        calls = responses.select("response_id", "entity", "requested_at", "http_status")
         return run_batches(calls, self._checkpoint, self._count, every)
 
     def read(self) -> DataFrame:
-        return self._windows.read().selectExpr("*", "failures / calls AS failure_rate")
+        return self._windows.read().withColumn("failure_rate", F.col("failures") / F.col("calls"))
 
     def _count(self, calls: DataFrame, batch: Batch) -> None:
-        counted = (
-            append_unseen(self._seen, calls, "response_id", "requested_at", batch)
-            .selectExpr("entity", "http_status", f"window(requested_at, {self._spans}) AS span")
-            .selectExpr(
-                "entity",
-                "span.start AS window_start",
-                *(f"IF({condition}, 1, 0) AS {name}" for name, condition in self._COUNTED.items()),
-            )
+        unseen = append_unseen(self._seen, calls.distinct(), "response_id", "requested_at", batch)
+        counted = unseen.withColumn("window", F.window("requested_at", *self._durations)).select(
+            "entity",
+            F.col("window.start").alias("window_start"),
+            F.lit(1).alias("calls"),
+            (~succeeded()).cast("int").alias("failures"),
+            throttled().cast("int").alias("throttled"),
+            F.isnull("http_status").cast("int").alias("connection_failures"),
         )
         self._windows.merge(counted, batch)
 
     def _add_up(self, counts: DataFrame) -> DataFrame:
-        sums = {name: f"sum({name})" for name in self._COUNTED}
-        return summarize(counts, ["entity", "window_start"], **sums)
+        figures = counts.drop(*self._WINDOW).columns
+        return counts.groupBy(*self._WINDOW).agg(*(F.sum(name).alias(name) for name in figures))
 
 
 class DeliveryBursts:
     """The bursts in which each entity's responses arrive, and when each has settled.
 
     Responses are stored as totals per slot of time. A slot is as long as the settle time, so it
-    never holds two bursts, and the calendar bounds an entity's slots however busy it is.
+    never holds two bursts, and the calendar bounds an entity's slots however busy it is. A session
+    window would instead bring all responses of the busiest entity to one task.
     """
 
     def __init__(self, spark: SparkSession, root: str, settle_time: timedelta = SETTLE_TIME):
         self._checkpoint = f"{root}/checkpoint"
         self._seen = Table(spark, f"{root}/arrivals")
-        self._slots = MergedTable(spark, f"{root}/slots", lambda rows: self._join(rows, "slot"))
+        self._slots = MergedTable(spark, f"{root}/slots", partial(self._add_up, by="slot"))
         self._settle_time = settle_time
 
     def follow(self, responses: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        arrivals = responses.selectExpr(
-            "response_id", "entity", "received_at", "coalesce(octet_length(body), 0) AS body_bytes"
-        )
+        size = or_zero(F.octet_length("body")).alias("body_bytes")
+        arrivals = responses.select("response_id", "entity", "received_at", size)
         return run_batches(arrivals, self._checkpoint, self._add, every)
 
     def read(self) -> DataFrame:
         """One row per burst. A response that arrives late may have joined two earlier ones."""
-        in_order, settle_time = "PARTITION BY entity ORDER BY slot", literal(self._settle_time)
-        after_gap = f"first_at > lag(last_at) OVER ({in_order}) + {settle_time}"
+        in_order = Window.partitionBy("entity").orderBy("slot")
+        after_gap = F.col("first_at") > F.lag("last_at").over(in_order) + self._settle_time
         numbered = (
             self._slots.read()
-            .selectExpr("*", f"{after_gap} AS after_gap")
-            .selectExpr("*", f"count_if(after_gap) OVER ({in_order}) AS burst")
+            .withColumn("after_gap", after_gap)
+            .withColumn("burst", F.count_if("after_gap").over(in_order))
         )
-        return self._join(numbered, "burst").selectExpr(
-            "entity",
-            "first_at",
-            "last_at",
-            f"last_at + {settle_time} AS settled_at",
-            "responses",
-            "body_bytes",
+        settled_at = (F.col("last_at") + self._settle_time).alias("settled_at")
+        return self._add_up(numbered, by="burst").select(
+            "entity", "first_at", "last_at", settled_at, "responses", "body_bytes"
         )
 
     def _add(self, arrivals: DataFrame, batch: Batch) -> None:
-        slots = append_unseen(self._seen, arrivals, "response_id", "received_at", batch).selectExpr(
+        received_at = F.col("received_at")
+        unseen = append_unseen(self._seen, arrivals.distinct(), "response_id", "received_at", batch)
+        slots = unseen.select(
             "entity",
-            f"{period_start('received_at', self._settle_time)} AS slot",
-            "received_at AS first_at",
-            "received_at AS last_at",
-            "1 AS responses",
+            period_start(received_at, self._settle_time).alias("slot"),
+            received_at.alias("first_at"),
+            received_at.alias("last_at"),
+            F.lit(1).alias("responses"),
             "body_bytes",
         )
         self._slots.merge(slots, batch)
 
     @staticmethod
-    def _join(spans: DataFrame, group: str) -> DataFrame:
-        return summarize(
-            spans,
-            ["entity", group],
-            first_at="min(first_at)",
-            last_at="max(last_at)",
-            responses="sum(responses)",
-            body_bytes="sum(body_bytes)",
+    def _add_up(spans: DataFrame, by: str) -> DataFrame:
+        return spans.groupBy("entity", by).agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("responses").alias("responses"),
+            F.sum("body_bytes").alias("body_bytes"),
         )
 
 
@@ -175,33 +168,30 @@ class FileLoadMatch:
         self, listing: DataFrame, history: DataFrame, every: timedelta | None = None
     ) -> StreamingQuery:
         """Both streams advance under one checkpoint. A load may arrive before its file."""
-        files = data_files(listing).selectExpr("file_id", "folder", "modified_at")
-        loads = history.where("outcome = 'loaded'").selectExpr(
-            "file_id", "struct(finished_at, load_id) AS load"
-        )
+        files = data_files(listing).select("file_id", "folder", "modified_at")
+        load = F.struct("finished_at", "load_id").alias("load")
+        loads = history.where(was_loaded()).select("file_id", load)
         return run_batches(union_all([files, loads]), self._checkpoint, self._match, every)
 
     def read(self) -> DataFrame:
-        return self._matches.read().selectExpr(
-            "file_id",
-            "folder",
-            "load.load_id",
-            f"{elapsed('modified_at', 'load.finished_at', MILLISECOND)} AS wait_ms",
-            "load IS NULL AS overdue",
+        wait = elapsed(F.col("modified_at"), F.col("load.finished_at"), MILLISECOND)
+        return self._matches.read().select(
+            "file_id", "folder", "load.load_id", wait.alias("wait_ms"), F.isnull("load").alias("overdue")
         )
 
     def _match(self, events: DataFrame, batch: Batch) -> None:
         events = materialize(events.distinct())
-        files = events.where("load IS NULL").drop("load")
-        loads = events.where("load IS NOT NULL").select("file_id", "load")
+        files = events.where(F.isnull("load")).drop("load")
+        loads = events.where(F.isnotnull("load")).select("file_id", "load")
         if self._matches.exists():
             files = files.union(self._matches.lookup(loads.select("file_id")).drop("load"))
         self._early_loads.append(loads.join(files, "file_id", "left_anti"), batch)
-        in_time = f"load.finished_at BETWEEN modified_at AND modified_at + {literal(self._deadline)}"
+
+        arrived = F.col("modified_at")
+        in_time = F.col("load.finished_at").between(arrived, arrived + self._deadline)
         candidates = files.join(loads.union(self._early_loads.read()), "file_id", "left")
-        matches = candidates.selectExpr(*files.columns, f"IF({in_time}, load, NULL) AS load")
-        self._matches.merge(matches, batch)
+        self._matches.merge(candidates.withColumn("load", F.when(in_time, F.col("load"))), batch)
 
     @staticmethod
     def _first_match(matches: DataFrame) -> DataFrame:
-        return summarize(matches, ["file_id", "folder", "modified_at"], load="min(load)")
+        return matches.groupBy("file_id", "folder", "modified_at").agg(F.min("load").alias("load"))

@@ -4,16 +4,17 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeferry.functions.sql import quoted
+from lakeferry.functions.columns import money_sum, quoted
 from lakeferry.functions.text import fingerprint
 from lakeferry.jobs.current import SEED, Replica
 from lakeferry.jobs.snapshot import REPLICATION
-from lakeferry.operators.changelog import IS_LIVE, change_log
-from lakeferry.operators.frames import empty_like, union_all
-from lakeferry.operators.grouped import summarize
+from lakeferry.operators.changelog import change_log, is_live, narrow_log
+from lakeferry.operators.frames import empty_frame, union_all
 from lakeferry.operators.raw import cut_values, limit_large_values
+from lakeferry.schemas import WORKORDER_KEY
 from lakeferry.sinks.folder import LakeFolder
 from lakeferry.sinks.scratch import materialize
 from lakeferry.sinks.table import Batch, MergedTable, Table
@@ -38,9 +39,10 @@ def replicate_table(
     Nothing is merged. Values of `large_columns` are cut to the size limit, and each cut is
     written to `cut_log`. A restart on the same checkpoint repeats neither snapshot nor change.
     """
+    no_changes = empty_frame(folder.spark, changes.schema)
 
     def limited(rows: DataFrame, batch: Batch) -> DataFrame:
-        keyed = change_log(rows, empty_like(changes))
+        keyed = change_log(rows, no_changes)
         cuts = [cut_values(keyed, [key, "change_id"], name).drop("kept") for name in large_columns]
         if cuts:
             cut_log.append(union_all(cuts), batch)
@@ -58,13 +60,14 @@ def drop_replays(
     changes: DataFrame, output: Table, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Append each distinct change once, with its `fingerprint`, however late a replay comes."""
-    content = [quoted(name) for name in changes.columns if name not in _DELIVERY_COLUMNS]
-    marked = changes.selectExpr(f"unhex({fingerprint(*content)}) AS fingerprint", *content)
+    content = changes.drop(*_DELIVERY_COLUMNS)
+    digest = F.unhex(fingerprint(*map(quoted, content.columns)))
 
     def append(rows: DataFrame, batch: Batch) -> None:
-        append_unseen(output, rows, "fingerprint", "updated", batch)
+        marked = rows.distinct().withColumn("fingerprint", digest)
+        append_unseen(output, marked, "fingerprint", "updated", batch)
 
-    return run_batches(marked, checkpoint, append, every)
+    return run_batches(content, checkpoint, append, every)
 
 
 def follow_changes(
@@ -86,48 +89,46 @@ class AccountTotals:
     A batch takes that back for the work orders it touches, and adds what they count for now.
     """
 
-    _COLUMNS = ("workorder_id", "updated", "account_id", "amount", "billable")
+    _COLUMNS = ("account_id", "amount", "billable")
 
     def __init__(self, spark: SparkSession, root: str):
         self._checkpoint = f"{root}/checkpoint"
-        self._replica = Replica(spark, f"{root}/workorders", "workorder_id")
-        self._totals = MergedTable(spark, f"{root}/totals", _add_up)
+        self._replica = Replica(spark, f"{root}/workorders", WORKORDER_KEY)
+        self._totals = MergedTable(spark, f"{root}/totals", self._add_up)
 
     def follow(
         self, snapshot: DataFrame, changes: DataFrame, every: timedelta | None = None
     ) -> StreamingQuery:
-        snapshot = snapshot.selectExpr(*self._COLUMNS)
-        changes = changes.selectExpr("change_id", "op", *self._COLUMNS)
-        self._replica.seed(snapshot, changes)
-        self._totals.merge(_counted(self._replica.read(), 1), SEED)
+        changes = narrow_log(changes, WORKORDER_KEY, self._COLUMNS)
+        self._replica.seed(snapshot.select(WORKORDER_KEY, "updated", *self._COLUMNS), changes)
+        self._totals.merge(self._counted(self._replica.read(), 1), SEED)
         return run_batches(changes, self._checkpoint, self._apply, every)
 
     def read(self) -> DataFrame:
-        return self._totals.read().where("workorders > 0")
+        return self._totals.read().where(F.col("workorders") > 0)
 
     def _apply(self, changes: DataFrame, batch: Batch) -> None:
         winners = materialize(self._replica.combine(changes))
-        before = materialize(self._replica.lookup(winners.select("workorder_id")))
+        before = materialize(self._replica.lookup(winners.select(WORKORDER_KEY)))
         after = self._replica.combine(before.unionByName(winners))
         # Totals first: if the batch runs again after a stop, the replica still shows `before`.
-        self._totals.merge(_counted(after, 1).union(_counted(before, -1)), batch)
+        self._totals.merge(self._counted(after, 1).union(self._counted(before, -1)), batch)
         self._replica.merge(winners, batch)
 
-
-def _counted(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.where(IS_LIVE).selectExpr(
-        "account_id",
-        f"{sign} AS workorders",
-        f"{sign} * coalesce(amount, 0) AS total_amount",
-        f"{sign} * coalesce(IF(billable, amount, 0), 0) AS billable_amount",
-    )
-
-
-def _add_up(totals: DataFrame) -> DataFrame:
-    return summarize(
-        totals,
-        ["account_id"],
-        workorders="sum(workorders)",
-        total_amount="CAST(sum(total_amount) AS decimal(38,2))",
-        billable_amount="CAST(sum(billable_amount) AS decimal(38,2))",
-    )
+    @staticmethod
+    def _counted(rows: DataFrame, sign: int) -> DataFrame:
+        amount = F.col("amount") * sign
+        return rows.where(is_live()).select(
+            "account_id",
+            F.lit(sign).alias("workorders"),
+            amount.alias("total_amount"),
+            F.when(F.col("billable"), amount).alias("billable_amount"),
+        )
+
+    @staticmethod
+    def _add_up(totals: DataFrame) -> DataFrame:
+        return totals.groupBy("account_id").agg(
+            F.sum("workorders").alias("workorders"),
+            money_sum("total_amount").alias("total_amount"),
+            money_sum("billable_amount").alias("billable_amount"),
+        )
