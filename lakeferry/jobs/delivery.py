@@ -14,8 +14,9 @@ from lakeferry.sinks.scratch import Routed, materialize
 
 # The one column of an entity table that is neither declared nor a partition.
 RESPONSE_ID = "response_id"
+# The two folders of a store.
+OUTPUT, ERRORS = "output", "errors"
 
-_OUTPUT, _ERRORS = "output", "errors"
 _RESPONSE_COLUMNS = {
     RESPONSE_ID: "bigint",
     "entity": "string",
@@ -44,25 +45,25 @@ class EntityStore:
         self.spark = spark
         self.schemas = schemas
         self.date_parts = date_parts
-        self.output = f"{root}/{_OUTPUT}"
-        self._errors = ErrorOutput(spark, f"{root}/{_ERRORS}", date_parts)
+        self.output = f"{root}/{OUTPUT}"
+        self._errors = ErrorOutput(spark, f"{root}/{ERRORS}", date_parts)
 
     def deliver(self, responses: DataFrame, entity: str | None = None) -> Outcomes:
         """Deliver the responses of all declared entities, or of one, and quarantine the rest."""
         schemas = self.schemas if entity is None else {entity: self.schemas[entity]}
         classified = self._classify(responses.where(F.col("entity").isin(list(schemas))), schemas)
-        to_table = F.concat(F.lit(f"{_OUTPUT}/"), "entity")
-        target = F.when(F.isnull("error_type"), to_table).otherwise(_ERRORS)
+        to_table = F.concat(F.lit(f"{OUTPUT}/"), "entity")
+        target = F.when(F.isnull("error_type"), to_table).otherwise(ERRORS)
         # One pass checks and routes everything; each table's job then reads only its share.
         routed = Routed(classified.withColumn("target", target), "target")
 
         def write(name: str) -> None:
-            if name == _ERRORS:
+            if name == ERRORS:
                 self._write_errors(routed.of(name))
             else:
-                self._write_documents(name.removeprefix(f"{_OUTPUT}/"), routed.of(name))
+                self._write_documents(name.removeprefix(f"{OUTPUT}/"), routed.of(name))
 
-        return for_each_table(write, [_ERRORS, *(f"{_OUTPUT}/{name}" for name in schemas)])
+        return for_each_table(write, [ERRORS, *(f"{OUTPUT}/{name}" for name in schemas)])
 
     def quarantine(self, responses: DataFrame, error_type: str | None = None) -> None:
         """Store only what can't be delivered, or one type of it, for undeclared entities too."""
@@ -104,7 +105,7 @@ class EntityStore:
 
     def _write_errors(self, failed: DataFrame) -> None:
         dated = (F.concat(F.lit(f"{part}="), part) for part in self.date_parts)
-        folder = F.concat_ws("/", F.lit(_ERRORS), "entity", *dated, "error_type", F.lit(""))
+        folder = F.concat_ws("/", F.lit(ERRORS), "entity", *dated, "error_type", F.lit(""))
         rows = failed.withColumn("folder", folder).select(*_ERROR_COLUMNS, *self.date_parts)
         self._errors.append_new(rows)
 

@@ -1,7 +1,7 @@
 """Extract records from the REST service: list their ids, fetch each, retry the failures.
 
 Every step's answers are written to shared storage before anything reads them. So a lost executor
-repeats only its unfinished calls, and nothing downstream calls the service again.
+repeats only its share of one step, and nothing downstream calls the service again.
 """
 
 import logging
@@ -39,9 +39,10 @@ def log_given_up(calls: DataFrame) -> None:
 
 @dataclass(frozen=True)
 class Extraction:
-    """`runs` has each run's probe and `complete`; `records` the deciding call of each listed id."""
+    """Each run with `complete`, every call for a record, and the deciding call of each record."""
 
     runs: DataFrame
+    calls: DataFrame
     records: DataFrame
 
     def summary(self) -> DataFrame:
@@ -109,7 +110,7 @@ def extract(
     in_vain = failed.join(given_up, _LISTED, "left_semi")
     records = fetched.unionByName(latest_per_key(in_vain, _LISTED, [was_answered, "attempt"]))
     outcome = F.when(succeeded(), "fetched").when(was_answered, "failed").otherwise("missing")
-    return Extraction(states, records.withColumn("outcome", outcome))
+    return Extraction(states, calls, records.withColumn("outcome", outcome))
 
 
 def fetch_with_retries(

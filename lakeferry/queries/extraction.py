@@ -116,3 +116,8 @@ def extract_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recorded run against the cap of 10 requests per 5 seconds."""
     return reports.rate_limit_audit(Inputs(spark, data_dir).read("api_responses"))
+
+
+def refetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose last fetch brought no document, and that no daily run would ask for again."""
+    return reports.refetch_backlog(Inputs(spark, data_dir).responses())

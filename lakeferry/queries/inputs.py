@@ -19,6 +19,7 @@ from lakeferry.sinks.scratch import materialize, scratch_folder
 from lakeferry.sinks.table import Table
 from lakeferry.sinks.warehouse import Warehouse
 from lakeferry.sources.exported_lake import ExportedLake
+from lakeferry.sources.parquet_lake import ParquetLake
 from lakeferry.sources.service import RecordedService
 from lakeferry.sources.tables import Tables
 
@@ -47,6 +48,10 @@ class Inputs(Tables):
     def lake(self) -> ExportedLake:
         return ExportedLake(self.read("lake_files"), self.read("lake_rows"), f"{self.scratch}/lake")
 
+    def new_lake(self) -> ParquetLake:
+        """A lake of real files that starts empty."""
+        return ParquetLake(self.spark, f"{self.scratch}/lake")
+
     def warehouse(self, *state: str) -> Warehouse:
         """A warehouse that starts from the named tables: its catalog, loaders, history or rows."""
         warehouse = Warehouse(self.spark, f"{self.scratch}/warehouse")

@@ -45,6 +45,12 @@ def undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.undeclared_fields(inputs.responses(), inputs.read("entity_columns"))
 
 
+def proposed_entity_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column declarations that would make delivery keep the fields it drops today."""
+    inputs = Inputs(spark, data_dir)
+    return records.proposed_columns(inputs.responses(), inputs.read("entity_columns"))
+
+
 def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's open invoice amounts by how long they are overdue."""
     return finance.receivables_aging(Inputs(spark, data_dir).responses(), NOW.date())

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.jobs.snapshot import settle_snapshot, snapshot_tables
+from lakeferry.jobs.sync import sync_tables
 from lakeferry.operators.frames import column_counts, union_tables
 from lakeferry.operators.raw import align_schema, cut_values
-from lakeferry.queries.inputs import NOW, Inputs
+from lakeferry.queries.inputs import NOW, WORKORDERS, Inputs
 from lakeferry.schemas import WORKORDER_KEY
-from lakeferry.sinks.folder import LakeFolder
 from lakeferry.sources.database import ExportedDatabase
-from lakeferry.sources.parquet_lake import ParquetLake
 from lakeferry.streaming.replication import replicate_table
 
 SOURCE_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem")
@@ -21,7 +20,7 @@ _COPIED = "table_name string, column_name string, ordinal int, row_count bigint,
 def snapshot_full_load(spark: SparkSession, data_dir: str, pattern: str = "%") -> DataFrame:
     """Copy the source database to the lake; count the rows and nulls of each column that arrived."""
     inputs = Inputs(spark, data_dir)
-    lake = ParquetLake(spark, f"{inputs.scratch}/lake")
+    lake = inputs.new_lake()
     outcomes = snapshot_tables(ExportedDatabase(inputs, SOURCE_TABLES), lake, NOW, pattern)
 
     def counts(name: str) -> DataFrame:
@@ -37,6 +36,21 @@ def replicate_snapshot_and_changes(spark: SparkSession, data_dir: str) -> DataFr
     return _replicate(inputs, inputs.read("workorder_snapshot"), inputs.stream("workorder_changes"))
 
 
+def replicate_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replicate the work orders to Parquet files, sync those, and count the raw table by op."""
+    inputs = Inputs(spark, data_dir)
+    _replicate(inputs, inputs.read("workorder_snapshot"), inputs.stream("workorder_changes"))
+    warehouse = inputs.warehouse()
+    sync_tables(inputs.new_lake(), warehouse, NOW)
+    rows = warehouse.table(WORKORDERS).read()
+    return rows.groupBy("op").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(WORKORDER_KEY).alias("workorders"),
+        F.count("channel").alias("with_channel"),
+        F.max("updated").alias("last_updated"),
+    )
+
+
 def snapshot_live_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a copy taken from a running database to one instant, then hand over to change capture.
 
@@ -58,7 +72,7 @@ def lob_truncation_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replicate(inputs: Inputs, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    folder = LakeFolder(inputs.spark, f"{inputs.scratch}/lake/workorders")
+    folder = inputs.new_lake().folder("workorders")
     changes = changes.drop("landed_at")
     replicate_table(
         snapshot.drop("landed_at"),

@@ -81,7 +81,7 @@ class Caller:
 
 
 class HttpService:
-    """Sends requests from `workers` tasks that share `limit` requests per `period` equally.
+    """Sends requests from up to `workers` tasks that share `limit` requests per `period` equally.
 
     Each task keeps to its share by itself and also waits before its first request. So the limit
     holds without coordination, from one step to the next and when a lost task is run again.
@@ -100,8 +100,9 @@ class HttpService:
         transport: Transport = over_network,
         clock: Clock | None = None,
     ):
-        if not 1 <= workers <= limit:
-            raise ValueError(f"workers must be between 1 and the limit of {limit}")
+        workers = min(workers, limit)
+        if workers < 1:
+            raise ValueError("workers and limit must be at least 1")
         if spark.conf.get("spark.speculation", "false").lower() == "true":
             raise ValueError("turn spark.speculation off, as it would send requests twice")
         self.base_url = base_url.rstrip("/")
