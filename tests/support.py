@@ -2,17 +2,114 @@
 
 import math
 import os
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from lakeferry.schemas import SCHEMAS
+from lakeferry.session import build_session
+
+NOW = datetime(2024, 3, 16)
+
+Rows = Iterable[Sequence | Mapping]
+
+
+class Stopped(Exception):
+    """Stands for a process that is killed at some point."""
+
+
+def local_session(folder: Path) -> SparkSession:
+    config = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(folder / "checkpoints"),
+        "spark.sql.warehouse.dir": str(folder / "catalog"),
+    }
+    spark = build_session("local[*]", config)
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
 
 
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+def ago(**duration) -> datetime:
+    return NOW - timedelta(**duration)
+
+
+def frame(spark: SparkSession, schema: str, rows: Rows) -> DataFrame:
+    """A DataFrame from tuples, or from mappings that leave out nulls. `schema` may name a table."""
+    return spark.createDataFrame(_arrow(schema, rows), _struct(schema))
+
+
+def write_parquet(path: Path, schema: str, rows: Rows, modified: datetime | None = None) -> None:
+    """Write one file without Spark, the way another system lands it."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow(schema, rows), path)
+    if modified:
+        set_modified(path, modified)
+
+
+def set_modified(path: Path, modified: datetime) -> None:
+    seconds = modified.replace(tzinfo=UTC).timestamp()
+    os.utime(path, (seconds, seconds))
+
+
+def local_path(path: str) -> Path:
+    return Path(path.removeprefix("file:"))
+
+
+def codecs(folder: Path) -> set[str]:
+    """The compression of the non-empty Parquet files beneath a folder."""
+    footers = (pq.read_metadata(path) for path in folder.rglob("*.parquet"))
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
+def evaluate(spark: SparkSession, expression: Column, data_type: str, values: Iterable) -> list:
+    """An expression on the column `value`, for each of `values`."""
+    rows = frame(spark, f"place int, value {data_type}", enumerate(values))
+    return [plain(row[1]) for row in sorted(rows.select("place", expression).collect())]
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+@contextmanager
+def stopped_at(owner: type, method: str, when=lambda *_: True) -> Iterator[None]:
+    """Make the calls of a method whose arguments meet `when` fail, and expect the block to fail."""
+    original = getattr(owner, method)
+
+    def stop(*arguments, **options):
+        if when(*arguments):
+            raise Stopped
+        return original(*arguments, **options)
+
+    with patch.object(owner, method, stop), pytest.raises(Exception) as failure:
+        yield
+    assert "Stopped" in f"{failure.value!r} {failure.value} {failure.value.__cause__!r}"
+
+
+def run_sql(folder: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables in `folder`."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
@@ -31,23 +128,33 @@ def plain(value):
     return list(map(plain, value)) if isinstance(value, list) else value
 
 
-def in_order(rows) -> list[tuple]:
-    """Rows in an order that nulls don't break and rounding errors don't change."""
-    return sorted(map(plain, rows), key=lambda row: repr([v for v in row if not _is_float(v)]))
-
-
-def assert_rows(frame: DataFrame, expected) -> None:
-    """The frame holds exactly these rows, in any order; doubles may differ by rounding."""
-    found, wanted = in_order(frame.collect()), in_order(expected)
+def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
+    """The frame holds exactly these rows, in any order; doubles may differ in their last digits."""
+    found, wanted = _in_order(result.collect()), _in_order(expected)
     for got, want in zip(found, wanted):
         assert len(got) == len(want) and all(map(_same, got, want)), f"{got!r:.600}\n{want!r:.600}"
-    assert len(found) == len(wanted), f"{len(found)} rows, expected {len(wanted)}"
+    assert len(found) == len(wanted), f"{len(found)} rows, expected {len(wanted)}: {found!r:.600}"
 
 
-def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
     names, rows = run_sql(folder, sql)
-    assert frame.columns == names, f"{frame.columns} != {names}"
-    assert_rows(frame, rows)
+    assert result.columns == names, f"{result.columns} != {names}"
+    assert_rows(result, rows)
+
+
+def _struct(schema: str) -> StructType:
+    return StructType.fromDDL(SCHEMAS.get(schema, schema))
+
+
+def _arrow(schema: str, rows: Rows) -> pa.Table:
+    struct = _struct(schema)
+    records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
+    """Rows in an order that nulls don't break and the last digits of doubles don't change."""
+    return sorted(map(plain, rows), key=lambda row: repr([v for v in row if not _is_float(v)]))
 
 
 def _is_float(value) -> bool:
