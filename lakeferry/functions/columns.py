@@ -1,6 +1,6 @@
 """General building blocks for column expressions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,18 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def distinct_ignoring_case(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """Names that Spark can store side by side: `Email` after `email` becomes `Email_`."""
+    used = {"", *map(str.lower, taken)}
+    result = []
+    for name in names:
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        result.append(name)
+    return result
+
+
 def is_true(condition: ColumnOrName) -> Column:
     """A condition that is false where it would be null, and so is safe to negate."""
     return F.coalesce(condition, F.lit(False))

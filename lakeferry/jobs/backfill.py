@@ -47,6 +47,7 @@ def backfill_tables(
     The files are recorded as loaded at the end, so that the next sync doesn't append them again.
     A backfill that was stopped must therefore be run again before that sync.
     """
+    lake.complete_compactions()
     finish_interrupted_load(lake, warehouse, now)
     files = upkeep_files(lake.listing(), deny_list)
     if table_name is not None:

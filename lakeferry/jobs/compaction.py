@@ -14,12 +14,11 @@ from lakeferry.plans.lake import compaction_targets, data_files, is_readable, up
 from lakeferry.plans.loads import loaded_files
 from lakeferry.settings import FILESIZE_MB, UPKEEP_DENY_LIST
 from lakeferry.sinks.files import file_system
+from lakeferry.sinks.folder import COMPACTION
 from lakeferry.sinks.warehouse import Warehouse
 from lakeferry.sources.lake import Lake
 from lakeferry.sources.parquet_lake import ParquetLake, file_id
 
-COMPACTION = "compaction"
-
 
 def compact_lake(
     lake: Lake,
@@ -36,7 +35,7 @@ def compact_lake(
     """
     if filesize_mb < 1:
         raise ValueError("filesize_mb must be at least 1")
-    lake.finish(COMPACTION)
+    lake.complete_compactions()
     files = upkeep_files(lake.listing(folder), deny_list)
     if warehouse:
         finish_interrupted_load(lake, warehouse, utc_now())

@@ -5,10 +5,10 @@ repeats only its share of one step, and nothing downstream calls the service aga
 """
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from time import sleep
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -128,9 +128,8 @@ def fetch_with_retries(
     attempts = []
     for attempt in range(retries + 1):
         if attempt:
-            time.sleep(pause.total_seconds())
-        answers = service.fetch(requests, attempt).withColumn("attempt", F.lit(attempt))
-        attempts.append(materialize(answers))
+            sleep(pause.total_seconds())
+        attempts.append(materialize(service.fetch(requests, attempt)))
         failed = attempts[-1].where(~succeeded())
         if failed.isEmpty():
             break

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from lakeferry.functions.columns import ColumnOrName, quoted
+from lakeferry.functions.columns import ColumnOrName, distinct_ignoring_case, quoted
 from lakeferry.functions.text import as_text
 from lakeferry.operators.raw import FILE_ID, OP, ROW_NO, op_name
 
@@ -64,18 +64,6 @@ def names_by_table(rows: DataFrame, by: str, names: ColumnOrName) -> dict[str, l
     return tables
 
 
-def distinct_ignoring_case(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
-    """Names that Spark can store side by side: `Email` after `email` becomes `Email_`."""
-    used = {"", *map(str.lower, taken)}
-    result = []
-    for name in names:
-        while name.lower() in used:
-            name += "_"
-        used.add(name.lower())
-        result.append(name)
-    return result
-
-
 def filled_values(columns: Iterable[str]) -> Column:
     """How many of a row's text `columns` are not null."""
     return F.size(F.array_compact(F.array(*map(quoted, columns))))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lakeferry.functions.clock import instant
-from lakeferry.functions.columns import column, computed_once, quoted
+from lakeferry.functions.columns import column, computed_once, distinct_ignoring_case, quoted
 from lakeferry.functions.text import as_text, cut_to_bytes, from_text
 from lakeferry.settings import LARGE_VALUE_BYTES
 
@@ -39,8 +39,9 @@ def ensure_op(rows: DataFrame, name: str = OP) -> DataFrame:
 
 
 def stamp_load_time(rows: DataFrame, at: datetime, name: str = LOADED_AT) -> DataFrame:
-    """Put the time of the load first."""
-    return rows.select(instant(at).alias(name), "*")
+    """Put the time of the load first. A source column of that name gets a trailing underscore."""
+    renamed = rows.toDF(*distinct_ignoring_case(rows.columns, taken=[name]))
+    return renamed.select(instant(at).alias(name), "*")
 
 
 def align_schema(rows: DataFrame, target: StructType) -> DataFrame:

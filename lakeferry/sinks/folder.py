@@ -16,6 +16,9 @@ from lakeferry.sinks.files import file_system, unglobbed, unique_name
 from lakeferry.sinks.scratch import unmarked_writer
 from lakeferry.sinks.table import Batch, verify_count
 
+# The jobs that write to lake folders.
+REPLICATION, COMPACTION = "replication", "compaction"
+
 UPKEEP = "_upkeep"
 _JOURNAL = "_swap.json"
 
@@ -82,12 +85,20 @@ class LakeFolder:
         self._files.create_text(f"{staged}/{_JOURNAL}", json.dumps(swap))
         self._carry_out(attempt, swap)
 
+    def complete_swaps(self, job: str) -> None:
+        """Carry out the swap that a stopped job had already decided."""
+        for attempt in self._attempts(job):
+            if swap := self._journal(attempt):
+                self._carry_out(attempt, swap)
+
     def finish(self, job: str) -> None:
-        """Complete the swap of a job that was stopped, and set its unchecked staging aside."""
-        for attempt in self._files.names(self.staging):
-            if attempt.rpartition("-")[0] == job:
-                abandoned = {"label": f"abandoned-{attempt}", "in": {}, "out": []}
-                self._carry_out(attempt, self._journal(attempt) or abandoned)
+        """Clear up after a stopped job: complete its swap, or set its unchecked staging aside."""
+        for attempt in self._attempts(job):
+            abandoned = {"label": f"abandoned-{attempt}", "in": {}, "out": []}
+            self._carry_out(attempt, self._journal(attempt) or abandoned)
+
+    def _attempts(self, job: str) -> list[str]:
+        return [name for name in self._files.names(self.staging) if name.rpartition("-")[0] == job]
 
     def _journal(self, attempt: str) -> dict | None:
         path = f"{self.staging}/{attempt}/{_JOURNAL}"

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeferry.functions.clock import instant, since_epoch
-from lakeferry.functions.columns import column, quoted
+from lakeferry.functions.columns import column, distinct_ignoring_case, quoted
 from lakeferry.functions.text import as_text
-from lakeferry.operators.cells import distinct_ignoring_case
 from lakeferry.operators.raw import FILE_ID, LOADED_AT, ROW_NO
 from lakeferry.sinks.files import path_segment
 from lakeferry.sinks.table import Batch, Table

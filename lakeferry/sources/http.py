@@ -129,8 +129,9 @@ class HttpService:
         return answers.select(*requests.columns, "body")
 
     def fetch(self, requests: DataFrame, attempt: int) -> DataFrame:
-        answers = self._send(requests, F.col("url"), F.create_map().cast("map<string,string>"))
-        call = ("run_id", "url", F.lit(attempt), "requested_at")
+        no_query = F.create_map().cast("map<string,string>")
+        answers = self._send(requests.withColumn("attempt", F.lit(attempt)), F.col("url"), no_query)
+        call = ("run_id", "url", "attempt", "requested_at")
         return answers.withColumn("response_id", F.xxhash64(*call))
 
     def _send(self, requests: DataFrame, url: Column, query: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.sinks.files import file_system
-from lakeferry.sinks.folder import UPKEEP, LakeFolder
+from lakeferry.sinks.folder import COMPACTION, UPKEEP, LakeFolder
 
 
 class TableReader(ABC):
@@ -69,7 +69,7 @@ class Lake(ABC):
             raise ValueError(f"{name!r} is no folder of the lake")
         return LakeFolder(self.spark, f"{self.root}/{name}")
 
-    def finish(self, job: str) -> None:
-        """Complete the swaps that a stopped job left open in any folder."""
+    def complete_compactions(self) -> None:
+        """Complete the swaps that a stopped compaction left open, so no row is listed twice."""
         for name in self._files.names(f"{self.root}/{UPKEEP}"):
-            self.folder(name).finish(job)
+            self.folder(name).complete_swaps(COMPACTION)

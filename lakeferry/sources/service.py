@@ -13,7 +13,7 @@ from lakeferry.operators.grouped import latest_per_key
 from lakeferry.plans.requests import RUN_COLUMNS, is_probe
 from lakeferry.sinks.scratch import materialize
 
-ANSWER_COLUMNS = ("response_id", "requested_at", "received_at", "http_status", "body")
+ANSWER_COLUMNS = ("attempt", "response_id", "requested_at", "received_at", "http_status", "body")
 
 
 class Service(Protocol):
@@ -50,7 +50,7 @@ class RecordedService:
         self.base_url = base_url
         self._pages = pages
         self._keys = list(match_on)
-        self._responses = responses.select(*match_on, "attempt", *ANSWER_COLUMNS)
+        self._responses = responses.select(*match_on, *ANSWER_COLUMNS)
 
     def all_runs(self) -> DataFrame:
         return self._pages.where(is_probe()).select(*RUN_COLUMNS).distinct()
@@ -68,8 +68,8 @@ class RecordedService:
 
     def fetch(self, requests: DataFrame, attempt: int) -> DataFrame:
         answers = self._retries if attempt else self._answers
-        to_attempt = answers.where(F.col("attempt") == attempt).drop("attempt")
-        return requests.join(to_attempt, self._keys, "left")
+        to_attempt = answers.where(F.col("attempt") == attempt)
+        return requests.join(to_attempt, self._keys, "left").withColumn("attempt", F.lit(attempt))
 
     @cached_property
     def _answers(self) -> DataFrame:

@@ -10,12 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeferry.functions.columns import money_sum, quoted
 from lakeferry.functions.text import fingerprint
 from lakeferry.jobs.current import SEED, Replica
-from lakeferry.jobs.snapshot import REPLICATION
 from lakeferry.operators.changelog import change_log, is_live, narrow_log
 from lakeferry.operators.frames import empty_frame, union_all
 from lakeferry.operators.raw import cut_values, limit_large_values
 from lakeferry.schemas import WORKORDER_KEY
-from lakeferry.sinks.folder import LakeFolder
+from lakeferry.sinks.folder import REPLICATION, LakeFolder
 from lakeferry.sinks.scratch import materialize
 from lakeferry.sinks.table import Batch, MergedTable, Table
 from lakeferry.streaming.runner import append_unseen, run_batches, stream_name
