@@ -34,9 +34,9 @@ def add_jobs(jobs) -> None:
 
     parser = add_job(jobs, replicate, "lake", "checkpoint")
     parser.add_argument("--folder", required=True, help="the table's folder in the lake")
-    parser.add_argument("--snapshot", required=True, metavar="PATH", help="Parquet copy of the table")
+    parser.add_argument("--snapshot", required=True, metavar="PATH", help="its Parquet copy")
     parser.add_argument("--changes", required=True, metavar="PATH", help="folder of change files")
-    parser.add_argument("--schema", required=True, metavar="DDL", help="columns of the change files")
+    parser.add_argument("--schema", required=True, metavar="DDL", help="their columns")
     parser.add_argument("--key", required=True, help="the table's primary key")
     parser.add_argument("--large", nargs="*", default=[], help="columns to cut at 32 KB")
     parser.add_argument("--cut-log", required=True, metavar="PATH", help="log of the cut values")
@@ -98,8 +98,8 @@ def refresh(spark: SparkSession, options: Namespace) -> bool:
 def freshness(spark: SparkSession, options: Namespace) -> bool:
     """Rate the age of each table's last load, and fail if one is older than 24 hours."""
     warehouse = Warehouse(spark, options.warehouse)
-    ratings = print_report(loads.freshness(warehouse.catalog(), warehouse.read_history(), utc_now()))
-    return all(table.freshness != "error" for table in ratings)
+    ratings = loads.freshness(warehouse.catalog(), warehouse.read_history(), utc_now())
+    return all(table.freshness != "error" for table in print_report(ratings))
 
 
 def manifest(spark: SparkSession, options: Namespace) -> bool:

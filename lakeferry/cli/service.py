@@ -49,7 +49,9 @@ def add_jobs(jobs) -> None:
 def extract(spark: SparkSession, options: Namespace) -> bool:
     """List and fetch the records of entities from the REST service, and retry failures."""
     credentials = Credentials(**json.loads(options.credentials.read_text()))
-    service = HttpService(spark, options.url, credentials, limit=options.limit, period=options.period)
+    service = HttpService(
+        spark, options.url, credentials, limit=options.limit, period=options.period
+    )
     run_date = options.run_date or utc_now().date()
     runs = union_all([service.runs(name, run_date, options.fullload) for name in options.entities])
     query_filter = after_filter(F.lit(options.after)) if options.after else None

@@ -40,7 +40,8 @@ def compact(spark: SparkSession, options: Namespace) -> bool:
     """Rewrite lake folders of many small files into few large ones."""
     lake = ParquetLake(spark, options.lake)
     warehouse = Warehouse(spark, options.warehouse) if options.warehouse else None
-    return print_outcomes(compact_lake(lake, options.filesize_mb, options.folder, warehouse=warehouse))
+    outcomes = compact_lake(lake, options.filesize_mb, options.folder, warehouse=warehouse)
+    return print_outcomes(outcomes)
 
 
 def backfill(spark: SparkSession, options: Namespace) -> bool:

@@ -11,8 +11,8 @@ from lakeferry.functions.columns import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _OBJECT = "map<string,variant>"
-# A JSON string with its quotes.
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# A string (with its value, if it is the key of a null), a bare word or number, or a bracket.
+_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"(?::null)?|[^",:\[\]{}]+|[\[\]{}]'
 # The significant decimal digits that a double always holds.
 _DOUBLE_DIGITS = 15
 
@@ -32,27 +32,19 @@ def document(body: Column) -> Column:
 
     These are two arrays and not a map, as keys that differ only in case would fail the job there.
     """
+    return let(members(body), _names_and_items)
 
-    def split(found: Column) -> Column:
-        names = F.transform(F.map_keys(found), F.lower).alias("names")
-        return F.when(found.isNotNull(), F.struct(names, F.map_values(found).alias("items")))
 
-    return let(members(body), split)
+def nested_document(value: Column) -> Column:
+    """A JSON value like a `document`; null unless it is an object."""
+    return let(value.try_cast(_OBJECT), _names_and_items)
 
 
 def field(doc: Column, path: str) -> Column:
     """The value at a dotted path of a `document`, matching keys in any case."""
-    first, *rest = path.lower().split(".")
-    value = F.get(doc["items"], F.array_position(doc["names"], first).cast("int") - 1)
-    for key in rest:
-        value = member(value, key)
-    return value
-
-
-def member(value: Column, key: str) -> Column:
-    """The value under a key, in any case, of a JSON value; null unless that is an object."""
-    matching = F.map_filter(value.try_cast(_OBJECT), lambda name, _: F.lower(name) == key.lower())
-    return F.get(F.map_values(matching), 0)
+    key, _, rest = path.lower().partition(".")
+    value = F.get(doc["items"], F.array_position(doc["names"], key).cast("int") - 1)
+    return let(nested_document(value), lambda inner: field(inner, rest)) if rest else value
 
 
 def elements(value: Column) -> Column:
@@ -91,24 +83,17 @@ def integer(value: Column, data_type: str = "bigint") -> Column:
 
 
 def fold_keys(text: Column) -> Column:
-    """Valid JSON text with the keys at every depth in lower case and all values untouched.
-
-    The text is cut into stretches that need no change and the keys, with their colon, that do.
-    """
-    unchanged = rf'(?:[^"]++|"[a-z0-9_]*+"|{_STRING}(?!\s*+:))++'
-    pieces = F.regexp_extract_all(text, F.lit(rf"{unchanged}|{_STRING}\s*+:"), 0)
+    """Valid JSON text with the keys at every depth in lower case and all values untouched."""
+    # With escaped backslashes and quotes spelled by number, every quote starts or ends a string.
+    for escape, by_number in ((r"\\", r"\u005c"), (r"\"", r"\u0022")):
+        text = F.replace(text, F.lit(escape), F.lit(by_number))
 
     def fold(piece: Column) -> Column:
-        # An escape such as \u0054 can hide a capital letter, so such a key is parsed first.
-        key = F.get(F.json_object_keys(F.format_string("{%s0}", piece)), 0)
-        rewritten = F.concat(as_string_literal(F.lower(key)), F.lit(":"))
-        return (
-            F.when(~piece.endswith(":"), piece)
-            .when(piece.contains("\\"), rewritten)
-            .otherwise(F.lower(piece))
-        )
+        # What follows a piece's last quote is a key, or text between strings, where case is moot.
+        key = F.substring_index(piece, '"', -1)
+        return F.concat(F.left(piece, F.length(piece) - F.length(key)), _lower_key(key))
 
-    return F.array_join(F.transform(pieces, fold), "")
+    return F.array_join(F.transform(F.split(text, r'"(?=\s*:)'), fold), '"')
 
 
 def as_string_literal(text: Column) -> Column:
@@ -128,12 +113,14 @@ def misfits(text: Column, schema: str) -> Column:
 
 
 def comparable(text: Column) -> Column:
-    """The tokens of compact JSON text with sorted keys, such that equal values have equal tokens.
+    """The tokens of valid JSON text, such that equal values have equal tokens.
 
-    Null members are left out, and a number that a double holds exactly is spelled as a double.
+    Keys are lower-cased and sorted, null members are left out, and a number that a double holds
+    exactly is spelled as a double.
     """
-    pattern = rf'{_STRING}(?::null)?|[^",:\[\]{{}}]+|[\[\]{{}}]'
-    tokens = F.regexp_extract_all(text, F.lit(pattern), 0)
+    # Variants print with sorted keys and no spacing.
+    compact = F.to_json(F.parse_json(fold_keys(text)))
+    tokens = F.regexp_extract_all(compact, F.lit(_TOKEN), 0)
 
     def respell(token: Column) -> Column:
         digits = F.length(F.btrim(F.translate(token, "-.", ""), F.lit("0")))
@@ -159,6 +146,18 @@ def _parse_whole(body: Column, object_type: str) -> Column:
     )
 
 
+def _names_and_items(found: Column) -> Column:
+    names = F.transform(F.map_keys(found), F.lower).alias("names")
+    return F.when(F.isnotnull(found), F.struct(names, F.map_values(found).alias("items")))
+
+
+def _lower_key(written: Column) -> Column:
+    """A key, without its quotes, in lower case. An escape can hide a capital, so it is parsed."""
+    key = F.get(F.json_object_keys(F.format_string('{"%s":0}', written)), 0)
+    rewritten = F.regexp_replace(as_string_literal(F.lower(key)), '^"|"$', "")
+    return F.when(written.contains("\\"), rewritten).otherwise(F.lower(written))
+
+
 def _of_type(value: Column, variant_types: str, data_type: str) -> Column:
     def convert(held: Column) -> Column:
         is_accepted = F.schema_of_variant(held).rlike(f"^({variant_types})")

@@ -9,13 +9,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.jobs.loading import finish_interrupted_load, history_entries
+from lakeferry.jobs.loading import finish_last_load, history_entries
 from lakeferry.operators.raw import ensure_op, stamp_load_time, stringify
 from lakeferry.parallel import Outcomes, for_each_table
 from lakeferry.plans.lake import is_readable, table_names, upkeep_files
 from lakeferry.plans.loads import unloaded_files
 from lakeferry.settings import UPKEEP_DENY_LIST
 from lakeferry.sinks.raw_table import RawTable, raw_schema
+from lakeferry.sinks.scratch import temporary_scratch
 from lakeferry.sinks.warehouse import Warehouse
 from lakeferry.sources.lake import Lake
 
@@ -45,16 +46,20 @@ def backfill_tables(
     """Rebuild all tables, or one, from their lake folders; the results are `LoadCounts`.
 
     The files are recorded as loaded at the end, so that the next sync doesn't append them again.
-    A backfill that was stopped must therefore be run again before that sync.
+    So no other job may load these tables until the backfill has run to its end.
     """
     lake.complete_compactions()
-    finish_interrupted_load(lake, warehouse, now)
+    finish_last_load(lake, warehouse, now)
     files = upkeep_files(lake.listing(), deny_list)
     if table_name is not None:
         files = files.where(F.col("table_name") == table_name)
         if files.isEmpty():
             raise LookupError(f"no lake folder outside the deny list feeds {table_name}")
-    files = lake.with_footers(files)
+    with temporary_scratch(lake.spark):
+        return _rebuild_tables(lake, warehouse, lake.with_footers(files), now)
+
+
+def _rebuild_tables(lake: Lake, warehouse: Warehouse, files: DataFrame, now: datetime) -> Outcomes:
     reader = lake.reader(files, "table_name")
 
     def rebuild(name: str) -> LoadCounts:

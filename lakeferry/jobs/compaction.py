@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from functools import partial
 from posixpath import basename, dirname
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.functions.clock import utc_now
-from lakeferry.jobs.loading import finish_interrupted_load, history_entries
+from lakeferry.jobs.loading import finish_last_load, history_entries
 from lakeferry.operators.frames import local_frame
 from lakeferry.parallel import Outcomes, for_each_table
 from lakeferry.plans.lake import compaction_targets, data_files, is_readable, upkeep_files
@@ -15,6 +15,7 @@ from lakeferry.plans.loads import loaded_files
 from lakeferry.settings import FILESIZE_MB, UPKEEP_DENY_LIST
 from lakeferry.sinks.files import file_system
 from lakeferry.sinks.folder import COMPACTION
+from lakeferry.sinks.scratch import temporary_scratch
 from lakeferry.sinks.warehouse import Warehouse
 from lakeferry.sources.lake import Lake
 from lakeferry.sources.parquet_lake import ParquetLake, file_id
@@ -38,23 +39,10 @@ def compact_lake(
     lake.complete_compactions()
     files = upkeep_files(lake.listing(folder), deny_list)
     if warehouse:
-        finish_interrupted_load(lake, warehouse, utc_now())
+        finish_last_load(lake, warehouse, utc_now())
         files = loaded_files(files, warehouse.read_history())
-    files = lake.with_footers(files).where(is_readable())
-    targets = {row.folder: row.target_files for row in compaction_targets(files, filesize_mb).collect()}
-    reader = lake.reader(files, "folder")
-
-    def compact(name: str) -> int:
-        lake.folder(name).publish(
-            reader.source_rows(name).repartition(targets[name]),
-            COMPACTION,
-            replacing=reader.stored_files(name),
-            expected_rows=reader.row_count(name),
-            announce=partial(_mark_as_loaded, warehouse, name) if warehouse else None,
-        )
-        return targets[name]
-
-    return for_each_table(compact, targets)
+    with temporary_scratch(lake.spark):
+        return _rewrite(lake, lake.with_footers(files).where(is_readable()), filesize_mb, warehouse)
 
 
 def compact_folder(
@@ -69,6 +57,26 @@ def compact_folder(
     compact_lake(lake, filesize_mb, basename(path), deny_list=(), warehouse=warehouse).or_raise()
 
 
+def _rewrite(
+    lake: Lake, files: DataFrame, filesize_mb: int, warehouse: Warehouse | None
+) -> Outcomes:
+    plan = compaction_targets(files, filesize_mb)
+    file_counts = dict(plan.select("folder", "target_files").collect())
+    reader = lake.reader(files, "folder")
+
+    def compact(name: str) -> int:
+        lake.folder(name).publish(
+            reader.source_rows(name).repartition(file_counts[name]),
+            COMPACTION,
+            replacing=reader.stored_files(name),
+            expected_rows=reader.row_count(name),
+            announce=partial(_mark_as_loaded, warehouse, name) if warehouse else None,
+        )
+        return file_counts[name]
+
+    return for_each_table(compact, file_counts)
+
+
 def _mark_as_loaded(warehouse: Warehouse, folder: str, file_names: list[str]) -> None:
     paths = [(f"lake/{folder}/{name}",) for name in file_names]
     files = data_files(local_frame(warehouse.spark, paths, "file_path string"))

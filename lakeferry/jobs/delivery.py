@@ -10,7 +10,7 @@ from lakeferry.operators.calls import distinct_responses
 from lakeferry.parallel import Outcomes, for_each_table
 from lakeferry.sinks.files import path_segment
 from lakeferry.sinks.partitioned import DAILY, ErrorOutput, PartitionedOutput, with_date_parts
-from lakeferry.sinks.scratch import Routed, materialize
+from lakeferry.sinks.scratch import Routed, materialize, temporary_scratch
 
 # The one column of an entity table that is neither declared nor a partition.
 RESPONSE_ID = "response_id"
@@ -51,24 +51,22 @@ class EntityStore:
     def deliver(self, responses: DataFrame, entity: str | None = None) -> Outcomes:
         """Deliver the responses of all declared entities, or of one, and quarantine the rest."""
         schemas = self.schemas if entity is None else {entity: self.schemas[entity]}
-        classified = self._classify(responses.where(F.col("entity").isin(list(schemas))), schemas)
+        declared = responses.where(F.col("entity").isin(list(schemas)))
+        classified = self._classify(distinct_responses(declared), schemas)
         to_table = F.concat(F.lit(f"{OUTPUT}/"), "entity")
         target = F.when(F.isnull("error_type"), to_table).otherwise(ERRORS)
-        # One pass checks and routes everything; each table's job then reads only its share.
-        routed = Routed(classified.withColumn("target", target), "target")
-
-        def write(name: str) -> None:
-            if name == ERRORS:
-                self._write_errors(routed.of(name))
-            else:
-                self._write_documents(name.removeprefix(f"{OUTPUT}/"), routed.of(name))
-
-        return for_each_table(write, [ERRORS, *(f"{OUTPUT}/{name}" for name in schemas)])
+        targets = [ERRORS, *(f"{OUTPUT}/{name}" for name in schemas)]
+        with temporary_scratch(self.spark):
+            # One pass checks and routes everything; each table's job then reads only its share.
+            routed = Routed(classified.withColumn("target", target), "target")
+            return for_each_table(lambda name: self._write(name, routed.of(name)), targets)
 
     def quarantine(self, responses: DataFrame, error_type: str | None = None) -> None:
         """Store only what can't be delivered, or one type of it, for undeclared entities too."""
         is_wanted = F.col("error_type") == error_type if error_type else F.isnotnull("error_type")
-        self._write_errors(materialize(self._classify(responses, self.schemas).where(is_wanted)))
+        failed = self._classify(responses, self.schemas).where(is_wanted)
+        with temporary_scratch(self.spark):
+            self._write_errors(materialize(distinct_responses(failed)))
 
     def repair(self) -> DataFrame:
         """Deliver the quarantined misfits to their day of arrival, with the faulty columns null.
@@ -93,8 +91,14 @@ class EntityStore:
         return self._errors.read(self._with_parts(_ERROR_COLUMNS))
 
     def _classify(self, responses: DataFrame, schemas: conversion.Schemas) -> DataFrame:
-        distinct = distinct_responses(responses.select(*_RESPONSE_COLUMNS))
-        return with_date_parts(conversion.classify(distinct, schemas), "received_at", self.date_parts)
+        classified = conversion.classify(responses.select(*_RESPONSE_COLUMNS), schemas)
+        return with_date_parts(classified, "received_at", self.date_parts)
+
+    def _write(self, target: str, rows: DataFrame) -> None:
+        if target == ERRORS:
+            self._write_errors(rows)
+        else:
+            self._write_documents(target.removeprefix(f"{OUTPUT}/"), rows)
 
     def _write_documents(self, entity: str, fitting: DataFrame) -> None:
         carried = [RESPONSE_ID, *self.date_parts]

@@ -62,7 +62,8 @@ class Extraction:
         return (
             self.runs.join(counts, "run_id", "left")
             .fillna(0, figures)
-            .select("run_id", "entity", "run_date", "query_filter", *figures, outcome.alias("outcome"))
+            .withColumn("outcome", outcome)
+            .select("run_id", "entity", "run_date", "query_filter", *figures, "outcome")
         )
 
 

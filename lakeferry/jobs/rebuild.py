@@ -24,7 +24,8 @@ def retype_column(table: RawTable, name: str, data_type: str) -> str:
     Returns `rebuilt`, or `no_column` or `already_right` if the table was left alone. A value that
     doesn't convert becomes null, and its whole row is kept as it was in the table's `rejects`.
     """
-    rows = table.read_with_lineage()
+    base = table.version()
+    rows = table.read_with_lineage(base)
     declared = next((entry for entry in table.columns() if entry.name == name), None)
     if declared is None:
         return "no_column"
@@ -32,8 +33,7 @@ def retype_column(table: RawTable, name: str, data_type: str) -> str:
     if declared.data_type.upper() in (data_type.upper(), f"{data_type.upper()}(9)"):
         return "already_right"
 
-    old_schema = table.version().schema
-    old = old_schema[table.stored_names()[name]]
+    old = base.schema[table.stored_names()[name]]
     new = declared._replace(data_type=data_type).stored_as(old.name, T.DataType.fromDDL(data_type))
     converted = _converted(column(old.name), old.dataType, new.dataType)
 
@@ -41,8 +41,8 @@ def retype_column(table: RawTable, name: str, data_type: str) -> str:
     rejects.replace(rows.where(column(old.name).isNotNull() & converted.isNull()))
     if faults := rejects.read().count():
         log.warning("%s: %d values of %s are no %s", table.path, faults, name, data_type)
-    new_schema = T.StructType([new if field is old else field for field in old_schema])
-    table.replace(rows.withColumn(old.name, converted), rows.count(), new_schema)
+    new_schema = T.StructType([new if field is old else field for field in base.schema])
+    table.replace(rows.withColumn(old.name, converted), rows.count(), new_schema, base)
     return "rebuilt"
 
 
@@ -58,13 +58,15 @@ def retype_tables(
 
 def remove_copies(table: Table) -> None:
     """Collapse the rows that double loads and replays repeated, counting them in `copies`."""
-    table.replace(collapse_copies(table.read()))
+    base = table.version()
+    table.replace(collapse_copies(table.read(base)), base=base)
 
 
 def consolidate(table: RawTable) -> None:
     """Rewrite the many small loads of a raw table as one, which makes reading it faster."""
-    rows = table.read_with_lineage()
-    table.replace(rows.hint("rebalance"), rows.count(), table.version().schema)
+    base = table.version()
+    rows = table.read_with_lineage(base)
+    table.replace(rows.hint("rebalance"), rows.count(), base.schema, base)
 
 
 def build_typed_table(raw: Table, types: T.StructType, typed: Table, quarantine: Table) -> None:

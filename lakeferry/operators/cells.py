@@ -18,11 +18,6 @@ from lakeferry.operators.raw import FILE_ID, OP, ROW_NO, op_name
 SHARED_COLUMNS = (OP, "updated", "id")
 
 
-def cell(name: Column | str) -> Column:
-    """The value of the cell with exactly that name; null if the row has none."""
-    return F.try_element_at(F.map_from_entries("cells"), F.lit(name))
-
-
 def text_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Lake rows as text columns with their lineage. `columns` maps source names to new names."""
     shared = {
@@ -30,14 +25,15 @@ def text_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         "updated": as_text(F.col("updated"), TimestampNTZType()),
         "id": F.col("id").cast("string"),
     }
-    values = [shared[name] if name in shared else cell(name) for name in columns]
-    return rows.select(*values, "file_id", "row_no").toDF(*columns.values(), FILE_ID, ROW_NO)
+    values = [shared[name] if name in shared else _cell(name) for name in columns]
+    texts = _cells_by_name(rows).select(*values, "file_id", "row_no")
+    return texts.toDF(*columns.values(), FILE_ID, ROW_NO)
 
 
 def spread_cells(rows: DataFrame, shared: Sequence[str], names: Sequence[str]) -> DataFrame:
     """The columns `shared`, with their types, followed by one text column for each cell name."""
-    stored = distinct_ignoring_case(names, taken=shared)
-    return rows.select(*map(str.lower, shared), *map(cell, names)).toDF(*shared, *stored)
+    spread = _cells_by_name(rows).select(*map(str.lower, shared), *map(_cell, names))
+    return spread.toDF(*shared, *distinct_ignoring_case(names, taken=shared))
 
 
 def own_names(names: Iterable[str]) -> list[str]:
@@ -67,3 +63,12 @@ def names_by_table(rows: DataFrame, by: str, names: ColumnOrName) -> dict[str, l
 def filled_values(columns: Iterable[str]) -> Column:
     """How many of a row's text `columns` are not null."""
     return F.size(F.array_compact(F.array(*map(quoted, columns))))
+
+
+def _cells_by_name(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("cells", F.map_from_entries("cells"))
+
+
+def _cell(name: str) -> Column:
+    """The value of the cell with exactly that name; null if the row has none."""
+    return F.try_element_at("cells", F.lit(name))

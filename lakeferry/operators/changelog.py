@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.clock import instant
-from lakeferry.functions.columns import MONEY, ColumnOrName, column, is_true, or_zero, quoted, sum_if
+from lakeferry.functions.columns import MONEY, column, is_true, or_zero, quoted, sum_if
 from lakeferry.functions.text import as_text
 from lakeferry.operators.frames import union_all
 from lakeferry.operators.grouped import latest_per_key
@@ -31,7 +31,7 @@ def is_live() -> Column:
     return ~F.equal_null("op", F.lit("D"))
 
 
-def log_order() -> list[ColumnOrName]:
+def log_order() -> list[Column | str]:
     """The order of a key's log rows: the snapshot row, then the changes as they were committed."""
     return [is_change(), "updated", "change_id"]
 
@@ -181,6 +181,7 @@ def merge_outcomes(replica: DataFrame, changes: DataFrame, key: str, amount: str
         .when(old["live"], "deleted")
         .otherwise("ignored")
     )
+    movement = new["amount"] - or_zero(old["amount"])
     # The stored rows have no batch day: they sort first and give the opening totals.
     days = (
         union_all([winners, narrow_log(replica, key, [amount])])
@@ -190,7 +191,7 @@ def merge_outcomes(replica: DataFrame, changes: DataFrame, key: str, amount: str
         .groupBy("batch_day")
         .agg(
             *(F.count_if(F.col("outcome") == name).alias(name) for name in MERGE_OUTCOMES),
-            sum_if(F.col("outcome") != "stale", new["amount"] - or_zero(old["amount"])).alias("moved"),
+            sum_if(F.col("outcome") != "stale", movement).alias("moved"),
         )
     )
     # Only one row per day is left for this window.

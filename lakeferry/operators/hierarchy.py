@@ -62,8 +62,8 @@ def _first_steps(nodes: DataFrame) -> DataFrame:
 
 def _after_jump() -> dict[str, Column]:
     """A walk's columns once it is extended by `_next`, the walk of the node it has reached."""
-    top, depth, smallest, state, onward = map(F.col, ("top", "depth", "_smallest", "_state", "_next"))
-    is_settled = state != _OPEN
+    top, depth, smallest, state = map(F.col, ("top", "depth", "_smallest", "_state"))
+    onward, is_settled = F.col("_next"), state != _OPEN
     # Two consecutive stretches with the same smallest node have gone all the way around a loop.
     closes_loop = (onward["_state"] == _OPEN) & (onward["_smallest"] == smallest)
     return {
@@ -144,7 +144,8 @@ def _capacity_levels(nodes: DataFrame) -> list[DataFrame]:
     levels = [materialize(links.join(capacities, "_above").select("_at", "_above", "_best"))]
     best = F.greatest("_near", "_far")
     while True:
-        near, far = levels[-1].toDF("_at", "_via", "_near"), levels[-1].toDF("_via", "_above", "_far")
+        near = levels[-1].toDF("_at", "_via", "_near")
+        far = levels[-1].toDF("_via", "_above", "_far")
         doubled = materialize(near.join(far, "_via", "left").withColumn("_best", best))
         if doubled.where(~F.equal_null("_best", "_near")).isEmpty():
             return levels

@@ -62,7 +62,8 @@ def limit_large_values(
 ) -> DataFrame:
     """Cut those of `columns` that `rows` has to `limit` bytes."""
     large = [field for field in rows.schema if field.name in columns]
-    return rows.withColumns({f.name: cut_to_bytes(column(f.name), f.dataType, limit) for f in large})
+    cut = {field.name: cut_to_bytes(column(field.name), field.dataType, limit) for field in large}
+    return rows.withColumns(cut)
 
 
 def cut_values(

@@ -79,7 +79,7 @@ def for_each_table(action: Callable[[str], Any], names: Iterable[str]) -> Outcom
 
 
 def shared_property(compute: Callable) -> property:
-    """A property that is computed once, although the jobs of several tables ask at the same time."""
+    """A property that is computed once, even if the jobs of several tables ask at once."""
     lock, slot = Lock(), f"_computed{compute.__name__}"
 
     def get(owner: Any) -> Any:

@@ -71,10 +71,11 @@ def parse_pages(answers: DataFrame) -> DataFrame:
     """
     page = F.col("page")
     items = json.elements(page["items"])
+    ids = F.transform(items, lambda item: F.try_variant_get(item, "$.id", "string"))
     return (
         answers.withColumn("page", computed_once(json.members(F.col("body"))))
         .withColumn("total", json.integer(page["totalResults"]))
-        .withColumn("ids", F.transform(items, lambda item: F.try_variant_get(item, "$.id", "string")))
+        .withColumn("ids", ids)
         .drop("body", "page")
         .distinct()
     )
@@ -98,11 +99,12 @@ def check_pages(pages: DataFrame) -> DataFrame:
         .when(F.isnull("found_items"), "failed")
         .when(F.col("found_items") != expected, "drifted")
         .otherwise("ok")
+        .alias("page_state")
     )
     return (
         page_requests(pages)
         .join(answered, _PAGE, "left")
-        .select(*_PAGE, "entity", expected.alias("expected_items"), "found_items", state.alias("page_state"))
+        .select(*_PAGE, "entity", expected.alias("expected_items"), "found_items", state)
     )
 
 
@@ -111,7 +113,7 @@ def run_states(pages: DataFrame) -> DataFrame:
     probes = _probes(pages)
     answered = _needed_pages(pages, probes).groupBy("run_id").count()
     complete = is_true(or_zero("count") * PAGE_SIZE >= F.col("total"))
-    return probes.join(answered, "run_id", "left").select(*probes.columns, complete.alias("complete"))
+    return probes.join(answered, "run_id", "left").withColumn("complete", complete).drop("count")
 
 
 def listed_records(pages: DataFrame, runs: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ def cdc_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     rows = changelog.current_rows(inputs.workorder_log().drop("landed_at"), WORKORDER_KEY)
     table = inputs.table("workorders")
-    table.replace(rows.select(*WORKORDER_COLUMNS, "channel", "updated", F.col("op").alias("last_op")))
+    last_op = F.col("op").alias("last_op")
+    table.replace(rows.select(*WORKORDER_COLUMNS, "channel", "updated", last_op))
     return table.read()
 
 

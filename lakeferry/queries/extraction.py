@@ -21,7 +21,7 @@ EXAMPLE_CREDENTIALS = oauth.Credentials("ck", "cs", "tk", "ts")
 
 
 def extract_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry out all full loads; one row per listed record with the call that decided its outcome."""
+    """Carry out all full loads; one row per listed record with its deciding call and outcome."""
     inputs = Inputs(spark, data_dir)
     service = inputs.service()
     extraction = extract(service, service.all_runs().where(plans.is_full_load()), inputs.scratch)

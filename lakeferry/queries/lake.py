@@ -31,7 +31,7 @@ def latest_file_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_folder_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one schema under which all files of a folder can be read, and how full its columns are."""
+    """The one schema under which all files of a folder can be read, and how full each column is."""
     lake = Inputs(spark, data_dir).lake()
     return reports.merged_columns(lake.listing(), lake.rows())
 

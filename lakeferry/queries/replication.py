@@ -18,7 +18,7 @@ _COPIED = "table_name string, column_name string, ordinal int, row_count bigint,
 
 
 def snapshot_full_load(spark: SparkSession, data_dir: str, pattern: str = "%") -> DataFrame:
-    """Copy the source database to the lake; count the rows and nulls of each column that arrived."""
+    """Copy the source database to the lake; count the rows and nulls of each copied column."""
     inputs = Inputs(spark, data_dir)
     lake = inputs.new_lake()
     outcomes = snapshot_tables(ExportedDatabase(inputs, SOURCE_TABLES), lake, NOW, pattern)

@@ -89,14 +89,13 @@ def backfill_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("filled").alias("values_after"),
         )
     )
+    row_counts = ("rows_before", "rows_after", "deletes_after")
     columns = [(name, sorted(own_columns(name))) for name in rebuilt]
     return (
         local_frame(spark, columns, "table_name string, data_columns array<string>")
         .join(before, "table_name", "left")
         .join(after, "table_name", "left")
-        .select(
-            "table_name", "rows_before", "rows_after", "deletes_after", "data_columns", "values_after"
-        )
+        .select("table_name", *row_counts, "data_columns", "values_after")
         .fillna(0)
     )
 
@@ -136,7 +135,7 @@ def truncate_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_to_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the raw work order table back into typed columns, naming the values that don't convert."""
+    """Turn the raw work orders back into typed columns, naming the values that don't convert."""
     inputs = Inputs(spark, data_dir)
     typed, types = inputs.table("typed"), StructType.fromDDL(TYPED_WORKORDER)
     rebuild.build_typed_table(inputs.raw_workorders(), types, typed, inputs.table("quarantine"))

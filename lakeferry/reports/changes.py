@@ -24,7 +24,8 @@ def daily_backlog(log: DataFrame, first_day: date, last_day: date) -> DataFrame:
     due_date, day = F.col("due_date"), F.col("day")
     # Rows that span the same days are added up before they are repeated for each day. For that,
     # due dates before a span are made equal, and those after it are dropped.
-    due_in_span = F.when(due_date < F.col("to_day"), F.greatest(due_date, F.date_sub("from_day", 1)))
+    eve_of_span = F.date_sub("from_day", 1)
+    due_in_span = F.when(due_date < F.col("to_day"), F.greatest(due_date, eve_of_span))
     return (
         closing_spans(narrow, WORKORDER_KEY, first_day, last_day)
         .withColumns({"status": F.lower(F.trim("status")), "due_date": due_in_span})

@@ -75,18 +75,19 @@ def vendor_monthly_spend(responses: DataFrame) -> DataFrame:
         value=base_value(),
     )
     is_order = F.col("entity") == "purchaseorder"
+    figures = {
+        "order_count": F.count_if(is_order),
+        "ordered": sum_if(is_order, "value"),
+        "bill_count": F.count_if(~is_order),
+        "billed": sum_if(~is_order, "value"),
+    }
     vendors = _company_names(responses, "vendor").withColumnRenamed("company_name", "vendor_name")
     return (
         purchases.where(F.isnotnull("month"))
         .groupBy("vendor_id", "month")
-        .agg(
-            F.count_if(is_order).alias("order_count"),
-            sum_if(is_order, "value").alias("ordered"),
-            F.count_if(~is_order).alias("bill_count"),
-            sum_if(~is_order, "value").alias("billed"),
-        )
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
         .join(vendors, "vendor_id", "left")
-        .select("vendor_id", "month", "vendor_name", "order_count", "ordered", "bill_count", "billed")
+        .select("vendor_id", "month", "vendor_name", *figures)
     )
 
 

@@ -72,8 +72,8 @@ def purchase_order_approvers(responses: DataFrame) -> DataFrame:
 
 def workorder_families(workorders: DataFrame) -> DataFrame:
     """Group current work orders that follow each other up; a family is named by its least id."""
-    nodes = workorders.select("workorder_id", "parent_id", "amount").toDF("node", "parent", "amount")
-    members = chain_ends(materialize(nodes))
+    nodes = workorders.withColumnsRenamed({"workorder_id": "node", "parent_id": "parent"})
+    members = chain_ends(materialize(nodes.select("node", "parent", "amount")))
     families = members.groupBy("top").agg(
         F.min("node").alias("family_id"),
         F.count("*").alias("family_size"),

@@ -57,8 +57,8 @@ def changed_keys(rows: DataFrame, days: int = 7) -> DataFrame:
 
 def schema_drift(listing: DataFrame) -> DataFrame:
     """Each column that a file added, dropped, readded or retyped against its folder's previous."""
-    columns = F.filter("footer", lambda entry: entry["name"] != OP).alias("columns")
-    files = data_files(listing.where(is_readable())).select("file_id", "folder", *FILE_ORDER, columns)
+    columns = F.filter("footer", lambda entry: entry["name"] != OP)
+    files = data_files(listing.where(is_readable())).withColumn("columns", columns)
     place, old, new = F.struct(*FILE_ORDER), F.col("old"), F.col("new")
 
     # Whole entries are compared, so that a column of unknown type differs from no column.

@@ -134,11 +134,12 @@ def duration_model(
     listing: DataFrame, history: DataFrame, budget: timedelta = SYNC_BUDGET
 ) -> DataFrame:
     """Per table, the least-squares line from file size to load time, and what fits the budget."""
+    size = F.col("size_bytes") / MEGABYTE
     duration = elapsed(F.col("started_at"), F.col("finished_at")) / (SECOND // MICROSECOND)
     samples = materialize(
         distinct_loads(history.where(was_loaded()))
         .join(listing, "file_id")
-        .select("table_name", (F.col("size_bytes") / MEGABYTE).alias("mb"), duration.alias("seconds"))
+        .select("table_name", size.alias("mb"), duration.alias("seconds"))
     )
     can_fit = (F.count("*") >= _MIN_SAMPLES) & (F.min("mb") < F.max("mb"))
     lines = samples.groupBy("table_name").agg(

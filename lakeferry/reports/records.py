@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions import json
-from lakeferry.functions.columns import is_true
+from lakeferry.functions.columns import is_true, let
 from lakeferry.operators.calls import distinct_responses, succeeded
 from lakeferry.operators.documents import FETCH_ORDER, RECORD, current_records, documents, text_at
 from lakeferry.operators.ordered import with_previous
@@ -44,7 +44,8 @@ def field_changes(responses: DataFrame) -> DataFrame:
             F.when((old == new) | (name == _MODIFIED), None)
             .when(old.isNull(), "added")
             .when(new.isNull(), "removed")
-            .when(json.comparable(old) != json.comparable(new), "changed")
+            # Two different strings need no closer look.
+            .when(old.startswith('"') | (json.comparable(old) != json.comparable(new)), "changed")
         )
 
     before, after = F.col("previous.fields"), F.col("fields")
@@ -65,40 +66,43 @@ def field_changes(responses: DataFrame) -> DataFrame:
 
 def _field_texts(responses: DataFrame) -> DataFrame:
     """Each document once, with `fields`: the JSON text of its non-null values by lower-case key."""
-    body = F.col("body")
-    values = F.from_json(F.when(json.is_object(body), json.fold_keys(body)), "map<string,variant>")
-    # Variants print with sorted keys and no spacing, so most equal values have equal text.
-    texts = F.transform_values(values, lambda _, value: F.to_json(value))
+    texts = F.map_from_arrays("doc.names", F.transform("doc.items", lambda item: F.to_json(item)))
     fields = F.map_filter(texts, lambda _, text: text != "null").alias("fields")
-    versions = distinct_responses(responses.where(succeeded())).select(*RECORD, *FETCH_ORDER, fields)
-    return materialize(versions).where(F.isnotnull("fields"))
+    versions = documents(distinct_responses(responses.where(succeeded())))
+    return materialize(versions.select(*RECORD, *FETCH_ORDER, fields))
 
 
 def flatten_references(responses: DataFrame, entity_columns: DataFrame) -> DataFrame:
     """One row per current record and declared link column: its id, name and target entity."""
 
     def flattened(name: Column, value: Column) -> Column:
-        ref_id = json.string_or_boolean(json.member(value, "id"))
-        first_link = F.get(json.elements(json.member(value, "links")), 0)
-        href = json.string(json.member(first_link, "href"))
-        entry = F.struct(
-            name.alias("column_name"),
-            ref_id.alias("ref_id"),
-            json.string(json.member(value, "refName")).alias("ref_name"),
-            F.try_element_at(F.split(href, "/"), F.lit(-2)).alias("target_entity"),
-        )
-        return F.when(ref_id.isNotNull(), entry)
+        return let(json.nested_document(value), lambda link: _described_link(name, link))
 
     found = F.array_compact(F.zip_with("doc.names", "doc.items", flattened))
     declared = entity_columns.where(F.col("data_type").contains("refName"))
     return (
         current_records(responses, found=found)
         .select(*RECORD, F.inline("found"))
+        .where(F.isnotnull("ref_id"))
         .join(declared, ["entity", "column_name"], "left_semi")
         .select(*RECORD, "column_name", "ref_id", "ref_name", "target_entity")
     )
 
 
+def _described_link(name: Column, link: Column) -> Column:
+    """What the nested document in the column `name` points to; null if it has no id."""
+    ref_id = json.field(link, "id")
+    first_address = json.nested_document(F.get(json.elements(json.field(link, "links")), 0))
+    href = let(first_address, lambda address: json.string(json.field(address, "href")))
+    described = F.struct(
+        name.alias("column_name"),
+        json.string_or_boolean(ref_id).alias("ref_id"),
+        json.string(json.field(link, "refName")).alias("ref_name"),
+        F.try_element_at(F.split(href, "/"), F.lit(-2)).alias("target_entity"),
+    )
+    return F.when(ref_id.isNotNull(), described)
+
+
 def dangling_references(responses: DataFrame) -> DataFrame:
     """The records that current records link to although they were never delivered."""
     entity = F.col("entity")

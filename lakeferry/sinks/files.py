@@ -45,9 +45,6 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def is_folder(self, path: str) -> bool:
-        return self._fs.isDirectory(self._path(path))
-
     def qualified(self, path: str) -> str:
         """The path as Spark reports it: absolute and with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()

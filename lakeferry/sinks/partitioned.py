@@ -5,6 +5,7 @@ of what was written, and only the keys of the touched partitions have to be read
 a write that stopped halfway: the rerun adds just the rows that are missing.
 """
 
+import math
 import secrets
 from collections.abc import Callable, Sequence
 from posixpath import dirname
@@ -20,6 +21,9 @@ from lakeferry.sinks.scratch import unmarked_writer
 DAILY = ("year", "month", "day")
 HOURLY = (*DAILY, "hour")
 
+# The least work that is worth a task of its own, and with it another file.
+_PARTITIONS_PER_TASK = 4
+_ROWS_PER_TASK = 50_000
 # Hadoop's committer publishes whatever lies in the work folder with this number.
 _WORK_FOLDER = "mapreduce.job.application.attempt.id"
 
@@ -33,7 +37,7 @@ def with_date_parts(rows: DataFrame, timestamp: str, parts: Sequence[str] = DAIL
 
 
 class PartitionedOutput:
-    """Snappy Parquet in `name=value` folders, one level for each of `parts`. One writer at a time."""
+    """Snappy Parquet in `name=value` folders, a level for each of `parts`. One writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str, parts: Sequence[str], keys: Sequence[str]):
         self.spark = spark
@@ -49,23 +53,23 @@ class PartitionedOutput:
 
         `rows` is scanned more than once. Costly work belongs in `convert`, which runs last.
         """
-        if folders := self._stored_partitions_of(rows):
+        touched = {row[:-1]: row[-1] for row in rows.groupBy(*self.parts).count().collect()}
+        if not touched:
+            return
+        if self._files.exists(self.path):
+            folders = self._existing([self._folder(values) for values in touched])
             stored_keys = self.spark.read.schema(rows.select(*self.keys).schema).parquet(*folders)
             rows = rows.join(stored_keys, self.keys, "left_anti")
         # Ranges give a small partition one file, and spread a large one over many tasks.
-        rows = rows.repartitionByRange(task_count(self.spark), *self.parts, *self.keys)
+        work = max(len(touched) / _PARTITIONS_PER_TASK, sum(touched.values()) / _ROWS_PER_TASK)
+        tasks = min(math.ceil(work), task_count(self.spark))
+        rows = rows.repartitionByRange(tasks, *self.parts, *self.keys)
         self._write(convert(rows) if convert else rows)
 
     def read(self, schema: str) -> DataFrame:
         """The stored rows. Declaring the partition columns as text keeps their zero padding."""
         return self.spark.read.schema(schema).parquet(*self._existing([self.path]))
 
-    def _stored_partitions_of(self, rows: DataFrame) -> list[str]:
-        if not self._files.exists(self.path):
-            return []
-        touched = rows.select(*self.parts).distinct().collect()
-        return self._existing([self._folder(values) for values in touched])
-
     def _existing(self, folders: Sequence[str]) -> list[str]:
         return [unglobbed(folder) for folder in folders if self._files.exists(folder)]
 

@@ -13,7 +13,7 @@ from lakeferry.functions.columns import column, distinct_ignoring_case, quoted
 from lakeferry.functions.text import as_text
 from lakeferry.operators.raw import FILE_ID, LOADED_AT, ROW_NO
 from lakeferry.sinks.files import path_segment
-from lakeferry.sinks.table import Batch, Table
+from lakeferry.sinks.table import Batch, Table, Version
 
 # These columns are in a raw table's files but not in its definition.
 LINEAGE = (T.StructField(FILE_ID, T.LongType()), T.StructField(ROW_NO, T.IntegerType()))
@@ -57,9 +57,20 @@ class RawTable(Table):
         if len(schema) > len(base.schema):
             self._commit(base, schema=schema)
 
-    def load(self, source: TextSource, now: datetime, batch: Batch | None = None) -> None:
-        """Append rows by column name. Values for which the table has no column are left out."""
-        self.append(_raw_rows(source, self._existing_version().schema, now), batch)
+    def load(
+        self,
+        source: TextSource,
+        now: datetime,
+        batch: Batch | None = None,
+        create_with: Sequence[str] | None = None,
+    ) -> None:
+        """Append rows by column name. Values for which the table has no column are left out.
+
+        A missing table is created with the columns `create_with`, but only if the load succeeds.
+        """
+        is_new = create_with and not self.exists()
+        schema = raw_schema(create_with) if is_new else self._existing().schema
+        self.append(_raw_rows(source, schema, now), batch, schema)
 
     def reload(
         self, source: TextSource, names: Iterable[str], now: datetime, expected_rows: int
@@ -68,15 +79,18 @@ class RawTable(Table):
         schema = raw_schema(names)
         self.replace(_raw_rows(source, schema, now), expected_rows, schema)
 
-    def read_with_lineage(self) -> DataFrame:
+    def read_with_lineage(self, version: Version | None = None) -> DataFrame:
         """The rows with `_file_id` and `_row_no`, which are null where no file is known."""
-        version = self._existing_version()
-        return self._scan(T.StructType([*version.schema, *LINEAGE]), version.parts)
+        version = self._existing(version)
+        return self._scan(self._file_schema(version), version.parts)
 
     def rejects(self, name: str) -> Table:
         """The rows, as they were, whose value didn't convert when a column was retyped."""
         return Table(self.spark, f"{self.path}/rejects/{path_segment(name)}")
 
+    def _file_schema(self, version: Version) -> T.StructType:
+        return T.StructType([*version.schema, *LINEAGE])
+
 
 def raw_schema(names: Iterable[str], base: T.StructType | None = None) -> T.StructType:
     """A raw table's schema once it has all `names`. A new table starts with the load time."""

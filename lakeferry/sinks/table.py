@@ -2,12 +2,13 @@
 
 Rows are first written to a new folder under `data/`. They count once the next numbered pointer
 file under `versions/` names that folder. So a stop at any point leaves the previous contents
-readable, also on object stores. Appends may interleave; a replacement needs the table to itself.
+readable, and no folder has to be renamed, which object stores can't do in one step.
 """
 
 import dataclasses
 import json
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from threading import Lock
 from typing import NamedTuple
 
@@ -17,11 +18,18 @@ from pyspark.sql.types import StructType
 from lakeferry.sinks.files import file_system, unglobbed, unique_name
 from lakeferry.sinks.scratch import unmarked_writer
 
+# How many data folders a table may have before `merge_small_parts` rewrites some.
+MAX_PARTS = 16
+
 
 class VerificationFailed(RuntimeError):
     """Staged files don't hold the rows they should; nothing was replaced."""
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another job changed the table after this one had read it; nothing was replaced."""
+
+
 class Batch(NamedTuple):
     """One write of a writer whose positions only rise. Writing it twice has no effect."""
 
@@ -45,8 +53,9 @@ class Version:
     parts: Sequence[str] = ()
     progress: Mapping[str, int] = dataclasses.field(default_factory=dict)
 
-    def has(self, batch: Batch) -> bool:
-        return batch.writer in self.progress and self.progress[batch.writer] >= batch.position
+    def has(self, batch: Batch | None) -> bool:
+        last_position = self.progress.get(batch.writer) if batch else None
+        return last_position is not None and last_position >= batch.position
 
 
 def verify_count(staged: DataFrame, expected_rows: int, target: str) -> None:
@@ -64,7 +73,7 @@ class Table:
         self.path = path
         self._files = file_system(spark, path)
         self._latest = Version()
-        self._appending = Lock()
+        self._committing = Lock()
 
     def version(self) -> Version:
         """The table as it is now."""
@@ -78,17 +87,17 @@ class Table:
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def read(self) -> DataFrame:
-        """The present rows. Later writes don't affect the result."""
-        version = self._existing_version()
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a `version`, or the present ones. Later writes don't affect the result."""
+        version = self._existing(version)
         return self._scan(version.schema, version.parts)
 
     def read_batch(self, batch: Batch) -> DataFrame:
-        """The rows that a batch appended."""
+        """The rows that the last batch appended."""
         return self._scan(self.version().schema, self.folders_of(batch))
 
     def folders_of(self, batch: Batch) -> list[str]:
-        """Where the rows that a batch appended lie."""
+        """Where the rows that the last batch appended lie."""
         parts = self.version().parts
         return [self._folder(part) for part in parts if part.startswith(f"{batch.name}-")]
 
@@ -97,48 +106,72 @@ class Table:
         schema = schema or self.spark.read.parquet(unglobbed(parquet_path)).schema
         self._commit(Version(), schema=schema, parts=[self._files.qualified(parquet_path)])
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, creating the table from their schema if it is missing."""
-        if batch and self.version().has(batch):
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, schema: StructType | None = None
+    ) -> None:
+        """Add rows, whatever others add meanwhile. A missing table is created in the same step."""
+        if self.version().has(batch):
             return
-        self._check_types(rows)
         part = self._stage(rows, batch.name if batch else "rows")
-        with self._appending:
-            base = self.version()
-            self._commit(
-                base,
-                schema=base.schema if base.number else rows.schema,
-                parts=[*base.parts, part],
-                progress={**base.progress, **dict([batch] if batch else [])},
-            )
+        progress = {batch.writer: batch.position} if batch else {}
+        while not (base := self.version()).has(batch):
+            _check_types(rows, base.schema, self.path)
+            with suppress(ConcurrentWrite):
+                self._commit(
+                    base,
+                    schema=base.schema or schema or rows.schema,
+                    parts=[*base.parts, part],
+                    progress={**base.progress, **progress},
+                )
+                return
 
     def replace(
-        self, rows: DataFrame, expected_rows: int | None = None, schema: StructType | None = None
-    ) -> None:
+        self,
+        rows: DataFrame,
+        expected_rows: int | None = None,
+        schema: StructType | None = None,
+        base: Version | None = None,
+    ) -> Version:
         """Stage new contents, check their row count if one is given, and only then switch.
 
-        Fails rather than lose rows that someone else appended meanwhile.
+        `base` is the version that the new contents were derived from. If the table has changed
+        since, this raises `ConcurrentWrite` rather than lose that change.
         """
-        base = self.version()
-        schema = schema or rows.schema
+        base, schema = base or self.version(), schema or rows.schema
         part = self._stage(rows, "full")
         if expected_rows is not None:
             verify_count(self._scan(schema, [part]), expected_rows, self.path)
-        self._commit(base, schema=schema, parts=[part])
+        return self._commit(base, schema=schema, parts=[part])
 
     def truncate(self) -> None:
         """Empty the table and keep its definition."""
         self.replace(self.read().limit(0), schema=self.version().schema)
 
-    def _existing_version(self) -> Version:
-        if not (version := self.version()).number:
+    def merge_small_parts(self, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Keep a table that takes many small batches quick to read, by rewriting them as one.
+
+        A part that is larger than all after it is left alone, so a row is rewritten only rarely.
+        """
+        base = self.version()
+        if len(base.parts) <= MAX_PARTS:
+            return
+        sizes = [self._files.size(self._folder(part)) for part in base.parts]
+        kept = 0
+        while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        rows = self._scan(self._file_schema(base), base.parts[kept:])
+        merged = self._stage(reduce(rows) if reduce else rows.hint("rebalance"), "merged")
+        # If another job got in first, the next call tries again.
+        with suppress(ConcurrentWrite):
+            self._commit(base, parts=[*base.parts[:kept], merged])
+
+    def _existing(self, version: Version | None = None) -> Version:
+        if not (version := version or self.version()).number:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return version
 
-    def _check_types(self, rows: DataFrame) -> None:
-        stored = {field.name: field.dataType.simpleString() for field in self.version().schema}
-        if clashes := [name for name, given in rows.dtypes if stored.get(name, given) != given]:
-            raise TypeError(f"{self.path} stores {', '.join(clashes)} with another type")
+    def _file_schema(self, version: Version) -> StructType:
+        return version.schema
 
     def _stage(self, rows: DataFrame, label: str) -> str:
         part = unique_name(label)
@@ -149,16 +182,21 @@ class Table:
         folders = [unglobbed(self._folder(part)) for part in parts]
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _commit(self, base: Version, **changes) -> None:
-        """Publish the version after `base`; a `FileExistsError` if another writer has done so."""
+    def _commit(self, base: Version, **changes) -> Version:
+        """Publish the version after `base`, unless another writer has done so."""
         version = dataclasses.replace(base, number=base.number + 1, **changes)
         stored = {
             "schema": version.schema.jsonValue(),
             "parts": version.parts,
             "progress": version.progress,
         }
-        self._files.create_text(self._pointer(version.number), json.dumps(stored))
-        self._latest = version
+        with self._committing:
+            try:
+                self._files.create_text(self._pointer(version.number), json.dumps(stored))
+            except FileExistsError as taken:
+                raise ConcurrentWrite(f"{self.path} was changed by another job") from taken
+            self._latest = version
+        return version
 
     def _folder(self, part: str) -> str:
         is_full_path = "/" in part
@@ -172,24 +210,16 @@ class MergedTable(Table):
     """A keyed table where a merge costs as much as its batch, not as much as the table.
 
     `combine` reduces rows to one per key and must give the same result when applied in stages, as
-    "latest wins" and sums do. Batches are stored side by side and combined when read. Once there
-    are more than `max_parts`, they are rewritten as one.
+    "latest wins" and sums do. Batches are stored side by side and combined when read.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        combine: Callable[[DataFrame], DataFrame],
-        max_parts: int = 16,
-    ):
+    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]):
         super().__init__(spark, path)
         self.combine = combine
-        self._max_parts = max_parts
 
-    def read(self) -> DataFrame:
-        version = self._existing_version()
-        rows = self._scan(version.schema, version.parts)
+    def read(self, version: Version | None = None) -> DataFrame:
+        version = self._existing(version)
+        rows = super().read(version)
         return self.combine(rows) if len(version.parts) > 1 else rows
 
     def lookup(self, keys: DataFrame) -> DataFrame:
@@ -197,16 +227,12 @@ class MergedTable(Table):
         return self.combine(super().read().join(keys.distinct(), keys.columns, "left_semi"))
 
     def merge(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Merge a batch of rows into the table."""
         self.append(self.combine(rows), batch)
-        if len(self.version().parts) > self._max_parts:
-            self._rewrite_small_parts()
+        self.merge_small_parts(self.combine)
 
-    def _rewrite_small_parts(self) -> None:
-        """Combine the newer parts into one. A part larger than all after it is left as it is."""
-        base = self.version()
-        sizes = [self._files.size(self._folder(part)) for part in base.parts]
-        kept = 0
-        while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
-            kept += 1
-        combined = self._stage(self.combine(self._scan(base.schema, base.parts[kept:])), "combined")
-        self._commit(base, parts=[*base.parts[:kept], combined])
+
+def _check_types(rows: DataFrame, schema: StructType, path: str) -> None:
+    stored = {field.name: field.dataType.simpleString() for field in schema}
+    if clashes := [name for name, given in rows.dtypes if stored.get(name, given) != given]:
+        raise TypeError(f"{path} stores {', '.join(clashes)} with another type")

@@ -19,7 +19,7 @@ from lakeferry.sources.lake import Lake, TableReader
 
 
 class ExportedLake(Lake):
-    """`listing` has the footers already, `rows` are lake rows. Rewritten folders go under `root`."""
+    """`listing` has the footers and `rows` are lake rows. Rewritten folders go under `root`."""
 
     def __init__(self, listing: DataFrame, rows: DataFrame, root: str):
         super().__init__(listing.sparkSession, root)
@@ -44,8 +44,8 @@ class ExportedLake(Lake):
 def route_rows(rows: DataFrame, files: DataFrame, by: str) -> Routed:
     """Store mixed lake rows by their file's column `by`, in one pass for all tables."""
     labelled = rows.join(files.select("file_id", by), "file_id")
-    # Rebalancing gives a small table one file and still splits a large one over many tasks.
-    return Routed(labelled.hint("rebalance", by), by)
+    # Ranges give a small table one file, and spread a large table or file over many tasks.
+    return Routed(labelled.repartitionByRange(by, "file_id", "row_no"), by)
 
 
 class _RoutedReader(TableReader):

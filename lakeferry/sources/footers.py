@@ -44,7 +44,10 @@ def _read_footer(connect, path: str) -> dict:
     with store.open_input_file(f"{base.rstrip('/')}/{inner}") as source:
         try:
             parquet = pyarrow.parquet.ParquetFile(source)
-        except pa.ArrowInvalid:
+        except (pa.ArrowInvalid, OSError) as error:
+            # Arrow reports a garbled footer as an I/O error that names its encoding.
+            if isinstance(error, OSError) and "thrift" not in str(error):
+                raise
             return {}
         footer = [{"name": c.name, "data_type": _type_name(c.type)} for c in parquet.schema_arrow]
         return {"footer": footer, "footer_rows": parquet.metadata.num_rows}

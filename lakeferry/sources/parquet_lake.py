@@ -14,6 +14,7 @@ from lakeferry.operators.frames import union_all, union_tables, union_widening
 from lakeferry.operators.raw import FILE_ID, OP, ROW_NO, op_name
 from lakeferry.plans.lake import data_files
 from lakeferry.schemas import SCHEMAS
+from lakeferry.session import task_count
 from lakeferry.sinks.files import unglobbed
 from lakeferry.sinks.scratch import materialize
 from lakeferry.sources import footers
@@ -44,7 +45,9 @@ class ParquetLake(Lake):
 
     def with_footers(self, entries: DataFrame) -> DataFrame:
         path = F.concat(F.lit(self.root), F.substr("file_path", F.lit(len("lake/"))))
-        return materialize(footers.with_footers(entries.withColumn("path", path)).drop("path"))
+        # Entries are small, so Spark would leave the opening of all their files to a few tasks.
+        spread = entries.repartition(task_count(self.spark)).withColumn("path", path)
+        return materialize(footers.with_footers(spread).drop("path"))
 
     def rows(self) -> DataFrame:
         reader = _FileReader(self, self.with_footers(data_files(self.listing())), "folder")
@@ -57,7 +60,8 @@ class ParquetLake(Lake):
     def _entries(self, objects: DataFrame) -> DataFrame:
         """As `content` is not selected, no file is opened."""
         file_path = F.concat(F.lit("lake"), F.substr("path", F.lit(len(self.root) + 1)))
-        return objects.select(
+        # The scan is split by the files' sizes, which would give a large lake a task per file.
+        return objects.coalesce(task_count(self.spark)).select(
             file_id(file_path).alias("file_id"),
             file_path.alias("file_path"),
             F.col("length").alias("size_bytes"),
@@ -124,7 +128,8 @@ class _FileReader(TableReader):
                 path = f"{self._lake.root}/{entry.folder}/{entry.file_name}"
                 paths[entry.folder, entry.layout].append(unglobbed(path))
             self._layout_scans[table] = [
-                (folder, self._lake.spark.read.parquet(*files)) for (folder, _), files in paths.items()
+                (folder, self._lake.spark.read.parquet(*files))
+                for (folder, _), files in paths.items()
             ]
         return self._layout_scans[table]
 
@@ -146,12 +151,14 @@ def _lineage(folder: str) -> list[Column]:
 
 def _as_lake_rows(folder: str, scan: DataFrame) -> DataFrame:
     """The `id` becomes text, as tables differ in the type of their key."""
-    cells = [F.struct(F.lit(name), _text(scan, name)) for name in own_names(scan.columns)]
-    cell_type = "struct<name:string,val:string>"
+    cells = [
+        F.struct(F.lit(name).alias("name"), _text(scan, name).alias("val"))
+        for name in own_names(scan.columns)
+    ]
     return scan.select(
         *_lineage(folder),
         _text(scan, op_name(scan.columns)).alias("op"),
         _text(scan, "updated").cast("timestamp_ntz").alias("updated"),
         _text(scan, "id").alias("id"),
-        F.array(*(cell.cast(cell_type) for cell in cells)).cast(f"array<{cell_type}>").alias("cells"),
+        F.array(*cells).cast("array<struct<name:string,val:string>>").alias("cells"),
     )

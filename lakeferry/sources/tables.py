@@ -1,6 +1,6 @@
 """A folder of tables, each a Parquet file or folder called NAME.parquet."""
 
-from posixpath import basename, dirname
+from posixpath import split
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,13 +16,12 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive beneath a folder, or one single file, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
+    reader = spark.readStream.schema(schema).options(maxFileAge=ANY_FILE_AGE)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    if file_system(spark, path).is_folder(path):
-        return reader.parquet(unglobbed(path), recursiveFileLookup=True)
-    # The source refuses the path of a file, but takes a pattern that matches only that file.
-    return reader.parquet(f"{unglobbed(dirname(path))}/{{{unglobbed(basename(path))}}}")
+    # The source refuses a file or a folder that doesn't exist yet, but takes a pattern for either.
+    parent, name = split(file_system(spark, path).qualified(path))
+    return reader.parquet(f"{unglobbed(parent)}/{{{unglobbed(name)}}}", recursiveFileLookup=True)
 
 
 class Tables:

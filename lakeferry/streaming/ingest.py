@@ -1,6 +1,7 @@
 """Streams from the lake into raw tables, which grow with the columns that arrive."""
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -10,14 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeferry.functions import names
 from lakeferry.functions.clock import utc_now
-from lakeferry.jobs.loading import finish_interrupted_load, load_queued
+from lakeferry.jobs.loading import finish_last_load, load_files
 from lakeferry.jobs.sync import widen_tables
 from lakeferry.operators.cells import SHARED_COLUMNS, names_by_table, text_columns
 from lakeferry.parallel import for_each_table
 from lakeferry.plans.lake import is_readable, sync_files
 from lakeferry.plans.loads import unloaded_files
 from lakeferry.plans.schema import raw_names
-from lakeferry.sinks.table import Batch
+from lakeferry.sinks.table import Batch, ConcurrentWrite
 from lakeferry.sinks.warehouse import RUNNING, Warehouse
 from lakeferry.sources.exported_lake import route_rows
 from lakeferry.sources.parquet_lake import ParquetLake
@@ -39,16 +40,22 @@ def watch_lake(
     is paused or stopped, are left for the next sync or refresh.
     """
 
-    def load(arrived: DataFrame, _batch: Batch) -> None:
-        finish_interrupted_load(lake, warehouse, clock())
+    def load(arrived: DataFrame) -> None:
+        last_load = finish_last_load(lake, warehouse, clock())
         wanted = _of_running_loaders(sync_files(arrived, deny_list), warehouse)
         files = lake.with_footers(unloaded_files(wanted, warehouse.read_history()))
         columns = names_by_table(files.where(is_readable()), "table_name", raw_names())
-        widen_tables(warehouse, columns).or_raise()
-        warehouse.queue.replace(files)
-        load_queued(lake, warehouse, clock())
+        failed = widen_tables(warehouse, columns).failed
+        sound = files.where(~F.col("table_name").isin(list(failed)))
+        load_files(lake, warehouse, sound, clock(), after=last_load)
 
-    return run_batches(lake.arrivals(), checkpoint, load, every)
+    def load_in_turn(arrived: DataFrame, _batch: Batch) -> None:
+        """If a sync gets in first, choose again from what it has left."""
+        while True:
+            with suppress(ConcurrentWrite):
+                return load(arrived)
+
+    return run_batches(lake.arrivals(), checkpoint, load_in_turn, every)
 
 
 def ingest_rows(
@@ -81,4 +88,5 @@ def ingest_rows(
 def _of_running_loaders(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The files whose table has no loader that is paused or stopped."""
     halted = warehouse.read_loaders().where(F.col("run_state") != RUNNING)
-    return files.join(halted, names.loader_name("table_name") == F.upper("loader_name"), "left_anti")
+    is_its_loader = names.loader_name("table_name") == F.upper("loader_name")
+    return files.join(halted, is_its_loader, "left_anti")

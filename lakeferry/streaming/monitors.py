@@ -176,7 +176,11 @@ class FileLoadMatch:
     def read(self) -> DataFrame:
         wait = elapsed(F.col("modified_at"), F.col("load.finished_at"), MILLISECOND)
         return self._matches.read().select(
-            "file_id", "folder", "load.load_id", wait.alias("wait_ms"), F.isnull("load").alias("overdue")
+            "file_id",
+            "folder",
+            "load.load_id",
+            wait.alias("wait_ms"),
+            F.isnull("load").alias("overdue"),
         )
 
     def _match(self, events: DataFrame, batch: Batch) -> None:
@@ -186,6 +190,7 @@ class FileLoadMatch:
         if self._matches.exists():
             files = files.union(self._matches.lookup(loads.select("file_id")).drop("load"))
         self._early_loads.append(loads.join(files, "file_id", "left_anti"), batch)
+        self._early_loads.merge_small_parts()
 
         arrived = F.col("modified_at")
         in_time = F.col("load.finished_at").between(arrived, arrived + self._deadline)

@@ -45,6 +45,7 @@ def replicate_table(
         cuts = [cut_values(keyed, [key, "change_id"], name).drop("kept") for name in large_columns]
         if cuts:
             cut_log.append(union_all(cuts), batch)
+            cut_log.merge_small_parts()
         return limit_large_values(rows, large_columns)
 
     def append(rows: DataFrame, batch: Batch) -> None:

@@ -8,6 +8,10 @@ from lakeferry.sinks.warehouse import Warehouse
 from lakeferry.sources.lake import Lake
 from tests.support import NOW, Rows, local_path, set_modified, write_parquet
 
+# Made up for the tests: Parquet files without a footer, and with eight bytes of nonsense as one.
+CUT_OFF = b"PAR1 cut off"
+GARBLED = b"PAR1" + b"\xff" * 8 + (8).to_bytes(4, "little") + b"PAR1"
+
 
 def land(lake: Lake, name: str, schema: str, rows: Rows, modified: datetime = NOW) -> None:
     """The file appears whole, as in an object store."""
@@ -17,11 +21,10 @@ def land(lake: Lake, name: str, schema: str, rows: Rows, modified: datetime = NO
     draft.rename(path)
 
 
-def land_damaged(lake: Lake, name: str) -> None:
+def land_damaged(lake: Lake, name: str, content: bytes = CUT_OFF) -> None:
     path = local_path(lake.root) / f"{name}.parquet"
     path.parent.mkdir(parents=True, exist_ok=True)
-    # Made up for the tests: the start of a Parquet file without its footer.
-    path.write_bytes(b"PAR1 cut off")
+    path.write_bytes(content)
     set_modified(path, NOW)
 
 

@@ -93,6 +93,7 @@ def test_folding_lowers_all_keys_and_no_value(spark):
         '{"Memo": "Say \\"Hi\\": {\\"Key\\": 1}", "Path": "C:\\\\", "Next": 1E3}',
         '{"List" \n: [{"A-B": ":Value"}, "Item:", ["É"]], "Größe": true, "": "Empty"}',
         '{"\\u0054otal": 1, "Quo\\"Te": "X", "[Odd]\\n": "Y"}',
+        '{"Ends\\\\": " :Starts Like A Key", "After": [":A", ":B"], ":Colon": "\\\\\\":C"}',
         '{"Long": "' + "Abc\\n" * 20_000 + '"}',
     ]
 
@@ -117,5 +118,6 @@ def test_folding_lowers_all_keys_and_no_value(spark):
 def test_a_value_of_the_wrong_kind_misfits_at_any_depth(spark, data_type, fitting, misfitting):
     values = fitting + misfitting
     bodies = [f'{{"a": {value}, "b": 1}}' for value in values]
-    verdicts = evaluate(spark, json.misfits(F.col("value"), f"a {data_type}, b int"), "string", bodies)
+    check = json.misfits(F.col("value"), f"a {data_type}, b int")
+    verdicts = evaluate(spark, check, "string", bodies)
     assert [value for value, misfits in zip(values, verdicts) if misfits] == misfitting

@@ -9,7 +9,8 @@ from lakeferry.parallel import TablesFailed, for_each_table
 from lakeferry.sinks.files import FileSystem, file_system
 from lakeferry.sinks.partitioned import PartitionedOutput
 from lakeferry.sinks.scratch import Routed, materialize, scratch_folder, temporary_scratch
-from lakeferry.sinks.table import Batch, MergedTable, Table, VerificationFailed
+from lakeferry.sinks.table import Batch, ConcurrentWrite, MergedTable, Table, VerificationFailed
+from tests.lake_files import land
 from tests.support import assert_rows, frame, local_path, stopped_at, write_parquet
 
 
@@ -58,10 +59,22 @@ class TestTable:
             Table(spark, table.path).append(numbers(spark, 3))
 
         monkeypatch.setattr("lakeferry.sinks.table.verify_count", append_meanwhile)
-        with pytest.raises(FileExistsError):
+        with pytest.raises(ConcurrentWrite):
             table.replace(numbers(spark, 9), expected_rows=1)
         assert values_of(table.read()) == [1, 2, 3]
 
+    @pytest.mark.parametrize(("rival", "rows"), [("writer", [1, 2, 3]), ("other", [1, 2, 3, 3])])
+    def test_racing_appends_count_once_per_batch(self, spark, table, monkeypatch, rival, rows):
+        commit = table._commit
+
+        def commit_after_the_rival(base, **changes):
+            Table(spark, table.path).append(numbers(spark, 3), Batch(rival, 0))
+            return commit(base, **changes)
+
+        monkeypatch.setattr(table, "_commit", commit_after_the_rival)
+        table.append(numbers(spark, 3), Batch("writer", 0))
+        assert values_of(table.read()) == rows
+
     def test_a_truncated_table_takes_new_rows(self, spark, table):
         table.truncate()
         table.truncate()
@@ -88,11 +101,12 @@ class TestTable:
             Table(spark, str(tmp_path / "missing")).read()
 
 
-def test_a_merged_table_keeps_its_totals_and_few_parts(spark, tmp_path):
+def test_a_merged_table_keeps_its_totals_and_few_parts(spark, tmp_path, monkeypatch):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    table = MergedTable(spark, str(tmp_path), add_up, max_parts=2)
+    monkeypatch.setattr("lakeferry.sinks.table.MAX_PARTS", 2)
+    table = MergedTable(spark, str(tmp_path), add_up)
     for position in (0, 1, 2, 2, 3, 4):
         rows = frame(spark, "key int, n bigint", [(None, 1), (position % 2, 10)])
         table.merge(rows, Batch("writer", position))
@@ -105,7 +119,7 @@ class TestLakeFolder:
     @pytest.fixture
     def folder(self, lake):
         for number in (1, 2):
-            write_parquet(local_path(lake.root) / "t" / f"old{number}.parquet", "n int", [(number,)])
+            land(lake, f"t/old{number}", "n int", [(number,)])
         return lake.folder("t")
 
     @pytest.mark.parametrize(

@@ -70,7 +70,9 @@ class Feed(Tables):
 
 
 @pytest.fixture
-def feed(spark, tmp_path):
+def feed(spark, tmp_path, monkeypatch):
+    """Small parts are merged at every chance, so that restarts meet merged tables too."""
+    monkeypatch.setattr("lakeferry.sinks.table.MAX_PARTS", 1)
     return Feed(spark, tmp_path)
 
 

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
@@ -14,7 +15,7 @@ from lakeferry.sinks.table import Table
 from lakeferry.sinks.warehouse import Warehouse
 from lakeferry.sources.parquet_lake import ParquetLake
 from lakeferry.streaming.ingest import watch_lake
-from tests.lake_files import land, land_damaged, names_of, rows_of
+from tests.lake_files import GARBLED, land, land_damaged, names_of, rows_of
 from tests.support import NOW, ago, assert_rows, frame, stopped_at
 
 SNAPSHOT = "id int, name string"
@@ -89,6 +90,8 @@ def test_a_lost_table_is_recreated_from_all_its_files(spark, tmp_path, lake, war
     without_table = Warehouse(spark, str(tmp_path / "other"))
     without_table.history.append(warehouse.read_history())
     without_table.set_loaders(["USERS_PIPE"])
+    with patch.object(RawTable, "_stage", side_effect=OSError("disk full")):
+        assert sync(lake, without_table) == {"USERS": ("failed", 0, "none", 0, 0)}
     assert sync(lake, without_table) == {"USERS": ("created", 3, "none", 1, 1)}
 
 
@@ -101,26 +104,23 @@ def test_failing_and_denied_tables_do_not_affect_the_others(lake, warehouse):
 
     report = sync_tables(lake, warehouse, NOW)
     assert (report.status_code, report.failed) == (500, ["BROKEN"])
-    expected = [("A B+C%20[1]", "created", 3, "created", 1, 1), ("BROKEN", "failed", 0, "none", 0, 0)]
-    assert_rows(report.tables, expected)
+    created = ("A B+C%20[1]", "created", 3, "created", 1, 1)
+    assert_rows(report.tables, [created, ("BROKEN", "failed", 0, "none", 0, 0)])
     assert warehouse.table_names() == ["A B+C%20[1]"]
     assert_rows(warehouse.scan("A B+C%20[1]", ["c`d", "a.b"]), [("x", "1")])
 
 
+@pytest.mark.parametrize("existing", ["", "AB"], ids=["new tables", "existing tables"])
 @pytest.mark.parametrize(
-    "stop",
-    [
-        (RawTable, "load", lambda table, *_: table.path.endswith("B")),
-        (Table, "append", lambda table, *_: table.path.endswith("load_history")),
-    ],
-    ids=["before a table", "before the history"],
+    "unwritten", [("/B", "/load_history"), ("/load_history",)], ids=["one loaded", "both loaded"]
 )
-def test_a_stopped_sync_is_finished_by_the_next(spark, lake, warehouse, stop):
+def test_a_stopped_sync_is_finished_by_the_next(spark, lake, warehouse, existing, unwritten):
+    for name in existing:
+        warehouse.table(name).widen(["Op", "id", "name"])
     for folder in "ab":
         land(lake, f"{folder}/1", SNAPSHOT, [(1, folder)])
-    with stopped_at(*stop):
+    with stopped_at(Table, "_commit", lambda table, *_: table.path.endswith(unwritten)):
         sync_tables(lake, warehouse, NOW)
-        loading.refresh(lake, warehouse, NOW).tables.or_raise()
 
     restarted = Warehouse(spark, warehouse.root)
     assert sync_tables(lake, restarted, NOW).status_code == 200
@@ -149,7 +149,7 @@ def test_a_refresh_takes_files_up_to_seven_days_old_once(lake, warehouse):
     land(lake, "users/historic", SNAPSHOT, [(1, "x")], ago(days=7, seconds=1))
     land(lake, "users/recent", SNAPSHOT, [(2, "x")], ago(days=7))
     land(lake, "users/empty", SNAPSHOT, [])
-    land_damaged(lake, "users/damaged")
+    land_damaged(lake, "users/damaged", GARBLED)
     land(lake, "unknown/1", SNAPSHOT, [(3, "x")])
 
     def refresh():
@@ -213,9 +213,27 @@ def test_the_stream_and_the_sync_share_one_history(tmp_path, lake, warehouse):
     land(lake, "users/3", "id string", [("late",)], ago(days=400))
     watch_lake(lake, warehouse, checkpoint)
 
-    expected = [(None, "1", "synced", None), (None, "2", "streamed", "40"), (None, "late", None, None)]
-    assert_rows(rows_of(warehouse, "USERS"), expected)
-    assert {name: step[-1] for name, step in sync(lake, warehouse).items()} == {"USERS": 0, "PAUSED": 1}
+    expected = [("1", "synced", None), ("2", "streamed", "40"), ("late", None, None)]
+    assert_rows(rows_of(warehouse, "USERS"), [(None, *row) for row in expected])
+    rows_loaded = {name: step[-1] for name, step in sync(lake, warehouse).items()}
+    assert rows_loaded == {"USERS": 0, "PAUSED": 1}
+
+
+def test_a_sync_that_overtakes_the_stream_causes_no_double_load(
+    spark, tmp_path, lake, warehouse, monkeypatch
+):
+    land(lake, "users/1", SNAPSHOT, [(1, "Ann")])
+    rivals = [Warehouse(spark, warehouse.root)]
+
+    def load_after_the_rival(*arguments, **options):
+        if rivals:
+            sync_tables(lake, rivals.pop(), NOW)
+        return loading.load_files(*arguments, **options)
+
+    monkeypatch.setattr("lakeferry.streaming.ingest.load_files", load_after_the_rival)
+    watch_lake(lake, warehouse, str(tmp_path / "checkpoint"))
+    assert not rivals
+    assert_rows(rows_of(warehouse, "USERS"), [(None, "1", "Ann")])
 
 
 def test_a_running_stream_picks_up_new_files(tmp_path, lake, warehouse):

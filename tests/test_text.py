@@ -9,7 +9,7 @@ from pyspark.sql.types import BinaryType, DataType, StringType
 
 from lakeferry.functions import clock, names, text
 from lakeferry.functions.columns import floor_div
-from tests.support import NOW, evaluate
+from tests.support import NOW, ago, evaluate
 
 # This reading doesn't exist on clocks in New York, which skip from 02:00 to 03:00 that night.
 SKIPPED_TIME = datetime(2024, 3, 10, 2, 30)
@@ -106,7 +106,8 @@ def test_cutting_never_splits_a_character(spark):
 
 def test_fingerprints_tell_null_from_empty_and_know_where_a_value_ends(spark):
     pairs = [(None, "a"), ("a", None), ("", "a"), ("a", ""), ("ab", "c"), ("a", "bc")]
-    prints = evaluate(spark, text.fingerprint("value.x", "value.y"), "struct<x:string,y:string>", pairs)
+    fingerprint = text.fingerprint("value.x", "value.y")
+    prints = evaluate(spark, fingerprint, "struct<x:string,y:string>", pairs)
     assert len(set(prints)) == len(pairs)
 
 
@@ -124,7 +125,7 @@ def test_elapsed_time_ignores_summer_time_and_is_floored(spark):
 
 @pytest.mark.usefixtures("zone_with_summer_time")
 def test_a_period_includes_its_start(spark):
-    starts = {SKIPPED_TIME: datetime(2024, 3, 10, 2), NOW: NOW, NOW - clock.SECOND: NOW - clock.HOUR}
+    starts = {SKIPPED_TIME: datetime(2024, 3, 10, 2), NOW: NOW, ago(seconds=1): ago(hours=1)}
     assert_maps(spark, lambda value: clock.period_start(value, clock.HOUR), "timestamp_ntz", starts)
 
 

@@ -1,7 +1,7 @@
 """Compaction, backfills, retyping and the manifest, on real Parquet files."""
 
 import random
-from datetime import UTC
+from datetime import UTC, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,6 +19,7 @@ from lakeferry.plans.schema import manifest_columns
 from lakeferry.sinks.files import FileSystem
 from lakeferry.sinks.raw_table import RawColumn
 from lakeferry.sinks.table import Table
+from lakeferry.sinks.warehouse import Warehouse
 from lakeferry.streaming.ingest import watch_lake
 from tests.lake_files import land, land_damaged, names_of
 from tests.support import NOW, ago, assert_rows, codecs, frame, local_path, stopped_at
@@ -75,6 +76,20 @@ class TestCompaction:
         assert lake.folder("t").file_names()[1:] == ["unloaded.parquet"]
         assert_rows(warehouse.scan("T", ["id"]), [("1",), ("2",), ("3",)])
 
+    def test_the_stream_can_keep_running_meanwhile(self, spark, tmp_path, lake, warehouse):
+        for number in (1, 2):
+            land(lake, f"t/{number}", "id int", [(number,)])
+        stream = watch_lake(lake, warehouse, f"{tmp_path}/checkpoint", timedelta(seconds=0.1))
+        try:
+            stream.processAllAvailable()
+            land(lake, "t/3", "id int", [(3,)])
+            compact_lake(lake, warehouse=Warehouse(spark, warehouse.root)).or_raise()
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+        assert_rows(lake.folder("t").read(), [(1,), (2,), (3,)])
+        assert_rows(warehouse.scan("T", ["id"]), [("1",), ("2",), ("3",)])
+
 
 class TestBackfill:
     def test_tables_are_replaced_unless_denied_or_failing(self, spark, lake, warehouse):
