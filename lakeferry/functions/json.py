@@ -4,6 +4,8 @@ Spark's own JSON functions ignore text after the first value, match keys by case
 a number. The functions here close those gaps. Single JSON values are passed around as variants.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,19 +34,25 @@ def document(body: Column) -> Column:
 
     These are two arrays and not a map, as keys that differ only in case would fail the job there.
     """
-    return let(members(body), _names_and_items)
 
+    def split(found: Column) -> Column:
+        names = F.transform(F.map_keys(found), F.lower).alias("names")
+        return F.when(F.isnotnull(found), F.struct(names, F.map_values(found).alias("items")))
 
-def nested_document(value: Column) -> Column:
-    """A JSON value like a `document`; null unless it is an object."""
-    return let(value.try_cast(_OBJECT), _names_and_items)
+    return let(members(body), split)
 
 
 def field(doc: Column, path: str) -> Column:
     """The value at a dotted path of a `document`, matching keys in any case."""
-    key, _, rest = path.lower().partition(".")
-    value = F.get(doc["items"], F.array_position(doc["names"], key).cast("int") - 1)
-    return let(nested_document(value), lambda inner: field(inner, rest)) if rest else value
+    key, *inner_keys = path.split(".")
+    value = F.get(doc["items"], F.array_position(doc["names"], key.lower()).cast("int") - 1)
+    return reduce(member, inner_keys, value)
+
+
+def member(value: Column, key: str) -> Column:
+    """The value under a key, in any case, of a JSON value; null unless that is an object."""
+    matching = F.map_filter(value.try_cast(_OBJECT), lambda name, _: F.lower(name) == key.lower())
+    return F.get(F.map_values(matching), 0)
 
 
 def elements(value: Column) -> Column:
@@ -146,11 +154,6 @@ def _parse_whole(body: Column, object_type: str) -> Column:
     )
 
 
-def _names_and_items(found: Column) -> Column:
-    names = F.transform(F.map_keys(found), F.lower).alias("names")
-    return F.when(F.isnotnull(found), F.struct(names, F.map_values(found).alias("items")))
-
-
 def _lower_key(written: Column) -> Column:
     """A key, without its quotes, in lower case. An escape can hide a capital, so it is parsed."""
     key = F.get(F.json_object_keys(F.format_string('{"%s":0}', written)), 0)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.operators import conversion
-from lakeferry.operators.calls import distinct_responses
 from lakeferry.parallel import Outcomes, for_each_table
 from lakeferry.sinks.files import path_segment
 from lakeferry.sinks.partitioned import DAILY, ErrorOutput, PartitionedOutput, with_date_parts
@@ -51,8 +50,7 @@ class EntityStore:
     def deliver(self, responses: DataFrame, entity: str | None = None) -> Outcomes:
         """Deliver the responses of all declared entities, or of one, and quarantine the rest."""
         schemas = self.schemas if entity is None else {entity: self.schemas[entity]}
-        declared = responses.where(F.col("entity").isin(list(schemas)))
-        classified = self._classify(distinct_responses(declared), schemas)
+        classified = self._classify(responses.where(F.col("entity").isin(list(schemas))), schemas)
         to_table = F.concat(F.lit(f"{OUTPUT}/"), "entity")
         target = F.when(F.isnull("error_type"), to_table).otherwise(ERRORS)
         targets = [ERRORS, *(f"{OUTPUT}/{name}" for name in schemas)]
@@ -66,7 +64,7 @@ class EntityStore:
         is_wanted = F.col("error_type") == error_type if error_type else F.isnotnull("error_type")
         failed = self._classify(responses, self.schemas).where(is_wanted)
         with temporary_scratch(self.spark):
-            self._write_errors(materialize(distinct_responses(failed)))
+            self._write_errors(materialize(failed))
 
     def repair(self) -> DataFrame:
         """Deliver the quarantined misfits to their day of arrival, with the faulty columns null.

@@ -21,18 +21,19 @@ SHARED_COLUMNS = (OP, "updated", "id")
 def text_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Lake rows as text columns with their lineage. `columns` maps source names to new names."""
     shared = {
-        op_name(columns): "op",
+        op_name(columns): F.col("op"),
         "updated": as_text(F.col("updated"), TimestampNTZType()),
         "id": F.col("id").cast("string"),
     }
-    values = [shared[name] if name in shared else _cell(name) for name in columns]
-    texts = _cells_by_name(rows).select(*values, "file_id", "row_no")
-    return texts.toDF(*columns.values(), FILE_ID, ROW_NO)
+    from_row = [name for name in columns if name in shared]
+    from_cells = [name for name in columns if name not in shared]
+    texts = rows.select("file_id", "row_no", *map(shared.get, from_row), *_cell_values(from_cells))
+    return texts.toDF(FILE_ID, ROW_NO, *(columns[name] for name in from_row + from_cells))
 
 
 def spread_cells(rows: DataFrame, shared: Sequence[str], names: Sequence[str]) -> DataFrame:
     """The columns `shared`, with their types, followed by one text column for each cell name."""
-    spread = _cells_by_name(rows).select(*map(str.lower, shared), *map(_cell, names))
+    spread = rows.select(*map(str.lower, shared), *_cell_values(names))
     return spread.toDF(*shared, *distinct_ignoring_case(names, taken=shared))
 
 
@@ -65,10 +66,14 @@ def filled_values(columns: Iterable[str]) -> Column:
     return F.size(F.array_compact(F.array(*map(quoted, columns))))
 
 
-def _cells_by_name(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("cells", F.map_from_entries("cells"))
+def _cell_values(names: Sequence[str]) -> list[Column]:
+    """What to select for one column per name: its cell's value, or null if the row has none.
 
+    One generator yields them all. A lookup per column would compile to a method that is too long
+    for the JVM to optimize once a table has a few dozen columns.
+    """
+
+    def look_up(cells: Column) -> Column:
+        return F.struct(*(F.try_element_at(cells, F.lit(name)) for name in names))
 
-def _cell(name: str) -> Column:
-    """The value of the cell with exactly that name; null if the row has none."""
-    return F.try_element_at("cells", F.lit(name))
+    return [F.inline(F.transform(F.array(F.map_from_entries("cells")), look_up))] if names else []

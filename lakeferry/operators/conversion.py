@@ -2,6 +2,7 @@
 
 Keys match ignoring case, absent columns are null and undeclared keys are dropped. A document
 *misfits* if a value, at any depth, has the wrong JSON kind for a column that is not a string.
+A string column takes any other value as JSON text, written anew: compact, with lower-case keys.
 """
 
 from collections import defaultdict

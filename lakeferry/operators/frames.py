@@ -1,5 +1,6 @@
 """Make, unite and describe DataFrames."""
 
+import json
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 
@@ -72,13 +73,14 @@ def union_widening(frames: Sequence[DataFrame]) -> DataFrame:
 
 def column_counts(rows: DataFrame) -> DataFrame:
     """One row per column, from one scan: its `ordinal`, `data_type`, `row_count`, `filled_rows`."""
-    names, types = map(list, zip(*rows.dtypes))
-    filled = F.array(*(F.count(quoted(name)) for name in names))
+    # As text, a wide table's columns reach the JVM in two calls instead of thousands.
+    filled = F.expr(f"array({', '.join(f'count({quoted(name)})' for name in rows.columns)})")
+    described = F.from_json(F.lit(json.dumps(rows.dtypes)), "array<array<string>>")[F.col("index")]
     counts = rows.agg(F.count("*").alias("row_count"), filled.alias("filled"))
     return counts.select("row_count", F.posexplode("filled").alias("index", "filled_rows")).select(
-        F.get(F.lit(names), "index").alias("column_name"),
+        described[0].alias("column_name"),
         (F.col("index") + 1).alias("ordinal"),
-        F.get(F.lit(types), "index").alias("data_type"),
+        described[1].alias("data_type"),
         "row_count",
         "filled_rows",
     )

@@ -37,5 +37,5 @@ classified AS (
 delivered AS (
     SELECT classified.*, texts
     FROM classified JOIN documents USING (response_id)
-    WHERE error_type IS NULL
+    WHERE error_type IS NULL AND classified.entity IN (SELECT entity FROM entity_columns)
 )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions import json
-from lakeferry.functions.columns import is_true, let
+from lakeferry.functions.columns import is_true
 from lakeferry.operators.calls import distinct_responses, succeeded
 from lakeferry.operators.documents import FETCH_ORDER, RECORD, current_records, documents, text_at
 from lakeferry.operators.ordered import with_previous
@@ -74,33 +74,23 @@ def _field_texts(responses: DataFrame) -> DataFrame:
 
 def flatten_references(responses: DataFrame, entity_columns: DataFrame) -> DataFrame:
     """One row per current record and declared link column: its id, name and target entity."""
-
-    def flattened(name: Column, value: Column) -> Column:
-        return let(json.nested_document(value), lambda link: _described_link(name, link))
-
-    found = F.array_compact(F.zip_with("doc.names", "doc.items", flattened))
+    link = F.col("link")
+    href = json.string(json.member(F.get(json.elements(json.member(link, "links")), 0), "href"))
+    with_id = F.filter(_members(), lambda member: json.member(member["items"], "id").isNotNull())
     declared = entity_columns.where(F.col("data_type").contains("refName"))
     return (
-        current_records(responses, found=found)
-        .select(*RECORD, F.inline("found"))
-        .where(F.isnotnull("ref_id"))
+        current_records(responses, links=with_id)
+        .select(*RECORD, F.inline("links").alias("column_name", "link"))
         .join(declared, ["entity", "column_name"], "left_semi")
-        .select(*RECORD, "column_name", "ref_id", "ref_name", "target_entity")
-    )
-
-
-def _described_link(name: Column, link: Column) -> Column:
-    """What the nested document in the column `name` points to; null if it has no id."""
-    ref_id = json.field(link, "id")
-    first_address = json.nested_document(F.get(json.elements(json.field(link, "links")), 0))
-    href = let(first_address, lambda address: json.string(json.field(address, "href")))
-    described = F.struct(
-        name.alias("column_name"),
-        json.string_or_boolean(ref_id).alias("ref_id"),
-        json.string(json.field(link, "refName")).alias("ref_name"),
-        F.try_element_at(F.split(href, "/"), F.lit(-2)).alias("target_entity"),
+        .select(
+            *RECORD,
+            "column_name",
+            json.string_or_boolean(json.member(link, "id")).alias("ref_id"),
+            json.string(json.member(link, "refName")).alias("ref_name"),
+            F.try_element_at(F.split(href, "/"), F.lit(-2)).alias("target_entity"),
+        )
+        .where(F.isnotnull("ref_id"))
     )
-    return F.when(ref_id.isNotNull(), described)
 
 
 def dangling_references(responses: DataFrame) -> DataFrame:
@@ -137,8 +127,11 @@ def dangling_references(responses: DataFrame) -> DataFrame:
 
 def undeclared_fields(responses: DataFrame, entity_columns: DataFrame) -> DataFrame:
     """The top-level keys that the service sends and delivery drops, with their kinds of value."""
+    members = F.inline(_members()).alias("column_name", "value")
     return (
-        _undeclared_values(responses, entity_columns)
+        documents(responses)
+        .select("response_id", "entity", "received_at", members)
+        .join(entity_columns, ["entity", "column_name"], "left_anti")
         .withColumn("value", json.kind(F.col("value")))
         # Copies of a response are dropped only now that just the undeclared fields are left.
         .distinct()
@@ -169,10 +162,6 @@ def proposed_columns(responses: DataFrame, entity_columns: DataFrame) -> DataFra
     )
 
 
-def _undeclared_values(responses: DataFrame, entity_columns: DataFrame) -> DataFrame:
-    members = F.inline(F.arrays_zip("doc.names", "doc.items")).alias("column_name", "value")
-    return (
-        documents(responses)
-        .select("response_id", "entity", "received_at", members)
-        .join(entity_columns, ["entity", "column_name"], "left_anti")
-    )
+def _members() -> Column:
+    """The top-level keys of `doc`, each with its value."""
+    return F.arrays_zip(F.col("doc.names").alias("names"), F.col("doc.items").alias("items"))

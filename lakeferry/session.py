@@ -12,6 +12,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM doesn't optimize longer methods, so wide projections are better compiled in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for every expression makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

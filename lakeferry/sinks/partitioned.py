@@ -49,7 +49,7 @@ class PartitionedOutput:
     def append_new(
         self, rows: DataFrame, convert: Callable[[DataFrame], DataFrame] | None = None
     ) -> None:
-        """Append the rows whose keys are not stored yet; `rows` must not repeat a key.
+        """Append one row for each key that is not stored yet.
 
         `rows` is scanned more than once. Costly work belongs in `convert`, which runs last.
         """
@@ -63,7 +63,9 @@ class PartitionedOutput:
         # Ranges give a small partition one file, and spread a large one over many tasks.
         work = max(len(touched) / _PARTITIONS_PER_TASK, sum(touched.values()) / _ROWS_PER_TASK)
         tasks = min(math.ceil(work), task_count(self.spark))
-        rows = rows.repartitionByRange(tasks, *self.parts, *self.keys)
+        # Copies meet in the same range, so dropping them needs no shuffle of its own.
+        place = [*self.parts, *self.keys]
+        rows = rows.repartitionByRange(tasks, *place).dropDuplicates(place)
         self._write(convert(rows) if convert else rows)
 
     def read(self, schema: str) -> DataFrame:

@@ -46,8 +46,8 @@ class ParquetLake(Lake):
     def with_footers(self, entries: DataFrame) -> DataFrame:
         path = F.concat(F.lit(self.root), F.substr("file_path", F.lit(len("lake/"))))
         # Entries are small, so Spark would leave the opening of all their files to a few tasks.
-        spread = entries.repartition(task_count(self.spark)).withColumn("path", path)
-        return materialize(footers.with_footers(spread).drop("path"))
+        spread = entries.repartition(self.spark.sparkContext.defaultParallelism)
+        return materialize(footers.with_footers(spread.withColumn("path", path)).drop("path"))
 
     def rows(self) -> DataFrame:
         reader = _FileReader(self, self.with_footers(data_files(self.listing())), "folder")

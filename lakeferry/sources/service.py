@@ -67,18 +67,21 @@ class RecordedService:
         return requests.join(self._pages.select(*keys, "body"), keys, "left")
 
     def fetch(self, requests: DataFrame, attempt: int) -> DataFrame:
-        answers = self._retries if attempt else self._answers
-        to_attempt = answers.where(F.col("attempt") == attempt)
-        return requests.join(to_attempt, self._keys, "left").withColumn("attempt", F.lit(attempt))
+        is_this_attempt = F.col("attempt") == attempt
+        if attempt:
+            answers = self._retry_answers.where(is_this_attempt)
+        else:
+            answers = _deciding(self._responses.where(is_this_attempt), self._keys)
+        return requests.join(answers, self._keys, "left").withColumn("attempt", F.lit(attempt))
 
     @cached_property
-    def _answers(self) -> DataFrame:
-        """Of several responses to one attempt, the first success, or else the last failure."""
-        response_id = F.col("response_id")
-        preference = [succeeded(), F.when(succeeded(), F.bitwise_not(response_id)), response_id]
-        return latest_per_key(self._responses, [*self._keys, "attempt"], preference)
-
-    @cached_property
-    def _retries(self) -> DataFrame:
+    def _retry_answers(self) -> DataFrame:
         """The few answers to retries, set apart so that each retry needn't scan all bodies."""
-        return materialize(self._answers.where(F.col("attempt") > 0))
+        retries = self._responses.where(F.col("attempt") > 0)
+        return materialize(_deciding(retries, [*self._keys, "attempt"]))
+
+
+def _deciding(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of several responses to one request, the first success, or else the last failure."""
+    preference = [succeeded(), F.when(succeeded(), F.bitwise_not("response_id")), "response_id"]
+    return latest_per_key(responses, keys, preference)
