@@ -13,6 +13,8 @@ from lakeferry.functions.columns import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _OBJECT = "map<string,variant>"
+# With its capital, this name can't be among lower-cased keys.
+_FAULT = "_Fault"
 # A string (with its value, if it is the key of a null), a bare word or number, or a bracket.
 _TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"(?::null)?|[^",:\[\]{}]+|[\[\]{}]'
 # The significant decimal digits that a double always holds.
@@ -116,8 +118,7 @@ def typed(text: Column, schema: str) -> Column:
 
 def misfits(text: Column, schema: str) -> Column:
     """Whether a value at any depth has the wrong kind for its type in a lower-case DDL `schema`."""
-    options = _STRICT | {"columnNameOfCorruptRecord": "_Misfit"}
-    return F.isnotnull(F.from_json(text, f"{schema}, _Misfit string", options)["_Misfit"])
+    return F.isnotnull(_checked(text, schema)[_FAULT])
 
 
 def comparable(text: Column) -> Column:
@@ -141,17 +142,29 @@ def comparable(text: Column) -> Column:
 
 
 def _parse_whole(body: Column, object_type: str) -> Column:
-    """Parse a body only if nothing follows its first value.
+    """Parse a body only if it has no error and nothing follows its first value.
 
-    The body is put in an array before a marker made from its own hash. That marker is the array's
-    second element only if the body was exactly one value.
+    The body is put in an array between two markers made from its own hash. They are the first and
+    third element only if the body was exactly one value. The array is in turn a field, because
+    Spark reads on after some errors and reports them only beside the fields of a struct.
     """
-    marker = F.xxhash64(body).cast("string")
-    guarded = F.concat(F.lit("["), body, F.lit(',{"end":"'), marker, F.lit('"}]'))
-    return let(
-        F.from_json(guarded, f"array<{object_type}>", _STRICT),
-        lambda pair: F.when(F.get(pair, 1)["end"].cast("string") == marker, F.get(pair, 0)),
-    )
+    digest = F.xxhash64(body).cast("string")
+    marker = F.concat(F.lit('{"end":"'), digest, F.lit('"}'))
+    enclosed = F.concat(marker, F.lit(","), body, F.lit(","), marker)
+    guarded = F.concat(F.lit('{"items":['), enclosed, F.lit("]}"))
+
+    def between_markers(parsed: Column) -> Column:
+        first, value, last = (F.get(parsed["items"], index) for index in range(3))
+        opens, closes = (found["end"].cast("string") == digest for found in (first, last))
+        return F.when(F.isnull(parsed[_FAULT]) & opens & closes, value)
+
+    return let(_checked(guarded, f"items array<{object_type}>"), between_markers)
+
+
+def _checked(text: Column, schema: str) -> Column:
+    """JSON text as a struct with one more field, which is null unless reading it met an error."""
+    options = _STRICT | {"columnNameOfCorruptRecord": _FAULT}
+    return F.from_json(text, f"{schema}, {_FAULT} string", options)
 
 
 def _lower_key(written: Column) -> Column:

@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 
 
 class LoadCounts(NamedTuple):
+    """A table's number of rows before and after its backfill."""
+
     rows_before: int
     rows_after: int
 

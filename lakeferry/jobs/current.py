@@ -33,6 +33,7 @@ class Replica(MergedTable):
         self.append(change_log(snapshot, empty_frame(self.spark, changes.schema)), SEED)
 
     def live_rows(self) -> DataFrame:
+        """The rows that the source holds, without the markers of deleted ones."""
         return self.read().where(is_live())
 
     def merge_and_account(self, changes: DataFrame, amount: str) -> DataFrame:

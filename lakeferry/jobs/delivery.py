@@ -82,10 +82,12 @@ class EntityStore:
         return repaired.select(RESPONSE_ID, "entity", "record_id", F.inline("faults"))
 
     def read(self, entity: str) -> DataFrame:
+        """An entity's declared columns, its `response_id` and the zero-padded partitions."""
         columns = {**self.schemas[entity], RESPONSE_ID: "bigint"}
         return self._table(entity).read(self._with_parts(columns))
 
     def read_errors(self) -> DataFrame:
+        """The responses that couldn't be delivered, each with its `error_type` and `folder`."""
         return self._errors.read(self._with_parts(_ERROR_COLUMNS))
 
     def _classify(self, responses: DataFrame, schemas: conversion.Schemas) -> DataFrame:

@@ -25,6 +25,11 @@ def op_name(names: Iterable[str]) -> str | None:
     return next((name for name in names if name.lower() == OP.lower()), None)
 
 
+def op_first(names: Sequence[str]) -> list[str]:
+    """The distinct `names` with the op column first, which is added if there is none."""
+    return list(dict.fromkeys([op_name(names) or OP, *names]))
+
+
 def stringify(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every column but `keep` as text, so that no change of type at the source breaks a load."""
     fields = [field for field in rows.schema if field.name not in keep]

@@ -61,7 +61,7 @@ def unregistered_tables(files: DataFrame, loaders: DataFrame, catalog: DataFrame
 def sync_plan(newest: DataFrame, catalog: DataFrame, loaders: DataFrame) -> DataFrame:
     """For each table's `newest` file: the `action`, the `new_columns`, and the `loader_action`.
 
-    A new table takes that file's columns in order. An existing one gains those it lacks in sorted
+    A new table needs all of that file's columns. An existing one gains those it lacks in sorted
     order; as names are compared and not counted, a rename is noticed too.
     """
     is_new, needed = F.isnull("column_names"), raw_names()

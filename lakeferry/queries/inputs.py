@@ -40,12 +40,14 @@ class Inputs(Tables):
         return scratch_folder(self.spark, "query")
 
     def table(self, name: str) -> Table:
+        """A new table for the query to write."""
         return Table(self.spark, f"{self.scratch}/{name}")
 
     def data_files(self) -> DataFrame:
         return data_files(self.read("lake_files"))
 
     def lake(self) -> ExportedLake:
+        """The lake that `lake_files` and `lake_rows` describe."""
         return ExportedLake(self.read("lake_files"), self.read("lake_rows"), f"{self.scratch}/lake")
 
     def new_lake(self) -> ParquetLake:
@@ -68,6 +70,7 @@ class Inputs(Tables):
         return warehouse
 
     def raw_workorders(self) -> RawTable:
+        """A raw table that starts as `workorder_raw`. Changing it leaves that input alone."""
         return self.warehouse("workorder_raw").table(WORKORDERS)
 
     def workorder_log(self) -> DataFrame:
@@ -89,5 +92,6 @@ class Inputs(Tables):
         return RecordedService(*recorded, SERVICE_URL, match_on)
 
     def entity_store(self, date_parts: Sequence[str] = DAILY) -> EntityStore:
+        """An empty store for the entities that `entity_columns` declares."""
         schemas = entity_schemas(self.read("entity_columns"))
         return EntityStore(self.spark, self.scratch, schemas, date_parts)

@@ -7,7 +7,7 @@ a write that stopped halfway: the rerun adds just the rows that are missing.
 
 import math
 import secrets
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,9 +57,7 @@ class PartitionedOutput:
         if not touched:
             return
         if self._files.exists(self.path):
-            folders = self._existing([self._folder(values) for values in touched])
-            stored_keys = self.spark.read.schema(rows.select(*self.keys).schema).parquet(*folders)
-            rows = rows.join(stored_keys, self.keys, "left_anti")
+            rows = rows.join(self._stored_keys(rows, touched), self.keys, "left_anti")
         # Ranges give a small partition one file, and spread a large one over many tasks.
         work = max(len(touched) / _PARTITIONS_PER_TASK, sum(touched.values()) / _ROWS_PER_TASK)
         tasks = min(math.ceil(work), task_count(self.spark))
@@ -72,6 +70,13 @@ class PartitionedOutput:
         """The stored rows. Declaring the partition columns as text keeps their zero padding."""
         return self.spark.read.schema(schema).parquet(*self._existing([self.path]))
 
+    def _stored_keys(self, rows: DataFrame, partitions: Iterable[Sequence]) -> DataFrame:
+        """The stored keys that `rows` might repeat. Files are sorted, so a range skips most."""
+        folders = self._existing([self._folder(values) for values in partitions])
+        stored = self.spark.read.schema(rows.select(*self.keys).schema).parquet(*folders)
+        key = F.col(self.keys[0])
+        return stored.where(key.between(*rows.agg(F.min(key), F.max(key)).first()))
+
     def _existing(self, folders: Sequence[str]) -> list[str]:
         return [unglobbed(folder) for folder in folders if self._files.exists(folder)]
 

@@ -1,6 +1,7 @@
 """Raw warehouse tables: the load time first, every source column as text, and columns only grow."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
 from datetime import datetime
 from typing import NamedTuple
 
@@ -11,9 +12,9 @@ from pyspark.sql import types as T
 from lakeferry.functions.clock import instant, since_epoch
 from lakeferry.functions.columns import column, distinct_ignoring_case, quoted
 from lakeferry.functions.text import as_text
-from lakeferry.operators.raw import FILE_ID, LOADED_AT, ROW_NO
+from lakeferry.operators.raw import FILE_ID, LOADED_AT, ROW_NO, op_first
 from lakeferry.sinks.files import path_segment
-from lakeferry.sinks.table import Batch, Table, Version
+from lakeferry.sinks.table import Batch, ConcurrentWrite, Table, Version
 
 # These columns are in a raw table's files but not in its definition.
 LINEAGE = (T.StructField(FILE_ID, T.LongType()), T.StructField(ROW_NO, T.IntegerType()))
@@ -39,6 +40,7 @@ class RawTable(Table):
     """An append-only history of a source table, whose rows remember their lake file."""
 
     def columns(self) -> list[RawColumn]:
+        """The table's definition; empty if it doesn't exist."""
         return _declarations(self.version().schema)
 
     def stored_names(self) -> dict[str, str]:
@@ -50,26 +52,36 @@ class RawTable(Table):
         if not (base := self.version()).number:
             self._commit(base, schema=_extended(base.schema, columns))
 
-    def widen(self, names: Iterable[str]) -> None:
+    def widen(self, names: Sequence[str]) -> None:
         """Add the missing `names` as text, rewriting no row. A missing table is created."""
-        base = self.version()
-        schema = raw_schema(names, base.schema)
-        if len(schema) > len(base.schema):
-            self._commit(base, schema=schema)
+        while True:
+            base = self.version()
+            schema = raw_schema(names, base.schema)
+            if len(schema) == len(base.schema):
+                return
+            with suppress(ConcurrentWrite):
+                self._commit(base, schema=schema)
 
     def load(
         self,
         source: TextSource,
         now: datetime,
         batch: Batch | None = None,
-        create_with: Sequence[str] | None = None,
+        names: Sequence[str] | None = None,
     ) -> None:
-        """Append rows by column name. Values for which the table has no column are left out.
+        """Append rows by column name.
 
-        A missing table is created with the columns `create_with`, but only if the load succeeds.
+        Given the source's column `names`, the table first gains those it lacks, in sorted order.
+        A missing table is created from them, but only if the load succeeds. Without `names`, the
+        table stays as it is, and values for which it has no column are left out.
         """
-        is_new = create_with and not self.exists()
-        schema = raw_schema(create_with) if is_new else self._existing().schema
+        if names is None:
+            schema = self._existing().schema
+        elif self.exists():
+            self.widen(op_first([*self.stored_names(), *sorted(names)]))
+            schema = self.version().schema
+        else:
+            schema = raw_schema(op_first(names))
         self.append(_raw_rows(source, schema, now), batch, schema)
 
     def reload(

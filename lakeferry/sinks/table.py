@@ -54,6 +54,7 @@ class Version:
     progress: Mapping[str, int] = dataclasses.field(default_factory=dict)
 
     def has(self, batch: Batch | None) -> bool:
+        """Whether this batch, or a later one of its writer, was written."""
         last_position = self.progress.get(batch.writer) if batch else None
         return last_position is not None and last_position >= batch.position
 

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeferry.plans.lake import data_files
 from lakeferry.sinks.files import file_system
 from lakeferry.sinks.folder import COMPACTION, UPKEEP, LakeFolder
 
@@ -64,7 +65,13 @@ class Lake(ABC):
     def reader(self, files: DataFrame, by: str) -> TableReader:
         """Read data files, with their footers, by their column `folder` or `table_name`."""
 
+    def read(self, folder: str) -> DataFrame:
+        """A folder's rows under one schema, even where its files disagree on a column's type."""
+        files = self.with_footers(data_files(self.listing(folder)))
+        return self.reader(files, "folder").source_rows(folder)
+
     def folder(self, name: str) -> LakeFolder:
+        """The folder of one source table, which need not exist yet."""
         if "/" in name or name in ("", ".", ".."):
             raise ValueError(f"{name!r} is no folder of the lake")
         return LakeFolder(self.spark, f"{self.root}/{name}")

@@ -11,7 +11,7 @@ from lakeferry.functions.columns import ColumnOrName, column
 from lakeferry.functions.text import as_text
 from lakeferry.operators.cells import own_names
 from lakeferry.operators.frames import union_all, union_tables, union_widening
-from lakeferry.operators.raw import FILE_ID, OP, ROW_NO, op_name
+from lakeferry.operators.raw import FILE_ID, ROW_NO, op_first, op_name
 from lakeferry.plans.lake import data_files
 from lakeferry.schemas import SCHEMAS
 from lakeferry.session import task_count
@@ -95,8 +95,7 @@ class _FileReader(TableReader):
         return list(self._entries)
 
     def column_names(self, table: str) -> list[str]:
-        names = dict.fromkeys(name for _, scan in self._scans(table) for name in scan.columns)
-        return list(dict.fromkeys([op_name(names) or OP, *names]))
+        return op_first([name for _, scan in self._scans(table) for name in scan.columns])
 
     def text_rows(self, table: str, columns: Mapping[str, str]) -> DataFrame:
         def project(folder: str, scan: DataFrame) -> DataFrame:

@@ -53,6 +53,7 @@ class RecordedService:
         self._responses = responses.select(*match_on, *ANSWER_COLUMNS)
 
     def all_runs(self) -> DataFrame:
+        """Every run whose probe was recorded."""
         return self._pages.where(is_probe()).select(*RUN_COLUMNS).distinct()
 
     def runs(self, entity: str, run_date: date, fullload: str | None) -> DataFrame:

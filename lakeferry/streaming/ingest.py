@@ -12,12 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeferry.functions import names
 from lakeferry.functions.clock import utc_now
 from lakeferry.jobs.loading import finish_last_load, load_files
-from lakeferry.jobs.sync import widen_tables
 from lakeferry.operators.cells import SHARED_COLUMNS, names_by_table, text_columns
 from lakeferry.parallel import for_each_table
-from lakeferry.plans.lake import is_readable, sync_files
+from lakeferry.plans.lake import sync_files
 from lakeferry.plans.loads import unloaded_files
-from lakeferry.plans.schema import raw_names
 from lakeferry.sinks.table import Batch, ConcurrentWrite
 from lakeferry.sinks.warehouse import RUNNING, Warehouse
 from lakeferry.sources.exported_lake import route_rows
@@ -44,10 +42,7 @@ def watch_lake(
         last_load = finish_last_load(lake, warehouse, clock())
         wanted = _of_running_loaders(sync_files(arrived, deny_list), warehouse)
         files = lake.with_footers(unloaded_files(wanted, warehouse.read_history()))
-        columns = names_by_table(files.where(is_readable()), "table_name", raw_names())
-        failed = widen_tables(warehouse, columns).failed
-        sound = files.where(~F.col("table_name").isin(list(failed)))
-        load_files(lake, warehouse, sound, clock(), after=last_load)
+        load_files(lake, warehouse, files, clock(), after=last_load)
 
     def load_in_turn(arrived: DataFrame, _batch: Batch) -> None:
         """If a sync gets in first, choose again from what it has left."""
@@ -76,9 +71,8 @@ def ingest_rows(
         cell_names = names_by_table(routed.all(), "table_name", "cells.name")
 
         def append(name: str) -> None:
-            table = warehouse.table(name)
-            table.widen([*SHARED_COLUMNS, *cell_names[name]])
-            table.load(partial(text_columns, routed.of(name)), now, batch)
+            source = partial(text_columns, routed.of(name))
+            warehouse.table(name).load(source, now, batch, [*SHARED_COLUMNS, *cell_names[name]])
 
         for_each_table(append, cell_names).or_raise()
 

@@ -105,6 +105,7 @@ class AccountTotals:
         return run_batches(changes, self._checkpoint, self._apply, every)
 
     def read(self) -> DataFrame:
+        """The totals so far. An account that has lost all its work orders disappears."""
         return self._totals.read().where(F.col("workorders") > 0)
 
     def _apply(self, changes: DataFrame, batch: Batch) -> None:

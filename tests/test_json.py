@@ -1,7 +1,8 @@
 """Strict JSON reading. The damaged bodies here are made up for the tests."""
 
+import random
 from decimal import Decimal
-from json import loads
+from json import dumps, loads
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ NO_OBJECTS = [
     '{"a": 1}{"b": 2}',
     '{"a": 1},{"end": "0"}',
     '{"a": 1}]',
+    '{"a": 1}]}',
+    '{"a": 1}], "items": [{}, {"b": 2}',
     '{"a": 1,}',
     "{'a': 1}",
     '{"a": NaN}',
@@ -40,17 +43,59 @@ def at(path: str):
     return json.field(json.document(F.col("value")), path)
 
 
-@pytest.mark.parametrize(
-    "accepts",
-    [json.is_object, lambda body: json.members(body).isNotNull()],
+def random_object(chance: random.Random, depth: int = 3) -> dict:
+    """An object whose strings are made of the characters that mean something in JSON."""
+
+    def text():
+        return "".join(chance.choices('aBÉ "\\:,{}[]\n', k=chance.randrange(5)))
+
+    def value(depth):
+        nested = [
+            lambda: random_object(chance, depth - 1),
+            lambda: [value(depth - 1) for _ in range(chance.randrange(3))],
+        ]
+        plain = [text, lambda: chance.choice([None, True, -12, 1e-7])]
+        return chance.choice(plain + nested if depth else plain)()
+
+    return {f"{text()}{number}{text()}": value(depth) for number in range(chance.randrange(4))}
+
+
+def with_lower_keys(pairs) -> dict:
+    return {key.lower(): value for key, value in pairs}
+
+
+@pytest.fixture(
+    params=[json.is_object, lambda body: json.members(body).isNotNull()],
     ids=["is_object", "members"],
 )
+def accepts(request):
+    return request.param
+
+
 def test_only_a_whole_body_counts_as_an_object(spark, accepts):
     bodies = OBJECTS + NO_OBJECTS
     verdicts = evaluate(spark, accepts(F.col("value")), "string", bodies)
     assert [body for body, verdict in zip(bodies, verdicts) if verdict] == OBJECTS
 
 
+def test_randomly_damaged_bodies_are_judged_as_by_the_standard_library(spark, accepts):
+    chance, bodies = random.Random(8), []
+    for _ in range(20_000):
+        body = dumps({chance.choice(["a", "end"]): random_object(chance), "z": 1})
+        place = chance.randrange(len(body))
+        inserted = chance.choice(["", *'x1 "\\:,{}[]\t'])
+        bodies.append(body[:place] + inserted + body[place + chance.randrange(3) :])
+
+    def is_object(body):
+        try:
+            return isinstance(loads(body), dict)
+        except ValueError:
+            return False
+
+    verdicts = evaluate(spark, accepts(F.col("value")), "string", bodies)
+    assert not [body for body, verdict in zip(bodies, verdicts) if verdict != is_object(body)]
+
+
 def test_keys_match_in_any_case_at_every_depth(spark):
     bodies = [
         '{"currency": {"refName": "Mixed Case"}}',
@@ -96,12 +141,11 @@ def test_folding_lowers_all_keys_and_no_value(spark):
         '{"Ends\\\\": " :Starts Like A Key", "After": [":A", ":B"], ":Colon": "\\\\\\":C"}',
         '{"Long": "' + "Abc\\n" * 20_000 + '"}',
     ]
-
-    def lowered(pairs):
-        return {key.lower(): value for key, value in pairs}
-
+    chance = random.Random(9)
+    texts += [dumps(random_object(chance), ensure_ascii=n % 2, indent=n % 3) for n in range(2000)]
     folded = evaluate(spark, json.fold_keys(F.col("value")), "string", texts)
-    assert list(map(loads, folded)) == [loads(text, object_pairs_hook=lowered) for text in texts]
+    for text, result in zip(texts, folded, strict=True):
+        assert loads(result) == loads(text, object_pairs_hook=with_lower_keys)
 
 
 @pytest.mark.parametrize(

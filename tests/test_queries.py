@@ -1,6 +1,7 @@
 """Every query that has a fixed result, against its DuckDB statement."""
 
 from inspect import getmembers, isfunction
+from pathlib import Path
 
 import pytest
 
@@ -29,15 +30,26 @@ QUERIES = {
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def documented_columns() -> dict[str, list[str]]:
+    lines = (Path(__file__).parents[1] / "docs/queries.md").read_text().splitlines()
+    rows = [line.strip("| ").split(" | ") for line in lines if line.startswith("| `")]
+    return {name.strip("`"): columns.split(", ") for name, _, columns in rows}
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_expected_sql(name)])
 def test_query_matches_its_sql(spark, tables, capsys, name):
     result = QUERIES[name](spark, tables)
     assert_matches_sql(result, tables, expected_sql(name))
+    assert result.columns == documented_columns()[name]
     result.explain()
     plan = capsys.readouterr().out
     assert not [operator for operator in UNSCALABLE if operator in plan]
 
 
+def test_every_query_is_documented():
+    assert documented_columns().keys() == QUERIES.keys()
+
+
 def test_queries_without_sql_are_those_with_tests_of_their_own():
     assert {name for name in QUERIES if not has_expected_sql(name)} == {
         "api_failure_model",

@@ -128,6 +128,14 @@ def test_a_stopped_sync_is_finished_by_the_next(spark, lake, warehouse, existing
         assert_rows(rows_of(restarted, folder.upper()), [(None, "1", folder)])
 
 
+def test_a_column_that_only_an_older_outstanding_file_has_is_kept(lake, warehouse):
+    warehouse.table("USERS").widen(["Op", "id"])
+    land(lake, "users/1", "id int, age int", [(1, 40)], ago(hours=2))
+    land(lake, "users/2", "id int", [(2,)], ago(hours=1))
+    sync(lake, warehouse)
+    assert_rows(rows_of(warehouse, "USERS"), [(None, "1", "40"), (None, "2", None)])
+
+
 def test_a_sync_opens_only_the_newest_and_the_outstanding_files(lake, warehouse, monkeypatch):
     for number in range(3):
         land(lake, f"users/{number}", SNAPSHOT, [(number, "x")], ago(hours=9 - number))
@@ -157,7 +165,7 @@ def test_a_refresh_takes_files_up_to_seven_days_old_once(lake, warehouse):
 
     assert_rows(refresh(), [("loaded", 1), ("loaded", 0), ("failed", 0)])
     assert_rows(refresh(), [("failed", 0)])
-    assert_rows(rows_of(warehouse, "USERS"), [("2",)])
+    assert_rows(warehouse.scan("USERS", ["Op", "id", "name"]), [(None, "2", "x")])
 
 
 def test_copying_keeps_the_order_and_load_time_type_of_each_table(lake, warehouse):

@@ -47,12 +47,13 @@ class TestCompaction:
         for part in "12":
             land(lake, f"images/{part}", "id int", [(1,)])
 
+        expected = [(1, "7", None), (1, "7", None), (2**40, "x", "U")]
+        assert_rows(lake.read("t"), expected)
         for _ in range(2):
             assert compact_lake(lake).or_raise() == {"t": 1}
         compacted, damaged = lake.folder("t").file_names()
         assert damaged == "damaged.parquet"
-        rows = lake.spark.read.parquet(f"{lake.root}/t/{compacted}")
-        assert_rows(rows, [(1, "7", None), (1, "7", None), (2**40, "x", "U")])
+        assert_rows(lake.spark.read.parquet(f"{lake.root}/t/{compacted}"), expected)
         assert lake.folder("images").file_names() == ["1.parquet", "2.parquet"]
 
     def test_a_rerun_finishes_a_stopped_swap(self, lake):
