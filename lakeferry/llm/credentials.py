@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lakeferry.functions.columns import ColumnOrName, floor_div
-from lakeferry.llm.steps import row_key, stored, text_function
+from lakeferry.llm.steps import keyed_texts, stored, text_function
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 REACH = 256
@@ -95,7 +95,7 @@ def find_credentials(
     table. Equal rows are reported once, different texts under one id are never linked with each
     other, and a null id is an id like any other. Further columns are ignored.
     """
-    found = docs.select(row_key().alias("key"), F.inline(_candidates("text", detectors)))
+    found = keyed_texts(docs).select("key", F.inline(_candidates("text", detectors)))
     candidates = stored(found)
     linked = _near_complement(candidates.where(~F.col("strong")), candidates, reach)
     findings = candidates.where("strong").unionByName(linked).distinct()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import ColumnOrName, computed_once
 from lakeferry.llm.ragged import GOLDEN, mix, struct_lists
-from lakeferry.llm.steps import row_key, stored, text_function, with_results
+from lakeferry.llm.steps import keyed_texts, stored, text_function, with_results
 from lakeferry.llm.words import letter_words
 from lakeferry.operators.skew import join_spread
 
@@ -116,7 +116,7 @@ def benchmark_overlaps(
     """
     items = benchmark.select("item_id", F.inline(seeds.of("text"))).drop("place").distinct()
     items = stored(items.toDF("item_id", "seed", "item_words", "item_context"))
-    hits = docs.select(row_key().alias("key"), F.inline(seeds.of("text", _seed_filter(items))))
+    hits = keyed_texts(docs).select("key", F.inline(seeds.of("text", _seed_filter(items))))
     matches = computed_once(seeds.matches("context", "item_context"))
     return (
         join_spread(stored(hits.drop("n_words")), items, ["seed"], "key")

@@ -39,6 +39,11 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id"), F.hash("text").alias("version"))
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each `key` and `text`. Beside a generator, the key would be hashed anew for each row."""
+    return docs.select(row_key().alias("key"), "text")
+
+
 def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Each row of `docs` as the struct `doc`, beside the `results` for its `key`, if any."""
     boxed = docs.select(F.struct("*").alias("doc"), row_key().alias("key"))
