@@ -4,7 +4,7 @@ Every input has one row per `node` and a `parent` that may be null, unknown or p
 The walks use pointer jumping: each pass joins a node to the node it has reached so far, which
 multiplies the distance covered. A chain of n links takes about log n passes of one row per node,
 and no pairs of ancestors and descendants are ever listed. Each pass is written to shared storage,
-so its joins are between inputs of known size, and adaptive execution splits a popular ancestor.
+and the rows that meet at a popular ancestor are spread over many tasks.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import is_true
 from lakeferry.operators.frames import union_all
+from lakeferry.operators.skew import KeySpread, join_spread
 from lakeferry.sinks.scratch import materialize
 
 _JUMPS_PER_PASS = 3
@@ -35,8 +36,9 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
         onward = union_all([walks, *settled]).select(
             F.col("node").alias("top"), F.struct(*after_jump).alias("_next")
         )
+        spread = KeySpread(walks, ["top"])
         for _ in range(_JUMPS_PER_PASS):
-            walks = walks.join(onward, "top", "left").withColumns(after_jump).drop("_next")
+            walks = spread.join(walks, onward, "node", "left").withColumns(after_jump).drop("_next")
         walks = materialize(walks)
         settled.append(walks.where(~is_open))
     return union_all(settled).select(
@@ -51,7 +53,7 @@ def _first_steps(nodes: DataFrame) -> DataFrame:
     """Each node's walk of one step, or of none where its parent is no node."""
     known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("_linked"))
     linked = is_true("_linked")
-    return nodes.join(known, "parent", "left").select(
+    return join_spread(nodes, known, ["parent"], "node", "left").select(
         *nodes.columns,
         F.when(linked, F.col("parent")).otherwise(F.col("node")).alias("top"),
         linked.cast("bigint").alias("depth"),
@@ -104,7 +106,8 @@ def _subtree_sums(forest: DataFrame, measures: Sequence[str]) -> DataFrame:
             return totals.drop("above")
         handed_up = rising.drop("node").withColumnRenamed("above", "node")
         links = rising.select("node", "above")
-        doubled = links.toDF("node", "via").join(links.toDF("via", "above"), "via").drop("via")
+        near, far = links.toDF("node", "via"), links.toDF("via", "above")
+        doubled = join_spread(near, far, ["via"], "node").drop("via")
         forest = union_all([totals.drop("above"), handed_up, doubled])
 
 
@@ -118,16 +121,21 @@ def nearest_covering(nodes: DataFrame, requests: DataFrame) -> DataFrame:
     at, above, hops = F.col("_at"), F.col("_above"), F.col("hops")
     is_covered = is_true(F.col("_best") >= F.col("need"))
     skips = above.isNotNull() & ~is_covered
+
+    def with_level(walks: DataFrame, height: int) -> DataFrame:
+        walks = materialize(walks.withColumn("_request", F.xxhash64(*requests.columns)))
+        return join_spread(walks, levels[height], ["_at"], "_request", "left")
+
     # Skip ever shorter stretches that cover nothing, to stop right below the first node that does.
     walks = requests.withColumns({"_at": F.col("start"), "hops": F.lit(1).cast("bigint")})
     for height in reversed(range(len(levels) - 1)):
-        walks = walks.join(levels[height], "_at", "left").select(
+        walks = with_level(walks, height).select(
             *requests.columns,
             F.when(skips, above).otherwise(at).alias("_at"),
             F.when(skips, hops + 2**height).otherwise(hops).alias("hops"),
         )
     is_found = is_covered & (above != F.col("start"))
-    return walks.join(levels[0], "_at", "left").select(
+    return with_level(walks, 0).select(
         *requests.columns,
         F.when(is_found, above).alias("found"),
         F.when(is_found, hops).alias("hops"),
@@ -146,7 +154,8 @@ def _capacity_levels(nodes: DataFrame) -> list[DataFrame]:
     while True:
         near = levels[-1].toDF("_at", "_via", "_near")
         far = levels[-1].toDF("_via", "_above", "_far")
-        doubled = materialize(near.join(far, "_via", "left").withColumn("_best", best))
+        doubled = join_spread(near, far, ["_via"], "_at", "left")
+        doubled = materialize(doubled.withColumn("_best", best))
         if doubled.where(~F.equal_null("_best", "_near")).isEmpty():
             return levels
         levels.append(doubled.select("_at", "_above", "_best"))

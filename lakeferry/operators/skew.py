@@ -31,11 +31,21 @@ def join_spread(
     The keys of `rows` are scanned twice beforehand. If `rows` is costly, pass a stored frame with
     about the same keys as `keys_like`.
     """
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    pieces = _piece_counts(rows if keys_like is None else keys_like, key_hash)
-    dealt = rows.withColumn("_piece", F.pmod(F.hash(spread_by), pieces))
-    copies = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(copies, [*keys, "_piece"], how).drop("_piece")
+    spread = KeySpread(rows if keys_like is None else keys_like, keys)
+    return spread.join(rows, table, spread_by, how)
+
+
+class KeySpread:
+    """The hot `keys` of some rows, found once for any number of joins."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+        self._keys, self._pieces = keys, _piece_counts(rows, key_hash)
+
+    def join(self, rows: DataFrame, table: DataFrame, spread_by: str, how: str) -> DataFrame:
+        dealt = rows.withColumn("_piece", F.pmod(F.hash(spread_by), self._pieces))
+        copies = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), self._pieces - 1)))
+        return dealt.join(copies, [*self._keys, "_piece"], how).drop("_piece")
 
 
 def _piece_counts(rows: DataFrame, key_hash: Column) -> Column:

@@ -7,6 +7,7 @@ from lakeferry.functions.columns import money_sum
 from lakeferry.operators.documents import current_records, number_at, text_at
 from lakeferry.operators.hierarchy import chain_ends, family_totals, nearest_covering
 from lakeferry.reports.finance import base_value
+from lakeferry.operators.skew import join_spread
 from lakeferry.sinks.scratch import materialize
 
 
@@ -79,8 +80,7 @@ def workorder_families(workorders: DataFrame) -> DataFrame:
         F.count("*").alias("family_size"),
         money_sum("amount").alias("family_amount"),
     )
-    # Joining two stored inputs lets adaptive execution split a very large family.
-    return members.join(materialize(families), "top").select(
+    return join_spread(members, families, ["top"], "node").select(
         F.col("node").alias("workorder_id"), "family_id", "family_size", "family_amount"
     )
 
