@@ -29,6 +29,10 @@ def add_job(jobs, job: Job, *locations: str) -> ArgumentParser:
     return parser
 
 
+def add_deny_list(parser: ArgumentParser) -> None:
+    parser.add_argument("--deny", nargs="*", default=[], help="lake folders to leave out")
+
+
 def add_interval(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--every",

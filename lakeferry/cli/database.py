@@ -1,28 +1,33 @@
 """Subcommands that bring a database to the lake, and the lake to the warehouse."""
 
 import json
-from argparse import ArgumentParser, Namespace
+from argparse import Namespace
 from pathlib import Path
+from time import sleep
 
 from pyspark.sql import SparkSession
 
-from lakeferry.cli.arguments import add_interval, add_job, print_outcomes, print_report
+from lakeferry.cli.arguments import (
+    add_deny_list,
+    add_interval,
+    add_job,
+    print_outcomes,
+    print_report,
+)
 from lakeferry.functions.clock import utc_now
 from lakeferry.jobs import loading
-from lakeferry.jobs.manifest import write_manifest
+from lakeferry.jobs.manifest import publish_tables, write_manifest
+from lakeferry.jobs.replication import Replication, Selection
 from lakeferry.jobs.snapshot import snapshot_tables
 from lakeferry.jobs.sync import sync_tables
 from lakeferry.plans.lake import data_files
 from lakeferry.plans.schema import manifest_columns
 from lakeferry.reports import loads
-from lakeferry.settings import SYNC_DENY_LIST
-from lakeferry.sinks.table import Table
+from lakeferry.settings import LARGE_VALUE_BYTES
 from lakeferry.sinks.warehouse import Warehouse
-from lakeferry.sources.database import JdbcDatabase
+from lakeferry.sources.database import JdbcDatabase, exported_schemas
 from lakeferry.sources.parquet_lake import ParquetLake
-from lakeferry.sources.tables import stream_parquet
 from lakeferry.streaming.ingest import watch_lake
-from lakeferry.streaming.replication import replicate_table
 
 
 def add_jobs(jobs) -> None:
@@ -32,47 +37,64 @@ def add_jobs(jobs) -> None:
     )
     parser.add_argument("--pattern", default="%", help="tables to copy; %% stands for any text")
 
-    parser = add_job(jobs, replicate, "lake", "checkpoint")
-    parser.add_argument("--folder", required=True, help="the table's folder in the lake")
-    parser.add_argument("--snapshot", required=True, metavar="PATH", help="its Parquet copy")
-    parser.add_argument("--changes", required=True, metavar="PATH", help="folder of change files")
-    parser.add_argument("--schema", required=True, metavar="DDL", help="their columns")
-    parser.add_argument("--key", required=True, help="the table's primary key")
-    parser.add_argument("--large", nargs="*", default=[], help="columns to cut at 32 KB")
-    parser.add_argument("--cut-log", required=True, metavar="PATH", help="log of the cut values")
+    parser = add_job(jobs, replicate, "lake", "warehouse", "checkpoint")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--source", type=Path, help="JSON file with the JDBC url, keys and options")
+    source.add_argument("--dump", metavar="PATH", help="root of SCHEMA/TABLE.parquet copies")
+    parser.add_argument("--changes", required=True, metavar="PATH", help="root of SCHEMA/TABLE/")
+    parser.add_argument("--schemas", default="%", help="schemas to take; %% stands for any text")
+    parser.add_argument("--tables", default="%", help="tables to take; %% stands for any text")
+    parser.add_argument("--keys", nargs="*", default=[], metavar="TABLE=KEY", help="default: id")
+    parser.add_argument("--commit-time", default="updated", help="the changes' time column")
+    parser.add_argument("--store-time-as", metavar="NAME", help="another name for it in the lake")
+    parser.add_argument("--consistent", action="store_true", help="settle copies at one instant")
+    parser.add_argument("--large", nargs="*", default=[], help="columns whose values are cut")
+    parser.add_argument("--large-bytes", type=int, default=LARGE_VALUE_BYTES, help="where to cut")
     add_interval(parser)
 
-    _add_deny_list(add_job(jobs, sync, "lake", "warehouse"))
+    add_deny_list(add_job(jobs, sync, "lake", "warehouse"))
 
     parser = add_job(jobs, watch, "lake", "warehouse", "checkpoint")
-    _add_deny_list(parser)
+    add_deny_list(parser)
     add_interval(parser)
 
     add_job(jobs, refresh, "lake", "warehouse")
     add_job(jobs, freshness, "warehouse")
     add_job(jobs, manifest, "lake").add_argument("--output", required=True, metavar="PATH")
 
+    parser = add_job(jobs, publish, "warehouse")
+    parser.add_argument("--database", required=True, help="the database that gets the names")
+    parser.add_argument("--output", required=True, metavar="PATH", help="the manifest to write")
+
 
 def snapshot(spark: SparkSession, options: Namespace) -> bool:
     """Copy the tables of a database to the lake, replacing what was there."""
-    source = JdbcDatabase(spark, **json.loads(options.source.read_text()))
-    lake = ParquetLake(spark, options.lake)
-    return print_outcomes(snapshot_tables(source, lake, utc_now(), options.pattern))
+    source, lake = _jdbc(spark, options), ParquetLake(spark, options.lake)
+    return print_outcomes(snapshot_tables(source, lake, pattern=options.pattern))
 
 
 def replicate(spark: SparkSession, options: Namespace) -> bool:
-    """Fill a lake folder with a table's snapshot, then with its changes as they arrive."""
-    replicate_table(
-        spark.read.parquet(options.snapshot),
-        stream_parquet(spark, options.changes, options.schema),
-        ParquetLake(spark, options.lake).folder(options.folder),
-        options.checkpoint,
-        options.key,
-        options.large,
-        Table(spark, options.cut_log),
-        options.every,
-    ).awaitTermination()
-    return True
+    """Bring the selected tables' snapshots and changes through the lake into raw tables."""
+    selection = Selection(
+        options.schemas,
+        options.tables,
+        keys=dict(pair.split("=", 1) for pair in options.keys),
+        commit_time=options.commit_time,
+        stored_commit_time=options.store_time_as,
+        consistent=options.consistent,
+        large_columns=options.large,
+        large_value_bytes=options.large_bytes,
+    )
+    roots = options.changes, options.lake, options.warehouse, options.checkpoint
+    while True:
+        if options.dump:
+            schemas = exported_schemas(spark, options.dump)
+        else:
+            schemas = _jdbc(spark, options).schemas()
+        succeeded = print_outcomes(Replication(spark, *roots, selection).run(schemas, utc_now()))
+        if options.every is None:
+            return succeeded
+        sleep(options.every.total_seconds())
 
 
 def sync(spark: SparkSession, options: Namespace) -> bool:
@@ -109,8 +131,14 @@ def manifest(spark: SparkSession, options: Namespace) -> bool:
     return True
 
 
-def _add_deny_list(parser: ArgumentParser) -> None:
-    parser.add_argument("--deny", nargs="*", default=SYNC_DENY_LIST, help="folders to leave out")
+def publish(spark: SparkSession, options: Namespace) -> bool:
+    """Name all raw tables in Spark's catalog, from now on, and write their manifest."""
+    publish_tables(Warehouse(spark, options.warehouse), options.database, options.output)
+    return True
+
+
+def _jdbc(spark: SparkSession, options: Namespace) -> JdbcDatabase:
+    return JdbcDatabase(spark, **json.loads(options.source.read_text()))
 
 
 def _lake_and_warehouse(spark: SparkSession, options: Namespace) -> tuple[ParquetLake, Warehouse]:

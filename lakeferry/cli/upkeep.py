@@ -1,15 +1,18 @@
 """Subcommands that compact the lake and repair raw tables."""
 
 from argparse import Namespace
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from lakeferry.cli.arguments import add_job, print_outcomes
+from lakeferry.cli.arguments import add_deny_list, add_job, print_outcomes, print_report
 from lakeferry.functions.clock import utc_now
 from lakeferry.jobs import rebuild
 from lakeferry.jobs.backfill import backfill_tables
 from lakeferry.jobs.compaction import compact_lake
 from lakeferry.operators.raw import LOADED_AT
+from lakeferry.reports.storage import replaced_files
 from lakeferry.settings import FILESIZE_MB
 from lakeferry.sinks.raw_table import RawTable
 from lakeferry.sinks.warehouse import Warehouse
@@ -20,11 +23,16 @@ def add_jobs(jobs) -> None:
     parser = add_job(jobs, compact, "lake")
     parser.add_argument("--folder", help="the one folder to compact (default: all)")
     parser.add_argument("--filesize-mb", type=int, default=FILESIZE_MB, help="target file size")
-    parser.add_argument(
-        "--warehouse", metavar="PATH", help="warehouse that must not load the new files again"
-    )
+    parser.add_argument("--warehouse", metavar="PATH", help="spare files that it has yet to load")
+    parser.add_argument("--all-files", action="store_true", help="rewrite files of any size")
+    add_deny_list(parser)
+
+    parser = add_job(jobs, replaced, "lake", "warehouse")
+    parser.add_argument("--retention-days", type=float, default=7, help="default: %(default)s")
+    parser.add_argument("--output", metavar="PATH", help="new folder for a list of the files")
 
     parser = add_job(jobs, backfill, "lake", "warehouse")
+    add_deny_list(parser)
     parser.add_argument("--table", help="the one table to rebuild (default: all)")
 
     parser = add_job(jobs, retype, "warehouse")
@@ -40,14 +48,27 @@ def compact(spark: SparkSession, options: Namespace) -> bool:
     """Rewrite lake folders of many small files into few large ones."""
     lake = ParquetLake(spark, options.lake)
     warehouse = Warehouse(spark, options.warehouse) if options.warehouse else None
-    outcomes = compact_lake(lake, options.filesize_mb, options.folder, warehouse=warehouse)
+    outcomes = compact_lake(
+        lake, options.filesize_mb, options.folder, options.deny, warehouse, options.all_files
+    )
     return print_outcomes(outcomes)
 
 
+def replaced(spark: SparkSession, options: Namespace) -> bool:
+    """Report the replaced files that are past their retention, and so are safe to remove."""
+    lake, warehouse = ParquetLake(spark, options.lake), Warehouse(spark, options.warehouse)
+    files = replaced_files(lake, warehouse, timedelta(days=options.retention_days), utc_now())
+    if options.output:
+        files.select("path").write.text(options.output)
+    totals = F.count("*").alias("files"), F.sum("size_bytes").alias("bytes")
+    print_report(files.groupBy("store", "table_name").agg(*totals))
+    return True
+
+
 def backfill(spark: SparkSession, options: Namespace) -> bool:
     """Replace raw tables with the full contents of their lake folders."""
     lake, warehouse = ParquetLake(spark, options.lake), Warehouse(spark, options.warehouse)
-    return print_outcomes(backfill_tables(lake, warehouse, utc_now(), options.table))
+    return print_outcomes(backfill_tables(lake, warehouse, utc_now(), options.table, options.deny))
 
 
 def retype(spark: SparkSession, options: Namespace) -> bool:

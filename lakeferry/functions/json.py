@@ -111,16 +111,6 @@ def as_string_literal(text: Column) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
-def typed(text: Column, schema: str) -> Column:
-    """JSON text as a struct with the DDL `schema`. Other values in string columns stay JSON."""
-    return F.from_json(text, schema, _STRICT)
-
-
-def misfits(text: Column, schema: str) -> Column:
-    """Whether a value at any depth has the wrong kind for its type in a lower-case DDL `schema`."""
-    return F.isnotnull(_checked(text, schema)[_FAULT])
-
-
 def comparable(text: Column) -> Column:
     """The tokens of valid JSON text, such that equal values have equal tokens.
 

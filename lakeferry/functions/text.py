@@ -61,6 +61,16 @@ def from_text(text: Column, data_type: T.DataType) -> Column:
     return _if_matching(text, pattern).try_cast(data_type)
 
 
+def retyped(value: Column, source: T.DataType, target: T.DataType) -> Column:
+    """A value in another type, or null if it doesn't convert without loss."""
+    match source, target:
+        case T.StringType(), T.TimestampNTZType():
+            return clock_reading(value)
+        case T.TimestampType(), T.TimestampNTZType():
+            return in_utc(value)
+    return from_text(as_text(value, source), target)
+
+
 def clock_reading(text: Column) -> Column:
     """An ISO date and time with optional fraction and zone. The zone is dropped, not applied."""
     pattern = rf"\A({_DATE}[ T]{_TIME}(\.\d{{1,6}})?)(Z|[+-]\d\d:\d\d)?\z"

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.jobs.loading import finish_last_load, history_entries
-from lakeferry.operators.raw import ensure_op, stamp_load_time, stringify
+from lakeferry.operators.raw import ensure_op, op_first, stamp_load_time, stringify
 from lakeferry.parallel import Outcomes, for_each_table
-from lakeferry.plans.lake import is_readable, table_names, upkeep_files
+from lakeferry.plans.lake import in_groups, is_readable, upkeep_files
 from lakeferry.plans.loads import unloaded_files
-from lakeferry.settings import UPKEEP_DENY_LIST
 from lakeferry.sinks.raw_table import RawTable, raw_schema
 from lakeferry.sinks.scratch import temporary_scratch
 from lakeferry.sinks.warehouse import Warehouse
@@ -43,10 +42,12 @@ def backfill_tables(
     warehouse: Warehouse,
     now: datetime,
     table_name: str | None = None,
-    deny_list: Sequence[str] = UPKEEP_DENY_LIST,
+    deny_list: Sequence[str] = (),
 ) -> Outcomes:
     """Rebuild all tables, or one, from their lake folders; the results are `LoadCounts`.
 
+    A table with a file whose rows can't be read fails, and keeps its contents.
+
     The files are recorded as loaded at the end, so that the next sync doesn't append them again.
     So no other job may load these tables until the backfill has run to its end.
     """
@@ -62,15 +63,18 @@ def backfill_tables(
 
 
 def _rebuild_tables(lake: Lake, warehouse: Warehouse, files: DataFrame, now: datetime) -> Outcomes:
-    reader = lake.reader(files, "table_name")
+    files, groups = in_groups(files)
+    reader = lake.reader(files, "group")
 
     def rebuild(name: str) -> LoadCounts:
-        table, source = warehouse.table(name), partial(reader.text_rows, name)
-        counts = LoadCounts(_size(table), reader.row_count(name))
-        table.reload(source, reader.column_names(name), now, counts.rows_after)
+        table = warehouse.table(name)
+        sources = [partial(reader.text_rows, group) for group in groups[name]]
+        columns = op_first([each for group in groups[name] for each in reader.column_names(group)])
+        counts = LoadCounts(_size(table), sum(map(reader.row_count, groups[name])))
+        table.reload(sources, columns, now, counts.rows_after)
         return _logged(table, counts)
 
-    outcomes = for_each_table(rebuild, table_names(files))
+    outcomes = for_each_table(rebuild, groups)
     taken = files.where(is_readable() & F.col("table_name").isin(list(outcomes.succeeded)))
     unrecorded = unloaded_files(taken, warehouse.read_history())
     warehouse.history.append(history_entries(unrecorded, now, F.col("footer_rows")))

@@ -1,48 +1,61 @@
 """Rewrite lake folders of many small files into few large ones, without changing a row."""
 
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial
 from posixpath import basename, dirname
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakeferry.functions.clock import utc_now
-from lakeferry.jobs.loading import finish_last_load, history_entries
+from lakeferry.functions.clock import instant, utc_now
+from lakeferry.functions.columns import floor_div
+from lakeferry.functions.text import EXACT_TIMESTAMPS
 from lakeferry.operators.frames import local_frame
+from lakeferry.operators.raw import FILE_ID, ROW_NO
 from lakeferry.parallel import Outcomes, for_each_table
-from lakeferry.plans.lake import compaction_targets, data_files, is_readable, upkeep_files
-from lakeferry.plans.loads import loaded_files
-from lakeferry.settings import FILESIZE_MB, UPKEEP_DENY_LIST
+from lakeferry.plans.lake import compaction_batches, is_readable, undersized, upkeep_files
+from lakeferry.plans.loads import unloaded_files
+from lakeferry.schemas import SCHEMAS
+from lakeferry.settings import FILESIZE_MB
 from lakeferry.sinks.files import file_system
-from lakeferry.sinks.folder import COMPACTION
-from lakeferry.sinks.scratch import temporary_scratch
+from lakeferry.sinks.folder import COMPACTION, LakeFolder, published_name
+from lakeferry.sinks.scratch import materialize, temporary_scratch
 from lakeferry.sinks.warehouse import Warehouse
-from lakeferry.sources.lake import Lake
-from lakeferry.sources.parquet_lake import ParquetLake, file_id
+from lakeferry.sources.lake import Lake, TableReader
+from lakeferry.sources.parquet_lake import ParquetLake
 
 
 def compact_lake(
     lake: Lake,
     filesize_mb: int = FILESIZE_MB,
     folder: str | None = None,
-    deny_list: Sequence[str] = UPKEEP_DENY_LIST,
+    deny_list: Sequence[str] = (),
     warehouse: Warehouse | None = None,
+    rewrite_all: bool = False,
 ) -> Outcomes:
-    """Compact the readable files of all folders, or of one; the results are the new file counts.
+    """Compact all folders, or one; the results are the numbers of files written, by folder.
 
-    Files that arrive meanwhile are left for the next run. If a `warehouse` loads from this lake,
-    pass it: only files that it has loaded are then compacted, and the new files enter its history
-    before they appear, so that no loader takes them for new data.
+    Only readable files below the target size are rewritten, and only where that saves files, so a
+    second run does nothing. `rewrite_all` takes every readable file, which also splits large ones.
+
+    The lake keeps listing the replaced files, so no loader takes their rows twice or misses them.
+    A load that is reading a file just as it is replaced fails and is repeated. To avoid even that,
+    pass the `warehouse`: files that it hasn't loaded yet are then left alone.
     """
     if filesize_mb < 1:
         raise ValueError("filesize_mb must be at least 1")
     lake.complete_compactions()
-    files = upkeep_files(lake.listing(folder), deny_list)
+    files = lake.with_storage(upkeep_files(lake.listing(folder), deny_list))
     if warehouse:
-        finish_last_load(lake, warehouse, utc_now())
-        files = loaded_files(files, warehouse.read_history())
+        waiting = unloaded_files(files.where(F.isnull("stored")), warehouse.read_history())
+        files = files.join(waiting.select("file_id"), "file_id", "left_anti")
+
     with temporary_scratch(lake.spark):
-        return _rewrite(lake, lake.with_footers(files).where(is_readable()), filesize_mb, warehouse)
+        chosen = lake.with_footers(files if rewrite_all else undersized(files, filesize_mb))
+        planned = compaction_batches(chosen.where(is_readable()), filesize_mb)
+        saves_files = F.col("files_now") > F.col("target.file_count")
+        return _rewrite(lake, materialize(planned.where(saves_files | rewrite_all)))
 
 
 def compact_folder(
@@ -51,34 +64,65 @@ def compact_folder(
     filesize_mb: int = FILESIZE_MB,
     warehouse: Warehouse | None = None,
 ) -> None:
-    """Compact the one lake folder at `path`, whether or not it is on the deny list."""
+    """Compact the one lake folder at `path`."""
     path = file_system(spark, path).qualified(path)
     lake = ParquetLake(spark, dirname(path))
-    compact_lake(lake, filesize_mb, basename(path), deny_list=(), warehouse=warehouse).or_raise()
+    compact_lake(lake, filesize_mb, basename(path), warehouse=warehouse).or_raise()
 
 
-def _rewrite(
-    lake: Lake, files: DataFrame, filesize_mb: int, warehouse: Warehouse | None
-) -> Outcomes:
-    plan = compaction_targets(files, filesize_mb)
-    file_counts = dict(plan.select("folder", "target_files").collect())
-    reader = lake.reader(files, "folder")
+def _rewrite(lake: Lake, files: DataFrame) -> Outcomes:
+    batches = defaultdict(list)
+    for folder, batch in sorted(files.select("folder", "batch").distinct().collect()):
+        batches[folder].append(batch)
+    reader = lake.reader(files, "batch")
 
     def compact(name: str) -> int:
-        lake.folder(name).publish(
-            reader.source_rows(name).repartition(file_counts[name]),
-            COMPACTION,
-            replacing=reader.stored_files(name),
-            expected_rows=reader.row_count(name),
-            announce=partial(_mark_as_loaded, warehouse, name) if warehouse else None,
-        )
-        return file_counts[name]
-
-    return for_each_table(compact, file_counts)
-
-
-def _mark_as_loaded(warehouse: Warehouse, folder: str, file_names: list[str]) -> None:
-    paths = [(f"lake/{folder}/{name}",) for name in file_names]
-    files = data_files(local_frame(warehouse.spark, paths, "file_path string"))
-    entries = history_entries(files.withColumn("file_id", file_id("file_path")), utc_now())
-    warehouse.history.append(entries.hint("rebalance"))
+        folder = lake.folder(name)
+        return sum(_rewrite_batch(folder, reader, files, batch) for batch in batches[name])
+
+    return for_each_table(compact, batches)
+
+
+def _rewrite_batch(folder: LakeFolder, reader: TableReader, files: DataFrame, batch: str) -> int:
+    """Swap one batch, whose bounded list of files is all that is collected or broadcast."""
+    files = files.where(F.col("batch") == batch)
+    entries = files.select("file_id", "file_name", "stored", "target").collect()
+
+    def describe(label: str) -> str:
+        stored = F.col("target").withField("label", F.lit(label))
+        stored = stored.withField("compacted_at", instant(utc_now())).alias("stored")
+        record = F.struct(*StructType.fromDDL(SCHEMAS["lake_files"]).names, stored)
+        lines = files.select(F.to_json(record, EXACT_TIMESTAMPS)).collect()
+        return "\n".join(line for (line,) in lines)
+
+    folder.publish(
+        _in_target_files(reader.source_rows(batch), entries),
+        COMPACTION,
+        replacing=[name for entry in entries for name in _stored_names(entry)],
+        expected_rows=reader.row_count(batch),
+        describe=describe,
+    )
+    return entries[0].target.file_count
+
+
+def _in_target_files(rows: DataFrame, entries: list[Row]) -> DataFrame:
+    """One partition per new file, with every row at the place that the plan has recorded for it."""
+    starts = [(entry.file_id, entry.target.first_row) for entry in entries]
+    starts = local_frame(rows.sparkSession, starts, f"{FILE_ID} bigint, first_row bigint")
+    target, position = entries[0].target, F.col("first_row") + F.col(ROW_NO) - 1
+    return (
+        rows.select(F.struct("*").alias("row"), FILE_ID, ROW_NO)
+        .join(F.broadcast(starts), FILE_ID)
+        .repartitionById(target.file_count, floor_div(position, target.rows_per_file).cast("int"))
+        .sortWithinPartitions(position)
+        .select("row.*")
+        .drop(FILE_ID, ROW_NO)
+    )
+
+
+def _stored_names(entry: Row) -> list[str]:
+    """The files to replace for an entry. Those of an earlier batch are named by its first entry."""
+    if entry.stored is None:
+        return [entry.file_name]
+    count = entry.stored.file_count if entry.stored["index"] == 0 else 0
+    return [published_name(entry.stored.label, index) for index in range(count)]

@@ -13,7 +13,7 @@ from lakeferry.operators.grouped import latest_per_key
 from lakeferry.parallel import for_each_table
 from lakeferry.sinks.files import path_segment
 from lakeferry.sinks.scratch import Routed
-from lakeferry.sinks.table import Batch, MergedTable, Table
+from lakeferry.sinks.table import Batch, MergedTable, Table, key_buckets
 
 SEED = Batch("snapshot", 0)
 
@@ -24,13 +24,16 @@ class Replica(MergedTable):
     Deletes stay as markers, so that an older change which lands late can't revive a row.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str):
-        super().__init__(spark, path, partial(deciding_rows, key=key))
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int | None = None):
+        """With `buckets`, looking up a few keys reads only a few parts of the table."""
+        partitioning = key_buckets(key, buckets) if buckets else None
+        super().__init__(spark, path, partial(deciding_rows, key=key), partitioning)
         self.key = key
 
     def seed(self, snapshot: DataFrame, changes: DataFrame) -> None:
         """Start from a snapshot, once. `changes`, a batch or a stream, only lends its columns."""
-        self.append(change_log(snapshot, empty_frame(self.spark, changes.schema)), SEED)
+        log = change_log(snapshot, empty_frame(self.spark, changes.schema))
+        self.append(log, SEED, partitioning=self.partitioning)
 
     def live_rows(self) -> DataFrame:
         """The rows that the source holds, without the markers of deleted ones."""
@@ -64,14 +67,18 @@ class RecordTable(MergedTable):
 def write_current_tables(rows: DataFrame, root: str) -> DataFrame:
     """Rebuild the present rows of all lake folders in one shuffle, and store a table for each.
 
-    Returns the winning lake rows, with the number of `versions` that each stands for.
+    Returns the winning lake rows, with the number of `versions` that each stands for. A folder
+    with rows that have no key fails and keeps its table; `ParquetLake.rows` takes other keys.
     """
     order = (F.isnotnull("op"), "updated", "file_id", "row_no")
     # Deletes are dropped only afterwards, so that a table without a row left is emptied too.
     winners = Routed(latest_per_key(rows, ["folder", "id"], order, versions=F.count("*")), "folder")
     names = names_by_table(winners.all(), "folder", "cells.name")
+    keyless = {row.folder for row in winners.all().where(F.isnull("id")).select("folder").collect()}
 
     def store(folder: str) -> None:
+        if folder in keyless:
+            raise LookupError(f"{folder} has rows without a key")
         current = winners.of(folder).where(is_live())
         table = Table(rows.sparkSession, f"{root}/{path_segment(folder)}")
         table.replace(spread_cells(current, ["id", "updated"], names[folder]))

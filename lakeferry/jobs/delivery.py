@@ -1,20 +1,27 @@
 """Deliver fetched JSON to one typed table per entity, partitioned by the time of arrival."""
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.functions.columns import distinct_ignoring_case
 from lakeferry.operators import conversion
+from lakeferry.operators.frames import empty_frame, union_all
 from lakeferry.parallel import Outcomes, for_each_table
-from lakeferry.sinks.files import path_segment
+from lakeferry.sinks.files import file_system, path_segment, unglobbed, unique_name
 from lakeferry.sinks.partitioned import DAILY, ErrorOutput, PartitionedOutput, with_date_parts
-from lakeferry.sinks.scratch import Routed, materialize, temporary_scratch
+from lakeferry.sinks.scratch import materialize, temporary_scratch, unmarked_writer
+from lakeferry.sinks.table import verify_count
 
 # The one column of an entity table that is neither declared nor a partition.
 RESPONSE_ID = "response_id"
-# The two folders of a store.
+# The two folders of a store, and those for tables on their way in and out.
 OUTPUT, ERRORS = "output", "errors"
+_VERIFIED, _REPLACED = "_verified", "_replaced"
+# In a table's folder, the columns that it has beyond the declared ones.
+_ADDED_COLUMNS = "_added_columns.json"
 
 _RESPONSE_COLUMNS = {
     RESPONSE_ID: "bigint",
@@ -26,6 +33,8 @@ _RESPONSE_COLUMNS = {
     "body": "string",
 }
 _ERROR_COLUMNS = _RESPONSE_COLUMNS | {"error_type": "string", "folder": "string"}
+_REPAIRS = f"""{RESPONSE_ID} bigint, entity string, record_id string, column_name string,
+    declared_type string, found_kind string"""
 
 
 class EntityStore:
@@ -45,24 +54,31 @@ class EntityStore:
         self.schemas = schemas
         self.date_parts = date_parts
         self.output = f"{root}/{OUTPUT}"
+        self._root, self._files = root, file_system(spark, root)
         self._errors = ErrorOutput(spark, f"{root}/{ERRORS}", date_parts)
 
     def deliver(self, responses: DataFrame, entity: str | None = None) -> Outcomes:
         """Deliver the responses of all declared entities, or of one, and quarantine the rest."""
-        schemas = self.schemas if entity is None else {entity: self.schemas[entity]}
-        classified = self._classify(responses.where(F.col("entity").isin(list(schemas))), schemas)
-        to_table = F.concat(F.lit(f"{OUTPUT}/"), "entity")
-        target = F.when(F.isnull("error_type"), to_table).otherwise(ERRORS)
-        targets = [ERRORS, *(f"{OUTPUT}/{name}" for name in schemas)]
+        wanted = responses.where(F.col("entity").isin(self.entities(entity)))
+
+        def write(target: str) -> None:
+            if target == ERRORS:
+                failed = union_all([rows.drop("record") for rows in converted.succeeded.values()])
+                self._write_errors(failed.where(F.isnotnull("error_type")))
+            else:
+                fitting = converted.succeeded[target].where(F.isnull("error_type"))
+                self._write_records(targets[target], fitting)
+
         with temporary_scratch(self.spark):
-            # One pass checks and routes everything; each table's job then reads only its share.
-            routed = Routed(classified.withColumn("target", target), "target")
-            return for_each_table(lambda name: self._write(name, routed.of(name)), targets)
+            targets = {f"{OUTPUT}/{name}": name for name in _entities_of(wanted)}
+            converted = for_each_table(lambda name: self._convert(wanted, targets[name]), targets)
+            written = for_each_table(write, converted.succeeded and [ERRORS, *converted.succeeded])
+        return Outcomes(written.succeeded, converted.failed | written.failed)
 
     def quarantine(self, responses: DataFrame, error_type: str | None = None) -> None:
         """Store only what can't be delivered, or one type of it, for undeclared entities too."""
         is_wanted = F.col("error_type") == error_type if error_type else F.isnotnull("error_type")
-        failed = self._classify(responses, self.schemas).where(is_wanted)
+        failed = conversion.classify(self._dated(responses), self.schemas).where(is_wanted)
         with temporary_scratch(self.spark):
             self._write_errors(materialize(failed))
 
@@ -71,40 +87,72 @@ class EntityStore:
 
         Returns one row per response and such column.
         """
-        misfits = self.read_errors().where(F.col("error_type") == "misfit")
-        repaired = materialize(conversion.without_misfit_columns(misfits, self.schemas))
+        misfits = materialize(self.read_errors().where(F.col("error_type") == "misfit"))
+
+        def deliver(entity: str) -> DataFrame:
+            converted = self._convert(misfits, entity)
+            self._write_records(entity, converted)
+            return converted.select(RESPONSE_ID, "entity", "record_id", F.inline("faults"))
+
+        faults = for_each_table(deliver, _entities_of(misfits)).or_raise()
+        return union_all([empty_frame(self.spark, _REPAIRS), *faults.values()])
+
+    def entities(self, only: str | None = None) -> list[str]:
+        """All declared entities, or the one that is named."""
+        if only is not None and only not in self.schemas:
+            raise KeyError(f"{only} is no declared entity")
+        return list(self.schemas) if only is None else [only]
 
-        def write(entity: str) -> None:
-            self._write_documents(entity, repaired.where(F.col("entity") == entity))
+    def columns(self, entity: str) -> dict[str, str]:
+        """The declared columns with their types, followed by those that the table has gained."""
+        return {**self.schemas[entity], **self._added_columns(entity)}
 
-        entities = [row.entity for row in repaired.select("entity").distinct().collect()]
-        for_each_table(write, entities).or_raise()
-        return repaired.select(RESPONSE_ID, "entity", "record_id", F.inline("faults"))
+    def stored_names(self, names: Iterable[str]) -> list[str]:
+        """What columns are called in a table. One that clashes with `day` becomes `day_`."""
+        return distinct_ignoring_case(names, taken=[RESPONSE_ID, *self.date_parts])
 
     def read(self, entity: str) -> DataFrame:
-        """An entity's declared columns, its `response_id` and the zero-padded partitions."""
-        columns = {**self.schemas[entity], RESPONSE_ID: "bigint"}
-        return self._table(entity).read(self._with_parts(columns))
+        """An entity's `columns`, its `response_id` and the zero-padded partitions."""
+        columns = self.columns(entity)
+        stored = dict(zip(self.stored_names(columns), columns.values()))
+        return self._table(entity).read(self._with_parts(stored | {RESPONSE_ID: "bigint"}))
 
     def read_errors(self) -> DataFrame:
         """The responses that couldn't be delivered, each with its `error_type` and `folder`."""
         return self._errors.read(self._with_parts(_ERROR_COLUMNS))
 
-    def _classify(self, responses: DataFrame, schemas: conversion.Schemas) -> DataFrame:
-        classified = conversion.classify(responses.select(*_RESPONSE_COLUMNS), schemas)
-        return with_date_parts(classified, "received_at", self.date_parts)
+    def replace(self, entity: str, rows: DataFrame, added: Mapping[str, str]) -> None:
+        """Swap a table for the same rows with `added` columns. The old files are set aside.
 
-    def _write(self, target: str, rows: DataFrame) -> None:
-        if target == ERRORS:
-            self._write_errors(rows)
-        else:
-            self._write_documents(target.removeprefix(f"{OUTPUT}/"), rows)
-
-    def _write_documents(self, entity: str, fitting: DataFrame) -> None:
-        carried = [RESPONSE_ID, *self.date_parts]
+        The swap is decided once the new folder is verified; any later use of the table finishes it.
+        """
+        in_order = rows.hint("rebalance", *self.date_parts)
+        in_order = in_order.sortWithinPartitions(*self.date_parts, RESPONSE_ID)
+        with self._files.temporary_folder(self._root, "_staging") as staging:
+            staged = f"{staging}/rows"
+            unmarked_writer(in_order).parquet(staged, None, list(self.date_parts), "snappy")
+            written = self.spark.read.schema(rows.schema).parquet(unglobbed(staged))
+            verify_count(written, self.read(entity).count(), self._path(entity))
+            declarations = json.dumps({**self._added_columns(entity), **added})
+            self._files.create_text(f"{staged}/{_ADDED_COLUMNS}", declarations)
+            self._files.make_folder(f"{self._root}/{_VERIFIED}")
+            self._files.move(staged, f"{self._root}/{_VERIFIED}/{path_segment(entity)}")
+        self._path(entity)
+
+    def _dated(self, responses: DataFrame) -> DataFrame:
+        return with_date_parts(responses.select(*_RESPONSE_COLUMNS), "received_at", self.date_parts)
+
+    def _convert(self, responses: DataFrame, entity: str) -> DataFrame:
+        """One entity's typed records. Only the bodies that go to the error output are kept."""
+        own = self._dated(responses.where(F.col("entity") == entity))
+        body = F.when(F.isnotnull("error_type"), F.col("body"))
+        return materialize(conversion.convert(own, self.columns(entity)).withColumn("body", body))
+
+    def _write_records(self, entity: str, converted: DataFrame) -> None:
+        names, carried = self.stored_names(self.columns(entity)), [RESPONSE_ID, *self.date_parts]
         self._table(entity).append_new(
-            fitting.select("body", *carried),
-            lambda rows: conversion.convert(rows, self.schemas[entity], carried),
+            converted.select("record", *carried),
+            lambda rows: rows.select(F.inline(F.array("record")), *carried).toDF(*names, *carried),
         )
 
     def _write_errors(self, failed: DataFrame) -> None:
@@ -114,8 +162,26 @@ class EntityStore:
         self._errors.append_new(rows)
 
     def _table(self, entity: str) -> PartitionedOutput:
-        path = f"{self.output}/{path_segment(entity)}"
-        return PartitionedOutput(self.spark, path, self.date_parts, [RESPONSE_ID])
+        return PartitionedOutput(self.spark, self._path(entity), self.date_parts, [RESPONSE_ID])
+
+    def _path(self, entity: str) -> str:
+        """The table's folder, into which a verified replacement is moved first."""
+        name = path_segment(entity)
+        path, verified = f"{self.output}/{name}", f"{self._root}/{_VERIFIED}/{name}"
+        if self._files.exists(verified):
+            if self._files.exists(path):
+                self._files.make_folder(f"{self._root}/{_REPLACED}")
+                self._files.move(path, f"{self._root}/{_REPLACED}/{unique_name(name)}")
+            self._files.move(verified, path)
+        return path
+
+    def _added_columns(self, entity: str) -> dict[str, str]:
+        path = f"{self._path(entity)}/{_ADDED_COLUMNS}"
+        return json.loads(self._files.read_text(path)) if self._files.exists(path) else {}
 
     def _with_parts(self, columns: Mapping[str, str]) -> str:
         return conversion.column_list({**columns, **dict.fromkeys(self.date_parts, "string")})
+
+
+def _entities_of(responses: DataFrame) -> list[str]:
+    return [row.entity for row in responses.select("entity").distinct().collect()]

@@ -1,31 +1,34 @@
 """Extract records from the REST service: list their ids, fetch each, retry the failures.
 
-Every step's answers are written to shared storage before anything reads them. So a lost executor
-repeats only its share of one step, and nothing downstream calls the service again.
+Records are fetched in chunks, and each chunk's calls are stored before the next begins. So a lost
+executor or a stopped job repeats one chunk at most, and delivery can go on beside the fetching.
 """
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 from time import sleep
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.operators.calls import succeeded, with_error_envelopes
-from lakeferry.operators.frames import union_all
+from lakeferry.operators.frames import empty_frame, union_all
 from lakeferry.operators.grouped import latest_per_key
 from lakeferry.parallel import in_parallel
 from lakeferry.plans import requests as plan
+from lakeferry.schemas import SCHEMAS
 from lakeferry.settings import RETRIES
 from lakeferry.sinks.partitioned import PartitionedOutput
-from lakeferry.sinks.scratch import materialize
+from lakeferry.sinks.scratch import in_chunks, materialize
 from lakeferry.sources.service import Service
 
 log = logging.getLogger(__name__)
 
 _LISTED = ["run_id", "record_id"]
+_CALLS = f"{SCHEMAS['api_responses']}, run_date date"
 
 # Takes the last calls to the URLs that were given up.
 Alert = Callable[[DataFrame], None]
@@ -39,9 +42,10 @@ def log_given_up(calls: DataFrame) -> None:
 
 @dataclass(frozen=True)
 class Extraction:
-    """Each run with `complete`, every call for a record, and the deciding call of each record."""
+    """The runs with `complete`, the list and record calls made, and each record's deciding call."""
 
     runs: DataFrame
+    pages: DataFrame
     calls: DataFrame
     records: DataFrame
 
@@ -68,50 +72,66 @@ class Extraction:
 
 
 def extract_entity(
-    service: Service, entity: str, run_date: date, fullload: str | None, output: str, **options
+    service: Service,
+    entity: str,
+    run_date: date,
+    fullload: str | None,
+    output: str,
+    query_filter: Column | None = None,
+    **options,
 ) -> Extraction:
     """Extract an entity: all records if `fullload` is "1", else those modified the day before.
 
-    `options` are those of `extract`.
+    `query_filter` replaces the filter for yesterday's changes, for example with `after_filter`,
+    and makes it another run. `options` are those of `extract`.
     """
-    return extract(service, service.runs(entity, run_date, fullload), output, **options)
+    runs = service.runs(entity, run_date, fullload, query_filter)
+    return extract(service, runs, output, **options)
 
 
 def extract(
     service: Service,
     runs: DataFrame,
     output: str,
-    query_filter: Column | None = None,
     retries: int = RETRIES,
     alert: Alert = log_given_up,
+    pass_on: Callable[[DataFrame], None] | None = None,
 ) -> Extraction:
     """Carry out any number of runs at once. One whose listing fails fetches nothing.
 
     Under `output`, `fetched` gets the responses to deliver, `errors` the failed calls with their
-    envelopes and `given_up` the URLs that never succeeded. Repeating a run writes no record twice.
-    `query_filter` replaces the filter for yesterday's changes, for example with `after_filter`.
+    envelopes and `given_up` the URLs that never succeeded. A run that is repeated fetches only
+    the records that it hasn't stored. `pass_on` gets the answered calls as soon as they are
+    stored, and after a restart gets the stored ones again.
     """
-    probes = _list(service, plan.probe_requests(runs, query_filter))
-    pages = probes.unionByName(_list(service, plan.page_requests(probes).drop("total")))
+    probes = _list(service, plan.probe_requests(runs))
+    listable = probes.where(F.col("total") <= plan.MAX_TOTAL)
+    pages = probes.unionByName(_list(service, plan.page_requests(listable).drop("total")))
     states = materialize(plan.run_states(pages))
     listed = plan.listed_records(pages, states).select(*_LISTED, "entity", "run_date").distinct()
-    requests = listed.withColumn("url", plan.record_url(service.base_url))
-    calls = fetch_with_retries(service, requests, retries, alert=alert)
 
-    fetched, failed = calls.where(succeeded()), calls.where(~succeeded())
-    given_up = failed.where(F.col("attempt") == retries).select(*requests.columns)
-    was_answered = F.isnotnull("response_id")
-    _store(
-        output,
-        fetched=(fetched, _LISTED),
-        errors=(with_error_envelopes(failed.where(was_answered)), ["response_id"]),
-        given_up=(given_up, _LISTED),
-    )
+    stored = _CallLog(runs.sparkSession, output, pass_on)
+    earlier = stored.resume(states)
+    requests = listed.join(earlier, _LISTED, "left_anti")
+    requests = materialize(requests.withColumn("url", plan.record_url(service.base_url)))
 
-    in_vain = failed.join(given_up, _LISTED, "left_semi")
-    records = fetched.unionByName(latest_per_key(in_vain, _LISTED, [was_answered, "attempt"]))
+    first_calls = stored.commit_chunks(requests, service, partial(_fetch, service, attempt=0))
+    to_retry = first_calls.where(~succeeded() & (retries > 0)).select(*requests.columns)
+    retry = partial(fetch_with_retries, service, retries=retries, alert=None, first_attempt=1)
+    calls = first_calls.unionByName(stored.commit_chunks(to_retry, service, retry))
+
+    failed = calls.where(~succeeded())
+    given_up = failed.where(F.col("attempt") == retries)
+    if not given_up.isEmpty():
+        stored.give_up(given_up.select(*requests.columns))
+        alert(given_up)
+
+    was_answered = F.isnotnull("response_id")
+    in_vain = failed.join(given_up.select(*_LISTED), _LISTED, "left_semi")
+    last_failures = latest_per_key(in_vain, _LISTED, [was_answered, "attempt"])
+    records = union_all([earlier, calls.where(succeeded()), last_failures])
     outcome = F.when(succeeded(), "fetched").when(was_answered, "failed").otherwise("missing")
-    return Extraction(states, calls, records.withColumn("outcome", outcome))
+    return Extraction(states, pages, calls, records.withColumn("outcome", outcome))
 
 
 def fetch_with_retries(
@@ -119,24 +139,26 @@ def fetch_with_retries(
     requests: DataFrame,
     retries: int = RETRIES,
     pause: timedelta | None = None,
-    alert: Alert = log_given_up,
+    alert: Alert | None = log_given_up,
+    first_attempt: int = 0,
 ) -> DataFrame:
-    """Fetch every request, then only the failures, up to `retries` more times.
+    """Fetch every request, then only the failures, until attempt number `retries`.
 
-    Returns one row per request and `attempt`, from 0. `pause` defaults to that of the service.
+    Returns one row per request and `attempt`. `pause` defaults to that of the service.
     """
     pause = service.retry_pause if pause is None else pause
     attempts = []
-    for attempt in range(retries + 1):
+    for attempt in range(first_attempt, retries + 1):
         if attempt:
             sleep(pause.total_seconds())
-        attempts.append(materialize(service.fetch(requests, attempt)))
+        attempts.append(_fetch(service, requests, attempt))
         failed = attempts[-1].where(~succeeded())
         if failed.isEmpty():
             break
         requests = failed.select(*requests.columns)
     else:
-        alert(failed)
+        if alert:
+            alert(failed)
     return union_all(attempts)
 
 
@@ -155,11 +177,49 @@ def _list(service: Service, requests: DataFrame) -> DataFrame:
     return materialize(plan.parse_pages(service.list_pages(requests)))
 
 
-def _store(root: str, **outputs: tuple[DataFrame, list[str]]) -> None:
-    """Add rows, by their key, to the named outputs."""
-
-    def append(name: str) -> None:
-        rows, key = outputs[name]
-        PartitionedOutput(rows.sparkSession, f"{root}/{name}", ["run_date"], key).append_new(rows)
-
-    in_parallel(append, outputs)
+def _fetch(service: Service, requests: DataFrame, attempt: int) -> DataFrame:
+    """The answers are written to shared storage at once, so nothing calls the service again."""
+    return materialize(service.fetch(requests, attempt))
+
+
+class _CallLog:
+    """The outputs of extractions, by the date of their run."""
+
+    def __init__(self, spark: SparkSession, root: str, pass_on: Callable[[DataFrame], None] | None):
+        self._spark, self._pass_on = spark, pass_on
+        self._fetched = PartitionedOutput(spark, f"{root}/fetched", ["run_date"], _LISTED)
+        self._errors = PartitionedOutput(spark, f"{root}/errors", ["run_date"], ["response_id"])
+        self._given_up = PartitionedOutput(spark, f"{root}/given_up", ["run_date"], _LISTED)
+
+    def resume(self, runs: DataFrame) -> DataFrame:
+        """The records that these runs have fetched before. All their calls are passed on again."""
+        first_day, last_day = runs.agg(F.min("run_date"), F.max("run_date")).first()
+
+        def of_runs(output: PartitionedOutput) -> DataFrame:
+            calls = output.read(_CALLS).where(F.col("run_date").between(first_day, last_day))
+            return calls.join(runs.select("run_id"), "run_id", "left_semi")
+
+        fetched = of_runs(self._fetched)
+        if self._pass_on:
+            self._pass_on(fetched.union(of_runs(self._errors)))
+        return fetched
+
+    def commit_chunks(
+        self, requests: DataFrame, service: Service, fetch: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Fetch, store and pass on one chunk after another; returns all their calls."""
+        chunks = [empty_frame(self._spark, _CALLS)]
+        for chunk in in_chunks(requests, service.chunk_size):
+            chunks.append(calls := fetch(chunk))
+            answered = calls.where(F.isnotnull("response_id"))
+            outputs = {
+                self._fetched: calls.where(succeeded()),
+                self._errors: with_error_envelopes(answered),
+            }
+            in_parallel(lambda entry: entry[0].append_new(entry[1]), outputs.items())
+            if self._pass_on:
+                self._pass_on(answered)
+        return union_all(chunks)
+
+    def give_up(self, requests: DataFrame) -> None:
+        self._given_up.append_new(requests)

@@ -7,9 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions import json
+from lakeferry.operators.frames import local_frame
 from lakeferry.operators.raw import LOADED_AT
+from lakeferry.plans.schema import manifest_type
 from lakeferry.settings import ERROR_AFTER_HOURS, WARN_AFTER_HOURS
+from lakeferry.sinks.catalog import SqlNames, identifier
 from lakeferry.sinks.files import file_system, unique_name
+from lakeferry.sinks.warehouse import Warehouse
+
+_PUBLISHED = """table_name string, identifier string, ordinal int, column_name string,
+    data_type string, nullable boolean"""
 
 _HEADER = """\
 version: 2
@@ -52,11 +59,29 @@ def write_manifest(
     files.create_text(path, text)
 
 
+def publish_tables(warehouse: Warehouse, database: str, manifest_path: str) -> SqlNames:
+    """Make all raw tables readable in SQL, and write the manifest of those names and columns."""
+    names = warehouse.publish(database)
+    listed = [
+        (name.lower(), identifier(name), ordinal, column, data_type.removesuffix("_ntz"), True)
+        for name in warehouse.table_names()
+        for ordinal, (column, data_type) in enumerate(warehouse.table(name).read().dtypes, 1)
+    ]
+    columns = local_frame(warehouse.spark, listed, _PUBLISHED)
+    columns = columns.withColumn("data_type", manifest_type(F.col("data_type")))
+    catalog = warehouse.spark.catalog.currentCatalog()
+    write_manifest(columns, manifest_path, database=catalog, schema=database)
+    return names
+
+
 def _table_blocks(columns: DataFrame) -> list[str]:
     """The YAML of each table. JSON is YAML, so `to_json` quotes whatever a name holds."""
     entry = F.to_json(F.struct(F.col("column_name").alias("name"), "data_type", "nullable"))
     line = F.concat(F.lit("          - "), entry).alias("line")
     lines = F.sort_array(F.collect_list(F.struct("ordinal", line)))["line"]
     title = F.concat(F.lit("      - name: "), json.as_string_literal(F.col("table_name")))
-    block = F.concat_ws("\n", title, F.lit("        columns:"), lines)
-    return [text for _, text in sorted(columns.groupBy("table_name").agg(block).collect())]
+    if "identifier" in columns.columns:
+        in_catalog = json.as_string_literal(F.col("identifier"))
+        title = F.concat(title, F.lit("\n        identifier: "), in_catalog)
+    block = F.concat_ws("\n", "title", F.lit("        columns:"), lines)
+    return [text for _, text in sorted(columns.groupBy(title.alias("title")).agg(block).collect())]

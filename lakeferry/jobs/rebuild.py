@@ -2,17 +2,13 @@
 
 import logging
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeferry.functions.clock import in_utc
-from lakeferry.functions.columns import column
-from lakeferry.functions.text import as_text, clock_reading, from_text
 from lakeferry.operators.raw import LOADED_AT, collapse_copies, with_typed
 from lakeferry.parallel import Outcomes, for_each_table
 from lakeferry.sinks.raw_table import RawTable
-from lakeferry.sinks.table import Table
+from lakeferry.sinks.table import Batch, Table
 from lakeferry.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,12 +31,9 @@ def retype_column(table: RawTable, name: str, data_type: str) -> str:
 
     old = base.schema[table.stored_names()[name]]
     new = declared._replace(data_type=data_type).stored_as(old.name, T.DataType.fromDDL(data_type))
-    converted = _converted(column(old.name), old.dataType, new.dataType)
-
-    rejects = table.rejects(name)
-    rejects.replace(rows.where(column(old.name).isNotNull() & converted.isNull()))
-    if faults := rejects.read().count():
-        log.warning("%s: %d values of %s are no %s", table.path, faults, name, data_type)
+    converted = table.convert_or_reject(rows, name, new, Batch("retype", base.number))
+    if faults := table.rejects(name).read().count():
+        log.warning("%s: %d values of %s are among the rejects", table.path, faults, name)
     new_schema = T.StructType([new if field is old else field for field in base.schema])
     table.replace(rows.withColumn(old.name, converted), rows.count(), new_schema, base)
     return "rebuilt"
@@ -56,10 +49,12 @@ def retype_tables(
     )
 
 
-def remove_copies(table: Table) -> None:
+def remove_copies(table: RawTable) -> None:
     """Collapse the rows that double loads and replays repeated, counting them in `copies`."""
     base = table.version()
-    table.replace(collapse_copies(table.read(base)), base=base)
+    kept = [field for field in base.schema if field.name != "copies"]
+    schema = T.StructType([*kept, T.StructField("copies", T.LongType())])
+    table.replace(collapse_copies(table.read_with_lineage(base)), schema=schema, base=base)
 
 
 def consolidate(table: RawTable) -> None:
@@ -78,12 +73,3 @@ def build_typed_table(raw: Table, types: T.StructType, typed: Table, quarantine:
     rows = with_typed(source, types)
     quarantine.replace(rows.where(F.size("bad_columns") > 0).drop("typed"))
     typed.replace(rows.select("typed.*", "bad_columns"), source.count())
-
-
-def _converted(value: Column, source: T.DataType, target: T.DataType) -> Column:
-    match source, target:
-        case T.StringType(), T.TimestampNTZType():
-            return clock_reading(value)
-        case T.TimestampType(), T.TimestampNTZType():
-            return in_utc(value)
-    return from_text(as_text(value, source), target)

@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from lakeferry.functions.columns import ColumnOrName, distinct_ignoring_case, quoted
+from lakeferry.functions.columns import ColumnOrName, quoted
 from lakeferry.functions.text import as_text
+from lakeferry.operators.frames import spelled
 from lakeferry.operators.raw import FILE_ID, OP, ROW_NO, op_name
 
 # The shared columns under the names they have in files.
 SHARED_COLUMNS = (OP, "updated", "id")
+_CELL = "struct<name:string,val:string>"
+CELLS = f"array<{_CELL}>"
 
 
 def text_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -31,15 +34,29 @@ def text_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return texts.toDF(FILE_ID, ROW_NO, *(columns[name] for name in from_row + from_cells))
 
 
-def spread_cells(rows: DataFrame, shared: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """The columns `shared`, with their types, followed by one text column for each cell name."""
-    spread = rows.select(*map(str.lower, shared), *_cell_values(names))
-    return spread.toDF(*shared, *distinct_ignoring_case(names, taken=shared))
+def spread_cells(
+    rows: DataFrame, shared: Sequence[str], names: Sequence[str], carried: Sequence[Column] = ()
+) -> DataFrame:
+    """The columns `shared` with their types, a text column per cell name, and the `carried`."""
+    spread = rows.select(*map(str.lower, shared), *_cell_values(names), *carried)
+    return spelled(spread, [*shared, *names])
 
 
-def own_names(names: Iterable[str]) -> list[str]:
+def own_names(names: Iterable[str], shared: Sequence[str] = SHARED_COLUMNS) -> list[str]:
     """A file's column names without the shared ones."""
-    return [name for name in names if name not in SHARED_COLUMNS and name.lower() != OP.lower()]
+    return [name for name in names if name not in shared and name.lower() != OP.lower()]
+
+
+def as_cells(values: Mapping[str, Column]) -> Column:
+    """Named text values as cells."""
+    cells = (F.struct(F.lit(name), value) for name, value in values.items())
+    return F.array(*(cell.cast(_CELL) for cell in cells)).cast(CELLS)
+
+
+def filled_cells(values: Mapping[str, Column]) -> Column:
+    """The cells whose value isn't null, in code point order of their names."""
+    cells = as_cells({name: values[name] for name in sorted(values)})
+    return F.filter(cells, lambda cell: cell["val"].isNotNull())
 
 
 def names_by_table(rows: DataFrame, by: str, names: ColumnOrName) -> dict[str, list[str]]:
@@ -62,8 +79,9 @@ def names_by_table(rows: DataFrame, by: str, names: ColumnOrName) -> dict[str, l
 
 
 def filled_values(columns: Iterable[str]) -> Column:
-    """How many of a row's text `columns` are not null."""
-    return F.size(F.array_compact(F.array(*map(quoted, columns))))
+    """How many of a row's `columns` are not null."""
+    nulls = ", ".join(["true", *(f"isnull({quoted(name)})" for name in columns)])
+    return F.expr(f"size(array_remove(array({nulls}), true))")
 
 
 def _cell_values(names: Sequence[str]) -> list[Column]:

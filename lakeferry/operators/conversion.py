@@ -2,20 +2,26 @@
 
 Keys match ignoring case, absent columns are null and undeclared keys are dropped. A document
 *misfits* if a value, at any depth, has the wrong JSON kind for a column that is not a string.
-A string column takes any other value as JSON text, written anew: compact, with lower-case keys.
+A string column takes any other value as JSON text, with all its digits and its keys' own case.
+Each body is parsed once, which gives both the verdict and the typed row.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from json import dumps
+from collections.abc import Iterable, Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
-from lakeferry.functions import json
+from lakeferry.functions import exact_json
 from lakeferry.functions.columns import computed_once, quoted
 from lakeferry.operators.calls import succeeded
 
+_FAULTS = "array<struct<column_name: string, declared_type: string, found_kind: string>>"
+_BODIES_AT_ONCE = 1000
+
 # For each entity, the declared type of each column.
 Schemas = Mapping[str, Mapping[str, str]]
 
@@ -33,70 +39,79 @@ def column_list(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
 
 
-def classify(responses: DataFrame, schemas: Schemas) -> DataFrame:
-    """Add `error_type`, which is null if a response can be delivered.
+def convert(responses: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add the `record` of an entity's declared `columns`, its `faults` and the `error_type`.
 
-    The error types are connection, http, malformed (no JSON object) and misfit.
+    A fault is a top-level `column_name` with its `declared_type` and the `found_kind`, and that
+    column is null in the record. The error type is null if the response can be delivered, and
+    otherwise connection, http, malformed (no JSON object) or misfit.
     """
-    body, entity = F.col("body"), F.col("entity")
-    # Only kinds matter here, so the values may lose their case along with the keys. That is much
-    # cheaper than picking out the keys, which is left for bodies with escaped capitals.
-    lowered = F.when(body.rlike(r"\\u00[45]"), json.fold_keys(body)).otherwise(F.lower(body))
-    error_type = (
-        F.when(F.isnull("http_status"), "connection")
-        .when(~succeeded(), "http")
-        .when(F.isnull("_lowered"), "malformed")
-    )
-    for name, columns in schemas.items():
-        misfits = json.misfits(F.col("_lowered"), column_list(columns).lower())
-        error_type = error_type.when(entity == name, F.when(misfits, "misfit"))
-    return (
-        responses.withColumn("_lowered", F.when(succeeded() & json.is_object(body), lowered))
-        .withColumn("error_type", computed_once(error_type))
-        .drop("_lowered")
-    )
+    schema = StructType.fromDDL(column_list(columns))
+    result = StructType().add("record", schema).add("faults", DataType.fromDDL(_FAULTS))
+    read, arrow_type = exact_json.record_reader(schema), to_arrow_type(result)
 
+    @F.arrow_udf(result)
+    def read_all(bodies: pa.Array) -> pa.Array:
+        parts = (bodies[at : at + _BODIES_AT_ONCE] for at in range(0, len(bodies), _BODIES_AT_ONCE))
+        readings = ([d if d is None else read(d) for d in _documents(part)] for part in parts)
+        return pa.concat_arrays([pa.array(each, arrow_type) for each in readings])
 
-def convert(fitting: DataFrame, columns: Mapping[str, str], carried: Sequence[str]) -> DataFrame:
-    """The declared `columns` of each `body` that fits them, followed by the `carried` columns."""
-    schema = column_list(columns)
-    # The cast gives nested fields their declared spelling back.
-    record = json.typed(json.fold_keys(F.col("body")), schema.lower()).cast(f"struct<{schema}>")
-    return fitting.select(F.inline(F.array(record)), *carried)
+    converted = responses.select("*", F.inline(F.array(read_all(_good_body()))))
+    return converted.withColumn("error_type", _error_type(F.array_size("faults") > 0))
 
 
-def without_misfit_columns(misfitting: DataFrame, schemas: Schemas) -> DataFrame:
-    """Make each `body` fit by leaving out its `faults`, which are added as a column.
+def classify(responses: DataFrame, schemas: Schemas) -> DataFrame:
+    """Add only the `error_type` of `convert`, for all entities at once, undeclared ones too."""
+    structs = {name: StructType.fromDDL(column_list(columns)) for name, columns in schemas.items()}
+    readers = {name: exact_json.record_reader(struct) for name, struct in structs.items()}
 
-    A fault is a top-level `column_name` with its `declared_type` and the `found_kind`.
-    """
-    declared = F.from_json(F.lit(dumps(schemas)), "map<string,map<string,string>>")[F.col("entity")]
-    types = {data_type for columns in schemas.values() for data_type in columns.values()}
-
-    def described(entry: Column) -> Column:
-        return F.struct(
-            entry["key"].alias("column_name"),
-            declared[entry["key"]].alias("declared_type"),
-            json.kind(entry["value"]).alias("found_kind"),
-        )
-
-    def is_fault(found: Column) -> Column:
-        declared_type = found["declared_type"]
-        alone = F.concat(F.lit('{"value":'), F.col("texts")[found["column_name"]], F.lit("}"))
-        takes_anything = declared_type.isNull() | (declared_type == "string")
-        verdict = F.when(takes_anything, False).when(found["found_kind"] == "string", True)
-        for data_type in sorted(types):
-            misfits = json.misfits(alone, f"value {data_type.lower()}")
-            verdict = verdict.when(declared_type == data_type, misfits)
-        return verdict
-
-    sound = F.map_filter("values", lambda key, _: ~F.array_contains("faults.column_name", key))
+    def misfits(document: dict | None, entity: str) -> bool | None:
+        if document is None:
+            return None
+        return entity in readers and bool(readers[entity](document)[1])
+
+    @F.arrow_udf("boolean")
+    def check_all(bodies: pa.Array, entities: pa.Array) -> pa.Array:
+        return pa.array(map(misfits, _documents(bodies), entities.to_pylist()), pa.bool_())
+
+    checked = responses.withColumn("misfits", computed_once(check_all(_good_body(), "entity")))
+    return checked.withColumn("error_type", _error_type(F.col("misfits"))).drop("misfits")
+
+
+def undeclared_members(body: Column, declared: Iterable[str]) -> Column:
+    """A map from a document's other lower-cased keys to what a string column would hold."""
+    known = {name.lower() for name in declared}
+
+    def others(document: dict | None) -> dict[str, str | None]:
+        members = ((key.lower(), value) for key, value in (document or {}).items())
+        return {
+            key: value if value is None else exact_json.as_text(value)
+            for key, value in members
+            if key not in known
+        }
+
+    @F.arrow_udf("map<string,string>")
+    def collect_all(bodies: pa.Array) -> pa.Array:
+        return pa.array(map(others, _documents(bodies)), pa.map_(pa.string(), pa.string()))
+
+    return collect_all(body)
+
+
+def _documents(bodies: pa.Array) -> Iterator[dict | None]:
+    encoded = bodies.cast(pa.large_binary()).to_pylist()
+    texts = (body and body.decode(errors="replace") for body in encoded)
+    return map(exact_json.object_parser(), texts)
+
+
+def _good_body() -> Column:
+    return F.when(succeeded(), F.col("body"))
+
+
+def _error_type(misfits: Column) -> Column:
+    """`misfits` is null for a body that is no JSON object."""
     return (
-        misfitting.withColumn("folded", json.fold_keys(F.col("body")))
-        .withColumn("values", F.from_json("folded", "map<string,variant>"))
-        # A variant would print 3.0 as 3, which fits an int although the original doesn't.
-        .withColumn("texts", F.from_json("folded", "map<string,string>"))
-        .withColumn("faults", F.filter(F.transform(F.map_entries("values"), described), is_fault))
-        .withColumn("body", F.to_json(sound))
-        .drop("folded", "values", "texts")
+        F.when(F.isnull("http_status"), "connection")
+        .when(~succeeded(), "http")
+        .when(misfits.isNull(), "malformed")
+        .when(misfits, "misfit")
     )

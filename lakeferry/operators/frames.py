@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakeferry.functions.columns import column, quoted
+from lakeferry.functions.columns import column, distinct_ignoring_case, quoted
 from lakeferry.functions.text import as_text
 from lakeferry.parallel import in_parallel
 
 # From narrowest to widest.
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+# The key in a column's metadata, and so in Parquet footers, of the name it has at the source.
+SOURCE_NAME = "source_name"
 
 
 def local_frame(
@@ -57,18 +59,51 @@ def union_tables(
     return union_all(in_parallel(labelled, names) or [nothing])
 
 
-def union_widening(frames: Sequence[DataFrame]) -> DataFrame:
-    """Unite frames whose types conflict: integers take the widest type, all else becomes text."""
-    found = defaultdict(set)
-    for frame in frames:
-        for name, data_type in frame.dtypes:
-            found[name.lower()].add("integer" if data_type in INTEGER_TYPES else data_type)
+def source_names(rows: DataFrame) -> dict[str, str]:
+    """For each column's name at the source, its name in the frame."""
+    return {field.metadata.get(SOURCE_NAME, field.name): field.name for field in rows.schema}
 
-    def widened(frame: DataFrame) -> DataFrame:
-        conflicting = [field for field in frame.schema if len(found[field.name.lower()]) > 1]
-        return frame.withColumns({f.name: as_text(column(f.name), f.dataType) for f in conflicting})
 
-    return union_all([widened(frame) for frame in frames])
+def spelled(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Give the first columns the source's `names`, which may differ only in case.
+
+    Spark can't hold such names side by side. So one that clashes, also with a later column of the
+    frame, gets underscores, and keeps its spelling in its metadata.
+    """
+    others = rows.columns[len(names) :]
+    stored = distinct_ignoring_case(names, taken=others)
+    labelled = [
+        quoted(stored_name)
+        if field.metadata.get(SOURCE_NAME, stored_name) == name
+        else column(stored_name).alias(stored_name, metadata={SOURCE_NAME: name})
+        for field, name, stored_name in zip(rows.schema, names, stored)
+    ]
+    return rows.toDF(*stored, *others).select(*labelled, *map(quoted, others))
+
+
+def union_widening(frames: Sequence[DataFrame], carried: Sequence[str] = ()) -> DataFrame:
+    """Unite frames by their exact source names, followed by the `carried` columns that all have.
+
+    Where types conflict, integers take the widest type and all else becomes text.
+    """
+    layouts = [source_names(frame.drop(*carried)) for frame in frames]
+    kinds = defaultdict(set)
+    for frame, layout in zip(frames, layouts):
+        for name, stored in layout.items():
+            data_type = frame.schema[stored].dataType.simpleString()
+            kinds[name].add("integer" if data_type in INTEGER_TYPES else data_type)
+    mixed = {name for name in kinds if len(kinds[name]) > 1}
+    numbered = {name: f"c{number}" for number, name in enumerate(kinds)}
+
+    def widened(frame: DataFrame, layout: dict[str, str]) -> DataFrame:
+        values = [
+            as_text(column(own), frame.schema[own].dataType) if name in mixed else quoted(own)
+            for name, own in layout.items()
+        ]
+        return frame.select(*values, *carried).toDF(*map(numbered.get, layout), *carried)
+
+    united = union_all(list(map(widened, frames, layouts)))
+    return spelled(united.select(*numbered.values(), *carried), list(numbered))
 
 
 def column_counts(rows: DataFrame) -> DataFrame:

@@ -43,10 +43,10 @@ def ensure_op(rows: DataFrame, name: str = OP) -> DataFrame:
     return rows.select(F.lit(None).cast("string").alias(name), "*")
 
 
-def stamp_load_time(rows: DataFrame, at: datetime, name: str = LOADED_AT) -> DataFrame:
+def stamp_load_time(rows: DataFrame, at: datetime | Column, name: str = LOADED_AT) -> DataFrame:
     """Put the time of the load first. A source column of that name gets a trailing underscore."""
     renamed = rows.toDF(*distinct_ignoring_case(rows.columns, taken=[name]))
-    return renamed.select(instant(at).alias(name), "*")
+    return renamed.select((at if isinstance(at, Column) else instant(at)).alias(name), "*")
 
 
 def align_schema(rows: DataFrame, target: StructType) -> DataFrame:
@@ -105,14 +105,16 @@ def with_typed(rows: DataFrame, types: StructType) -> DataFrame:
 def collapse_copies(rows: DataFrame) -> DataFrame:
     """One row per group that differs only in load time, with the least load time and `copies`.
 
-    Rows that were collapsed before keep their weight, so collapsing again changes nothing.
+    It keeps the least lineage of its group. Rows that were collapsed before keep their weight, so
+    collapsing again changes nothing.
     """
-    values = [quoted(name) for name in rows.columns if name not in (LOADED_AT, "copies")]
+    values = list(map(quoted, rows.drop(LOADED_AT, "copies", FILE_ID, ROW_NO).columns))
     weight = F.coalesce("copies", F.lit(1)) if "copies" in rows.columns else F.lit(1)
-    return (
-        rows.groupBy(*values)
-        .agg(F.min(LOADED_AT).alias(LOADED_AT), F.sum(weight).alias("copies"))
-        .select(LOADED_AT, *values, "copies")
+    return rows.groupBy(*values).agg(
+        F.min(LOADED_AT).alias(LOADED_AT),
+        F.sum(weight).alias("copies"),
+        F.min(FILE_ID).alias(FILE_ID),
+        F.min_by(ROW_NO, F.struct(FILE_ID, ROW_NO)).alias(ROW_NO),
     )
 
 

@@ -1,18 +1,20 @@
 """Which tables and files the lake holds, worked out from its listing alone."""
 
+import math
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeferry import settings
 from lakeferry.functions import names
 from lakeferry.functions.clock import instant
-from lakeferry.functions.columns import floor_div, sum_if
+from lakeferry.functions.columns import floor_div, or_zero, sum_if
 from lakeferry.operators.grouped import latest_per_key
 from lakeferry.operators.ordered import with_row_number
 from lakeferry.operators.raw import OP
-from lakeferry.settings import HISTORIC_AFTER, MEGABYTE, SYNC_DENY_LIST, UPKEEP_DENY_LIST
+from lakeferry.settings import HISTORIC_AFTER, MEGABYTE
 
 FILE_ORDER = ("modified_at", "file_path")
 
@@ -41,19 +43,25 @@ def data_files(listing: DataFrame) -> DataFrame:
     )
 
 
-def sync_files(listing: DataFrame, deny_list: Sequence[str] = SYNC_DENY_LIST) -> DataFrame:
+def sync_files(listing: DataFrame, deny_list: Sequence[str]) -> DataFrame:
     """The data files that go to the warehouse."""
     return data_files(listing).where(names.allowed(F.col("folder"), deny_list, ignore_case=True))
 
 
-def upkeep_files(listing: DataFrame, deny_list: Sequence[str] = UPKEEP_DENY_LIST) -> DataFrame:
+def upkeep_files(listing: DataFrame, deny_list: Sequence[str]) -> DataFrame:
     """The data files that compaction and backfill may touch."""
     return data_files(listing).where(names.allowed(F.col("folder"), deny_list))
 
 
-def table_names(files: DataFrame) -> list[str]:
-    """The tables that data files belong to."""
-    return sorted(row.table_name for row in files.select("table_name").distinct().collect())
+def in_groups(files: DataFrame) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Data files with a `group` that is small enough for one scan, and the groups of each table."""
+    sizes = files.groupBy("table_name").count().collect()
+    counts = {table: math.ceil(size / settings.FILES_AT_ONCE) for table, size in sizes}
+    several = [F.when(F.col("table_name") == table, n) for table, n in counts.items() if n > 1]
+    number = F.pmod(F.xxhash64("file_id"), F.coalesce(*several, F.lit(1)))
+    grouped = files.withColumn("group", F.concat_ws("/", "table_name", number))
+    groups = grouped.groupBy("table_name").agg(F.sort_array(F.collect_set("group")))
+    return grouped, dict(groups.collect())
 
 
 def newest_files(files: DataFrame, by: str) -> DataFrame:
@@ -97,8 +105,8 @@ def file_inventory(listing: DataFrame, now: datetime) -> DataFrame:
 def select_tables(
     listing: DataFrame,
     patterns: Sequence[str],
-    sync_deny_list: Sequence[str] = SYNC_DENY_LIST,
-    upkeep_deny_list: Sequence[str] = UPKEEP_DENY_LIST,
+    sync_deny_list: Sequence[str] = (),
+    upkeep_deny_list: Sequence[str] = (),
 ) -> DataFrame:
     """For each folder and include pattern: is it selected, and does each deny list let it in."""
     folder, selected = F.col("folder"), names.matches("folder", "pattern")
@@ -146,6 +154,48 @@ def compaction_targets(files: DataFrame, filesize_mb: int) -> DataFrame:
     )
 
 
+def undersized(files: DataFrame, filesize_mb: int) -> DataFrame:
+    """The files, with their `stored` place, whose rows lie in a file below the target size.
+
+    A compacted file counts with the bytes that went into it, or else it would seem small again.
+    """
+    stored = F.col("stored")
+    size = F.coalesce(stored.landed_bytes / stored.file_count, "size_bytes")
+    has_room = or_zero(stored.landed_files) < settings.FILES_AT_ONCE
+    return files.where((size < filesize_mb * MEGABYTE) & has_room)
+
+
+def compaction_batches(files: DataFrame, filesize_mb: int) -> DataFrame:
+    """Deal each folder's files into bounded batches, keeping together what is `stored` together.
+
+    A file gets its `batch`, the batch's number of `files_now`, and its `target`: its place in the
+    new files, which hold the rows of the batch one file after another.
+    """
+    stored, rows = F.col("stored"), or_zero("footer_rows")
+    order = [stored.isNull(), stored.label, *FILE_ORDER]
+    first_of_its_kind = F.col("place") - 1 - or_zero(stored["index"])
+    batch = F.concat_ws("/", "folder", floor_div(first_of_its_kind, settings.FILES_AT_ONCE))
+
+    in_order = Window.partitionBy("batch").orderBy("place")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    landed_bytes = F.sum("size_bytes").over(whole)
+    file_count = _target_files(landed_bytes, filesize_mb * MEGABYTE)
+    target = F.struct(
+        (F.row_number().over(in_order) - 1).alias("index"),
+        (F.sum(rows).over(in_order) - rows).alias("first_row"),
+        F.greatest(F.ceil(F.sum(rows).over(whole) / file_count), F.lit(1)).alias("rows_per_file"),
+        file_count.alias("file_count"),
+        F.count("*").over(whole).alias("landed_files"),
+        landed_bytes.alias("landed_bytes"),
+    )
+    stored_files = F.when(stored.isNull(), 1).when(stored["index"] == 0, stored.file_count)
+    return (
+        with_row_number(files, ["folder"], order, "place")
+        .withColumn("batch", batch)
+        .withColumns({"target": target, "files_now": F.sum(stored_files).over(whole)})
+    )
+
+
 def _target_files(total_bytes: Column, target_bytes: Column | int) -> Column:
     """How many files of the target size a folder fills; a smaller folder still needs one."""
     return F.greatest(floor_div(total_bytes, target_bytes), F.lit(1))

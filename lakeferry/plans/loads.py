@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions import names
-from lakeferry.operators.cells import SHARED_COLUMNS
-from lakeferry.operators.raw import LOADED_AT
 from lakeferry.plans.lake import is_historic, is_readable
 from lakeferry.plans.schema import raw_names, table_definitions
 
@@ -22,11 +20,6 @@ def has_failed() -> Column:
     return F.col("outcome") == "failed"
 
 
-def loaded_files(files: DataFrame, history: DataFrame) -> DataFrame:
-    """The files that have reached the warehouse."""
-    return files.join(_loaded_ids(history), "file_id", "left_semi")
-
-
 def unloaded_files(files: DataFrame, history: DataFrame) -> DataFrame:
     """The files that have not reached the warehouse. A failed load doesn't count."""
     return files.join(_loaded_ids(history), "file_id", "left_anti")
@@ -92,26 +85,15 @@ def sync_plan(newest: DataFrame, catalog: DataFrame, loaders: DataFrame) -> Data
     )
 
 
-def row_alignment(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """How lake rows fit their tables: `row_values` in table order, and the `dropped_values`."""
-    own_names = F.array_except("column_names", F.lit([LOADED_AT, *SHARED_COLUMNS]))
-    definitions = table_definitions(catalog).withColumn("own_names", own_names)
-
-    def value_of(name: Column) -> Column:
-        return F.get("cells", F.array_position("cells.name", name).cast("int") - 1)["val"]
+def with_dropped_values(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The lake rows that have a table, with the number of `dropped_values` it has no column for."""
 
     def is_dropped(cell: Column) -> Column:
         return cell["val"].isNotNull() & ~F.array_contains("column_names", cell["name"])
 
-    return rows.join(definitions, "table_name").select(
-        "file_id",
-        "row_no",
-        "table_name",
-        "op",
-        F.col("id").cast("string"),
-        F.transform("own_names", value_of).alias("row_values"),
-        F.size(F.filter("cells", is_dropped)).alias("dropped_values"),
-    )
+    # One row per table, which the warehouse holds in memory anyway.
+    defined = rows.join(F.broadcast(table_definitions(catalog)), "table_name")
+    return defined.withColumn("dropped_values", F.size(F.filter("cells", is_dropped)))
 
 
 def _loaded_ids(history: DataFrame) -> DataFrame:

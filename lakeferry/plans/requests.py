@@ -4,6 +4,7 @@ A *run* extracts one entity on one night. It probes the list for the number of r
 ids page by page and then fetches each id. It is *complete* if the probe and all pages answered.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,14 +13,17 @@ from pyspark.sql import functions as F
 from lakeferry.functions import json
 from lakeferry.functions.clock import MILLISECOND
 from lakeferry.functions.columns import computed_once, floor_div, is_true, or_zero
+from lakeferry.operators.frames import union_all
 from lakeferry.operators.ordered import with_row_number
-from lakeferry.settings import FULL_LOAD, PAGE_SIZE, RATE_LIMIT, RATE_PERIOD
+from lakeferry.operators.skew import join_spread
+from lakeferry.settings import FULL_LOAD, PAGE_SIZE, RATE_LIMIT, RATE_PERIOD, RETRY_PAUSE
 from lakeferry.sinks.scratch import materialize
 
 PROBE_OFFSET = -1
 RUN_COLUMNS = ("run_id", "entity", "run_date", "fullload")
 _PAGE = ["run_id", "page_offset"]
-_LAST_OFFSET = 2**31 - 1
+# Offsets are 32-bit integers, so no list can be longer.
+MAX_TOTAL = 2**31
 
 # The service's list filters, and the format of the days in them.
 _WINDOW_FILTER = 'lastModifiedDate ON_OR_AFTER "%s" AND lastModifiedDate BEFORE "%s"'
@@ -53,15 +57,16 @@ def record_url(base_url: str) -> Column:
     return F.concat_ws("/", F.lit(base_url), "entity", "record_id")
 
 
-def probe_requests(runs: DataFrame, query_filter: Column | None = None) -> DataFrame:
-    """The first request of each run. Unless it is a full load, it asks for yesterday's changes."""
+def with_filter(runs: DataFrame, query_filter: Column | None = None) -> DataFrame:
+    """Give runs their `query_filter`: none for a full load, and by default yesterday's changes."""
     if query_filter is None:
         query_filter = window_filter(F.col("run_date"))
-    return runs.select(
-        *RUN_COLUMNS,
-        F.when(~is_full_load(), query_filter).alias("query_filter"),
-        F.lit(PROBE_OFFSET).alias("page_offset"),
-    )
+    return runs.withColumn("query_filter", F.when(~is_full_load(), query_filter))
+
+
+def probe_requests(runs: DataFrame) -> DataFrame:
+    """The first request of each run."""
+    return runs.select(*RUN_COLUMNS, "query_filter", F.lit(PROBE_OFFSET).alias("page_offset"))
 
 
 def parse_pages(answers: DataFrame) -> DataFrame:
@@ -82,8 +87,12 @@ def parse_pages(answers: DataFrame) -> DataFrame:
 
 
 def page_requests(pages: DataFrame) -> DataFrame:
-    """For each probe among parsed pages, a copy for every `page_offset` below its total."""
-    last = F.least(F.col("total") - 1, F.lit(_LAST_OFFSET)).cast("int")
+    """For each probe among parsed pages, a copy for every `page_offset` below its total.
+
+    A total above `MAX_TOTAL` is an error, as its last records could never be listed.
+    """
+    refusal = F.raise_error(F.format_string("run %s has too many records to list", "run_id"))
+    last = F.when(F.col("total") > MAX_TOTAL, refusal).otherwise(F.col("total") - 1).cast("int")
     offsets = F.sequence(F.lit(0), last, F.lit(PAGE_SIZE))
     return _probes(pages).where(F.col("total") > 0).withColumn("page_offset", F.explode(offsets))
 
@@ -131,8 +140,10 @@ def record_urls(pages: DataFrame, base_url: str) -> DataFrame:
         .where(F.isnotnull("record_id"))
         .select(*_PAGE, (F.col("index") + 1).alias("item_no"), record_url(base_url).alias("url"))
     )
-    numbered = with_row_number(items, ["run_id", "url"], ["page_offset", "item_no"], "listing")
-    return numbered.select(*items.columns, (F.col("listing") > 1).alias("is_repeat"))
+    place = F.shiftleft(F.col("page_offset").cast("bigint"), 32) + F.col("item_no")
+    firsts = items.groupBy("run_id", "url").agg(F.min(place).alias("first_place"))
+    marked = join_spread(items, firsts, ["run_id", "url"], "item_no")
+    return marked.select(*items.columns, (place > F.col("first_place")).alias("is_repeat"))
 
 
 def throttle_schedule(
@@ -140,16 +151,50 @@ def throttle_schedule(
 ) -> DataFrame:
     """Give each URL of a run a `send_ms`, evenly spaced at `limit` requests per `period`."""
     urls = materialize(requests.select("run_id", "url").distinct())
-    # Joining two stored inputs lets adaptive execution split a very large run.
-    sizes = materialize(urls.groupBy("run_id").agg(F.count("*").alias("run_size")))
-    send_ms = floor_div((F.col("turn") - 1) * (period // MILLISECOND), limit)
-    return (
-        with_row_number(urls, ["run_id"], ["url"], "turn")
-        .join(sizes, "run_id")
-        .select("run_id", "url", "run_size", send_ms.alias("send_ms"))
+    sizes = urls.groupBy("run_id").agg(F.count("*").alias("run_size"))
+    paced = with_send_times(urls, ["run_id"], ["url"], limit, period)
+    sized = join_spread(paced, sizes, ["run_id"], "url", keys_like=urls)
+    return sized.select("run_id", "url", "run_size", "send_ms")
+
+
+def timetable(pages: DataFrame, calls: DataFrame, base_url: str, workers: int) -> DataFrame:
+    """When each request of a run is due within the rate limit, and which `worker` sends it.
+
+    A run probes, lists, fetches and then retries, with a pause before each round of retries.
+    """
+    offset, attempt = F.col("page_offset"), F.col("attempt")
+    listing = pages.select(
+        "run_id",
+        F.when(is_probe(), "probe").otherwise("list").alias("step"),
+        F.concat_ws("/", F.lit(base_url), "entity").alias("url"),
+        "query_filter",
+        F.when(~is_probe(), offset).alias("page_offset"),
+    )
+    step = F.when(attempt == 0, "fetch").otherwise("retry").alias("step")
+    fetching = calls.select("run_id", step, "url", attempt, "http_status", "body")
+    # Nulls come first, which puts the probe before the pages and those before the records.
+    order = ["attempt", "page_offset", "url"]
+    paced = with_send_times(materialize(union_all([listing, fetching])), ["run_id"], order)
+    return paced.withColumns(
+        {
+            "send_ms": F.col("send_ms") + or_zero(attempt) * (RETRY_PAUSE // MILLISECOND),
+            "worker": F.pmod("turn", F.lit(workers)).cast("int"),
+        }
     )
 
 
+def with_send_times(
+    requests: DataFrame,
+    budget: Sequence[str],
+    order: Sequence[str],
+    limit: int = RATE_LIMIT,
+    period: timedelta = RATE_PERIOD,
+) -> DataFrame:
+    """Add `turn` and `send_ms` to stored requests. Those equal in `budget` share the limit."""
+    send_ms = floor_div((F.col("turn") - 1) * (period // MILLISECOND), limit)
+    return with_row_number(requests, budget, order, "turn").withColumn("send_ms", send_ms)
+
+
 def _probes(pages: DataFrame) -> DataFrame:
     return pages.where(is_probe()).drop("page_offset", "ids")
 
@@ -157,9 +202,6 @@ def _probes(pages: DataFrame) -> DataFrame:
 def _needed_pages(pages: DataFrame, probes: DataFrame) -> DataFrame:
     """The answered pages at the offsets that the probes call for, with the probes' columns."""
     offset = F.col("page_offset")
-    return (
-        pages.where((offset >= 0) & (offset % PAGE_SIZE == 0) & F.isnotnull("ids"))
-        .select(*_PAGE, "ids")
-        .join(probes, "run_id")
-        .where(offset < F.col("total"))
-    )
+    answered = pages.where((offset >= 0) & (offset % PAGE_SIZE == 0) & F.isnotnull("ids"))
+    of_runs = join_spread(answered.select(*_PAGE, "ids"), probes, ["run_id"], "page_offset")
+    return of_runs.where(offset < F.col("total"))

@@ -1,13 +1,18 @@
 """Delivery of fetched JSON to typed, partitioned entity tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.jobs.catalog import recrawl
 from lakeferry.jobs.delivery import RESPONSE_ID, EntityStore
+from lakeferry.jobs.nightly import ingest_runs
+from lakeferry.jobs.widening import widen_entities
+from lakeferry.operators.calls import succeeded
+from lakeferry.operators.cells import CELLS, filled_cells, filled_values
 from lakeferry.operators.frames import column_counts, union_all, union_tables
 from lakeferry.queries.inputs import Inputs
-from lakeferry.sinks.files import unique_name
 from lakeferry.sinks.partitioned import DAILY, HOURLY
 from lakeferry.streaming.delivery import deliver_stream
 
@@ -19,6 +24,7 @@ PAYMENT_FIELDS = "id tranid trandate payment unapplied cleared undepfunds".split
 
 _CRAWLED = """entity string, column_name string, data_type string, is_partition boolean,
     filled_rows bigint, partition_count bigint"""
+_DELIVERED = f"entity string, {RESPONSE_ID} bigint, arrival_day date, filled_columns int"
 
 
 def nightly_entity_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +45,44 @@ def nightly_entity_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def extract_and_deliver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out all runs, delivering while they fetch; show what became of each listed record."""
+    inputs = Inputs(spark, data_dir)
+    service, store = inputs.service(), inputs.entity_store()
+    runs = service.all_runs().where(F.col("entity").isin(store.entities()))
+    records = ingest_runs(service, runs, store, f"{inputs.scratch}/calls", inputs.database).records
+
+    fetched_as = F.when(succeeded(), F.col(RESPONSE_ID)).alias(RESPONSE_ID)
+    listed = records.select("run_id", "record_id", "entity", fetched_as)
+    in_tables = union_tables(spark, partial(_delivered, store), store.entities(), _DELIVERED)
+    in_errors = store.read_errors().select(RESPONSE_ID, F.col("error_type").alias("outcome"))
+    stored = union_all([in_errors, in_tables.withColumn("outcome", F.lit("delivered"))])
+    found = listed.join(stored.drop("entity"), RESPONSE_ID, "left").fillna({"outcome": "unfetched"})
+    return found.select(*listed.columns, "outcome", "arrival_day", "filled_columns")
+
+
+def widen_entity_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver all entities, add and fill the fields that were dropped, and read those back."""
+    inputs = Inputs(spark, data_dir)
+    store = inputs.entity_store()
+    store.deliver(inputs.responses()).or_raise()
+    added = widen_entities(store, inputs.responses(), inputs.database).or_raise()
+
+    def with_new_cells(entity: str) -> DataFrame:
+        stored = dict(zip(store.columns(entity), store.stored_names(store.columns(entity))))
+        cells = filled_cells({name: F.col("row")[stored[name]] for name in added[entity]})
+        return _delivered(store, entity).withColumn("cells", cells)
+
+    return union_tables(spark, with_new_cells, added, f"{_DELIVERED}, cells {CELLS}").select(
+        RESPONSE_ID,
+        "entity",
+        "arrival_day",
+        "filled_columns",
+        F.col("cells.name").alias("added_columns"),
+        F.col("cells.val").alias("added_values"),
+    )
+
+
 def deliver_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the invoices by arrival day and read their main columns back."""
     inputs = Inputs(spark, data_dir)
@@ -60,7 +104,7 @@ def buffered_delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     store, entity = inputs.entity_store(), "customerpayment"
     checkpoint = f"{inputs.scratch}/checkpoint"
-    deliver_stream(inputs.path("api_responses"), store, checkpoint, entity, continuous=False)
+    deliver_stream(inputs.path("api_responses"), store, checkpoint, entity)
     return store.read(entity).select(
         RESPONSE_ID, *PAYMENT_FIELDS, F.col("customer.id").alias("customer_id"), *DAILY
     )
@@ -104,5 +148,14 @@ def recrawl_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def _deliver_and_crawl(inputs: Inputs) -> tuple[EntityStore, dict[str, str]]:
     store = inputs.entity_store()
     store.deliver(inputs.responses()).or_raise()
-    database = unique_name("erp").replace("-", "_")
-    return store, recrawl(inputs.spark, store.output, database).or_raise()
+    return store, recrawl(inputs.spark, store.output, inputs.database).or_raise()
+
+
+def _delivered(store: EntityStore, entity: str) -> DataFrame:
+    """A table's rows as the struct `row`, with their day and how many declared columns are set."""
+    return store.read(entity).select(
+        RESPONSE_ID,
+        F.make_date(*DAILY).alias("arrival_day"),
+        filled_values(store.stored_names(store.schemas[entity])).alias("filled_columns"),
+        F.struct("*").alias("row"),
+    )

@@ -5,13 +5,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.clock import SECOND, since_epoch
+from lakeferry.functions.clock import MILLISECOND, SECOND, instant, since_epoch
 from lakeferry.jobs.extraction import extract, fetch_with_retries, retry_summary
 from lakeferry.operators import documents
 from lakeferry.operators.calls import with_error_envelopes
 from lakeferry.plans import requests as plans
-from lakeferry.queries.inputs import FIRST_DAY, LAST_DAY, SERVICE_URL, Inputs
+from lakeferry.queries.inputs import FIRST_DAY, LAST_DAY, NOW, SERVICE_URL, Inputs
 from lakeferry.reports import extraction as reports
+from lakeferry.settings import RATE_LIMIT
 from lakeferry.sources import oauth
 
 RUN_DATE = date(2024, 3, 1)
@@ -46,6 +47,22 @@ def extract_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract(service, runs, inputs.scratch).summary()
 
 
+def extract_throttled_live(
+    spark: SparkSession, data_dir: str, credentials: oauth.Credentials = EXAMPLE_CREDENTIALS
+) -> DataFrame:
+    """Carry out all runs; every request with its planned time, worker, signature and answer."""
+    inputs = Inputs(spark, data_dir)
+    service = inputs.service()
+    extraction = extract(service, service.all_runs(), inputs.scratch)
+    planned = plans.timetable(extraction.pages, extraction.calls, SERVICE_URL, workers=RATE_LIMIT)
+    timed = planned.withColumn("send_at", instant(NOW) + F.lit(MILLISECOND) * F.col("send_ms"))
+    nonce, sent = F.concat_ws("-", "run_id", "turn"), since_epoch(F.col("send_at"), SECOND)
+    query = {"q": F.col("query_filter"), "offset": F.col("page_offset")}
+    request = ("run_id", "step", "url", "query_filter", "page_offset", "attempt")
+    signed = oauth.sign_requests(timed, credentials, nonce, sent, query)
+    return signed.select(*request, "worker", "send_at", "signature", "http_status", "body")
+
+
 def retry_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch each run's URLs, retry the failures five times, and count what each retry achieved."""
     inputs = Inputs(spark, data_dir)

@@ -13,6 +13,7 @@ from lakeferry.operators.conversion import entity_schemas
 from lakeferry.plans.lake import data_files
 from lakeferry.plans.requests import parse_pages
 from lakeferry.schemas import SCHEMAS, WORKORDER_KEY
+from lakeferry.sinks.files import unique_name
 from lakeferry.sinks.partitioned import DAILY
 from lakeferry.sinks.raw_table import RawTable
 from lakeferry.sinks.scratch import materialize, scratch_folder
@@ -31,6 +32,28 @@ SERVICE_URL = "https://erp.example/record/v1"
 
 WORKORDERS = "WORKORDERS"
 
+# Source tables that this site's sync leaves out; matched ignoring case.
+SYNC_DENY_LIST = (
+    "remote_vendors",
+    "remote_purchase_codes",
+    "remote_users",
+    "remote_purchase_lines",
+    "images",
+    "files",
+    "tracking_events",
+    "print_history",
+    "devices",
+    "fulltext",
+    "projected_sales",
+    "calendar_events",
+    "export_history",
+    "db_backups",
+    "dashboard_tracking",
+)
+
+# Lake folders that compaction and backfill leave out; matched exactly.
+UPKEEP_DENY_LIST = ("ETL_CAR_TEST_V4", "ETL_TEST_SHIP_V4", "images")
+
 
 class Inputs(Tables):
     """One query's view of the tables, with a scratch folder of its own for what it writes."""
@@ -39,6 +62,11 @@ class Inputs(Tables):
     def scratch(self) -> str:
         return scratch_folder(self.spark, "query")
 
+    @cached_property
+    def database(self) -> str:
+        """A new name for a database of the query's own in the session's catalog."""
+        return unique_name("query").replace("-", "_")
+
     def table(self, name: str) -> Table:
         """A new table for the query to write."""
         return Table(self.spark, f"{self.scratch}/{name}")
@@ -80,8 +108,7 @@ class Inputs(Tables):
         return current_rows(narrow_log(self.workorder_log(), WORKORDER_KEY, columns), WORKORDER_KEY)
 
     def responses(self) -> DataFrame:
-        """The service's record responses, for queries that parse their bodies."""
-        return self.read_spread("api_responses", "response_id")
+        return self.read("api_responses")
 
     def pages(self) -> DataFrame:
         """The service's list answers, parsed once."""

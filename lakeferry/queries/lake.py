@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeferry.jobs.manifest import write_manifest
 from lakeferry.plans import lake as plans
 from lakeferry.plans.schema import manifest_columns, raw_definitions
-from lakeferry.queries.inputs import NOW, Inputs
+from lakeferry.queries.inputs import NOW, SYNC_DENY_LIST, UPKEEP_DENY_LIST, Inputs
 from lakeferry.reports import lake as reports
 
 
@@ -22,7 +22,8 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_and_exclude_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which folders three include patterns select, and which of those the deny lists let in."""
     patterns = ("%", "quote%", "%Bands")
-    return plans.select_tables(Inputs(spark, data_dir).read("lake_files"), patterns)
+    listing = Inputs(spark, data_dir).read("lake_files")
+    return plans.select_tables(listing, patterns, SYNC_DENY_LIST, UPKEEP_DENY_LIST)
 
 
 def latest_file_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.jobs.snapshot import settle_snapshot, snapshot_tables
+from lakeferry.jobs.snapshot import settle_snapshot, snapshot_tables, timed_copy
 from lakeferry.jobs.sync import sync_tables
 from lakeferry.operators.frames import column_counts, union_tables
 from lakeferry.operators.raw import align_schema, cut_values
 from lakeferry.queries.inputs import NOW, WORKORDERS, Inputs
 from lakeferry.schemas import WORKORDER_KEY
+from lakeferry.sinks.large_values import LargeValues
+from lakeferry.sinks.scratch import materialize
 from lakeferry.sources.database import ExportedDatabase
 from lakeferry.streaming.replication import replicate_table
 
@@ -27,13 +29,16 @@ def snapshot_full_load(spark: SparkSession, data_dir: str, pattern: str = "%") -
         null_count = F.col("row_count") - F.col("filled_rows")
         return column_counts(lake.folder(name).read()).withColumn("null_count", null_count)
 
-    return union_tables(spark, counts, outcomes.succeeded or outcomes.or_raise(), _COPIED)
+    return union_tables(spark, counts, outcomes.or_raise(), _COPIED)
 
 
 def replicate_snapshot_and_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a lake folder with the work order snapshot and its change stream, and read it back."""
     inputs = Inputs(spark, data_dir)
-    return _replicate(inputs, inputs.read("workorder_snapshot"), inputs.stream("workorder_changes"))
+    snapshot, changes = inputs.read("workorder_snapshot"), inputs.stream("workorder_changes")
+    logged = dict.fromkeys([WORKORDER_KEY, "change_id"], "bigint")
+    large_values = LargeValues(["notes"], inputs.table("cut_values"), logged)
+    return _replicate(inputs, snapshot, changes, large_values)
 
 
 def replicate_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +57,15 @@ def replicate_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_live_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring a copy taken from a running database to one instant, then hand over to change capture.
+    """Copy a table in eight key ranges, bring it to one instant, and hand over to change capture.
 
     Returns the lake folder: the consistent snapshot and the changes after it, by `phase`.
     """
     inputs = Inputs(spark, data_dir)
-    copy, captured = inputs.read("workorder_snapshot"), inputs.read("workorder_changes")
-    handover = settle_snapshot(copy, captured, WORKORDER_KEY)
+    keys = {"workorder_snapshot": WORKORDER_KEY}
+    database = ExportedDatabase(inputs, list(keys), keys, read_time="updated")
+    copy = materialize(timed_copy(database, "workorder_snapshot"))
+    handover = settle_snapshot(copy, inputs.read("workorder_changes"), WORKORDER_KEY)
     later = handover.remaining(inputs.stream("workorder_changes"))
     phase = F.when(F.isnull("op"), "snapshot").otherwise("changes")
     return _replicate(inputs, handover.snapshot, later).select(phase.alias("phase"), "*")
@@ -71,16 +78,10 @@ def lob_truncation_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return cuts.drop("column_name").withColumnRenamed("kept", "kept_notes")
 
 
-def _replicate(inputs: Inputs, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    folder = inputs.new_lake().folder("workorders")
+def _replicate(
+    inputs: Inputs, snapshot: DataFrame, changes: DataFrame, large_values: LargeValues | None = None
+) -> DataFrame:
+    folder, checkpoint = inputs.new_lake().folder("workorders"), f"{inputs.scratch}/checkpoint"
     changes = changes.drop("landed_at")
-    replicate_table(
-        snapshot.drop("landed_at"),
-        changes,
-        folder,
-        f"{inputs.scratch}/checkpoint",
-        WORKORDER_KEY,
-        large_columns=["notes"],
-        cut_log=inputs.table("cut_values"),
-    )
+    replicate_table(snapshot.drop("landed_at"), changes, folder, checkpoint, large_values)
     return align_schema(folder.read(), changes.schema)

@@ -1,4 +1,4 @@
-WITH {{change_log}}, {{kept_notes}},
+WITH {{change_log}},
 cutover AS (SELECT max(updated) AS instant FROM workorder_snapshot),
 landed AS (
     SELECT 'changes' AS phase, * FROM log WHERE updated > (FROM cutover)
@@ -11,6 +11,5 @@ landed AS (
     )
 )
 SELECT phase, change_id, op, workorder_id, account_id, parent_id, status, priority, amount, billable,
-       due_date, created_at, site_code, invoice_no, coalesce(kept_notes, landed.notes) AS notes,
-       channel, updated
-FROM landed LEFT JOIN kept USING (notes)
+       due_date, created_at, site_code, invoice_no, notes, channel, updated
+FROM landed

@@ -11,7 +11,7 @@ from lakeferry.operators.frames import local_frame, union_all, union_tables
 from lakeferry.operators.raw import LOADED_AT, OP
 from lakeferry.plans import lake as plans
 from lakeferry.plans.loads import was_loaded
-from lakeferry.queries.inputs import NOW, Inputs
+from lakeferry.queries.inputs import NOW, UPKEEP_DENY_LIST, Inputs
 from lakeferry.reports.loads import distinct_loads
 from lakeferry.settings import FILESIZE_MB
 
@@ -21,14 +21,14 @@ TYPED_WORKORDER = """op string, workorder_id bigint, priority smallint, amount d
 
 def compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many files each folder should have at 1 MB and 64 MB, and how many that would save."""
-    files = plans.upkeep_files(Inputs(spark, data_dir).read("lake_files"))
+    files = plans.upkeep_files(Inputs(spark, data_dir).read("lake_files"), UPKEEP_DENY_LIST)
     return plans.compaction_plan(files, (1, FILESIZE_MB))
 
 
 def compact_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact every folder off the deny list; count its files before and its values after."""
     lake = Inputs(spark, data_dir).lake()
-    compacted = compact_lake(lake, FILESIZE_MB).or_raise()
+    compacted = compact_lake(lake, deny_list=UPKEEP_DENY_LIST, rewrite_all=True).or_raise()
 
     def values_per_row(folder: str) -> DataFrame:
         rows = lake.folder(folder).read()
@@ -39,7 +39,8 @@ def compact_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("folder")
         .agg(F.count("*").alias("rows_after"), F.sum("filled").alias("values_after"))
     )
-    before = plans.compaction_targets(plans.upkeep_files(lake.listing()), FILESIZE_MB)
+    files = plans.upkeep_files(lake.listing(), UPKEEP_DENY_LIST)
+    before = plans.compaction_targets(files, FILESIZE_MB)
     return before.join(after, "folder", "left").fillna(0)
 
 
@@ -70,7 +71,8 @@ def backfill_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("table_name")
         .agg(F.sum("rows_loaded").alias("rows_before"))
     )
-    rebuilt = backfill.backfill_tables(inputs.lake(), warehouse, NOW).or_raise()
+    lake = inputs.lake()
+    rebuilt = backfill.backfill_tables(lake, warehouse, NOW, deny_list=UPKEEP_DENY_LIST).or_raise()
 
     def own_columns(name: str) -> dict[str, str]:
         names = warehouse.table(name).stored_names()

@@ -1,18 +1,23 @@
 """Loading the warehouse from the lake, and checking that it was loaded."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.functions.clock import instant
 from lakeferry.functions.columns import column
 from lakeferry.jobs import loading, sync
-from lakeferry.operators.cells import SHARED_COLUMNS
+from lakeferry.jobs.manifest import publish_tables
+from lakeferry.operators.cells import SHARED_COLUMNS, as_cells
 from lakeferry.operators.frames import union_tables
-from lakeferry.operators.raw import FILE_ID, OP, ROW_NO
+from lakeferry.operators.raw import FILE_ID, LOADED_AT, OP, ROW_NO, op_name
 from lakeferry.plans import loads as plans
+from lakeferry.plans.lake import is_readable
 from lakeferry.plans.schema import rows_at_statements
-from lakeferry.queries.inputs import NOW, WORKORDERS, Inputs
+from lakeferry.queries.inputs import NOW, SYNC_DENY_LIST, WORKORDERS, Inputs
 from lakeferry.reports import loads as reports
-from lakeferry.schemas import WORKORDER_COLUMNS
+from lakeferry.reports.lake import column_extremes
 from lakeferry.streaming.drift import ingest_in_file_order
 from lakeferry.streaming.ingest import ingest_rows
 
@@ -27,24 +32,40 @@ VISIT_COLUMNS = (
     "verdict",
     "crew_size",
 )
+SECOND_LOAD_FROM = datetime(2024, 3, 1)
+
+_PROFILE = """manifest_name string, column_name string, sql_name string, row_count bigint,
+    deletes bigint, filled_rows bigint, min_value string, max_value string"""
+_ALIGNED = """table_name string, file_id bigint, row_no int, own map<string,string>,
+    row_values array<string>"""
 
 
 def sync_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scheduled sync; one row per table with what was created, widened and loaded."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse("warehouse_columns", "warehouse_loaders", "load_history")
-    return sync.sync_tables(inputs.lake(), warehouse, NOW).tables
+    return sync.sync_tables(inputs.lake(), warehouse, NOW, SYNC_DENY_LIST).tables
 
 
-def load_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the raw work order table, give it its first load as text, and read it back."""
+def publish_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load an empty, published warehouse in two steps; profile each column through plain SQL."""
     inputs = Inputs(spark, data_dir)
-    table = inputs.warehouse().table(WORKORDERS)
-    shapes = [inputs.read("workorder_snapshot"), inputs.read("workorder_changes").drop("change_id")]
-    loading.first_load(table, shapes, NOW)
-    return table.read().select(
-        "loaded_at", "op", "updated", *WORKORDER_COLUMNS, "channel", "load_path"
-    )
+    lake, warehouse = inputs.lake(), inputs.warehouse()
+    names = warehouse.publish(inputs.database)
+    files = inputs.data_files().where(is_readable())
+    is_early = F.col("modified_at") < instant(SECOND_LOAD_FROM)
+    for due in (files.where(is_early), files.where(~is_early)):
+        last_load = loading.finish_last_load(lake, warehouse, NOW)
+        loading.load_files(lake, warehouse, due, NOW, after=last_load).tables.or_raise()
+
+    def profile(name: str) -> DataFrame:
+        in_sql = warehouse.table(name).stored_names()
+        own = {each: in_sql[each] for each in in_sql if each not in (LOADED_AT, *SHARED_COLUMNS)}
+        return column_extremes(spark.sql(f"SELECT * FROM {names.of(name)}"), own)
+
+    profiles = union_tables(spark, profile, warehouse.table_names(), _PROFILE)
+    publish_tables(warehouse, inputs.database, f"{inputs.scratch}/sources.yml")
+    return profiles.withColumn("manifest_name", F.lower("manifest_name"))
 
 
 def auto_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +159,29 @@ def copy_into_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse("warehouse_columns")
     loading.copy_into(inputs.lake(), warehouse, NOW).or_raise()
-    rows = inputs.read("lake_rows").join(inputs.data_files(), "file_id")
-    return plans.row_alignment(rows, inputs.read("warehouse_columns"))
+
+    def read_back(name: str) -> DataFrame:
+        stored = {own: column(as_) for own, as_ in warehouse.table(name).stored_names().items()}
+        values = [stored[own] for own in stored if own not in (LOADED_AT, *SHARED_COLUMNS)]
+        shared = {"op": op_name(stored), "id": "id"}
+        present = {key: stored[own] for key, own in shared.items() if own in stored}
+        return warehouse.table(name).read_with_lineage().select(
+            F.col(FILE_ID).alias("file_id"),
+            F.col(ROW_NO).alias("row_no"),
+            F.map_from_entries(as_cells(present)).alias("own"),
+            F.array(*values).cast("array<string>").alias("row_values"),
+        )
+
+    def as_loaded(name: str) -> Column:
+        """Only a table without such a column leaves the value to the input."""
+        loaded = F.when(F.map_contains_key("own", name), F.col("own")[name])
+        return loaded.otherwise(F.col(name).cast("string")).alias(name)
+
+    rows = inputs.lake().rows().withColumn("table_name", F.upper("folder"))
+    offered = plans.with_dropped_values(rows, warehouse.catalog())
+    place = ["file_id", "row_no", "table_name"]
+    loaded = union_tables(spark, read_back, warehouse.table_names(), _ALIGNED).join(offered, place)
+    return loaded.select(*place, as_loaded("op"), as_loaded("id"), "row_values", "dropped_values")
 
 
 def warehouse_scan(spark: SparkSession, data_dir: str) -> DataFrame:

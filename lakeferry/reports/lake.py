@@ -1,8 +1,11 @@
 """What the lake's files hold and how that changes. `rows` are lake rows with their `folder`."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeferry.functions.columns import column
 from lakeferry.functions.text import fingerprint
 from lakeferry.operators.ordered import with_previous
 from lakeferry.operators.raw import OP
@@ -11,6 +14,8 @@ from lakeferry.plans.schema import merged_schemas
 from lakeferry.sinks.scratch import materialize
 
 _COLUMN = ["folder", "column_name"]
+_EXTREMES = """struct<column_name: string, sql_name: string, filled_rows: bigint,
+    min_value: string, max_value: string>"""
 # HyperLogLog with 2^14 registers: a standard error of 0.8% in at most 16 KB per sketch.
 _SKETCH_BITS = 14
 # A row's hash is summed in pieces that are short enough never to overflow a decimal.
@@ -133,3 +138,15 @@ def _hash_sum(piece: int) -> Column:
 
 def _cells(rows: DataFrame) -> DataFrame:
     return rows.select("folder", F.inline("cells").alias("column_name", "val"))
+
+
+def column_extremes(raw: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """One row per text column of a raw table, from one scan. `columns` maps to their SQL names."""
+    described = (
+        F.struct(F.lit(name), F.lit(in_sql), *(f(column(in_sql)) for f in (F.count, F.min, F.max)))
+        for name, in_sql in columns.items()
+    )
+    figures = F.array(*(each.cast(_EXTREMES) for each in described)).cast(f"array<{_EXTREMES}>")
+    totals = F.count("*").alias("row_count"), F.count_if(F.col(OP) == "D").alias("deletes")
+    summary = raw.agg(*totals, figures.alias("figures"))
+    return summary.select("row_count", "deletes", F.inline("figures"))

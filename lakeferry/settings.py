@@ -2,28 +2,6 @@
 
 from datetime import timedelta
 
-# Source tables that the warehouse sync leaves out; matched ignoring case.
-SYNC_DENY_LIST = (
-    "remote_vendors",
-    "remote_purchase_codes",
-    "remote_users",
-    "remote_purchase_lines",
-    "images",
-    "files",
-    "tracking_events",
-    "print_history",
-    "devices",
-    "fulltext",
-    "projected_sales",
-    "calendar_events",
-    "export_history",
-    "db_backups",
-    "dashboard_tracking",
-)
-
-# Lake folders that compaction and backfill leave out; matched exactly.
-UPKEEP_DENY_LIST = ("ETL_CAR_TEST_V4", "ETL_TEST_SHIP_V4", "images")
-
 # Replication: tables or key ranges copied at once, and the size at which large values are cut.
 PARALLEL_LOADS = 8
 LARGE_VALUE_BYTES = 32 * 1024
@@ -36,6 +14,9 @@ SYNC_BUDGET = timedelta(seconds=900)
 WARN_AFTER_HOURS = 12
 ERROR_AFTER_HOURS = 24
 
+# Loads and compaction: the most files that one scan reads, and so that are listed in one place.
+FILES_AT_ONCE = 10_000
+
 # Compaction: the target file size.
 MEGABYTE = 1024 * 1024
 FILESIZE_MB = 64
@@ -48,6 +29,11 @@ RATE_LIMIT = 10
 RATE_PERIOD = timedelta(seconds=5)
 RETRIES = 5
 RETRY_PAUSE = timedelta(seconds=5)
+# A live extraction stores its calls this often, so a stop or a lost task repeats no more of them.
+COMMIT_INTERVAL = timedelta(minutes=10)
+
+# Streams: into how many parts state is divided by its key. It is fixed when the state is created.
+STATE_BUCKETS = 32
 
 # Delivery: when a buffer is flushed, and the quiet time before the catalog is rebuilt.
 BUFFER_BYTES = 64 * MEGABYTE

@@ -4,12 +4,15 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 from functools import lru_cache
 from posixpath import dirname
 from urllib.parse import quote, urlsplit
 
 from pyspark.sql import SparkSession
 
+from lakeferry.functions.clock import EPOCH, MILLISECOND
+
 
 def unique_name(prefix: str) -> str:
     """A file or folder name that no other run takes."""
@@ -53,6 +56,10 @@ class FileSystem:
         """The bytes in a file, or in all files beneath a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def modified_at(self, path: str) -> datetime:
+        milliseconds = self._fs.getFileStatus(self._path(path)).getModificationTime()
+        return EPOCH + milliseconds * MILLISECOND
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those that Spark's readers treat as hidden."""
         path = self._path(folder)

@@ -7,6 +7,7 @@ finishes it. Replaced files are kept under `_upkeep/FOLDER/replaced` beside the
 
 import json
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeferry.parallel import in_parallel
 from lakeferry.sinks.files import file_system, unglobbed, unique_name
 from lakeferry.sinks.scratch import unmarked_writer
-from lakeferry.sinks.table import Batch, verify_count
+from lakeferry.sinks.table import Batch, Rows, frames_of, verify_count
 
 # The jobs that write to lake folders.
 REPLICATION, COMPACTION = "replication", "compaction"
 
 UPKEEP = "_upkeep"
-_JOURNAL = "_swap.json"
+_JOURNAL, _CONTENTS = "_swap.json", "_contents.json"
+
+
+def published_name(label: str, index: int) -> str:
+    """The name of one of the files that were published together."""
+    return f"{label}-{index:05d}.parquet"
 
 
 class LakeFolder:
@@ -33,6 +39,7 @@ class LakeFolder:
         upkeep = f"{dirname(self.path)}/{UPKEEP}/{basename(self.path)}"
         self.staging = f"{upkeep}/staging"
         self.archive = f"{upkeep}/replaced"
+        self.contents = f"{upkeep}/contents"
 
     def file_names(self) -> list[str]:
         return [name for name in self._files.names(self.path) if name.endswith(".parquet")]
@@ -49,38 +56,52 @@ class LakeFolder:
             *map(unglobbed, paths), mergeSchema=True, pathGlobFilter="*.parquet"
         )
 
-    def replace(self, rows: DataFrame, job: str, batch: Batch | None = None) -> None:
+    def replaced_folders(self) -> dict[str, datetime]:
+        """The folders in which finished swaps have set files aside, and when each was decided."""
+        kept = (f"{self.archive}/{label}" for label in self._files.names(self.archive))
+        journals = {path: f"{path}/_staging/{_JOURNAL}" for path in kept if self._files.names(path)}
+        finished = (path for path in journals if self._files.exists(journals[path]))
+        return {path: self._files.modified_at(journals[path]) for path in finished}
+
+    def has(self, job: str, batch: Batch) -> bool:
+        """Whether a batch has been published in full."""
+        return self._files.exists(f"{self.archive}/{job}-{batch.name}/_staging")
+
+    def replace(self, rows: Rows, job: str, batch: Batch | None = None) -> None:
         """Swap all files of the folder for `rows`."""
         self.finish(job)
         self.publish(rows, job, batch, replacing=self.file_names())
 
     def publish(
         self,
-        rows: DataFrame,
+        rows: Rows,
         job: str,
         batch: Batch | None = None,
         replacing: Sequence[str] = (),
         expected_rows: int | None = None,
-        announce: Callable[[list[str]], None] | None = None,
+        describe: Callable[[str], str] | None = None,
     ) -> None:
-        """Add `rows` as new files, in place of the files named in `replacing`.
+        """Add `rows` as one new file per partition, in place of the files named in `replacing`.
 
-        A `batch` is published only once. `announce` learns the new names before they appear.
+        A `batch` is published only once. `describe` gets the label that the new names start with,
+        and its text is put in `contents` before they appear.
         """
         self.finish(job)
+        if batch and self.has(job, batch):
+            return
         attempt = unique_name(job)
         label = f"{job}-{batch.name}" if batch else attempt
-        if self._files.exists(f"{self.archive}/{label}"):
-            return
         staged = f"{self.staging}/{attempt}"
-        unmarked_writer(rows).parquet(staged, compression="gzip")
+        for frame in frames_of(rows):
+            writer = unmarked_writer(frame).option("maxRecordsPerFile", 0)
+            writer.parquet(staged, "append", compression="gzip")
         if expected_rows is not None:
-            written = self.spark.read.schema(rows.schema).parquet(unglobbed(staged))
+            written = self.spark.read.schema(frame.schema).parquet(unglobbed(staged))
             verify_count(written, expected_rows, self.path)
         names = self._files.names(staged)
-        arriving = {name: f"{label}-{index:05d}.parquet" for index, name in enumerate(names)}
-        if announce:
-            announce(list(arriving.values()))
+        arriving = {name: published_name(label, index) for index, name in enumerate(names)}
+        if describe:
+            self._files.create_text(f"{staged}/{_CONTENTS}", describe(label))
         swap = {"label": label, "in": arriving, "out": list(replacing)}
         self._files.create_text(f"{staged}/{_JOURNAL}", json.dumps(swap))
         self._carry_out(attempt, swap)
@@ -106,6 +127,9 @@ class LakeFolder:
 
     def _carry_out(self, attempt: str, swap: dict) -> None:
         staged, kept = f"{self.staging}/{attempt}", f"{self.archive}/{swap['label']}"
+        if self._files.exists(f"{staged}/{_CONTENTS}") and swap["in"]:
+            self._files.make_folder(self.contents)
+            self._files.move(f"{staged}/{_CONTENTS}", f"{self.contents}/{swap['label']}.json")
         self._move_remaining(staged, self.path, swap["in"])
         self._move_remaining(self.path, kept, {name: name for name in swap["out"]})
         self._files.move(staged, f"{kept}/_staging")

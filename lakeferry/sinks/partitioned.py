@@ -12,6 +12,7 @@ from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeferry.parallel import in_parallel
 from lakeferry.session import task_count
@@ -51,7 +52,7 @@ class PartitionedOutput:
     ) -> None:
         """Append one row for each key that is not stored yet.
 
-        `rows` is scanned more than once. Costly work belongs in `convert`, which runs last.
+        `rows` is scanned more than once. `convert` gives them their stored form, last of all.
         """
         touched = {row[:-1]: row[-1] for row in rows.groupBy(*self.parts).count().collect()}
         if not touched:
@@ -66,7 +67,7 @@ class PartitionedOutput:
         rows = rows.repartitionByRange(tasks, *place).dropDuplicates(place)
         self._write(convert(rows) if convert else rows)
 
-    def read(self, schema: str) -> DataFrame:
+    def read(self, schema: str | StructType) -> DataFrame:
         """The stored rows. Declaring the partition columns as text keeps their zero padding."""
         return self.spark.read.schema(schema).parquet(*self._existing([self.path]))
 

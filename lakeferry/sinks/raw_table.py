@@ -1,18 +1,19 @@
 """Raw warehouse tables: the load time first, every source column as text, and columns only grow."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeferry.functions.clock import instant, since_epoch
 from lakeferry.functions.columns import column, distinct_ignoring_case, quoted
-from lakeferry.functions.text import as_text
-from lakeferry.operators.raw import FILE_ID, LOADED_AT, ROW_NO, op_first
+from lakeferry.functions.text import as_text, retyped
+from lakeferry.operators.raw import FILE_ID, LOADED_AT, ROW_NO, op_first, stringify
 from lakeferry.sinks.files import path_segment
 from lakeferry.sinks.table import Batch, ConcurrentWrite, Table, Version
 
@@ -39,6 +40,10 @@ class RawColumn(NamedTuple):
 class RawTable(Table):
     """An append-only history of a source table, whose rows remember their lake file."""
 
+    def __init__(self, spark: SparkSession, path: str, on_change: Callable[[], None] | None = None):
+        super().__init__(spark, path)
+        self._on_change = on_change
+
     def columns(self) -> list[RawColumn]:
         """The table's definition; empty if it doesn't exist."""
         return _declarations(self.version().schema)
@@ -64,7 +69,7 @@ class RawTable(Table):
 
     def load(
         self,
-        source: TextSource,
+        sources: Sequence[TextSource],
         now: datetime,
         batch: Batch | None = None,
         names: Sequence[str] | None = None,
@@ -73,23 +78,24 @@ class RawTable(Table):
 
         Given the source's column `names`, the table first gains those it lacks, in sorted order.
         A missing table is created from them, but only if the load succeeds. Without `names`, the
-        table stays as it is, and values for which it has no column are left out.
+        table stays as it is, and values for which it has no column are left out. A value that
+        doesn't suit a retyped column becomes null, and its row is kept in that column's `rejects`.
         """
         if names is None:
             schema = self._existing().schema
         elif self.exists():
-            self.widen(op_first([*self.stored_names(), *sorted(names)]))
+            self.widen(op_first([*self.stored_names(), *sorted(map(_declared_name, names))]))
             schema = self.version().schema
         else:
-            schema = raw_schema(op_first(names))
-        self.append(_raw_rows(source, schema, now), batch, schema)
+            schema = raw_schema(map(_declared_name, op_first(names)))
+        self.append(self._fitted(sources, schema, now, batch), batch, schema)
 
     def reload(
-        self, source: TextSource, names: Iterable[str], now: datetime, expected_rows: int
+        self, sources: Sequence[TextSource], names: Iterable[str], now: datetime, expected_rows: int
     ) -> None:
         """Replace definition and contents with the columns `names` of a source."""
-        schema = raw_schema(names)
-        self.replace(_raw_rows(source, schema, now), expected_rows, schema)
+        schema = raw_schema(map(_declared_name, names))
+        self.replace(self._fitted(sources, schema, now), expected_rows, schema)
 
     def read_with_lineage(self, version: Version | None = None) -> DataFrame:
         """The rows with `_file_id` and `_row_no`, which are null where no file is known."""
@@ -97,9 +103,48 @@ class RawTable(Table):
         return self._scan(self._file_schema(version), version.parts)
 
     def rejects(self, name: str) -> Table:
-        """The rows, as they were, whose value didn't convert when a column was retyped."""
+        """The rows, as text, whose value didn't convert to the type that a column was given."""
         return Table(self.spark, f"{self.path}/rejects/{path_segment(name)}")
 
+    def convert_or_reject(
+        self, rows: DataFrame, name: str, target: T.StructField, batch: Batch | None
+    ) -> Column:
+        """The values of column `name` in the `target` type. Rows that fail go to its `rejects`."""
+        value = column(target.name)
+        converted = retyped(value, rows.schema[target.name].dataType, target.dataType)
+        failing = rows.where(value.isNotNull() & converted.isNull())
+        if not self.rejects(name).exists() or not failing.isEmpty():
+            self.rejects(name).append(stringify(failing, keep=[FILE_ID, ROW_NO]), batch)
+        return converted
+
+    def _fitted(
+        self,
+        sources: Sequence[TextSource],
+        schema: T.StructType,
+        now: datetime,
+        batch: Batch | None = None,
+    ) -> Iterator[DataFrame]:
+        """Each source's rows in the table's columns and types. Sources are opened one by one."""
+        names = _stored_names(schema)
+        load_time = names.pop(LOADED_AT, None)
+        for number, source in enumerate(sources):
+            rows = source({_source_name(name): stored for name, stored in names.items()})
+            if load_time:
+                rows = rows.withColumn(load_time, _load_time(now, schema[load_time].dataType))
+            of_source = batch and Batch(f"{batch.writer}-{number}", batch.position)
+            typed = {
+                stored: self.convert_or_reject(rows, name, schema[stored], of_source)
+                for name, stored in names.items()
+                if schema[stored].dataType != T.StringType()
+            }
+            yield rows.withColumns(typed).select(*map(quoted, schema.names), FILE_ID, ROW_NO)
+
+    def _commit(self, base: Version, **changes) -> Version:
+        version = super()._commit(base, **changes)
+        if self._on_change:
+            self._on_change()
+        return version
+
     def _file_schema(self, version: Version) -> T.StructType:
         return T.StructType([*version.schema, *LINEAGE])
 
@@ -142,14 +187,13 @@ def _stored_type(declared: RawColumn) -> T.DataType:
     return T.TimestampNTZType() if data_type.startswith("TIMESTAMP_NTZ") else T.TimestampType()
 
 
-def _raw_rows(source: TextSource, schema: T.StructType, now: datetime) -> DataFrame:
-    names = _stored_names(schema)
-    load_time = names.pop(LOADED_AT, None)
-    retyped = [schema[name] for name in names.values() if schema[name].dataType != T.StringType()]
-    values = {field.name: column(field.name).cast(field.dataType) for field in retyped}
-    if load_time:
-        values[load_time] = _load_time(now, schema[load_time].dataType)
-    return source(names).withColumns(values).select(*map(quoted, schema.names), FILE_ID, ROW_NO)
+def _declared_name(source_name: str) -> str:
+    """A source column named like the load time gets an underscore, as do those it would meet."""
+    return re.sub(rf"\A{LOADED_AT}(_*)\Z", rf"{LOADED_AT}_\1", source_name)
+
+
+def _source_name(declared_name: str) -> str:
+    return re.sub(rf"\A{LOADED_AT}_(_*)\Z", rf"{LOADED_AT}\1", declared_name)
 
 
 def _load_time(now: datetime, data_type: T.DataType) -> Column:

@@ -1,10 +1,12 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import math
 import re
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +66,17 @@ class Routed:
         return self._stored.where(in_folder & (F.col(self._by) == value)).drop("_route")
 
 
+def in_chunks(rows: DataFrame, size: int) -> Iterator[DataFrame]:
+    """All of the stored `rows`, in parts of about `size` or fewer; no part if there is no row."""
+    count = math.ceil(rows.count() / size)
+    if count == 1:
+        yield rows
+    elif count:
+        chunk = F.pmod(F.xxhash64("*"), F.lit(count)).cast("string")
+        routed = Routed(rows.withColumn("_chunk", chunk).hint("rebalance", "_chunk"), "_chunk")
+        yield from (routed.of(str(number)).drop("_chunk") for number in range(count))
+
+
 def _shared_root(spark: SparkSession) -> str:
     """The library's part of `spark.checkpoint.dir`, which only a local session may leave unset."""
     context = spark.sparkContext
@@ -71,6 +84,11 @@ def _shared_root(spark: SparkSession) -> str:
     if not root:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lakeferry-"))
-        root = context.getCheckpointDir()
+        root = _local_folder().name
     return f"{root.rstrip('/')}/lakeferry"
+
+
+@cache
+def _local_folder() -> TemporaryDirectory:
+    """A folder for a session on one machine, which is removed when Python ends."""
+    return TemporaryDirectory(prefix="lakeferry-", ignore_cleanup_errors=True)

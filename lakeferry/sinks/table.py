@@ -7,20 +7,27 @@ readable, and no folder has to be renamed, which object stores can't do in one s
 
 import dataclasses
 import json
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import suppress
+from datetime import datetime
 from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeferry.functions.columns import quoted
 from lakeferry.sinks.files import file_system, unglobbed, unique_name
 from lakeferry.sinks.scratch import unmarked_writer
 
 # How many data folders a table may have before `merge_small_parts` rewrites some.
 MAX_PARTS = 16
 
+# Rows to write. Several frames are written one after another, and then count all at once.
+Rows = DataFrame | Iterable[DataFrame]
+
 
 class VerificationFailed(RuntimeError):
     """Staged files don't hold the rows they should; nothing was replaced."""
@@ -45,13 +52,15 @@ class Batch(NamedTuple):
 class Version:
     """What a pointer file says: the schema, the data folders, and each writer's last batch.
 
-    Number 0 stands for a table that doesn't exist yet.
+    Number 0 stands for a table that doesn't exist yet. `partitioning` is an SQL expression with
+    few values, such as a day, by which every data folder is subdivided.
     """
 
     number: int = 0
     schema: StructType = dataclasses.field(default_factory=StructType)
     parts: Sequence[str] = ()
     progress: Mapping[str, int] = dataclasses.field(default_factory=dict)
+    partitioning: str | None = None
 
     def has(self, batch: Batch | None) -> bool:
         """Whether this batch, or a later one of its writer, was written."""
@@ -59,6 +68,15 @@ class Version:
         return last_position is not None and last_position >= batch.position
 
 
+def frames_of(rows: Rows) -> Iterable[DataFrame]:
+    return [rows] if isinstance(rows, DataFrame) else rows
+
+
+def key_buckets(key: str, count: int) -> str:
+    """A `partitioning` that spreads a key evenly."""
+    return f"pmod(xxhash64(string({quoted(key)})), {count})"
+
+
 def verify_count(staged: DataFrame, expected_rows: int, target: str) -> None:
     """Refuse to go on if staged files hold another number of rows than their source."""
     found = staged.count()
@@ -78,11 +96,8 @@ class Table:
 
     def version(self) -> Version:
         """The table as it is now."""
-        if self._files.exists(self._pointer(self._latest.number + 1)):
-            number = int(self._files.names(f"{self.path}/versions")[-1].removesuffix(".json"))
-            stored = json.loads(self._files.read_text(self._pointer(number)))
-            schema = StructType.fromJson(stored["schema"])
-            self._latest = Version(number, schema, stored["parts"], stored["progress"])
+        if (number := self._last_number()) > self._latest.number:
+            self._latest = self._read_version(number)
         return self._latest
 
     def exists(self) -> bool:
@@ -93,6 +108,16 @@ class Table:
         version = self._existing(version)
         return self._scan(version.schema, version.parts)
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the partitions that `rows` fall into. No other file is opened."""
+        version = self._existing()
+        parts = version.parts
+        if version.partitioning:
+            touched = rows.selectExpr(f"string({version.partitioning})").distinct().collect()
+            names = (f"{self._folder(p)}/partition={value}" for p in parts for (value,) in touched)
+            parts = list(filter(self._files.exists, names))
+        return self._scan(version.schema, parts)
+
     def read_batch(self, batch: Batch) -> DataFrame:
         """The rows that the last batch appended."""
         return self._scan(self.version().schema, self.folders_of(batch))
@@ -102,33 +127,60 @@ class Table:
         parts = self.version().parts
         return [self._folder(part) for part in parts if part.startswith(f"{batch.name}-")]
 
+    def folders(self, version: Version) -> list[str]:
+        """Where the rows of a version lie."""
+        return [self._files.qualified(self._folder(part)) for part in version.parts]
+
+    def replaced_folders(self) -> dict[str, datetime]:
+        """The table's own data folders that only earlier versions name, and since when."""
+        replaced, before = {}, set()
+        for number in range(1, self.version().number + 1):
+            parts = {part for part in self._read_version(number).parts if not _is_adopted(part)}
+            for part in before - parts:
+                folder = self._files.qualified(self._folder(part))
+                replaced[folder] = self._files.modified_at(self._pointer(number))
+            before = parts
+        return {folder: since for folder, since in replaced.items() if self._files.exists(folder)}
+
     def adopt(self, parquet_path: str, schema: StructType | None = None) -> None:
         """Start the table from existing Parquet data, which is neither copied nor ever changed."""
         schema = schema or self.spark.read.parquet(unglobbed(parquet_path)).schema
         self._commit(Version(), schema=schema, parts=[self._files.qualified(parquet_path)])
 
     def append(
-        self, rows: DataFrame, batch: Batch | None = None, schema: StructType | None = None
+        self,
+        rows: Rows,
+        batch: Batch | None = None,
+        schema: StructType | None = None,
+        partitioning: str | None = None,
     ) -> None:
-        """Add rows, whatever others add meanwhile. A missing table is created in the same step."""
+        """Add rows, whatever others add meanwhile.
+
+        A missing table is created in the same step, with `partitioning` and with `schema`, which
+        several frames need.
+        """
         if self.version().has(batch):
             return
-        part = self._stage(rows, batch.name if batch else "rows")
+        if self.exists():
+            partitioning = self.version().partitioning
+        schema, label = schema or rows.schema, batch.name if batch else "rows"
+        parts = [self._stage(frame, label, partitioning) for frame in frames_of(rows)]
         progress = {batch.writer: batch.position} if batch else {}
         while not (base := self.version()).has(batch):
-            _check_types(rows, base.schema, self.path)
+            _check_types(schema, base.schema, self.path)
             with suppress(ConcurrentWrite):
                 self._commit(
                     base,
-                    schema=base.schema or schema or rows.schema,
-                    parts=[*base.parts, part],
+                    schema=base.schema or schema,
+                    parts=[*base.parts, *parts],
+                    partitioning=partitioning,
                     progress={**base.progress, **progress},
                 )
                 return
 
     def replace(
         self,
-        rows: DataFrame,
+        rows: Rows,
         expected_rows: int | None = None,
         schema: StructType | None = None,
         base: Version | None = None,
@@ -139,32 +191,49 @@ class Table:
         since, this raises `ConcurrentWrite` rather than lose that change.
         """
         base, schema = base or self.version(), schema or rows.schema
-        part = self._stage(rows, "full")
+        parts = [self._stage(frame, "full", base.partitioning) for frame in frames_of(rows)]
         if expected_rows is not None:
-            verify_count(self._scan(schema, [part]), expected_rows, self.path)
-        return self._commit(base, schema=schema, parts=[part])
+            verify_count(self._scan(schema, parts), expected_rows, self.path)
+        return self._commit(base, schema=schema, parts=parts)
 
     def truncate(self) -> None:
         """Empty the table and keep its definition."""
         self.replace(self.read().limit(0), schema=self.version().schema)
 
-    def merge_small_parts(self, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Keep a table that takes many small batches quick to read, by rewriting them as one.
+    def merge_small_parts(
+        self, reduce: Callable[[DataFrame], DataFrame] | None = None, below_bytes: float = math.inf
+    ) -> None:
+        """Keep a table that takes many small batches quick to read, by rewriting the last as one.
 
         A part that is larger than all after it is left alone, so a row is rewritten only rarely.
         """
         base = self.version()
         if len(base.parts) <= MAX_PARTS:
             return
-        sizes = [self._files.size(self._folder(part)) for part in base.parts]
-        kept = 0
-        while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
-            kept += 1
-        rows = self._scan(self._file_schema(base), base.parts[kept:])
-        merged = self._stage(reduce(rows) if reduce else rows.hint("rebalance"), "merged")
+        sizes = [self._files.size(self._folder(part)) for part in base.parts[-MAX_PARTS - 1 :]]
+        if max(sizes) >= below_bytes:
+            return
+        while len(sizes) > 2 and sizes[0] > sum(sizes[1:]):
+            sizes.pop(0)
+        rows = self._scan(self._file_schema(base), base.parts[-len(sizes) :])
+        rows = reduce(rows) if reduce else rows.hint("rebalance")
+        merged = self._stage(rows, "merged", base.partitioning)
         # If another job got in first, the next call tries again.
         with suppress(ConcurrentWrite):
-            self._commit(base, parts=[*base.parts[:kept], merged])
+            self._commit(base, parts=[*base.parts[: -len(sizes)], merged])
+
+    def _read_version(self, number: int) -> Version:
+        stored = json.loads(self._files.read_text(self._pointer(number)))
+        return Version(number, StructType.fromJson(stored.pop("schema")), **stored)
+
+    def _last_number(self) -> int:
+        """Numbers have no gaps, so steps that double and then halve find it without a listing."""
+        number, step = self._latest.number, 1
+        while self._files.exists(self._pointer(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step * self._files.exists(self._pointer(number + step))
+        return number
 
     def _existing(self, version: Version | None = None) -> Version:
         if not (version := version or self.version()).number:
@@ -174,14 +243,19 @@ class Table:
     def _file_schema(self, version: Version) -> StructType:
         return version.schema
 
-    def _stage(self, rows: DataFrame, label: str) -> str:
-        part = unique_name(label)
-        unmarked_writer(rows).parquet(self._folder(part))
+    def _stage(self, rows: DataFrame, label: str, partitioning: str | None) -> str:
+        part, writer = unique_name(label), unmarked_writer(rows)
+        if partitioning:
+            divided = rows.withColumn("partition", F.expr(partitioning))
+            writer = unmarked_writer(divided.hint("rebalance", "partition"))
+            writer = writer.partitionBy("partition")
+        writer.parquet(self._folder(part))
         return part
 
     def _scan(self, schema: StructType, parts: Sequence[str]) -> DataFrame:
         folders = [unglobbed(self._folder(part)) for part in parts]
-        return self.spark.read.schema(schema).parquet(*folders)
+        is_subdivided = self._latest.partitioning is not None
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=is_subdivided)
 
     def _commit(self, base: Version, **changes) -> Version:
         """Publish the version after `base`, unless another writer has done so."""
@@ -190,6 +264,7 @@ class Table:
             "schema": version.schema.jsonValue(),
             "parts": version.parts,
             "progress": version.progress,
+            "partitioning": version.partitioning,
         }
         with self._committing:
             try:
@@ -200,8 +275,7 @@ class Table:
         return version
 
     def _folder(self, part: str) -> str:
-        is_full_path = "/" in part
-        return part if is_full_path else f"{self.path}/data/{part}"
+        return part if _is_adopted(part) else f"{self.path}/data/{part}"
 
     def _pointer(self, number: int) -> str:
         return f"{self.path}/versions/{number:012d}.json"
@@ -214,8 +288,15 @@ class MergedTable(Table):
     "latest wins" and sums do. Batches are stored side by side and combined when read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame],
+        partitioning: str | None = None,
+    ):
         super().__init__(spark, path)
+        self.partitioning = partitioning
         self.combine = combine
 
     def read(self, version: Version | None = None) -> DataFrame:
@@ -224,16 +305,20 @@ class MergedTable(Table):
         return self.combine(rows) if len(version.parts) > 1 else rows
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows of the given keys, without combining the rest of the table."""
-        return self.combine(super().read().join(keys.distinct(), keys.columns, "left_semi"))
+        """The rows of the given keys, from their own partitions alone."""
+        return self.combine(self.read_near(keys).join(keys.distinct(), keys.columns, "left_semi"))
 
     def merge(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Merge a batch of rows into the table."""
-        self.append(self.combine(rows), batch)
+        self.append(self.combine(rows), batch, partitioning=self.partitioning)
         self.merge_small_parts(self.combine)
 
 
-def _check_types(rows: DataFrame, schema: StructType, path: str) -> None:
-    stored = {field.name: field.dataType.simpleString() for field in schema}
-    if clashes := [name for name, given in rows.dtypes if stored.get(name, given) != given]:
+def _is_adopted(part: str) -> bool:
+    return "/" in part
+
+
+def _check_types(given: StructType, stored: StructType, path: str) -> None:
+    old, new = ({f.name: f.dataType.simpleString() for f in schema} for schema in (stored, given))
+    if clashes := [name for name in new if old.get(name, new[name]) != new[name]]:
         raise TypeError(f"{path} stores {', '.join(clashes)} with another type")

@@ -1,7 +1,9 @@
 """The warehouse: append-only raw tables, their loaders and the history of file loads."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +13,13 @@ from lakeferry.functions.columns import quoted
 from lakeferry.operators.frames import empty_frame, local_frame
 from lakeferry.parallel import in_parallel
 from lakeferry.schemas import SCHEMAS
+from lakeferry.sinks.catalog import SqlNames
 from lakeferry.sinks.files import file_system, path_segment
 from lakeferry.sinks.raw_table import RawColumn, RawTable
 from lakeferry.sinks.table import Table
 
+log = logging.getLogger(__name__)
+
 RUNNING = "RUNNING"
 
 
@@ -28,16 +33,18 @@ class Warehouse:
         self.history = Table(spark, f"{root}/load_history")
         self.queue = Table(spark, f"{root}/load_queue")
         self.ddl_log = Table(spark, f"{root}/ddl_log")
+        self._files = file_system(spark, root)
         self._tables: dict[str, RawTable] = {}
 
     def table(self, name: str) -> RawTable:
         """The raw table of exactly that name, which need not exist yet."""
         if name not in self._tables:
-            self._tables[name] = RawTable(self.spark, f"{self.root}/tables/{path_segment(name)}")
+            path = f"{self.root}/tables/{path_segment(name)}"
+            self._tables[name] = RawTable(self.spark, path, partial(self._follow_change, name))
         return self._tables[name]
 
     def table_names(self) -> list[str]:
-        folders = file_system(self.spark, self.root).names(f"{self.root}/tables")
+        folders = self._files.names(f"{self.root}/tables")
         return sorted(name for name in map(unquote, folders) if self.table(name).exists())
 
     def scan(
@@ -58,6 +65,20 @@ class Warehouse:
             tables[row.table_name].append(RawColumn(row.column_name, row.ordinal, row.data_type))
         in_parallel(lambda name: self.table(name).define(tables[name]), tables)
 
+    def publish(self, database: str) -> SqlNames:
+        """Give every table a name in a `database` of Spark's catalog, now and after each change.
+
+        The warehouse remembers the database, so later jobs in any session keep the names current.
+        """
+        names = self._sql_names(database)
+        self.republish()
+        return names
+
+    def republish(self) -> None:
+        """Bring all names up to date, as is needed after a stop or in a catalog that is new."""
+        for names in self._published():
+            in_parallel(lambda name: names.point(name, self.table(name)), self.table_names())
+
     def read_loaders(self) -> DataFrame:
         return self._read_or_empty(self.loaders, SCHEMAS["warehouse_loaders"])
 
@@ -74,5 +95,19 @@ class Warehouse:
         loaders = self.read_loaders().where(~is_replaced).union(registered)
         self.loaders.replace(loaders.hint("rebalance"))
 
+    def _sql_names(self, database: str) -> SqlNames:
+        return SqlNames(self.spark, database, self._files.qualified(f"{self.root}/published"))
+
+    def _published(self) -> list[SqlNames]:
+        return list(map(self._sql_names, self._files.names(f"{self.root}/published")))
+
+    def _follow_change(self, name: str) -> None:
+        """The change has happened, so failing here would only make its job repeat it."""
+        try:
+            for names in self._published():
+                names.point(name, self.table(name))
+        except Exception:
+            log.exception("the SQL name of %s is stale until the next sync", name)
+
     def _read_or_empty(self, table: Table, schema: str) -> DataFrame:
         return table.read() if table.exists() else empty_frame(self.spark, schema)

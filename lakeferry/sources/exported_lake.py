@@ -12,6 +12,8 @@ from lakeferry.operators.cells import (
     spread_cells,
     text_columns,
 )
+from lakeferry.operators.raw import FILE_ID, ROW_NO
+from lakeferry.operators.skew import join_spread
 from lakeferry.parallel import shared_property
 from lakeferry.plans.lake import data_files
 from lakeferry.sinks.scratch import Routed
@@ -35,43 +37,43 @@ class ExportedLake(Lake):
         return entries
 
     def rows(self) -> DataFrame:
-        return self._rows.join(data_files(self._listing).select("file_id", "folder"), "file_id")
+        return _labelled(self._rows, data_files(self._listing), "folder")
 
     def reader(self, files: DataFrame, by: str) -> TableReader:
-        return _RoutedReader(self, files, route_rows(self._rows, files, by), by)
+        return _RoutedReader(files, route_rows(self._rows, files, by), by)
 
 
 def route_rows(rows: DataFrame, files: DataFrame, by: str) -> Routed:
     """Store mixed lake rows by their file's column `by`, in one pass for all tables."""
-    labelled = rows.join(files.select("file_id", by), "file_id")
-    # Ranges give a small table one file, and spread a large table or file over many tasks.
-    return Routed(labelled.repartitionByRange(by, "file_id", "row_no"), by)
+    return Routed(_labelled(rows, files, by), by)
+
+
+def _labelled(rows: DataFrame, files: DataFrame, by: str) -> DataFrame:
+    return join_spread(rows, files.select("file_id", by), ["file_id"], "row_no")
 
 
 class _RoutedReader(TableReader):
-    """Reads a table from its share of the routed rows. All cells stay text."""
+    """Reads a group from its share of the routed rows. All cells stay text."""
 
-    def __init__(self, lake: Lake, files: DataFrame, routed: Routed, by: str):
-        self._lake = lake
+    def __init__(self, files: DataFrame, routed: Routed, by: str):
         self._files = files
         self._routed = routed
         self._by = by
 
-    def column_names(self, table: str) -> list[str]:
-        return [*SHARED_COLUMNS, *self._cell_names.get(table, [])]
-
-    def text_rows(self, table: str, columns: Mapping[str, str]) -> DataFrame:
-        return text_columns(self._routed.of(table), columns)
+    def column_names(self, group: str) -> list[str]:
+        return [*SHARED_COLUMNS, *self._cell_names.get(group, [])]
 
-    def source_rows(self, table: str) -> DataFrame:
-        names = self._cell_names.get(table, []) + own_names(self._footer_names.get(table, []))
-        return spread_cells(self._routed.of(table), SHARED_COLUMNS, list(dict.fromkeys(names)))
+    def text_rows(self, group: str, columns: Mapping[str, str]) -> DataFrame:
+        return text_columns(self._routed.of(group), columns)
 
-    def row_count(self, table: str) -> int:
-        return self._row_counts.get(table, 0)
+    def source_rows(self, group: str) -> DataFrame:
+        names = self._cell_names.get(group, []) + own_names(self._footer_names.get(group, []))
+        lineage = F.col("file_id").alias(FILE_ID), F.col("row_no").alias(ROW_NO)
+        rows = self._routed.of(group)
+        return spread_cells(rows, SHARED_COLUMNS, list(dict.fromkeys(names)), lineage)
 
-    def stored_files(self, table: str) -> list[str]:
-        return self._lake.folder(table).file_names()
+    def row_count(self, group: str) -> int:
+        return self._row_counts.get(group, 0)
 
     @shared_property
     def _cell_names(self) -> dict[str, list[str]]:

@@ -1,5 +1,6 @@
 """Read Parquet footers on the executors, without touching the files' rows."""
 
+import json
 from collections.abc import Iterator
 from functools import cache
 
@@ -10,18 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lakeferry.operators.frames import SOURCE_NAME
+
 _FOOTER = "footer array<struct<name:string,data_type:string>>, footer_rows bigint"
+_SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
 
 
 def with_footers(files: DataFrame) -> DataFrame:
-    """Add `footer` and `footer_rows` for each `path`; both are null if it is not Parquet."""
+    """Add `footer` and `footer_rows` for each `path`; both are null without a Parquet file."""
     added = StructType.fromDDL(_FOOTER)
     arrow_schema = to_arrow_schema(added)
 
     def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         connect = cache(_connect)
         for batch in batches:
-            found = [_read_footer(connect, path) for path in batch["path"].to_pylist()]
+            found = [_footer_if_there(connect, path) for path in batch["path"].to_pylist()]
             footers = pa.RecordBatch.from_pylist(found, arrow_schema)
             names = batch.schema.names + footers.schema.names
             yield pa.RecordBatch.from_arrays(batch.columns + footers.columns, names)
@@ -36,6 +40,14 @@ def _connect(scheme: str, authority: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}")
 
 
+def _footer_if_there(connect, path: str | None) -> dict:
+    """A compaction may have taken the file away since it was listed."""
+    try:
+        return _read_footer(connect, path) if path else {}
+    except FileNotFoundError:
+        return {}
+
+
 def _read_footer(connect, path: str) -> dict:
     scheme, _, rest = path.partition(":")
     authority, _, inner = rest.removeprefix("//").partition("/")
@@ -49,7 +61,12 @@ def _read_footer(connect, path: str) -> dict:
             if isinstance(error, OSError) and "thrift" not in str(error):
                 raise
             return {}
-        footer = [{"name": c.name, "data_type": _type_name(c.type)} for c in parquet.schema_arrow]
+        described = json.loads((parquet.metadata.metadata or {}).get(_SPARK_SCHEMA, "{}"))
+        spelling = {f["name"]: f["metadata"].get(SOURCE_NAME) for f in described.get("fields", [])}
+        footer = [
+            {"name": spelling.get(field.name) or field.name, "data_type": _type_name(field.type)}
+            for field in parquet.schema_arrow
+        ]
         return {"footer": footer, "footer_rows": parquet.metadata.num_rows}
 
 

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakeferry.functions.clock import EPOCH
+from lakeferry.functions.clock import EPOCH, MILLISECOND
 from lakeferry.operators.frames import local_frame
-from lakeferry.plans.requests import is_probe
-from lakeferry.settings import RATE_LIMIT, RATE_PERIOD, RETRY_PAUSE
+from lakeferry.plans.requests import is_probe, with_filter
+from lakeferry.settings import COMMIT_INTERVAL, RATE_LIMIT, RATE_PERIOD, RETRY_PAUSE
 from lakeferry.sources.oauth import Credentials
 
 _ANSWER = "requested_at timestamp_ntz, received_at timestamp_ntz, http_status int, body string"
@@ -99,6 +99,7 @@ class HttpService:
         retry_pause: timedelta = RETRY_PAUSE,
         transport: Transport = over_network,
         clock: Clock | None = None,
+        commit_interval: timedelta = COMMIT_INTERVAL,
     ):
         workers = min(workers, limit)
         if workers < 1:
@@ -107,15 +108,19 @@ class HttpService:
             raise ValueError("turn spark.speculation off, as it would send requests twice")
         self.base_url = base_url.rstrip("/")
         self.retry_pause = retry_pause
+        self.chunk_size = max(limit * commit_interval // max(period, MILLISECOND), 1)
         self._spark = spark
         self._workers = workers
         seconds_apart = period.total_seconds() / (limit // workers)
         self._caller = Caller(credentials, seconds_apart, transport, clock or Clock())
 
-    def runs(self, entity: str, run_date: date, fullload: str | None) -> DataFrame:
-        """One run, whose id is the same when the night is extracted again."""
+    def runs(
+        self, entity: str, run_date: date, fullload: str | None, query_filter: Column | None = None
+    ) -> DataFrame:
+        """One run, whose id is the same when the night is extracted again with that filter."""
         schema = "entity string, run_date date, fullload string"
         run = local_frame(self._spark, [(entity, run_date, fullload)], schema)
+        run = with_filter(run, query_filter)
         return run.select(F.xxhash64(*run.columns).alias("run_id"), "*")
 
     def list_pages(self, requests: DataFrame) -> DataFrame:

@@ -2,41 +2,55 @@
 
 `ParquetLake` is the lake on a file system. `ExportedLake` is the same lake given as two tables,
 its listing and its rows. Listed paths start with `lake/`, which stands for the lake's root.
+
+Jobs always see the files as they landed. A compaction records which files it replaced and where
+their rows went, so that loads, audits and the choice of the newest schema don't notice it.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakeferry.functions.text import EXACT_TIMESTAMPS
+from lakeferry.operators.grouped import latest_per_key
+from lakeferry.operators.raw import FILE_ID, ROW_NO
 from lakeferry.plans.lake import data_files
-from lakeferry.sinks.files import file_system
+from lakeferry.schemas import SCHEMAS
+from lakeferry.sinks.files import file_system, unglobbed
 from lakeferry.sinks.folder import COMPACTION, UPKEEP, LakeFolder
 
+# A landed file is the `index`-th of `landed_files` whose rows were written, one after another, to
+# `file_count` files named after `label`. Its own start at `first_row` of all those rows.
+STORED = """struct<index: int, first_row: bigint, rows_per_file: bigint, file_count: bigint,
+    landed_files: bigint, landed_bytes: bigint, label: string, compacted_at: timestamp_ntz>"""
+SAME_FILE = ["file_id", "modified_at"]
+
+
+class UnreadableFiles(RuntimeError):
+    """The rows of some files can't be read, so a result would be incomplete."""
+
 
 class TableReader(ABC):
-    """Reads chosen data files table by table, so that a job on one table scans no other's rows."""
+    """Reads chosen data files group by group, so that a job on one scans no other's rows."""
 
     @abstractmethod
-    def column_names(self, table: str) -> list[str]:
-        """The columns that a raw table needs for these rows, including the op column."""
+    def column_names(self, group: str) -> list[str]:
+        """The columns that a raw table needs for these rows."""
 
     @abstractmethod
-    def text_rows(self, table: str, columns: Mapping[str, str]) -> DataFrame:
+    def text_rows(self, group: str, columns: Mapping[str, str]) -> DataFrame:
         """The rows as a `TextSource` gives them."""
 
     @abstractmethod
-    def source_rows(self, table: str) -> DataFrame:
-        """The rows under one schema, with every column that any of the files has."""
+    def source_rows(self, group: str) -> DataFrame:
+        """The rows with every column that any of the files has, and then their lineage."""
 
     @abstractmethod
-    def row_count(self, table: str) -> int:
+    def row_count(self, group: str) -> int:
         """The number of rows."""
 
-    @abstractmethod
-    def stored_files(self, table: str) -> list[str]:
-        """The names of the files in the lake folder that hold these rows now."""
-
 
 class Lake(ABC):
     """A listing of files with their footers, their rows, and folders to write to."""
@@ -63,12 +77,18 @@ class Lake(ABC):
 
     @abstractmethod
     def reader(self, files: DataFrame, by: str) -> TableReader:
-        """Read data files, with their footers, by their column `folder` or `table_name`."""
+        """Read data files, with their footers, in the groups that their column `by` names."""
 
     def read(self, folder: str) -> DataFrame:
         """A folder's rows under one schema, even where its files disagree on a column's type."""
         files = self.with_footers(data_files(self.listing(folder)))
-        return self.reader(files, "folder").source_rows(folder)
+        return self.reader(files, "folder").source_rows(folder).drop(FILE_ID, ROW_NO)
+
+    def with_storage(self, entries: DataFrame) -> DataFrame:
+        """Listed entries with `stored`: where compaction has put their rows, or null."""
+        if (compacted := self._last_compacted()) is None:
+            return entries.withColumn("stored", F.lit(None).cast(STORED))
+        return entries.join(compacted.select(*SAME_FILE, "stored"), SAME_FILE, "left")
 
     def folder(self, name: str) -> LakeFolder:
         """The folder of one source table, which need not exist yet."""
@@ -76,7 +96,24 @@ class Lake(ABC):
             raise ValueError(f"{name!r} is no folder of the lake")
         return LakeFolder(self.spark, f"{self.root}/{name}")
 
+    def written_folders(self) -> dict[str, LakeFolder]:
+        """The folders that a job of this library has written to."""
+        return {name: self.folder(name) for name in self._files.names(f"{self.root}/{UPKEEP}")}
+
     def complete_compactions(self) -> None:
-        """Complete the swaps that a stopped compaction left open, so no row is listed twice."""
-        for name in self._files.names(f"{self.root}/{UPKEEP}"):
-            self.folder(name).complete_swaps(COMPACTION)
+        """Complete the swaps that a stopped compaction left open, so every row can be read."""
+        for folder in self.written_folders().values():
+            folder.complete_swaps(COMPACTION)
+
+    def _compacted(self) -> DataFrame | None:
+        """A file's entry, footer and `stored` place for each time that it was compacted."""
+        recorded = [folder.contents for folder in self.written_folders().values()]
+        if paths := [unglobbed(path) for path in recorded if self._files.exists(path)]:
+            reader = self.spark.read.options(**EXACT_TIMESTAMPS, mode="FAILFAST")
+            return reader.json(paths, f"{SCHEMAS['lake_files']}, stored {STORED}")
+        return None
+
+    def _last_compacted(self) -> DataFrame | None:
+        if (compacted := self._compacted()) is None:
+            return None
+        return latest_per_key(compacted, SAME_FILE, ["stored.compacted_at"])

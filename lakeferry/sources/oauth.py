@@ -46,15 +46,21 @@ class Credentials:
 
 
 def sign_requests(
-    requests: DataFrame, credentials: Credentials, nonce: Column, timestamp: Column
+    requests: DataFrame,
+    credentials: Credentials,
+    nonce: Column,
+    timestamp: Column,
+    query: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add `oauth_timestamp`, `base_string` and `signature` for each `url`, to be sent elsewhere.
 
-    `timestamp` is in Unix seconds. Only the HMAC runs in Python, as a key written into an
-    expression would show in query plans and event logs.
+    `timestamp` is in Unix seconds, and `query` has further parameters, null where a request lacks
+    them. Only the HMAC runs in Python, as a key in an expression would show in plans and logs.
     """
     values = {name: F.lit(value) for name, value in credentials.fixed_parameters.items()}
     values |= {"oauth_nonce": nonce, "oauth_timestamp": F.col("oauth_timestamp")}
+    for name, value in (query or {}).items():
+        values[name] = F.replace(_form_encoded(value.cast("string")), F.lit("+"), F.lit("%20"))
     pairs = [F.concat(F.lit(f"{name}="), values[name].cast("string")) for name in sorted(values)]
     base_string = F.concat_ws(
         "&", F.lit("GET"), _form_encoded(F.col("url")), _form_encoded(F.concat_ws("&", *pairs))

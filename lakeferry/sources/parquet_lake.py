@@ -1,24 +1,34 @@
 """A lake on a file system or object store: one folder of Parquet files per source table."""
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from lakeferry import settings
 from lakeferry.functions.clock import in_utc
-from lakeferry.functions.columns import ColumnOrName, column
+from lakeferry.functions.columns import ColumnOrName, column, floor_div
 from lakeferry.functions.text import as_text
-from lakeferry.operators.cells import own_names
-from lakeferry.operators.frames import union_all, union_tables, union_widening
-from lakeferry.operators.raw import FILE_ID, ROW_NO, op_first, op_name
-from lakeferry.plans.lake import data_files
+from lakeferry.operators.cells import as_cells, names_by_table, own_names
+from lakeferry.operators.frames import (
+    local_frame,
+    source_names,
+    spelled,
+    union_all,
+    union_tables,
+    union_widening,
+)
+from lakeferry.operators.raw import FILE_ID, ROW_NO, op_name
+from lakeferry.parallel import shared_property
+from lakeferry.plans.lake import data_files, is_readable
 from lakeferry.schemas import SCHEMAS
 from lakeferry.session import task_count
 from lakeferry.sinks.files import unglobbed
+from lakeferry.sinks.folder import published_name
 from lakeferry.sinks.scratch import materialize
 from lakeferry.sources import footers
-from lakeferry.sources.lake import Lake, TableReader
+from lakeferry.sources.lake import SAME_FILE, Lake, TableReader, UnreadableFiles
 from lakeferry.sources.tables import ANY_FILE_AGE
 
 _OBJECT = "path string, modificationTime timestamp, length bigint, content binary"
@@ -35,27 +45,62 @@ class ParquetLake(Lake):
     def listing(self, folder: str | None = None) -> DataFrame:
         path = self.root if folder is None else self.folder(folder).path
         objects = self.spark.read.load(unglobbed(path), "binaryFile", recursiveFileLookup=True)
-        return self._entries(objects)
+        return self.as_landed(self._entries(objects))
 
-    def arrivals(self) -> DataFrame:
-        """The Parquet files that appear in any folder, as a stream of listing entries."""
+    def arrivals(self, folder: str | None = None) -> DataFrame:
+        """The Parquet files that appear in any folder or in one, as a stream of entries."""
         reader = self.spark.readStream.format("binaryFile").schema(_OBJECT)
-        pattern = f"{unglobbed(self.root)}/*/*.parquet"
+        if folder is not None:
+            reader = reader.option("maxFilesPerTrigger", settings.FILES_AT_ONCE)
+        pattern = f"{unglobbed(self.root)}/{unglobbed(folder) if folder else '*'}/*.parquet"
         return self._entries(reader.load(pattern, maxFileAge=ANY_FILE_AGE, ignoreMissingFiles=True))
 
+    def as_landed(self, entries: DataFrame) -> DataFrame:
+        """Entries with each compacted file replaced by the landed files whose rows it holds."""
+        if (compacted := self._compacted()) is None:
+            return entries
+        label = F.regexp_replace("file_path", r"^.*/|-[0-9]+\.parquet$", "")
+        found = entries.withColumn("label", label)
+        recorded = compacted.select(*entries.columns, "stored.label")
+        landed = found.join(recorded.select("label").distinct(), "label", "left_anti")
+        replaced = recorded.join(found.select("label").distinct(), "label", "left_semi")
+        # In the middle of a swap, a file is there in both ways.
+        return landed.union(replaced).drop("label").distinct()
+
     def with_footers(self, entries: DataFrame) -> DataFrame:
+        if (compacted := self._last_compacted()) is None:
+            return materialize(self._opened(entries))
+        recorded = compacted.select(*SAME_FILE, "footer", "footer_rows")
+        opened = self._opened(entries.join(recorded, SAME_FILE, "left_anti"))
+        return materialize(opened.unionByName(entries.join(recorded, SAME_FILE)))
+
+    def rows(
+        self, keys: Mapping[str, Sequence[str]] | None = None, commit_time: str = "updated"
+    ) -> DataFrame:
+        """`keys` has the key columns of the folders that aren't keyed by `id`.
+
+        A row's `id` is its key as text, or as a JSON array if that has several columns. It is
+        null if the file lacks one of them.
+        """
+        files = self.with_footers(data_files(self.listing()))
+        reader = self.reader(files, "folder")
+
+        def lake_rows(folder: str) -> DataFrame:
+            key = (keys or {}).get(folder, ["id"])
+            return union_all([_as_lake_rows(s, key, commit_time) for s in reader.layouts(folder)])
+
+        folders = [row.folder for row in files.select("folder").distinct().collect()]
+        schema = f"folder string, {SCHEMAS['lake_rows']}"
+        return union_tables(self.spark, lake_rows, folders, schema)
+
+    def reader(self, files: DataFrame, by: str) -> "FileReader":
+        return FileReader(self, files, by)
+
+    def _opened(self, entries: DataFrame) -> DataFrame:
         path = F.concat(F.lit(self.root), F.substr("file_path", F.lit(len("lake/"))))
         # Entries are small, so Spark would leave the opening of all their files to a few tasks.
         spread = entries.repartition(self.spark.sparkContext.defaultParallelism)
-        return materialize(footers.with_footers(spread.withColumn("path", path)).drop("path"))
-
-    def rows(self) -> DataFrame:
-        reader = _FileReader(self, self.with_footers(data_files(self.listing())), "folder")
-        schema = f"folder string, {SCHEMAS['lake_rows']}"
-        return union_tables(self.spark, reader.lake_rows, reader.tables(), schema)
-
-    def reader(self, files: DataFrame, by: str) -> TableReader:
-        return _FileReader(self, files, by)
+        return footers.with_footers(spread.withColumn("path", path)).drop("path")
 
     def _entries(self, objects: DataFrame) -> DataFrame:
         """As `content` is not selected, no file is opened."""
@@ -69,95 +114,132 @@ class ParquetLake(Lake):
         )
 
 
-class _FileReader(TableReader):
-    """Reads a table straight from its readable files, with one scan per layout of columns.
+class FileReader(TableReader):
+    """Reads a group straight from its files, with one scan per layout of columns.
 
     Merging schemas would fail where a column changed its type; separate scans don't. Spark plans
-    a scan from its paths, so the file names are collected. The rows never are.
+    a scan from its paths, so the names of one group's files are collected when it is read.
     """
 
     def __init__(self, lake: ParquetLake, files: DataFrame, by: str):
-        self._lake = lake
-        self._entries = defaultdict(list)
-        self._layout_scans: dict[str, list[tuple[str, DataFrame]]] = {}
-        readable = files.where(F.isnotnull("footer")).select(
+        self._lake, self._files, self._by = lake, files, by
+        entries = lake.with_storage(files.drop("stored")).select(
             "modified_at",
+            "file_id",
             "folder",
             "file_name",
             "footer_rows",
-            F.xxhash64("footer").alias("layout"),
-            F.col(by).alias("table"),
+            "stored",
+            F.when(is_readable(), F.xxhash64("footer")).alias("layout"),
+            F.col(by).alias("group"),
+        )
+        self._entries = materialize(entries)
+
+    def column_names(self, group: str) -> list[str]:
+        return self._names[group]
+
+    def text_rows(self, group: str, columns: Mapping[str, str]) -> DataFrame:
+        def project(scan: DataFrame) -> DataFrame:
+            texts = _texts(scan)
+            in_file = {op_name(columns): op_name(texts)}
+            values = [texts[in_file.get(name, name)] for name in columns]
+            return scan.select(*values, FILE_ID, ROW_NO).toDF(*columns.values(), FILE_ID, ROW_NO)
+
+        return union_all(list(map(project, self.layouts(group))))
+
+    def source_rows(self, group: str) -> DataFrame:
+        return union_widening(self.layouts(group), carried=[FILE_ID, ROW_NO])
+
+    def row_count(self, group: str) -> int:
+        return self._row_counts[group] or 0
+
+    def layouts(self, group: str) -> list[DataFrame]:
+        """The rows of each layout with their lineage, oldest first."""
+        entries = sorted(self._entries.where(F.col("group") == group).collect())
+        if damaged := [f"{e.folder}/{e.file_name}" for e in entries if e.layout is None]:
+            raise UnreadableFiles(", ".join(damaged))
+        together = defaultdict(list)
+        for entry in entries:
+            kind = entry.stored.label if entry.stored else entry.layout
+            together[entry.folder, kind].append(entry)
+        return [
+            (self._compacted_scan if files[0].stored else self._landed_scan)(folder, files)
+            for (folder, _), files in together.items()
+        ]
+
+    def _landed_scan(self, folder: str, files: list[Row]) -> DataFrame:
+        scan = self._scan(folder, [entry.file_name for entry in files])
+        # The name is percent-encoded, but a plus sign in it is no space.
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        lineage = [
+            file_id(F.concat(F.lit(f"lake/{folder}/"), name)).alias(FILE_ID),
+            (F.col("_metadata.row_index") + 1).cast("int").alias(ROW_NO),
+        ]
+        return spelled(scan.select("*", *lineage), list(source_names(scan)))
+
+    def _compacted_scan(self, folder: str, files: list[Row]) -> DataFrame:
+        """Find each wanted file's stretch of rows, by a join on blocks of the average length."""
+        stored, per_file = files[0].stored, files[0].stored.rows_per_file
+        stretches = [
+            (entry.file_id, entry.stored.first_row, entry.stored.first_row + entry.footer_rows)
+            for entry in files
+        ]
+
+        def covered(start: int, end: int, length: int) -> range:
+            return range(start // length, (end - 1) // length + 1) if start < end else range(0)
+
+        indexes = {index for _, *rows in stretches for index in covered(*rows, per_file)} or {0}
+        scan = self._scan(folder, [published_name(stored.label, index) for index in indexes])
+        index = F.regexp_extract("_metadata.file_name", r"([0-9]+)\.parquet$", 1).cast("bigint")
+        position = (index * per_file + F.col("_metadata.row_index")).alias("position")
+
+        length = per_file * stored.file_count // stored.landed_files + 1
+        blocks = [(block, *each) for each in stretches for block in covered(*each[1:], length)]
+        schema = f"block bigint, {FILE_ID} bigint, start bigint, end bigint"
+        # At most two rows for each file of one compaction batch.
+        wanted = F.broadcast(local_frame(scan.sparkSession, blocks, schema))
+        rows = (
+            scan.select(F.struct("*").alias("row"), position)
+            .withColumn("block", floor_div(F.col("position"), length))
+            .join(wanted, "block")
+            .where("start <= position AND position < end")
+            .select("row.*", FILE_ID, F.expr("int(position - start + 1)").alias(ROW_NO))
         )
-        for entry in sorted(readable.collect()):
-            self._entries[entry.table].append(entry)
-
-    def tables(self) -> list[str]:
-        return list(self._entries)
-
-    def column_names(self, table: str) -> list[str]:
-        return op_first([name for _, scan in self._scans(table) for name in scan.columns])
-
-    def text_rows(self, table: str, columns: Mapping[str, str]) -> DataFrame:
-        def project(folder: str, scan: DataFrame) -> DataFrame:
-            in_file = {op_name(columns): op_name(scan.columns)}
-            texts = [_text(scan, in_file.get(name, name)) for name in columns]
-            return scan.select(*texts, *_lineage(folder)).toDF(*columns.values(), FILE_ID, ROW_NO)
-
-        return union_all([project(*scan) for scan in self._scans(table)])
-
-    def lake_rows(self, table: str) -> DataFrame:
-        return union_all([_as_lake_rows(*scan) for scan in self._scans(table)])
-
-    def source_rows(self, table: str) -> DataFrame:
-        return union_widening([scan for _, scan in self._scans(table)])
-
-    def row_count(self, table: str) -> int:
-        return sum(entry.footer_rows for entry in self._entries[table])
-
-    def stored_files(self, table: str) -> list[str]:
-        return [entry.file_name for entry in self._entries[table]]
-
-    def _scans(self, table: str) -> list[tuple[str, DataFrame]]:
-        """The folder and rows of each layout, oldest first."""
-        if table not in self._entries:
-            raise LookupError(f"{table} has no readable file")
-        if table not in self._layout_scans:
-            paths = defaultdict(list)
-            for entry in self._entries[table]:
-                path = f"{self._lake.root}/{entry.folder}/{entry.file_name}"
-                paths[entry.folder, entry.layout].append(unglobbed(path))
-            self._layout_scans[table] = [
-                (folder, self._lake.spark.read.parquet(*files))
-                for (folder, _), files in paths.items()
-            ]
-        return self._layout_scans[table]
-
-
-def _text(scan: DataFrame, name: str | None) -> Column:
-    if name not in scan.columns:
-        return F.lit(None).cast("string")
-    return as_text(column(name), scan.schema[name].dataType)
-
-
-def _lineage(folder: str) -> list[Column]:
-    # The name is percent-encoded, but a plus sign in it is no space.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return [
-        file_id(F.concat(F.lit(f"lake/{folder}/"), name)).alias("file_id"),
-        (F.col("_metadata.row_index") + 1).cast("int").alias("row_no"),
-    ]
-
-
-def _as_lake_rows(folder: str, scan: DataFrame) -> DataFrame:
-    """The `id` becomes text, as tables differ in the type of their key."""
-    cells = [
-        F.struct(F.lit(name).alias("name"), _text(scan, name).alias("val"))
-        for name in own_names(scan.columns)
-    ]
+        return spelled(rows, list(source_names(scan)))
+
+    def _scan(self, folder: str, names: Sequence[str]) -> DataFrame:
+        paths = (unglobbed(f"{self._lake.root}/{folder}/{name}") for name in names)
+        return self._lake.spark.read.parquet(*paths)
+
+    @shared_property
+    def _names(self) -> dict[str, list[str]]:
+        return names_by_table(self._files, self._by, "footer.name")
+
+    @shared_property
+    def _row_counts(self) -> dict[str, int]:
+        return dict(self._entries.groupBy("group").sum("footer_rows").collect())
+
+
+def _texts(scan: DataFrame) -> dict[str, Column]:
+    """A scan's columns as text by their source names, and null for any other name."""
+    texts = defaultdict(lambda: F.lit(None).cast("string"))
+    for name, stored in source_names(scan.drop(FILE_ID, ROW_NO)).items():
+        texts[name] = as_text(column(stored), scan.schema[stored].dataType)
+    return texts
+
+
+def _as_lake_rows(scan: DataFrame, key: Sequence[str], commit_time: str) -> DataFrame:
+    """Key columns stay among the cells, unless the key is just `id`."""
+    texts = _texts(scan)
+    shared = [commit_time, "id"] if list(key) == ["id"] else [commit_time]
+    cells = as_cells({name: texts[name] for name in own_names(texts, shared)})
+    has_key, op = texts.keys() >= set(key), op_name(texts)
+    parts = [texts[name] for name in key]
     return scan.select(
-        *_lineage(folder),
-        _text(scan, op_name(scan.columns)).alias("op"),
-        _text(scan, "updated").cast("timestamp_ntz").alias("updated"),
-        _text(scan, "id").alias("id"),
-        F.array(*cells).cast("array<struct<name:string,val:string>>").alias("cells"),
+        F.col(FILE_ID).alias("file_id"),
+        F.col(ROW_NO).alias("row_no"),
+        texts[op].alias("op"),
+        texts[commit_time].cast("timestamp_ntz").alias("updated"),
+        F.when(F.lit(has_key), F.to_json(F.array(*parts)) if parts[1:] else parts[0]).alias("id"),
+        cells.alias("cells"),
     )

@@ -5,12 +5,12 @@ from datetime import date, timedelta
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.operators.calls import succeeded
 from lakeferry.operators.grouped import latest_per_key
-from lakeferry.plans.requests import RUN_COLUMNS, is_probe
+from lakeferry.plans.requests import RUN_COLUMNS, is_probe, with_filter
 from lakeferry.sinks.scratch import materialize
 
 ANSWER_COLUMNS = ("attempt", "response_id", "requested_at", "received_at", "http_status", "body")
@@ -21,9 +21,13 @@ class Service(Protocol):
 
     base_url: str
     retry_pause: timedelta
+    # How many records to fetch before their calls are stored.
+    chunk_size: int
 
-    def runs(self, entity: str, run_date: date, fullload: str | None) -> DataFrame:
-        """The runs that extract an entity on one night."""
+    def runs(
+        self, entity: str, run_date: date, fullload: str | None, query_filter: Column | None = None
+    ) -> DataFrame:
+        """The runs that extract an entity on one night, each with its `query_filter`."""
 
     def list_pages(self, requests: DataFrame) -> DataFrame:
         """Add the `body` that answers each `entity`, `query_filter` and `page_offset`."""
@@ -39,6 +43,7 @@ class RecordedService:
     """
 
     retry_pause = timedelta(0)
+    chunk_size = 100_000_000
 
     def __init__(
         self,
@@ -52,12 +57,15 @@ class RecordedService:
         self._keys = list(match_on)
         self._responses = responses.select(*match_on, *ANSWER_COLUMNS)
 
-    def all_runs(self) -> DataFrame:
+    def all_runs(self, query_filter: Column | None = None) -> DataFrame:
         """Every run whose probe was recorded."""
-        return self._pages.where(is_probe()).select(*RUN_COLUMNS).distinct()
+        probed = self._pages.where(is_probe()).select(*RUN_COLUMNS).distinct()
+        return with_filter(probed, query_filter)
 
-    def runs(self, entity: str, run_date: date, fullload: str | None) -> DataFrame:
-        return self.all_runs().where(
+    def runs(
+        self, entity: str, run_date: date, fullload: str | None, query_filter: Column | None = None
+    ) -> DataFrame:
+        return self.all_runs(query_filter).where(
             (F.col("entity") == entity)
             & (F.col("run_date") == run_date)
             & F.col("fullload").eqNullSafe(fullload)

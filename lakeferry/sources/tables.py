@@ -5,20 +5,15 @@ from posixpath import split
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.schemas import SCHEMAS
-from lakeferry.settings import MEGABYTE
 from lakeferry.sinks.files import file_system, unglobbed
 
 # A file stream skips files much older than its newest one, but late files must be loaded too.
 ANY_FILE_AGE = "36500d"
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: str, max_batch_bytes: int | None = None
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet files that arrive beneath a folder, or one single file, as a stream."""
     reader = spark.readStream.schema(schema).options(maxFileAge=ANY_FILE_AGE)
-    if max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     # The source refuses a file or a folder that doesn't exist yet, but takes a pattern for either.
     parent, name = split(file_system(spark, path).qualified(path))
     return reader.parquet(f"{unglobbed(parent)}/{{{unglobbed(name)}}}", recursiveFileLookup=True)
@@ -30,7 +25,6 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._files = file_system(spark, self.folder)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -39,11 +33,5 @@ class Tables:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(unglobbed(self.path(name)))
 
-    def read_spread(self, name: str, *keys: str) -> DataFrame:
-        """Read a table for costly work per row: one too small to split is dealt to all cores."""
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = self._files.size(self.path(name)) < cores * 2 * MEGABYTE
-        return self.read(name).repartition(cores, *keys) if is_small else self.read(name)
-
     def stream(self, name: str) -> DataFrame:
         return stream_parquet(self.spark, self.path(name), SCHEMAS[name])

@@ -1,37 +1,53 @@
 """The delivery stream: buffer fetched responses, convert them and append them to their tables."""
 
 from datetime import timedelta
+from threading import Event
+from time import monotonic
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from lakeferry.jobs.delivery import EntityStore
 from lakeferry.schemas import SCHEMAS
 from lakeferry.settings import BUFFER_BYTES, BUFFER_INTERVAL
+from lakeferry.sinks.files import file_system
 from lakeferry.sinks.table import Batch
 from lakeferry.sources.tables import stream_parquet
 from lakeferry.streaming.runner import run_batches
 
+_SECONDS_BETWEEN_LOOKS = 1
+
 
 def deliver_stream(
     responses_path: str,
     store: EntityStore,
     checkpoint: str,
     entity: str | None = None,
-    continuous: bool = True,
+    until: Event | None = None,
     buffer_bytes: int = BUFFER_BYTES,
     buffer_interval: timedelta = BUFFER_INTERVAL,
-) -> StreamingQuery:
+) -> None:
     """Deliver the response files that arrive at a path, for all entities or one.
 
-    A continuous stream flushes every `buffer_interval`, taking about `buffer_bytes` of input at
-    most. Otherwise the whole backlog is delivered at once and the stream stops. The store skips
-    the responses it has, so neither a repeated response nor a repeated batch doubles a row.
+    What is waiting is flushed at once. Given `until`, the call goes on until that event is set, and
+    flushes whenever `buffer_bytes` have arrived or `buffer_interval` has passed. A flush takes all
+    that is waiting, so the buffer size never limits the throughput. The store skips the responses
+    it has, so neither a repeated response nor a repeated batch doubles a row.
     """
-    cap, every = (buffer_bytes, buffer_interval) if continuous else (None, None)
-    responses = stream_parquet(store.spark, responses_path, SCHEMAS["api_responses"], cap)
+    files = file_system(store.spark, responses_path)
+    responses = stream_parquet(store.spark, responses_path, SCHEMAS["api_responses"])
+    responses = responses.where(responses.entity.isin(store.entities(entity)))
 
     def flush(buffered: DataFrame, _batch: Batch) -> None:
         store.deliver(buffered, entity).or_raise()
 
-    return run_batches(responses, checkpoint, flush, every)
+    def arrived_bytes() -> int:
+        return files.size(responses_path) if files.exists(responses_path) else 0
+
+    while True:
+        full_at = arrived_bytes() + buffer_bytes
+        due_at = monotonic() + buffer_interval.total_seconds()
+        run_batches(responses, checkpoint, flush)
+        if until is None or until.is_set():
+            return
+        while monotonic() < due_at and arrived_bytes() < full_at and not until.is_set():
+            until.wait(min(_SECONDS_BETWEEN_LOOKS, due_at - monotonic()))

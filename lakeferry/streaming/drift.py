@@ -60,7 +60,7 @@ def ingest_in_file_order(
                 stretch = stretch.where(place < following.place)
             with _time_limit(table.spark, drain_limit) if following else nullcontext():
                 own_batch = Batch(f"{batch.writer}.{index}", batch.position)
-                table.load(partial(text_columns, stretch), clock(), own_batch)
+                table.load([partial(text_columns, stretch)], clock(), own_batch)
 
     return run_batches(rows, checkpoint, load, every)
 

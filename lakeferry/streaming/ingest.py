@@ -34,13 +34,13 @@ def watch_lake(
     """Load each Parquet file that appears in the lake, creating and widening tables as needed.
 
     The stream carries file names and not rows, so it has no schema that drift could break. It
-    shares the load history with sync and compaction. Files of a table that fails, or whose loader
+    shares the load history with sync and refresh. Files of a table that fails, or whose loader
     is paused or stopped, are left for the next sync or refresh.
     """
 
     def load(arrived: DataFrame) -> None:
         last_load = finish_last_load(lake, warehouse, clock())
-        wanted = _of_running_loaders(sync_files(arrived, deny_list), warehouse)
+        wanted = _of_running_loaders(sync_files(lake.as_landed(arrived), deny_list), warehouse)
         files = lake.with_footers(unloaded_files(wanted, warehouse.read_history()))
         load_files(lake, warehouse, files, clock(), after=last_load)
 
@@ -72,7 +72,7 @@ def ingest_rows(
 
         def append(name: str) -> None:
             source = partial(text_columns, routed.of(name))
-            warehouse.table(name).load(source, now, batch, [*SHARED_COLUMNS, *cell_names[name]])
+            warehouse.table(name).load([source], now, batch, [*SHARED_COLUMNS, *cell_names[name]])
 
         for_each_table(append, cell_names).or_raise()
 

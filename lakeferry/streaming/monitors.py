@@ -17,9 +17,9 @@ from lakeferry.operators.calls import succeeded, throttled
 from lakeferry.operators.frames import union_all
 from lakeferry.plans.lake import data_files
 from lakeferry.plans.loads import was_loaded
-from lakeferry.settings import SETTLE_TIME
+from lakeferry.settings import SETTLE_TIME, STATE_BUCKETS
 from lakeferry.sinks.scratch import materialize
-from lakeferry.sinks.table import Batch, MergedTable, Table
+from lakeferry.sinks.table import Batch, MergedTable, Table, key_buckets
 from lakeferry.streaming.runner import append_unseen, run_batches
 
 
@@ -158,10 +158,17 @@ class DeliveryBursts:
 class FileLoadMatch:
     """For each new data file, the first load that finished in time; without one it is overdue."""
 
-    def __init__(self, spark: SparkSession, root: str, deadline: timedelta = HOUR):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        deadline: timedelta = HOUR,
+        buckets: int = STATE_BUCKETS,
+    ):
+        self._by_file = key_buckets("file_id", buckets)
         self._checkpoint = f"{root}/checkpoint"
         self._early_loads = Table(spark, f"{root}/early_loads")
-        self._matches = MergedTable(spark, f"{root}/matches", self._first_match)
+        self._matches = MergedTable(spark, f"{root}/matches", self._first_match, self._by_file)
         self._deadline = deadline
 
     def follow(
@@ -189,13 +196,18 @@ class FileLoadMatch:
         loads = events.where(F.isnotnull("load")).select("file_id", "load")
         if self._matches.exists():
             files = files.union(self._matches.lookup(loads.select("file_id")).drop("load"))
-        self._early_loads.append(loads.join(files, "file_id", "left_anti"), batch)
-        self._early_loads.merge_small_parts()
+        early = loads.join(files, "file_id", "left_anti")
+        self._early_loads.append(early, batch, partitioning=self._by_file)
 
         arrived = F.col("modified_at")
         in_time = F.col("load.finished_at").between(arrived, arrived + self._deadline)
-        candidates = files.join(loads.union(self._early_loads.read()), "file_id", "left")
+        candidates = files.join(loads.union(self._early_loads.read_near(events)), "file_id", "left")
         self._matches.merge(candidates.withColumn("load", F.when(in_time, F.col("load"))), batch)
+        self._early_loads.merge_small_parts(self._still_waiting)
+
+    def _still_waiting(self, loads: DataFrame) -> DataFrame:
+        """An early load has done its duty once its file has arrived."""
+        return loads.join(self._matches.read_near(loads), "file_id", "left_anti")
 
     @staticmethod
     def _first_match(matches: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Streams over a source table's captured changes: to the lake, to a replica, to running totals."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeferry.functions.columns import money_sum, quoted
 from lakeferry.functions.text import fingerprint
 from lakeferry.jobs.current import SEED, Replica
-from lakeferry.operators.changelog import change_log, is_live, narrow_log
-from lakeferry.operators.frames import empty_frame, union_all
-from lakeferry.operators.raw import cut_values, limit_large_values
+from lakeferry.operators.changelog import is_live, narrow_log
 from lakeferry.schemas import WORKORDER_KEY
+from lakeferry.settings import STATE_BUCKETS
 from lakeferry.sinks.folder import REPLICATION, LakeFolder
+from lakeferry.sinks.large_values import LargeValues
 from lakeferry.sinks.scratch import materialize
 from lakeferry.sinks.table import Batch, MergedTable, Table
 from lakeferry.streaming.runner import append_unseen, run_batches, stream_name
@@ -28,25 +27,18 @@ def replicate_table(
     changes: DataFrame,
     folder: LakeFolder,
     checkpoint: str,
-    key: str,
-    large_columns: Sequence[str],
-    cut_log: Table,
+    large_values: LargeValues | None = None,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Replace a lake folder with a table's snapshot, then append every change as it arrives.
 
-    Nothing is merged. Values of `large_columns` are cut to the size limit, and each cut is
-    written to `cut_log`. A restart on the same checkpoint repeats neither snapshot nor change.
+    Nothing is merged, and nothing is cut unless `large_values` asks for it. A restart on the same
+    checkpoint repeats neither snapshot nor change. The stream has one schema; for change files
+    whose columns vary, see `jobs.replication`.
     """
-    no_changes = empty_frame(folder.spark, changes.schema)
 
-    def limited(rows: DataFrame, batch: Batch) -> DataFrame:
-        keyed = change_log(rows, no_changes)
-        cuts = [cut_values(keyed, [key, "change_id"], name).drop("kept") for name in large_columns]
-        if cuts:
-            cut_log.append(union_all(cuts), batch)
-            cut_log.merge_small_parts()
-        return limit_large_values(rows, large_columns)
+    def limited(rows: DataFrame, batch: Batch) -> list[DataFrame]:
+        return large_values.cut([rows], batch) if large_values else [rows]
 
     def append(rows: DataFrame, batch: Batch) -> None:
         folder.publish(limited(rows, batch), REPLICATION, batch)
@@ -91,9 +83,9 @@ class AccountTotals:
 
     _COLUMNS = ("account_id", "amount", "billable")
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = STATE_BUCKETS):
         self._checkpoint = f"{root}/checkpoint"
-        self._replica = Replica(spark, f"{root}/workorders", WORKORDER_KEY)
+        self._replica = Replica(spark, f"{root}/workorders", WORKORDER_KEY, buckets)
         self._totals = MergedTable(spark, f"{root}/totals", self._add_up)
 
     def follow(

@@ -9,10 +9,12 @@ import yaml
 
 from lakeferry.cli import main
 from lakeferry.functions.clock import utc_now
+from lakeferry.sinks.warehouse import Warehouse
 from lakeferry.sources.database import JdbcDatabase
 from lakeferry.sources.http import HttpService
+from lakeferry.sources.parquet_lake import ParquetLake
 from tests.lake_files import land, land_damaged
-from tests.support import assert_rows, frame, write_parquet
+from tests.support import NOW, assert_rows, frame, write_parquet
 
 
 @pytest.fixture
@@ -26,35 +28,42 @@ def run(spark, tmp_path, capsys):
     return run
 
 
-def test_from_change_files_to_a_repaired_warehouse(run, tmp_path, lake, warehouse):
-    both, schema = "--lake @/lake --warehouse @/warehouse", "change_id int, op string, id int"
-    write_parquet(tmp_path / "copy.parquet", "id int", [(1,)])
-    write_parquet(tmp_path / "changes/1.parquet", schema, [(1, "I", 2)])
-    replicate = """replicate --lake @/lake --folder users --key id --snapshot @/copy.parquet
-        --changes @/changes --checkpoint @/replicated --cut-log @/cuts --schema"""
-    assert run(replicate, schema) == (0, "")
+def test_from_change_files_to_a_repaired_warehouse(spark, run, tmp_path):
+    both = "--lake @/lake/shop --warehouse @/warehouse/shop"
+    lake = ParquetLake(spark, f"{tmp_path}/lake/shop")
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse/shop")
+    write_parquet(tmp_path / "dump/shop/users.parquet", "id int", [(1,)])
+    changes = tmp_path / "changes/shop/users/1.parquet"
+    write_parquet(changes, "op string, updated timestamp_ntz, id int", [("I", NOW, 2)])
+    replicate = """replicate --lake @/lake --warehouse @/warehouse --dump @/dump --tables u%
+        --changes @/changes --checkpoint @/replicated --keys users=id"""
+    assert run(replicate) == (0, "shop/users: done\n")
 
     code, output = run(f"sync {both}")
-    assert code == 0 and "table_name=USERS action=created" in output and "status 200" in output
+    assert code == 0 and "table_name=USERS action=unchanged" in output and "status 200" in output
+    assert run("publish --warehouse @/warehouse/shop --database shop --output @/raw.yml") == (0, "")
     assert run(f"compact {both}") == (0, "users: 1\n")
     land(lake, "users/new", "id int", [(3,)], utc_now())
     assert run(f"refresh {both}") == (0, "USERS: done\n")
     assert run(f"watch {both} --checkpoint @/watched") == (0, "")
-    assert run("consolidate --warehouse @/warehouse --table USERS") == (0, "")
+    assert run("consolidate --warehouse @/warehouse/shop --table USERS") == (0, "")
     assert_rows(warehouse.scan("USERS", ["op", "id"]), [(None, "1"), ("I", "2"), (None, "3")])
 
-    code, output = run("freshness --warehouse @/warehouse")
+    code, output = run("freshness --warehouse @/warehouse/shop")
     assert code == 0 and "freshness=pass" in output
-    assert run("manifest --lake @/lake --output @/sources.yml") == (0, "")
+    assert run("manifest --lake @/lake/shop --output @/sources.yml") == (0, "")
     assert yaml.safe_load((tmp_path / "sources.yml").read_text())["sources"][0]["tables"]
 
-    assert run("truncate --warehouse @/warehouse --table USERS") == (0, "")
+    assert run("truncate --warehouse @/warehouse/shop --table USERS") == (0, "")
     assert run(f"backfill {both}") == (0, "USERS: LoadCounts(rows_before=0, rows_after=3)\n")
-    assert run("retype --warehouse @/warehouse") == (0, "USERS: already_right\n")
-    retype = "retype --warehouse @/warehouse --table USERS --column id --type bigint"
+    assert run("retype --warehouse @/warehouse/shop") == (0, "USERS: already_right\n")
+    retype = "retype --warehouse @/warehouse/shop --table USERS --column id --type bigint"
     assert run(retype) == (0, "rebuilt\n")
-    assert run("dedupe --warehouse @/warehouse --table USERS") == (0, "")
+    assert run("dedupe --warehouse @/warehouse/shop --table USERS") == (0, "")
     assert_rows(warehouse.scan("USERS", ["id", "copies"]), [(1, 1), (2, 1), (3, 1)])
+    assert_rows(spark.sql("SELECT sum(id) FROM shop.users"), [(6,)])
+    code, output = run(f"replaced {both} --retention-days 0")
+    assert code == 0 and "store=lake table_name=USERS files=2" in output
 
 
 def test_a_failed_or_stale_table_gives_exit_code_one(run, lake, warehouse):
@@ -98,3 +107,12 @@ def test_from_the_service_to_the_catalog(spark, run, tmp_path, monkeypatch):
     assert run("recrawl --store @/store --database from_cli")[0] == 0
     assert_rows(spark.table("from_cli.invoice").select("id", "total"), [("1", 5), ("2", None)])
     assert spark.table("from_cli.vendor").count() == 2
+
+    widen = f"widen {store} --responses @/calls/fetched --database from_cli --entity vendor"
+    assert run(widen) == (0, "vendor: ['total']\n")
+    code, _ = run(
+        f"""nightly {store} --entity vendor --after 2024-03-01 --database from_cli --period 0.01
+        --url https://erp.example --credentials @/tokens.json --output @/calls"""
+    )
+    assert code == 0
+    assert_rows(spark.table("from_cli.vendor").select("total"), [("5",), ("five",)] * 2)

@@ -1,13 +1,19 @@
 """Delivery of JSON to entity tables. The damaged bodies here are made up for the tests."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from queue import Queue
+from threading import Event
+from unittest.mock import patch
 
 import pytest
 
 from lakeferry.jobs.catalog import recrawl
 from lakeferry.jobs.delivery import EntityStore
+from lakeferry.jobs.widening import widen_entities
 from lakeferry.operators.conversion import entity_schemas
+from lakeferry.parallel import Outcomes
 from lakeferry.reports.records import proposed_columns
 from lakeferry.sinks.files import FileSystem
 from lakeferry.sinks.partitioned import HOURLY
@@ -108,30 +114,67 @@ def test_a_stream_that_stops_between_its_outputs_doubles_no_row(tmp_path, store)
     arrivals, checkpoint = tmp_path / "arrivals", str(tmp_path / "checkpoint")
     write_parquet(arrivals / "run_date=2024-03-10/1.parquet", "api_responses", RESPONSES[:5])
     with stopped_at(FileSystem, "move", lambda _, _source, target: target.endswith("/http")):
-        deliver_stream(str(arrivals), store, checkpoint, continuous=False)
+        deliver_stream(str(arrivals), store, checkpoint)
     write_parquet(arrivals / "run_date=2024-03-11/2.parquet", "api_responses", RESPONSES[1:])
-    deliver_stream(str(arrivals), store, checkpoint, continuous=False)
+    deliver_stream(str(arrivals), store, checkpoint)
     assert_all_delivered(store)
 
 
-def test_a_continuous_stream_flushes_one_buffer_at_a_time(tmp_path, store):
-    arrivals = tmp_path / "arrivals"
-    for number in range(2):
-        write_parquet(arrivals / f"{number}.parquet", "api_responses", [RESPONSES[number]])
-    stream = deliver_stream(
-        str(arrivals),
-        store,
-        str(tmp_path / "checkpoint"),
-        "invoice",
-        buffer_bytes=1,
-        buffer_interval=timedelta(seconds=0.1),
-    )
-    try:
-        stream.processAllAvailable()
-        assert len([batch for batch in stream.recentProgress if batch.numInputRows]) == 2
-    finally:
-        stream.stop()
-    assert_rows(store.read("invoice"), INVOICES)
+@pytest.mark.parametrize(
+    "buffer",
+    [(1, timedelta(hours=1)), (2**40, timedelta(seconds=1))],
+    ids=["full buffer", "interval"],
+)
+def test_a_continuous_stream_flushes_at_either_limit(tmp_path, store, buffer):
+    arrivals, stop, flushes = tmp_path / "arrivals", Event(), Queue()
+
+    def arrive(number):
+        write_parquet(arrivals / "_draft", "api_responses", [response(number, {})])
+        (arrivals / "_draft").rename(arrivals / f"{number}.parquet")
+
+    def count_rows(buffered, _entity):
+        flushes.put(buffered.count())
+        return Outcomes()
+
+    for number in range(3):
+        arrive(number)
+    with patch.object(store, "deliver", count_rows), ThreadPoolExecutor(1) as pool:
+        arguments = str(arrivals), store, str(tmp_path / "checkpoint"), "invoice", stop, *buffer
+        stream = pool.submit(deliver_stream, *arguments)
+        try:
+            assert flushes.get(timeout=120) == 3
+            arrive(3)
+            assert flushes.get(timeout=120) == 1
+        finally:
+            stop.set()
+        stream.result()
+
+
+def test_string_columns_keep_every_digit_and_the_case_of_keys(store):
+    values = ["12345678901234567.89", "1.50E+400", "9" * 60, '{"refName":"X","A":[0.10,null]}']
+    deliver(store, [response(n, f'{{"Memo": {value}}}') for n, value in enumerate(values)])
+    assert_rows(store.read("invoice").select("response_id", "memo"), enumerate(values))
+
+
+def test_widening_fills_past_rows_once_and_holds_for_later_ones(spark, tmp_path, store):
+    past = [response(1, '{"total": true, "Day": 1.50, "note": {"Ok": 1}}', entity="vendor")]
+    past.append(response(2, {"Gone": None}, entity="vendor", received_at=datetime(2024, 3, 5)))
+    deliver(store, past)
+
+    def widen(responses):
+        return widen_entities(store, frame(spark, "api_responses", responses), "widened")
+
+    assert list(widen(past[:1]).failed) == ["vendor"]
+    with stopped_at(FileSystem, "move", lambda _, source, _target: "_verified" in source):
+        widen(past * 2).or_raise()
+    assert widen(past).or_raise() == {"invoice": [], "vendor": []}
+
+    reopened = EntityStore(spark, str(tmp_path), SCHEMAS)
+    deliver(reopened, [*past, response(3, {"NOTE": "new"}, entity="vendor")])
+    rows = reopened.read("vendor").select("response_id", "total", "day_", "gone", "note", "day")
+    first, second = (1, True, "1.50", None, '{"Ok":1}', "10"), (2, None, None, None, None, "05")
+    assert_rows(rows, [first, second, (3, None, None, None, "new", "10")])
+    assert "note" in spark.table("widened.vendor").columns
 
 
 def test_a_crawl_finds_new_columns_and_partitions_and_deletes_no_file(spark, tmp_path, store):

@@ -6,8 +6,9 @@ import hmac
 import json
 import math
 import re
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from io import BytesIO
+from itertools import groupby
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, quote, quote_plus, unquote, urlsplit
 from urllib.request import Request
@@ -15,13 +16,16 @@ from urllib.request import Request
 import pytest
 from pyspark.sql import functions as F
 
+from lakeferry.jobs.delivery import EntityStore
 from lakeferry.jobs.extraction import extract_entity, fetch_with_retries, retry_summary
-from lakeferry.plans.requests import after_filter
+from lakeferry.jobs.nightly import ingest_night
+from lakeferry.plans.requests import after_filter, page_requests
 from lakeferry.queries import extraction as queries
+from lakeferry.queries.expected import expected_sql
 from lakeferry.sources import http
 from lakeferry.sources.oauth import Credentials
 from lakeferry.sources.service import RecordedService
-from tests.support import NOW, assert_rows, frame, write_parquet
+from tests.support import NOW, assert_matches_sql, assert_rows, frame, stopped_at, write_parquet
 
 URL = "https://erp.example/record/v1"
 RUN_DATE = date(2024, 3, 1)
@@ -93,6 +97,53 @@ def test_a_daily_run_sends_its_filter_and_can_be_repeated(spark, tmp_path):
     assert not alerts
 
 
+def test_a_stopped_night_has_delivered_its_chunks_and_fetches_only_the_rest(spark, tmp_path):
+    service, output = service_with(spark, 19), f"{tmp_path}/calls"
+    service.chunk_size = 10
+    store = EntityStore(spark, str(tmp_path), {"invoice": {"id": "string"}})
+
+    def night():
+        return ingest_night(service, store, output, "resumed", RUN_DATE, "1")
+
+    with stopped_at(http.HttpService, "fetch", lambda *_: not store.read("invoice").isEmpty()):
+        night()
+    delivered = store.read("invoice").count()
+    assert 0 < delivered < 19
+
+    with stopped_at(EntityStore, "deliver", lambda _, calls: calls.count() == 19 - delivered):
+        night()
+    finished = night()
+    assert finished.calls.isEmpty() and outcome_of(finished) == (19, 19, 0, "complete")
+    assert spark.table("resumed.invoice").count() == 19
+
+
+def test_a_list_too_long_to_page_is_refused_before_any_page(spark, tmp_path):
+    run = extract_entity(service_with(spark, 2**31 + 1), "invoice", RUN_DATE, "1", str(tmp_path))
+    assert outcome_of(run) == (0, 0, 0, "aborted") and run.pages.count() == 1
+    with pytest.raises(Exception, match="too many records"):
+        page_requests(run.pages).collect()
+
+
+def test_all_requests_of_a_run_are_planned_within_the_limit_and_signed(spark, tables):
+    calls = queries.extract_throttled_live(spark, tables, CREDENTIALS)
+    rows = calls.drop("body").orderBy("run_id", "send_at").collect()
+    for _, run in groupby(rows, lambda row: row.run_id):
+        steps, sent = zip(*((row.step, row.send_at) for row in run))
+        assert list(steps) == sorted(steps, key=["probe", "list", "fetch", "retry"].index)
+        assert all(b - a >= timedelta(seconds=5) for a, b in zip(sent, sent[10:]))
+
+    page = next(row for row in rows if row.page_offset == 0 and row.query_filter)
+    seconds = int(page.send_at.replace(tzinfo=UTC).timestamp())
+    query = {"q": page.query_filter, "offset": "0"}
+    assert page.signature in CREDENTIALS.header(page.url, query, f"{page.run_id}-2", seconds)
+
+    probes = spark.read.parquet(f"{tables}/api_pages.parquet").where("page_offset = -1")
+    of_full_loads = calls.join(probes.where("fullload = '1'"), "run_id", "left_semi")
+    fetched = of_full_loads.where("http_status = 200").select("run_id", "url", "attempt", "body")
+    replayed = f"FROM ({expected_sql('extract_full_load')}) WHERE outcome = 'fetched'"
+    assert_matches_sql(fetched, tables, f"SELECT run_id, url, attempt, body {replayed}")
+
+
 def test_a_catch_up_may_find_nothing(spark, tmp_path):
     service = service_with(spark, 0, query='lastModifiedDate AFTER "05/02/2024"')
     since = after_filter(F.lit(date(2024, 2, 5)))

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeferry.functions import json
-from tests.support import evaluate
+from lakeferry.operators.conversion import convert
+from tests.support import evaluate, frame
 
 OBJECTS = ["{}", ' \n{"a": [1, {"b": null}]}\t', '{"end": 1}', '{"end": {"end": "x"}}']
 NO_OBJECTS = [
@@ -64,21 +65,29 @@ def with_lower_keys(pairs) -> dict:
     return {key.lower(): value for key, value in pairs}
 
 
-@pytest.fixture(
-    params=[json.is_object, lambda body: json.members(body).isNotNull()],
-    ids=["is_object", "members"],
-)
-def accepts(request):
-    return request.param
+def error_types(spark, bodies, columns) -> list:
+    rows = [(place, 200, body) for place, body in enumerate(bodies)]
+    converted = convert(frame(spark, "place int, http_status int, body string", rows), columns)
+    return [row.error_type for row in sorted(converted.select("place", "error_type").collect())]
+
+
+@pytest.fixture(params=["is_object", "members", "convert"])
+def accepts(spark, request):
+    """Tells for each of some bodies whether it counts as an object."""
+    if request.param == "convert":
+        return lambda bodies: [not error for error in error_types(spark, bodies, {"a": "string"})]
+    body = F.col("value")
+    check = json.is_object(body) if request.param == "is_object" else json.members(body).isNotNull()
+    return lambda bodies: evaluate(spark, check, "string", bodies)
 
 
-def test_only_a_whole_body_counts_as_an_object(spark, accepts):
+def test_only_a_whole_body_counts_as_an_object(accepts):
     bodies = OBJECTS + NO_OBJECTS
-    verdicts = evaluate(spark, accepts(F.col("value")), "string", bodies)
+    verdicts = accepts(bodies)
     assert [body for body, verdict in zip(bodies, verdicts) if verdict] == OBJECTS
 
 
-def test_randomly_damaged_bodies_are_judged_as_by_the_standard_library(spark, accepts):
+def test_randomly_damaged_bodies_are_judged_as_by_the_standard_library(accepts):
     chance, bodies = random.Random(8), []
     for _ in range(20_000):
         body = dumps({chance.choice(["a", "end"]): random_object(chance), "z": 1})
@@ -92,7 +101,7 @@ def test_randomly_damaged_bodies_are_judged_as_by_the_standard_library(spark, ac
         except ValueError:
             return False
 
-    verdicts = evaluate(spark, accepts(F.col("value")), "string", bodies)
+    verdicts = accepts(bodies)
     assert not [body for body, verdict in zip(bodies, verdicts) if verdict != is_object(body)]
 
 
@@ -162,6 +171,10 @@ def test_folding_lowers_all_keys_and_no_value(spark):
 def test_a_value_of_the_wrong_kind_misfits_at_any_depth(spark, data_type, fitting, misfitting):
     values = fitting + misfitting
     bodies = [f'{{"a": {value}, "b": 1}}' for value in values]
-    check = json.misfits(F.col("value"), f"a {data_type}, b int")
-    verdicts = evaluate(spark, check, "string", bodies)
-    assert [value for value, misfits in zip(values, verdicts) if misfits] == misfitting
+    verdicts = error_types(spark, bodies, {"a": data_type, "b": "int"})
+    assert verdicts == [None] * len(fitting) + ["misfit"] * len(misfitting)
+
+
+def test_no_body_can_break_the_conversion(spark):
+    bodies = ['{"a": "\\ud800"}', *(f'{{"a": {"[" * n}{"]" * n}}}' for n in (300, 900, 99_000))]
+    assert error_types(spark, bodies, {"a": "string"}) == [None, None, "malformed", "malformed"]

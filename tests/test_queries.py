@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from lakeferry.parallel import Outcomes
 from lakeferry.queries import (
     changes,
     delivery,
@@ -46,6 +47,21 @@ def test_query_matches_its_sql(spark, tables, capsys, name):
     assert not [operator for operator in UNSCALABLE if operator in plan]
 
 
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize(
+    "name",
+    """cdc_row_history cdc_column_changes cdc_apply_conflicts customer_ledger file_inventory
+    schema_drift_timeline entity_field_changes""".split(),
+)
+def test_query_matches_its_sql_when_its_keys_are_sliced(spark, tables, name):
+    assert_matches_sql(QUERIES[name](spark, tables), tables, expected_sql(name))
+
+
+def test_the_aligned_copy_returns_nothing_without_its_load(spark, tables, monkeypatch):
+    monkeypatch.setattr("lakeferry.jobs.loading.copy_into", lambda *_: Outcomes())
+    assert warehouse.copy_into_aligned(spark, tables).isEmpty()
+
+
 def test_every_query_is_documented():
     assert documented_columns().keys() == QUERIES.keys()
 
@@ -55,6 +71,7 @@ def test_queries_without_sql_are_those_with_tests_of_their_own():
         "api_failure_model",
         "approx_column_profile",
         "error_envelopes",
+        "extract_throttled_live",
         "replication_lag_quantiles",
         "rolling_changed_keys",
         "sign_requests",

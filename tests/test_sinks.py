@@ -9,7 +9,14 @@ from lakeferry.parallel import TablesFailed, for_each_table
 from lakeferry.sinks.files import FileSystem, file_system
 from lakeferry.sinks.partitioned import PartitionedOutput
 from lakeferry.sinks.scratch import Routed, materialize, scratch_folder, temporary_scratch
-from lakeferry.sinks.table import Batch, ConcurrentWrite, MergedTable, Table, VerificationFailed
+from lakeferry.sinks.table import (
+    Batch,
+    ConcurrentWrite,
+    MergedTable,
+    Table,
+    VerificationFailed,
+    key_buckets,
+)
 from tests.lake_files import land
 from tests.support import assert_rows, frame, local_path, stopped_at, write_parquet
 
@@ -115,6 +122,16 @@ def test_a_merged_table_keeps_its_totals_and_few_parts(spark, tmp_path, monkeypa
     assert_rows(table.lookup(frame(spark, "key int", [(1,), (1,), (7,)])), [(1, 20)])
 
 
+def test_a_lookup_opens_only_its_own_partitions_also_after_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lakeferry.sinks.table.MAX_PARTS", 1)
+    table = MergedTable(spark, str(tmp_path), lambda rows: rows.distinct(), key_buckets("n", 8))
+    for start in (0, 100):
+        table.merge(numbers(spark, *range(start, start + 100)))
+    found = table.lookup(numbers(spark, 7))
+    assert values_of(found) == [7] and len(found.inputFiles()) == 1
+    assert values_of(Table(spark, table.path).read()) == list(range(200))
+
+
 class TestLakeFolder:
     @pytest.fixture
     def folder(self, lake):

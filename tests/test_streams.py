@@ -19,6 +19,7 @@ from lakeferry.operators.raw import align_schema
 from lakeferry.plans.lake import data_files
 from lakeferry.queries.expected import expected_sql
 from lakeferry.sinks.files import FileSystem
+from lakeferry.sinks.large_values import LargeValues
 from lakeferry.sinks.raw_table import RawTable
 from lakeferry.sinks.table import Table
 from lakeferry.sources.tables import Tables
@@ -86,9 +87,8 @@ def test_replication_to_the_lake(spark, feed, lake):
     def follow():
         snapshot = feed.whole.read("workorder_snapshot").drop("landed_at")
         changes = feed.stream("workorder_changes").drop("landed_at")
-        replication.replicate_table(
-            snapshot, changes, folder, feed.checkpoint, "workorder_id", ["notes"], cut_log
-        )
+        large = LargeValues(["notes"], cut_log, {"workorder_id": "bigint", "change_id": "bigint"})
+        replication.replicate_table(snapshot, changes, folder, feed.checkpoint, large)
 
     files_are_in_place = FileSystem, "move", lambda _, _source, target: target.endswith("_staging")
     feed.play(["workorder_changes"], follow, files_are_in_place)

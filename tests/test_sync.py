@@ -13,7 +13,7 @@ from lakeferry.reports.loads import freshness, load_audit
 from lakeferry.sinks.raw_table import RawColumn, RawTable
 from lakeferry.sinks.table import Table
 from lakeferry.sinks.warehouse import Warehouse
-from lakeferry.sources.parquet_lake import ParquetLake
+from lakeferry.sources.parquet_lake import FileReader, ParquetLake
 from lakeferry.streaming.ingest import watch_lake
 from tests.lake_files import GARBLED, land, land_damaged, names_of, rows_of
 from tests.support import NOW, ago, assert_rows, frame, stopped_at
@@ -102,7 +102,7 @@ def test_failing_and_denied_tables_do_not_affect_the_others(lake, warehouse):
     land(lake, "broken/1", SNAPSHOT, [(1, "older")], ago(hours=2))
     land_damaged(lake, "broken/2")
 
-    report = sync_tables(lake, warehouse, NOW)
+    report = sync_tables(lake, warehouse, NOW, deny_list=["images"])
     assert (report.status_code, report.failed) == (500, ["BROKEN"])
     created = ("A B+C%20[1]", "created", 3, "created", 1, 1)
     assert_rows(report.tables, [created, ("BROKEN", "failed", 0, "none", 0, 0)])
@@ -200,14 +200,44 @@ def test_source_statements_widen_and_are_logged_but_remove_nothing(spark, lake,
     assert_rows(rows_of(warehouse, "USERS"), [(None, "1", "Ann", None, None)])
 
 
-def test_a_first_load_takes_each_row_by_one_path(spark, warehouse):
-    schema, table = "id int, landed_at timestamp_ntz", warehouse.table("USERS")
-    snapshot = frame(spark, schema, [(1, ago(days=7, microseconds=1))])
-    changes = [("U", 2, ago(days=7)), ("D", 3, NOW)]
-    for landed in (changes[:1], changes[:1], changes):
-        loading.first_load(table, [snapshot, frame(spark, f"op string, {schema}", landed)], NOW)
-    expected = [(None, "1", "historic"), ("U", "2", "refresh"), ("D", "3", "refresh")]
-    assert_rows(rows_of(warehouse, "USERS"), expected)
+def test_a_first_load_takes_each_file_by_one_path_however_late_it_lands(lake, warehouse):
+    def first_load():
+        loads = loading.first_load(lake, warehouse, "users", NOW)
+        return {path: load.files.count() for path, load in loads.items()}
+
+    land(lake, "users/1", "id int", [(1,)], ago(days=7, seconds=1))
+    land(lake, "users/2", "op string, id int", [("U", 2)], ago(days=7))
+    assert first_load() == {"historic": 1, "refresh": 1}
+    land(lake, "users/tied", "op string, id int", [("D", 3)], ago(days=7))
+    land(lake, "users/earlier", "op string, id int", [("I", 4)], ago(days=9))
+    assert first_load() == {"historic": 1, "refresh": 1}
+    assert first_load() == {"historic": 0, "refresh": 0}
+    assert_rows(rows_of(warehouse, "USERS"), [(None, "1"), ("U", "2"), ("D", "3"), ("I", "4")])
+
+
+def test_a_source_column_named_like_the_load_time_is_kept(lake, warehouse):
+    land(lake, "files/1", "id int, loaded_at string", [(1, "its own")], ago(hours=2))
+    sync(lake, warehouse)
+    land(lake, "files/2", "id int, loaded_at string, loaded_at_ string", [(2, "a", "b")])
+    sync(lake, warehouse)
+    expected = [(NOW, None, "1", "its own", None), (NOW, None, "2", "a", "b")]
+    assert_rows(warehouse.table("FILES").read(), expected)
+
+
+def test_many_files_are_read_in_bounded_groups(lake, warehouse, monkeypatch):
+    for number in range(12):
+        land(lake, f"users/{number}", SNAPSHOT, [(number, "x")])
+    scanned, scan = [], FileReader._scan
+
+    def recording(self, folder, names):
+        scanned.append(len(names))
+        return scan(self, folder, names)
+
+    monkeypatch.setattr("lakeferry.settings.FILES_AT_ONCE", 3)
+    monkeypatch.setattr(FileReader, "_scan", recording)
+    assert sync(lake, warehouse)["USERS"][-2:] == (12, 12)
+    assert sum(scanned) == 12 and max(scanned) <= 6
+    assert warehouse.read_history().where("started_at < finished_at").count() == 12
 
 
 def test_the_stream_and_the_sync_share_one_history(tmp_path, lake, warehouse):

@@ -6,20 +6,29 @@ from datetime import UTC, timedelta
 import pyarrow.parquet as pq
 import pytest
 import yaml
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeferry.functions.clock import utc_now
 from lakeferry.jobs import rebuild
 from lakeferry.jobs.backfill import backfill_tables
 from lakeferry.jobs.compaction import compact_folder, compact_lake
 from lakeferry.jobs.current import write_current_tables
 from lakeferry.jobs.manifest import write_manifest
 from lakeferry.jobs.sync import sync_tables
+from lakeferry.operators.frames import source_names
+from lakeferry.parallel import TablesFailed
 from lakeferry.plans.lake import data_files
 from lakeferry.plans.schema import manifest_columns
+from lakeferry.reports.loads import freshness, load_audit
+from lakeferry.reports.storage import replaced_files
 from lakeferry.sinks.files import FileSystem
 from lakeferry.sinks.raw_table import RawColumn
+from lakeferry.sinks.scratch import materialize
 from lakeferry.sinks.table import Table
 from lakeferry.sinks.warehouse import Warehouse
+from lakeferry.sources.exported_lake import ExportedLake
+from lakeferry.sources.lake import UnreadableFiles
 from lakeferry.streaming.ingest import watch_lake
 from tests.lake_files import land, land_damaged, names_of
 from tests.support import NOW, ago, assert_rows, codecs, frame, local_path, stopped_at
@@ -43,19 +52,75 @@ class TestCompaction:
     def test_no_value_is_lost_where_columns_changed(self, lake):
         land(lake, "t/1", "id int, code int", [(1, 7), (1, 7)], ago(hours=2))
         land(lake, "t/2", "Op string, id bigint, code string", [("U", 2**40, "x")], ago(hours=1))
-        land_damaged(lake, "t/damaged")
         for part in "12":
             land(lake, f"images/{part}", "id int", [(1,)])
 
         expected = [(1, "7", None), (1, "7", None), (2**40, "x", "U")]
         assert_rows(lake.read("t"), expected)
-        for _ in range(2):
-            assert compact_lake(lake).or_raise() == {"t": 1}
+        land_damaged(lake, "t/damaged")
+        with pytest.raises(UnreadableFiles, match="t/damaged"):
+            lake.read("t")
+        for written in ({"t": 1}, {}):
+            assert compact_lake(lake, deny_list=["images"]).or_raise() == written
         compacted, damaged = lake.folder("t").file_names()
         assert damaged == "damaged.parquet"
         assert_rows(lake.spark.read.parquet(f"{lake.root}/t/{compacted}"), expected)
         assert lake.folder("images").file_names() == ["1.parquet", "2.parquet"]
 
+    @pytest.mark.parametrize("told", [False, True], ids=["alone", "told of the warehouse"])
+    def test_loads_freshness_and_audit_do_not_notice_it(self, lake, warehouse, told):
+        def findings():
+            history = warehouse.read_history()
+            audit = load_audit(lake.with_footers(lake.listing()), history)
+            return sorted(audit.collect()), freshness(warehouse.catalog(), history, NOW).collect()
+
+        for number in (1, 2):
+            land(lake, f"t/{number}", "id int", [(number,)], ago(days=30))
+        sync_tables(lake, warehouse, ago(days=9))
+        before = findings()
+        assert compact_lake(lake, warehouse=warehouse if told else None).or_raise() == {"t": 1}
+        sync_tables(lake, warehouse, NOW)
+        assert_rows(warehouse.scan("T", ["id"]), [("1",), ("2",)])
+        assert findings() == before
+
+    def test_unloaded_rows_and_names_in_two_cases_survive_two_compactions(self, lake, warehouse):
+        land(lake, "t/1", "id int, email string", [(1, "a"), (1, "a")], ago(hours=4))
+        sync_tables(lake, warehouse, NOW)
+        land(lake, "t/2", "id int, Email string", [(2, "b"), (3, "c")], ago(hours=3))
+        land(lake, "t/empty", "id int", [], ago(hours=2))
+        compact_lake(lake).or_raise()
+        land(lake, "t/3", "id string, Email string", [("x", "d")], ago(hours=1))
+        assert compact_lake(lake).or_raise() == {"t": 1}
+        assert lake.folder("t").read().columns == ["id", "email", "Email_"]
+
+        sync_tables(lake, warehouse, NOW)
+        assert names_of(warehouse, "T")[-2:] == ["email", "Email"]
+        rows = warehouse.table("T").read_with_lineage().select("id", "email", "Email_", "_row_no")
+        old = [("1", "a", None, 1), ("1", "a", None, 2)]
+        assert_rows(rows, [*old, ("2", None, "b", 1), ("3", None, "c", 2), ("x", None, "d", 1)])
+
+    def test_large_files_stay_and_small_ones_go_in_batches(self, lake, warehouse, monkeypatch):
+        monkeypatch.setattr("lakeferry.settings.FILES_AT_ONCE", 5)
+        chance, sizes = random.Random(4), [450, 400, 500, 300, 600, 5, 7, 1100]
+        for part, size in enumerate(sizes):
+            rows = [(part, number, chance.randbytes(1000)) for number in range(1, size + 1)]
+            land(lake, f"t/{part}", "part int, number int, content binary", rows)
+        for written in ({"t": 3}, {}):
+            assert compact_lake(lake, filesize_mb=1).or_raise() == written
+        assert lake.folder("t").file_names()[0] == "7.parquet"
+
+        sync_tables(lake, warehouse, NOW)
+        rows = warehouse.table("T").read_with_lineage().where("number = _row_no")
+        counts = rows.groupBy("part", "_file_id").count().drop("_file_id")
+        assert_rows(counts, [(str(part), size) for part, size in enumerate(sizes)])
+
+    def test_a_stream_loads_files_that_were_compacted_before_it_looked(self, lake, warehouse):
+        for number in (1, 2):
+            land(lake, f"t/{number}", "id int", [(number,)])
+        compact_lake(lake).or_raise()
+        watch_lake(lake, warehouse, f"{warehouse.root}/checkpoint")
+        assert_rows(warehouse.scan("T", ["id"]), [("1",), ("2",)])
+
     def test_a_rerun_finishes_a_stopped_swap(self, lake):
         for number in range(3):
             land(lake, f"t/old{number}", "id int", [(number,)])
@@ -100,9 +165,11 @@ class TestBackfill:
         land(lake, "Users/2", "Op string, id string, age int", [("D", "a", 40)], ago(hours=1))
         land(lake, "images/1", "id int", [(1,)])
         land_damaged(lake, "broken/1")
+        land(lake, "broken/2", "id int", [(1,)])
 
-        outcomes = backfill_tables(lake, warehouse, NOW)
+        outcomes = backfill_tables(lake, warehouse, NOW, deny_list=["images"])
         assert (outcomes.succeeded, list(outcomes.failed)) == ({"USERS": (1, 3)}, ["BROKEN"])
+        assert "broken/1.parquet" in str(outcomes.failed["BROKEN"])
         for name in ("IMAGES", "BROKEN"):
             assert_rows(warehouse.table(name).read(), [("kept",)])
 
@@ -161,6 +228,19 @@ class TestRebuilds:
         assert names_of(warehouse, "T") == ["loaded_at", "Op", "id"]
         assert_rows(table.read_with_lineage().select("id", "_row_no"), [(1, 1), (2, 1), (3, 2)])
 
+    def test_a_bad_value_after_retyping_is_rejected_and_blocks_nothing(self, lake, warehouse):
+        table = warehouse.table("T")
+        land(lake, "t/1", "id int", [(1,)])
+        sync_tables(lake, warehouse, NOW)
+        rebuild.retype_column(table, "id", "bigint")
+        land(lake, "t/2", "id string", [("2",), ("N/A",), ("2",)])
+        assert sync_tables(lake, warehouse, NOW).status_code == 200
+        assert_rows(table.rejects("id").read().select("id", "_row_no"), [("N/A", 2)])
+
+        rebuild.remove_copies(table)
+        rows = table.read_with_lineage().select("id", "copies", "_row_no")
+        assert_rows(rows, [(1, 1, 1), (2, 2, 1), (None, 1, 2)])
+
     def test_removing_copies_again_keeps_their_count(self, spark, warehouse):
         table = warehouse.table("T")
         rows = [("b", None), ("a", None), (None, None), (None, "")]
@@ -186,6 +266,51 @@ def test_every_folder_gets_a_current_table_even_an_emptied_one(spark, tmp_path,
     assert Table(spark, f"{root}/gone").read().isEmpty()
 
 
+def test_a_current_table_needs_its_key(spark, tmp_path, lake):
+    schema, root = "Op string, at timestamp_ntz, code int, id int", f"{tmp_path}/current"
+    land(lake, "t/1", schema, [("U", NOW, 1, 7), ("I", ago(days=1), 1, 6), ("I", NOW, 2, 7)])
+    write_current_tables(lake.rows({"t": ["code"]}, commit_time="at"), root)
+    with pytest.raises(TablesFailed):
+        write_current_tables(lake.rows({"t": ["code", "absent"]}), root)
+    assert_rows(Table(spark, f"{root}/t").read(), [("1", NOW, "1", "7"), ("2", NOW, "2", "7")])
+
+
+def test_real_and_exported_lakes_give_the_same_tables(spark, tmp_path, lake):
+    shared = "Op string, updated timestamp_ntz, id bigint"
+    land(lake, "t/1", f"{shared}, email string", [("I", NOW, 1, "a")], ago(hours=2))
+    land(lake, "t/2", f"{shared}, Email string, `a b` string", [("U", NOW, 1, "b", None)] * 2)
+    rows = materialize(lake.rows().drop("folder").withColumn("id", F.col("id").cast("bigint")))
+    exported = ExportedLake(lake.with_footers(lake.listing()), rows, f"{tmp_path}/exported")
+
+    def results(source, root):
+        warehouse = Warehouse(spark, f"{tmp_path}/{root}")
+        for job in (sync_tables, backfill_tables):
+            job(source, warehouse, NOW)
+            yield names_of(warehouse, "T")
+            yield sorted(warehouse.table("T").read_with_lineage().collect())
+        compact_lake(source).or_raise()
+        compacted = source.folder("t").read()
+        names = source_names(compacted)
+        yield sorted(row[:] for row in compacted.select(*map(names.get, sorted(names))).collect())
+
+    assert list(results(exported, "one")) == list(results(lake, "other"))
+
+
+def test_only_replaced_files_past_their_retention_are_listed(lake, warehouse):
+    for number in (1, 2):
+        land(lake, f"t/{number}", "id int", [(number,)])
+    sync_tables(lake, warehouse, NOW)
+    old = {local_path(path).name for path in warehouse.table("T").read().inputFiles()}
+    assert replaced_files(lake, warehouse, timedelta(0), utc_now()).isEmpty()
+    compact_lake(lake).or_raise()
+    backfill_tables(lake, warehouse, NOW).or_raise()
+
+    week = timedelta(days=7)
+    assert replaced_files(lake, warehouse, week, utc_now()).isEmpty()
+    due = replaced_files(lake, warehouse, week, utc_now() + week).collect()
+    assert {local_path(row.path).name for row in due} == {"1.parquet", "2.parquet", *old}
+
+
 def test_the_manifest_is_yaml_whatever_the_names(tmp_path, lake):
     schema = 'id int, `no: #1 "x"` decimal(5,2), at timestamp_ntz, tags array<string>'
     land(lake, "True/1", schema, [])
