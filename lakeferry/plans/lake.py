@@ -172,7 +172,7 @@ def compaction_batches(files: DataFrame, filesize_mb: int) -> DataFrame:
     new files, which hold the rows of the batch one file after another.
     """
     stored, rows = F.col("stored"), or_zero("footer_rows")
-    order = [stored.isNull(), stored.label, *FILE_ORDER]
+    order = [stored.isNull(), stored.label, stored["index"], *FILE_ORDER]
     first_of_its_kind = F.col("place") - 1 - or_zero(stored["index"])
     batch = F.concat_ws("/", "folder", floor_div(first_of_its_kind, settings.FILES_AT_ONCE))
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from lakeferry.functions.clock import instant, since_epoch
 from lakeferry.functions.columns import column, distinct_ignoring_case, quoted
 from lakeferry.functions.text import as_text, retyped
-from lakeferry.operators.raw import FILE_ID, LOADED_AT, ROW_NO, op_first, stringify
+from lakeferry.operators.raw import FILE_ID, LOADED_AT, ROW_NO, op_first, op_name, stringify
 from lakeferry.sinks.files import path_segment
 from lakeferry.sinks.table import Batch, ConcurrentWrite, Table, Version
 
@@ -84,7 +84,9 @@ class RawTable(Table):
         if names is None:
             schema = self._existing().schema
         elif self.exists():
-            self.widen(op_first([*self.stored_names(), *sorted(map(_declared_name, names))]))
+            # The op column feeds the table's own, however either is spelled.
+            own = sorted(map(_declared_name, set(names) - {op_name(names)}))
+            self.widen(op_first([*self.stored_names(), *own]))
             schema = self.version().schema
         else:
             schema = raw_schema(map(_declared_name, op_first(names)))

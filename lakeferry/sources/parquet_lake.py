@@ -141,8 +141,7 @@ class FileReader(TableReader):
     def text_rows(self, group: str, columns: Mapping[str, str]) -> DataFrame:
         def project(scan: DataFrame) -> DataFrame:
             texts = _texts(scan)
-            in_file = {op_name(columns): op_name(texts)}
-            values = [texts[in_file.get(name, name)] for name in columns]
+            values = [_op(texts) if name == op_name(columns) else texts[name] for name in columns]
             return scan.select(*values, FILE_ID, ROW_NO).toDF(*columns.values(), FILE_ID, ROW_NO)
 
         return union_all(list(map(project, self.layouts(group))))
@@ -228,17 +227,23 @@ def _texts(scan: DataFrame) -> dict[str, Column]:
     return texts
 
 
+def _op(texts: dict[str, Column]) -> Column:
+    """A compacted file has one op column for each spelling that its files had."""
+    spellings = [texts[name] for name in list(texts) if op_name([name])]
+    return F.coalesce(*spellings, F.lit(None).cast("string"))
+
+
 def _as_lake_rows(scan: DataFrame, key: Sequence[str], commit_time: str) -> DataFrame:
     """Key columns stay among the cells, unless the key is just `id`."""
     texts = _texts(scan)
     shared = [commit_time, "id"] if list(key) == ["id"] else [commit_time]
     cells = as_cells({name: texts[name] for name in own_names(texts, shared)})
-    has_key, op = texts.keys() >= set(key), op_name(texts)
+    has_key = texts.keys() >= set(key)
     parts = [texts[name] for name in key]
     return scan.select(
         F.col(FILE_ID).alias("file_id"),
         F.col(ROW_NO).alias("row_no"),
-        texts[op].alias("op"),
+        _op(texts).alias("op"),
         texts[commit_time].cast("timestamp_ntz").alias("updated"),
         F.when(F.lit(has_key), F.to_json(F.array(*parts)) if parts[1:] else parts[0]).alias("id"),
         cells.alias("cells"),

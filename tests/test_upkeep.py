@@ -89,7 +89,7 @@ class TestCompaction:
         land(lake, "t/2", "id int, Email string", [(2, "b"), (3, "c")], ago(hours=3))
         land(lake, "t/empty", "id int", [], ago(hours=2))
         compact_lake(lake).or_raise()
-        land(lake, "t/3", "id string, Email string", [("x", "d")], ago(hours=1))
+        land(lake, "t/3", "id string, Email string", [("x", "d")], ago(days=1))
         assert compact_lake(lake).or_raise() == {"t": 1}
         assert lake.folder("t").read().columns == ["id", "email", "Email_"]
 
@@ -290,8 +290,9 @@ def test_real_and_exported_lakes_give_the_same_tables(spark, tmp_path, lake):
             yield sorted(warehouse.table("T").read_with_lineage().collect())
         compact_lake(source).or_raise()
         compacted = source.folder("t").read()
-        names = source_names(compacted)
-        yield sorted(row[:] for row in compacted.select(*map(names.get, sorted(names))).collect())
+        names = sorted(source_names(compacted).items())
+        labelled = [F.concat(F.lit(f"{name}="), stored) for name, stored in names]
+        yield sorted(text for (text,) in compacted.select(F.concat_ws(",", *labelled)).collect())
 
     assert list(results(exported, "one")) == list(results(lake, "other"))
 
