@@ -135,9 +135,11 @@ class LakeFolder:
         self._files.move(staged, f"{kept}/_staging")
 
     def _move_remaining(self, source: str, target: str, new_names: dict[str, str]) -> None:
+        """Each file is looked up by itself, as the folder may hold millions of others."""
+
+        def move(name: str) -> None:
+            if self._files.exists(f"{source}/{name}"):
+                self._files.move(f"{source}/{name}", f"{target}/{new_names[name]}")
+
         self._files.make_folder(target)
-        if new_names:
-            in_parallel(
-                lambda name: self._files.move(f"{source}/{name}", f"{target}/{new_names[name]}"),
-                new_names.keys() & self._files.names(source),
-            )
+        in_parallel(move, new_names)

@@ -153,8 +153,9 @@ class FileReader(TableReader):
         return self._row_counts[group] or 0
 
     def layouts(self, group: str) -> list[DataFrame]:
-        """The rows of each layout with their lineage, oldest first."""
-        entries = sorted(self._entries.where(F.col("group") == group).collect())
+        """The rows of each layout with their lineage: compacted ones first, then by age."""
+        entries = self._entries.where(F.col("group") == group).collect()
+        entries.sort(key=lambda entry: (entry.stored is None, entry.modified_at, entry.file_id))
         if damaged := [f"{e.folder}/{e.file_name}" for e in entries if e.layout is None]:
             raise UnreadableFiles(", ".join(damaged))
         together = defaultdict(list)
