@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,20 +61,11 @@ class EntityStore:
     def deliver(self, responses: DataFrame, entity: str | None = None) -> Outcomes:
         """Deliver the responses of all declared entities, or of one, and quarantine the rest."""
         wanted = responses.where(F.col("entity").isin(self.entities(entity)))
-
-        def write(target: str) -> None:
-            if target == ERRORS:
-                failed = union_all([rows.drop("record") for rows in converted.succeeded.values()])
-                self._write_errors(failed.where(F.isnotnull("error_type")))
-            else:
-                fitting = converted.succeeded[target].where(F.isnull("error_type"))
-                self._write_records(targets[target], fitting)
-
         with temporary_scratch(self.spark):
-            targets = {f"{OUTPUT}/{name}": name for name in _entities_of(wanted)}
-            converted = for_each_table(lambda name: self._convert(wanted, targets[name]), targets)
-            written = for_each_table(write, converted.succeeded and [ERRORS, *converted.succeeded])
-        return Outcomes(written.succeeded, converted.failed | written.failed)
+            outcomes = for_each_table(partial(self._deliver_entity, wanted), _entities_of(wanted))
+            if outcomes.succeeded:
+                self._write_errors(union_all(list(outcomes.succeeded.values())))
+        return Outcomes(dict.fromkeys(outcomes.succeeded), outcomes.failed)
 
     def quarantine(self, responses: DataFrame, error_type: str | None = None) -> None:
         """Store only what can't be delivered, or one type of it, for undeclared entities too."""
@@ -142,6 +134,12 @@ class EntityStore:
     def _dated(self, responses: DataFrame) -> DataFrame:
         return with_date_parts(responses.select(*_RESPONSE_COLUMNS), "received_at", self.date_parts)
 
+    def _deliver_entity(self, responses: DataFrame, entity: str) -> DataFrame:
+        """Append an entity's fitting documents to its table, and return its other responses."""
+        converted = self._convert(responses, entity)
+        self._write_records(entity, converted.where(F.isnull("error_type")))
+        return converted.where(F.isnotnull("error_type")).drop("record")
+
     def _convert(self, responses: DataFrame, entity: str) -> DataFrame:
         """One entity's typed records. Only the bodies that go to the error output are kept."""
         own = self._dated(responses.where(F.col("entity") == entity))

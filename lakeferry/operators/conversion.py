@@ -3,7 +3,7 @@
 Keys match ignoring case, absent columns are null and undeclared keys are dropped. A document
 *misfits* if a value, at any depth, has the wrong JSON kind for a column that is not a string.
 A string column takes any other value as JSON text, with all its digits and its keys' own case.
-Each body is parsed once, which gives both the verdict and the typed row.
+Each body is parsed once, which gives both its error type and the typed row.
 """
 
 from collections import defaultdict

@@ -161,11 +161,12 @@ def copy_into_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     loading.copy_into(inputs.lake(), warehouse, NOW).or_raise()
 
     def read_back(name: str) -> DataFrame:
-        stored = {own: column(as_) for own, as_ in warehouse.table(name).stored_names().items()}
+        table = warehouse.table(name)
+        stored = {own: column(stored_as) for own, stored_as in table.stored_names().items()}
         values = [stored[own] for own in stored if own not in (LOADED_AT, *SHARED_COLUMNS)]
         shared = {"op": op_name(stored), "id": "id"}
         present = {key: stored[own] for key, own in shared.items() if own in stored}
-        return warehouse.table(name).read_with_lineage().select(
+        return table.read_with_lineage().select(
             F.col(FILE_ID).alias("file_id"),
             F.col(ROW_NO).alias("row_no"),
             F.map_from_entries(as_cells(present)).alias("own"),
