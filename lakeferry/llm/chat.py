@@ -6,7 +6,8 @@ the loss mask, so every assistant turn is a target exactly once.
 
 Very long conversations are first divided into segments by turn number. Each segment gets a copy of
 the system turn and of the turns just before it, and is then on its own. So texts are shuffled
-once, and no task ever holds more than a segment.
+once, and no task holds more than a segment. Turn numbers should therefore count up by one: wide
+gaps lose no turn, but end windows early.
 """
 
 from collections.abc import Callable
