@@ -45,9 +45,12 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Each row of `docs` as the struct `doc`, beside the `results` for its `key`, if any."""
+    """Each row of `docs` as the struct `doc`, beside the `results` for its `key`, if any.
+
+    Results grow with the corpus, so they are never broadcast and the plan is the same at any size.
+    """
     boxed = docs.select(F.struct("*").alias("doc"), row_key().alias("key"))
-    return boxed.join(results, "key", "left")
+    return boxed.join(results.hint("merge"), "key", "left")
 
 
 def text_function(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
