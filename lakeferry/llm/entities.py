@@ -14,8 +14,9 @@ from lakeferry.functions.columns import let
 from lakeferry.llm.names import FEMALE_TITLES, MALE_TITLES, NEUTRAL_TITLES, SCRIPTS, Script
 
 _DIGITS = "0123456789"
-_SIGN = r"0-9A-Za-zÀ-ɏͰ-ԯ"
-_WORD_START, _WORD_END = f"(?<![{_SIGN}])", f"(?![{_SIGN}])"
+_SIGN = r"a-zA-Z0-9À-ɏͰ-ԯ"
+# Java tests a class range by range, so the commonest range is ruled out by itself first.
+_WORD_START, _WORD_END = f"(?<![a-z])(?<![{_SIGN}])", f"(?![{_SIGN}])"
 
 
 @dataclass(frozen=True)
@@ -263,7 +264,7 @@ _PATTERNS = "|".join(kind.pattern for kind in ENTITY_KINDS if kind.pattern)
 
 # A title or a known given name, and the capitalised words after it. The look-ahead is a quick no.
 PERSON = (
-    rf"{_WORD_START}(?=[{_SIGN}]++\.? \p{{Lu}}|\p{{Lu}})"
+    rf"(?![a-z]){_WORD_START}(?=\pL++\.? \p{{Lu}})"
     rf"(?:(?:{_TITLES})?{_GIVEN_NAMES}|{_TITLES}(?:{_NAME_WORD} )?){_NAME_WORD}{_WORD_END}"
 )
 MENTION = f"{_WORD_START}(?:{_PATTERNS}){_WORD_END}"
