@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import ColumnOrName, or_zero
 from lakeferry.llm.ragged import GOLDEN, Ragged, mix, ranks, running_total, struct_lists
-from lakeferry.llm.steps import row_key, stored, text_function, with_results
+from lakeferry.llm.steps import keyed_texts, stored, text_function, with_results
 from lakeferry.llm.words import Words, spaced_words
 from lakeferry.operators.skew import join_spread
 
@@ -96,7 +96,7 @@ def remove_repeated_spans(docs: DataFrame, runs: SentenceRuns = SentenceRuns())
     each other, and a row without one comes after all others. Other columns pass through, and an
     empty table stays empty.
     """
-    spans = stored(docs.select(row_key().alias("key"), F.inline(runs.of("text"))))
+    spans = stored(keyed_texts(docs).select("key", F.inline(runs.of("text"))))
     firsts = (
         spans.groupBy("run")
         .agg(F.min("key.doc_id").alias("first_doc"), F.count("*").alias("occurrences"))
