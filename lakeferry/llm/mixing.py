@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import ColumnOrName, or_zero
-from lakeferry.llm.steps import row_key, stored, with_results
+from lakeferry.llm.steps import row_key, stored
 from lakeferry.operators.ordered import with_row_number
 from lakeferry.operators.skew import join_spread
 from lakeferry.session import task_count
@@ -48,9 +48,7 @@ class Mixer:
         self._docs, self._max_epochs = docs, max_epochs
         self._ranges = _RANGES_PER_TASK * task_count(docs.sparkSession)
         size = word_count("text") if size is None else or_zero(size).cast("bigint")
-        # The source is boxed, so that null equals null in joins.
-        columns = row_key().alias("key"), F.struct("source").alias("queue"), size.alias("size")
-        self.sizes = stored(docs.select(*columns).distinct())
+        self.sizes = stored(docs.select(*_identity(), size.alias("size")).distinct())
         totals = self.sizes.groupBy("queue.source").agg(F.sum("size").alias("source_size"))
         self.sources = stored(totals)
         self.total_size = self.sources.agg(or_zero(F.sum("source_size"))).first()[0]
@@ -111,8 +109,9 @@ class Mixer:
         )
         once = F.row_number().over(Window.partitionBy("key", "queue").orderBy("key")) == 1
         used = (
-            with_results(self._docs, stored(uses))
-            .where(F.col("doc.source").eqNullSafe(F.col("queue.source")) & F.isnotnull("uses"))
+            stored(uses)
+            .hint("merge")
+            .join(self._docs.select(*_identity(), F.struct("*").alias("doc")), ["key", "queue"])
             .withColumn("once", once)
             .where("once")
             .select("doc", F.inline("uses"))
@@ -122,6 +121,11 @@ class Mixer:
         return used.select(placed.alias("doc")).select("doc.*").orderBy("mix_offset")
 
 
+def _identity() -> list[Column]:
+    """A document's `key` and `queue`. The source is boxed, so that null equals null in joins."""
+    return [row_key().alias("key"), F.struct("source").alias("queue")]
+
+
 def _with_prefix_sum(
     rows: DataFrame, keys: Sequence[str], by_range: Column, order: Sequence[str]
 ) -> DataFrame:

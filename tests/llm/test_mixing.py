@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeferry.llm.mixing import Mixer, rotating_weights
-from tests.llm.texts import CLASHING, runs_in_python, with_clashing_columns
+from tests.llm.texts import CLASHING, physical_plan, runs_in_python, with_clashing_columns
 from tests.support import assert_rows, frame
 
 pytestmark = pytest.mark.usefixtures("native_steps")
@@ -65,6 +65,8 @@ def test_odd_documents_come_in_mix_order_with_all_their_columns(spark):
     mix = mixer.documents(mixer.schedule(targets))
 
     assert not runs_in_python(mix)
+    # One for each side of the join, and one for the order.
+    assert physical_plan(mix).count("Exchange") == 3
     expected = [(*row, *["mine"] * len(CLASHING), epoch) for row in taken for epoch in (0, 1)]
     assert_rows(mix.drop("mix_offset"), expected)
     offset = 0

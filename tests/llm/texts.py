@@ -37,6 +37,10 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *(f"'mine' AS `{name}`" for name in CLASHING))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def runs_in_python(rows: DataFrame) -> bool:
-    plan = rows._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(rows)
     return any(operator in plan for operator in PYTHON_OPERATORS)
