@@ -16,15 +16,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.columns import ColumnOrName, let
+from lakeferry.functions.columns import ColumnOrName, column, let, quoted
 from lakeferry.llm.ragged import Ragged, find, mix
-from lakeferry.llm.steps import map_chunks, stored, text_function
+from lakeferry.llm.steps import keyed_texts, map_chunks, stored, text_function, with_results
 from lakeferry.llm.words import letter_words
+from lakeferry.operators.skew import join_spread
 
 # Terms in at most about a seventh of the documents, and in at least one of about 22,000.
 IDF_BAND = (2.0, 10.0)
 SUBSET_SHARES = (2 / 3, 1 / 6, 1 / 24, 1 / 96, 1 / 384, 1 / 1536)
-MAX_LEXICON_TERMS = 16_000_000
+# A lexicon of up to 128 MB is sent to every task. A larger one is joined.
+MAX_BROADCAST_TERMS = 16_000_000
+_HASHES = "array<bigint>"
 
 
 def idf_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
@@ -44,35 +47,22 @@ def idf_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> Da
 
 
 @dataclass(frozen=True)
-class IMatch:
-    """A lexicon, and `draws` random subsets of it for each of the falling `shares`."""
+class Subsets:
+    """`draws` random subsets of a lexicon for each of the falling `shares`."""
 
-    lexicon: Broadcast
     draws: int = 16
     shares: tuple[float, ...] = SUBSET_SHARES
     min_terms: int = 5
 
-    def fingerprint(self, text: ColumnOrName) -> Column:
-        """The digests of a whole text: for the full lexicon, then for each subset; 0 if it's empty.
-
-        A text with fewer than `min_terms` lexicon terms uses all its terms, or else all short
-        texts would look the same. That also covers the empty lexicon of an empty table. A null
-        or wordless text gets zeros only.
-        """
-
-        def digest_all(texts: pa.Array) -> pa.Array:
-            terms = self._telling(_terms(texts))
-            digests = [subset.digests() for subset in (terms, *self._subsets(terms))]
-            return Ragged.of_rows(np.stack(digests, axis=1)).to_arrow()
-
-        return text_function(digest_all, "array<bigint>")(text)
-
-    def _telling(self, terms: Ragged) -> Ragged:
-        in_lexicon = find(self.lexicon.value, terms.values) >= 0
+    def digests(self, texts: pa.Array, lexicon: np.ndarray) -> pa.Array:
+        terms = _terms(texts)
+        in_lexicon = find(lexicon, terms.values) >= 0
         has_too_few = terms.where(in_lexicon).sizes() < self.min_terms
-        return terms.where(in_lexicon | np.repeat(has_too_few, terms.sizes()))
+        terms = terms.where(in_lexicon | np.repeat(has_too_few, terms.sizes()))
+        digests = [terms.digests(), *(subset.digests() for subset in self._drawn_from(terms))]
+        return Ragged.of_rows(np.stack(digests, axis=1)).to_arrow()
 
-    def _subsets(self, terms: Ragged) -> Iterator[Ragged]:
+    def _drawn_from(self, terms: Ragged) -> Iterator[Ragged]:
         """A draw gives each term a random number, and a subset takes those below its share."""
         for draw in range(1, self.draws + 1):
             subset = terms
@@ -81,13 +71,60 @@ class IMatch:
                 yield subset
 
 
-def fit_imatch(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND, **options) -> IMatch:
+@dataclass(frozen=True)
+class IMatch:
+    """A stored `lexicon`, and its sorted terms as a `broadcast` if every task can hold them."""
+
+    lexicon: DataFrame
+    broadcast: Broadcast | None
+    subsets: Subsets
+
+    def with_fingerprint(
+        self, docs: DataFrame, text: str = "text", name: str = "fingerprint"
+    ) -> DataFrame:
+        """Every row of `docs` with the digests of its whole `text` added or replaced as `name`.
+
+        The first digest is for the full lexicon, the others for its subsets; an empty one gives 0.
+        A text with fewer than `min_terms` lexicon terms uses all its terms, or else all short
+        texts would look the same. That also covers the empty lexicon of an empty table. A null
+        or wordless text gets zeros only. Repeated rows and rows with equal or null `doc_id` each
+        get their own text's result, other columns pass through, and an empty table stays empty.
+        The digests are the same whether the lexicon is broadcast or joined.
+        """
+        if self.broadcast is None:
+            return self._by_join(docs, text, name)
+        broadcast, digests = self.broadcast, self.subsets.digests
+        digest_all = text_function(lambda texts: digests(texts, broadcast.value), _HASHES)
+        return docs.withColumn(name, digest_all(column(text)))
+
+    def _by_join(self, docs: DataFrame, text: str, name: str) -> DataFrame:
+        """Give each text its own lexicon terms. A chunk of texts needs no others."""
+        boxed = docs.select("doc_id", column(text).alias("text"), F.struct("*").alias("row"))
+        terms_of = text_function(lambda texts: _terms(texts).to_arrow(), _HASHES)
+        terms = stored(keyed_texts(boxed).select("key", F.explode(terms_of("text")).alias("term")))
+        in_lexicon = join_spread(terms, self.lexicon, ["term"], "key", "left_semi")
+        known = stored(in_lexicon.groupBy("key").agg(F.collect_set("term").alias("known")))
+
+        digests = self.subsets.digests
+        digest_all = text_function(
+            lambda texts, lists: digests(texts, _sorted_terms(lists.flatten())), _HASHES
+        )
+        row = F.col("doc.row").withField(quoted(name), digest_all("doc.text", "known"))
+        return with_results(boxed, known).select(row.alias("row")).select("row.*")
+
+
+def fit_imatch(
+    docs: DataFrame,
+    idf_band: tuple[float, float] = IDF_BAND,
+    subsets: Subsets = Subsets(),
+    max_broadcast_terms: int = MAX_BROADCAST_TERMS,
+) -> IMatch:
     """Learn the lexicon from all `text`s; other columns are ignored and repeated rows all count."""
     lexicon = stored(idf_lexicon(docs, idf_band).select("term"))
-    if (size := lexicon.count()) > MAX_LEXICON_TERMS:
-        raise ValueError(f"{size} terms are too many to send to every task; lower the band's end")
-    terms = np.sort(lexicon.toArrow()["term"].to_numpy().view(np.uint64))
-    return IMatch(docs.sparkSession.sparkContext.broadcast(terms), **options)
+    if lexicon.count() > max_broadcast_terms:
+        return IMatch(lexicon, None, subsets)
+    terms = _sorted_terms(lexicon.toArrow()["term"])
+    return IMatch(lexicon, docs.sparkSession.sparkContext.broadcast(terms), subsets)
 
 
 def likeness(fingerprint: ColumnOrName, other: ColumnOrName) -> Column:
@@ -103,3 +140,7 @@ def likeness(fingerprint: ColumnOrName, other: ColumnOrName) -> Column:
 
 def _terms(texts: pa.Array) -> Ragged:
     return letter_words(texts).hashes.distinct()
+
+
+def _sorted_terms(terms: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.sort(terms.to_numpy().view(np.uint64))

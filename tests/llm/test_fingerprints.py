@@ -6,15 +6,15 @@ from itertools import combinations
 
 from lakeferry.llm.fingerprints import fit_imatch, idf_lexicon, likeness
 from tests.llm.texts import documents, prose, with_clashing_columns, words
-from tests.support import frame
+from tests.support import assert_rows, frame
 
 BAND = (1.0, 3.5)
 
 
 def likenesses(spark, imatch, pairs) -> list[float]:
-    rows = frame(spark, "place int, a string, b string", [(n, *p) for n, p in enumerate(pairs)])
-    alike = likeness(imatch.fingerprint("a"), imatch.fingerprint("b"))
-    return [value for _, value in sorted(rows.select("place", alike).collect())]
+    rows = frame(spark, "doc_id int, a string, b string", [(n, *p) for n, p in enumerate(pairs)])
+    rows = imatch.with_fingerprint(imatch.with_fingerprint(rows, "a", "of_a"), "b", "of_b")
+    return [value for _, value in sorted(rows.select("doc_id", likeness("of_a", "of_b")).collect())]
 
 
 def test_main_digests_are_equal_where_the_terms_in_the_band_are(spark, chance):
@@ -28,7 +28,8 @@ def test_main_digests_are_equal_where_the_terms_in_the_band_are(spark, chance):
     lexicon = {term for term, n in counts.items() if BAND[0] <= math.log(60 / n) <= BAND[1]}
     assert idf_lexicon(docs, BAND).count() == len(lexicon)
 
-    digests = dict(docs.select("doc_id", fit_imatch(docs, BAND).fingerprint("text")[0]).collect())
+    fingerprinted = fit_imatch(docs, BAND).with_fingerprint(docs)
+    digests = dict(fingerprinted.selectExpr("doc_id", "fingerprint[0]").collect())
     for one, other in combinations(digests, 2):
         same_terms = lexicon & set(texts[one]) == lexicon & set(texts[other])
         assert (digests[one] == digests[other]) == same_terms == (other == one + 40)
@@ -58,3 +59,16 @@ def test_null_and_repeated_rows_count_as_documents(spark):
     docs = documents(spark, [(1, "twice"), (1, "twice"), (None, "once"), (2, None)])
     found = sorted(row.idf for row in idf_lexicon(docs, (0, 9)).collect())
     assert [round(math.exp(idf)) for idf in found] == [2, 4]
+
+
+def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, chance):
+    vocabulary = words(chance, 300)
+    texts = [" ".join(chance.sample(vocabulary, chance.randrange(40))) for _ in range(60)]
+    odd = [(1, texts[1]), (1, texts[2]), (None, texts[3]), (70, None), (71, prose(chance, 20_000))]
+    docs = with_clashing_columns(documents(spark, [*enumerate(texts), *odd]))
+    docs = docs.selectExpr("*", "'replaced' AS fingerprint", "1 AS known", "2 AS row")
+
+    joined, broadcast = fit_imatch(docs, BAND, max_broadcast_terms=10), fit_imatch(docs, BAND)
+    assert joined.broadcast is None and broadcast.broadcast is not None
+    assert_rows(joined.with_fingerprint(docs), broadcast.with_fingerprint(docs).collect())
+    assert joined.with_fingerprint(docs.limit(0)).collect() == []
