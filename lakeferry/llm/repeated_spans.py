@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +34,16 @@ class SentenceRuns:
     It needs `sentences` sentences and `min_words` words, which spares stock phrases and chance
     matches of very short sentences. A run of `long_words` words counts with fewer sentences too.
     A sentence ends at a line break, or at a word that ends in a stop.
+
+    A sentence of more than `long_words` words, as in text without punctuation, could hide a whole
+    repeat. It is divided into phrases of about `phrase_words` words at most, where runs may start
+    and end too. Only the nearby words decide where, so a passage is divided alike in any context.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 30
+    phrase_words: int = 10
 
     def of(self, text: ColumnOrName) -> Column:
         """The shortest run from and to every sentence: its hash, and its bytes `start` to `end`.
@@ -48,11 +54,12 @@ class SentenceRuns:
 
     def _hash_runs(self, texts: pa.Array) -> pa.Array:
         words = spaced_words(pc.replace_substring_regex(texts, _WIDE_STOPS, _SPACED_STOP))
-        offsets = _sentence_offsets(words)
+        starts_sentence = _sentence_starts(words)
+        offsets = np.flatnonzero(starts_sentence | self._phrase_starts(words, starts_sentence))
         sentences = _ordered_hashes(words.hashes.values, np.diff(offsets))
         owners = np.searchsorted(words.hashes.offsets, offsets[:-1], "right") - 1
 
-        firsts, ends = self._shortest_runs(offsets)
+        firsts, ends = self._shortest_runs(offsets, starts_sentence[offsets])
         in_one_text = owners[firsts] == owners[ends - 1]
         firsts, ends = firsts[in_one_text], ends[in_one_text]
         sizes, owners = ends - firsts, owners[firsts]
@@ -71,17 +78,34 @@ class SentenceRuns:
             seen_in_text=seen_in_text,
         )
 
-    def _shortest_runs(self, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct runs in order, as their first sentence and the one after their last."""
+    def _phrase_starts(self, words: Words, starts_sentence: np.ndarray) -> np.ndarray:
+        """In long sentences, mark the word with the least hash in every `phrase_words` words."""
+        sizes, width = np.diff(np.flatnonzero(starts_sentence)), self.phrase_words
+        in_long = np.flatnonzero(np.repeat(sizes > self.long_words, sizes))
+        starts_phrase = np.zeros_like(starts_sentence)
+        if len(in_long) >= width:
+            least = sliding_window_view(words.hashes.values[in_long], width).argmin(axis=1)
+            sentence = np.cumsum(starts_sentence[in_long])
+            windows = np.flatnonzero(sentence[: len(least)] == sentence[width - 1 :])
+            starts_phrase[in_long[windows + least[windows]]] = True
+        return starts_phrase
+
+    def _shortest_runs(
+        self, offsets: np.ndarray, starts_sentence: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct runs in order, as the places in `offsets` at which they start and end."""
         edges = np.arange(len(offsets))
 
-        def forward(offsets: np.ndarray) -> np.ndarray:
-            enough = np.searchsorted(offsets, offsets + self.min_words)
+        def reach(offsets: np.ndarray, starts_sentence: np.ndarray) -> np.ndarray:
+            passed = np.cumsum(starts_sentence)
+            enough_sentences = np.searchsorted(passed, passed + self.sentences)
+            enough_words = np.searchsorted(offsets, offsets + self.min_words)
             long = np.searchsorted(offsets, offsets + self.long_words)
-            return np.minimum(np.maximum(edges + self.sentences, enough), long)
+            return np.minimum(np.maximum(enough_sentences, enough_words), long)
 
-        backward = edges[-1] - forward(-offsets[::-1])[::-1]
-        firsts, ends = np.concatenate([edges, backward]), np.concatenate([forward(offsets), edges])
+        forward = reach(offsets, starts_sentence)
+        backward = edges[-1] - reach(-offsets[::-1], starts_sentence[::-1])[::-1]
+        firsts, ends = np.concatenate([edges, backward]), np.concatenate([forward, edges])
         exists = (firsts >= 0) & (ends <= edges[-1]) & (firsts < ends)
         codes = np.sort(firsts[exists] * len(edges) + ends[exists])
         return np.divmod(codes[np.diff(codes, prepend=-1) > 0], len(edges))
@@ -119,14 +143,14 @@ def remove_repeated_spans(docs: DataFrame, runs: SentenceRuns = SentenceRuns())
     return edited.select(doc.alias("doc")).select("doc.*")
 
 
-def _sentence_offsets(words: Words) -> np.ndarray:
-    """The number of each sentence's first word, and finally the number of words."""
+def _sentence_starts(words: Words) -> np.ndarray:
+    """Whether each word starts a sentence. The place after the last word does too."""
     last, before_last = (words.data[np.maximum(words.ends - back, words.starts)] for back in (1, 2))
     starts_sentence = np.zeros(len(words.starts) + 1, bool)
     starts_sentence[1:] = np.isin(np.where(np.isin(last, _CLOSERS), before_last, last), _STOPS)
     starts_sentence[np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))] = True
     starts_sentence[words.hashes.offsets] = True
-    return np.flatnonzero(starts_sentence)
+    return starts_sentence
 
 
 def _ordered_hashes(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:

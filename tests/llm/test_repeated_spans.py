@@ -45,6 +45,25 @@ def test_passages_go_in_full_and_stock_phrases_stay(spark, chance):
     assert_rows(found.drop("removed_chars"), enumerate(rest for _, rest in cases))
 
 
+def test_a_passage_is_found_anywhere_in_text_without_punctuation(spark, chance):
+    passages = [prose(chance, 50) for _ in range(40)]
+    around = [[prose(chance, chance.randrange(1, 60)) for _ in range(2)] for _ in range(120)]
+    texts = [f"{before} {passages[n % 40]} {after}" for n, (before, after) in enumerate(around)]
+    found = remove_repeated_spans(documents(spark, enumerate(texts)))
+    rests = [row.text for row in sorted(found.collect())]
+
+    assert rests[:40] == texts[:40]
+    for rest, (before, after) in zip(rests[40:], around[40:]):
+        assert rest.startswith(before) and rest.endswith(after)
+        assert len(rest[len(before) : -len(after)].split()) < 2 * SentenceRuns().phrase_words
+
+
+def test_a_short_stretch_within_long_sentences_stays(spark, chance):
+    stretch = prose(chance, 29)
+    rows = [(n, f"{prose(chance, n)} {stretch} {prose(chance, 20)}.") for n in range(1, 30)]
+    assert_rows(remove_repeated_spans(documents(spark, rows)).drop("removed_chars"), rows)
+
+
 def test_odd_rows_keep_their_other_columns(spark, chance):
     passage, long = sentences(chance, 9, 9, 9), sentences(chance, *[10] * 20_000)
     cases = [
