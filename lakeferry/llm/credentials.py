@@ -42,7 +42,8 @@ class Detector:
     """A pattern, valid both in Python and RE2, whose leftmost matches are candidates.
 
     A match counts if its group `value`, or all of it where there is none, has a length within
-    `lengths` and contains each of `needs`.
+    `lengths` and contains each of `needs`. A `bare` pattern knows a value only by its looks. It
+    yields to weak matches of other parts, lest a long link count as both endpoint and secret.
     """
 
     kind: str
@@ -51,6 +52,7 @@ class Detector:
     strong: bool = False
     lengths: range = range(1, 2**31)
     needs: tuple[str, ...] = ()
+    bare: bool = False
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         for match in re.finditer(self.pattern, text, re.ASCII):
@@ -69,15 +71,39 @@ _USER_NAMES = r"\b(?:\w{0,32}_)?(?:user(?:_?name|_?id)?|login|uid|(?:account|cli
 _HOST_NAMES = r"\b(?:\w{0,32}_)?(?:host(?:name)?|server|endpoint)"
 _MIXED_SIGNS = ("[a-z]", "[A-Z]", "[0-9]")
 _URL_START = r"\b[a-z][a-z0-9+]{1,15}://"
+_URL_SIGNATURE = r"[?&](?i:sig|signature|x-amz-signature|key|auth)=[\w%+/=-]{16,}"
+_AUTHORIZATION = _assignment("authorization", r"(?i:basic|bearer)\x20+[\w+/.=~-]{8,}")
+# The published token formats of GitHub, GitLab, Slack, Stripe and Google.
+_ISSUED_TOKENS = (
+    r"gh[opsru]_[A-Za-z0-9]{36,}",
+    r"github_pat_\w{22,}",
+    r"glpat-[\w-]{20,}",
+    r"xox[abprs]-[0-9][A-Za-z0-9-]{16,}",
+    r"[rs]k_live_[A-Za-z0-9]{16,}",
+    r"AIza[\w-]{35}",
+)
+# Header, claims and signature are checked after the match, so that no scan has to back up.
+_WEB_TOKEN, _THREE_SECTIONS = r"\beyJ[\w-]{8,}(?:\.[\w-]+)*", r"^[\w-]+\.eyJ[\w-]+\.[\w-]"
+# A PEM block, also one that is cut off or whose line breaks are escaped, as in JSON.
+_KEY_LABEL, _KEY_BREAK = "[A-Z ]{0,16}PRIVATE KEY-----", r"(?:\s|\\[nr])+"
+_PRIVATE_KEY = (
+    rf"-----BEGIN {_KEY_LABEL}(?:{_KEY_BREAK}[A-Za-z0-9+/=]{{32,}})+"
+    rf"(?:{_KEY_BREAK}(?:[A-Za-z0-9+/=]+{_KEY_BREAK})?-----END {_KEY_LABEL})?"
+)
 
 DETECTORS = (
     Detector("assign", SECRET, _assignment(_SECRET_NAMES), strong=True, lengths=range(8, 2**31)),
     Detector("access", IDENTIFIER, r"AKIA[A-Z0-9]{12,}", strong=True),
     Detector("hex", SECRET, r"[0-9a-f]{32,}", strong=True),
     Detector("url_password", SECRET, _URL_START + r"[^\s:/@]+:[^\s/@]+@", strong=True),
+    Detector("issued_token", SECRET, rf"\b(?:{'|'.join(_ISSUED_TOKENS)})", strong=True),
+    Detector("web_token", SECRET, _WEB_TOKEN, strong=True, needs=(_THREE_SECTIONS,)),
+    Detector("private_key", SECRET, _PRIVATE_KEY, strong=True),
+    Detector("authorization", SECRET, _AUTHORIZATION),
+    Detector("url_signature", SECRET, _URL_SIGNATURE),
     Detector("short_secret", SECRET, _assignment(_SECRET_NAMES), lengths=range(3, 8)),
     Detector("passphrase", SECRET, _assignment(_PASS_NAMES, r"""[^\s"';,]+""")),
-    Detector("key_material", SECRET, r"[A-Za-z0-9+/]{32,}={0,2}", needs=_MIXED_SIGNS),
+    Detector("key_material", SECRET, r"[A-Za-z0-9+/]{32,}={0,2}", needs=_MIXED_SIGNS, bare=True),
     Detector("user", IDENTIFIER, _assignment(_USER_NAMES, r"[A-Za-z0-9_.@-]+")),
     Detector("url", ENDPOINT, _URL_START + r"""[^\s"'<>]*[^\s"'<>.,;)]"""),
     Detector("host", ENDPOINT, _assignment(_HOST_NAMES, r"[A-Za-z0-9_.-]+(?::[0-9]{2,5})?")),
@@ -110,8 +136,7 @@ def _candidates(text: ColumnOrName, detectors: Sequence[Detector]) -> Column:
         breaks = [match.start() for match in _SCOPE_BREAK.finditer(text)]
         return [
             (detector.kind, detector.part, detector.strong, bisect_right(breaks, start), start, end)
-            for detector in detectors
-            for start, end in detector.spans(text)
+            for detector, start, end in _matches(text, detectors)
         ]
 
     def locate_all(texts: pa.Array) -> pa.Array:
@@ -122,6 +147,17 @@ def _candidates(text: ColumnOrName, detectors: Sequence[Detector]) -> Column:
     return text_function(locate_all, from_arrow_type(pa.list_(_CANDIDATE)).simpleString())(text)
 
 
+def _matches(text: str, detectors: Sequence[Detector]) -> list[tuple[Detector, int, int]]:
+    """All matches but the bare ones that overlap a weak match of another part."""
+    found = [(detector, *span) for detector in detectors for span in detector.spans(text)]
+    claimed = {part: bytearray(len(text)) for part in {d.part for d, _, _ in found if d.bare}}
+    for part, by_others in claimed.items():
+        for detector, start, end in found:
+            if detector.part != part and not detector.strong:
+                by_others[start:end] = b"\1" * (end - start)
+    return [(d, *span) for d, *span in found if not d.bare or claimed[d.part].find(1, *span) < 0]
+
+
 def _near_complement(weak: DataFrame, candidates: DataFrame, reach: int) -> DataFrame:
     """An interval semi-join on bins of `reach` code points, each of which holds few candidates."""
 
