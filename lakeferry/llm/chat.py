@@ -45,6 +45,10 @@ class WindowBudget:
         if not 0 <= self.history_turns < self.segment_turns:
             raise ValueError("a segment must be longer than the history")
 
+    def segment(self, turn: Column) -> Column:
+        """The segment of a turn number. Null turns have the last one."""
+        return F.coalesce(floor_div(turn.cast("bigint"), self.segment_turns), F.lit(2**63 - 1))
+
 
 def escape(text: ColumnOrName) -> Column:
     r"""Disarm control strings: `<|` becomes `<\|`, `<\|` becomes `<\\|`, and so on."""
@@ -95,13 +99,12 @@ def chat_windows(turns: DataFrame, budget: WindowBudget = WindowBudget()) -> Dat
 
 def _in_segments(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     """Each turn in its `segment`, and `borrowed` copies in later ones that may repeat it."""
-    number = F.col("turn").cast("bigint")
     turns = turns.select(
         "conv_id",
-        number.alias("turn"),
+        F.col("turn").cast("bigint").alias("turn"),
         text_or_empty("role").alias("role"),
         text_or_empty("text").alias("text"),
-        F.coalesce(floor_div(number, budget.segment_turns), F.lit(2**63 - 1)).alias("home"),
+        budget.segment(F.col("turn")).alias("home"),
     )
     is_system = F.col("role") == "system"
     ends_segment = F.pmod(-1 - F.col("turn"), budget.segment_turns) < budget.history_turns
