@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import let
+from lakeferry.llm import streets
 from lakeferry.llm.names import FEMALE_TITLES, MALE_TITLES, NEUTRAL_TITLES, SCRIPTS, Script
 
 _DIGITS = "0123456789"
@@ -72,22 +73,39 @@ def _by_script(text: Column, make: Callable[[Script], Column]) -> Column:
     return F.coalesce(*(F.when(text.rlike(rf"^\p{{Is{s.name}}}"), make(s)) for s in SCRIPTS))
 
 
-def _invent_email(address: Column, dice: Dice) -> Column:
-    """Letters of the same script for letters and digits for digits, up to the top-level domain."""
+def _lookalike(character: Column, place: Column, dice: Dice, digits: str = _DIGITS) -> Column:
+    """A small letter of the same script for a letter, a digit for a digit, and else no change."""
 
-    def replace(character: Column, place: Column) -> Column:
-        def letter(script: Script) -> Column:
-            vowel = F.when(place % 2 == 1, dice.pick(script.vowels, place))
-            return vowel.otherwise(dice.pick(script.consonants, place))
+    def letter(script: Script) -> Column:
+        vowel = F.when(place % 2 == 1, dice.pick(script.vowels, place))
+        return vowel.otherwise(dice.pick(script.consonants, place))
 
-        digit = F.when(character.between("0", "9"), dice.pick(_DIGITS, place))
-        return F.coalesce(digit, _by_script(character, letter), character)
+    digit = F.when(character.between("0", "9"), dice.pick(digits, place))
+    return F.coalesce(digit, _by_script(character, letter), character)
+
+
+def _stretched(value: Column, dice: Dice) -> Column:
+    return F.concat(F.repeat(F.left(value, F.lit(1)), dice.growth), value)
 
-    body = F.concat(F.repeat(F.left(address, F.lit(1)), dice.growth), address)
-    replaced = F.transform(_characters(F.regexp_replace(body, r"[^.]+$", "")), replace)
+
+def _invent_email(address: Column, dice: Dice) -> Column:
+    """Other letters and digits, up to the top-level domain."""
+    body = _characters(F.regexp_replace(_stretched(address, dice), r"[^.]+$", ""))
+    replaced = F.transform(body, lambda character, place: _lookalike(character, place, dice))
     return F.concat(F.array_join(replaced, ""), F.substring_index(address, ".", -1))
 
 
+def _invent_street(address: Column, dice: Dice) -> Column:
+    """Another name and house number, around the same word for the kind of street."""
+
+    def replace(piece: Column, place: Column) -> Column:
+        invented = _lookalike(piece, place, dice, _DIGITS[1:])
+        return F.when(F.length(piece) == 1, invented).otherwise(piece)
+
+    pieces = F.regexp_extract_all(_stretched(address, dice), F.lit(f"{_STREET_WORD}|."), 0)
+    return F.array_join(F.transform(pieces, replace), "")
+
+
 def _in_same_case(mention: Column, surrogate: Column) -> Column:
     def recase(old: Column, new: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
@@ -106,6 +124,22 @@ def _invent_ip(address: Column, dice: Dice) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), octet), ".")
 
 
+def _invent_hex_groups(address: Column, dice: Dice) -> Column:
+    """Digits for digits and letters for letters, after the group that tells the address type."""
+
+    def replace(character: Column, place: Column) -> Column:
+        digit = F.when(character.between("0", "9"), dice.pick(_DIGITS, place))
+        return digit.when(character != ":", dice.pick("abcdef", place)).otherwise(character)
+
+    groups = F.split(F.concat(address, F.repeat(F.lit("0"), dice.growth)), ":", 2)
+    replaced = F.array_join(F.transform(_characters(groups[1]), replace), "")
+    return F.concat_ws(":", groups[0], replaced)
+
+
+def _write_mac(mention: Column, surrogate: Column) -> Column:
+    return _in_same_case(mention, F.replace(surrogate, F.lit(":"), mention.substr(3, 1)))
+
+
 def _luhn_sum(digits: Column) -> Column:
     def weigh(digit: Column, place: Column) -> Column:
         doubled = F.translate(digit, _DIGITS, "0246813579")
@@ -203,6 +237,30 @@ def _invent_family_name(name: Column, dice: Dice) -> Column:
     return _invented_name(name, make)
 
 
+def _any_of(*lists: str) -> str:
+    return f"(?:{'|'.join(' '.join(lists).split())})"
+
+
+_NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
+_STREET_NAME = rf"(?:{_any_of(streets.PARTICLES)} ){{0,2}}{_NAME_WORD}(?: {_NAME_WORD})?"
+_HOUSE = "[1-9][0-9]{0,4}+[a-dA-D]?"
+_STREET = "|".join(
+    [
+        rf"{_HOUSE} (?:{_NAME_WORD} ){{1,3}}{_any_of(streets.AFTER_NAME)}",
+        rf"{_HOUSE},? {_any_of(streets.AFTER_NUMBER)} {_STREET_NAME}",
+        rf"{_any_of(streets.BEFORE_NAME)} {_STREET_NAME},? {_HOUSE}",
+        rf"\p{{Lu}}\p{{Ll}}++(?<={_any_of(streets.ENDING_NAME)}) {_HOUSE}",
+    ]
+)
+_OWN_WORDS = streets.AFTER_NAME, streets.AFTER_NUMBER, streets.BEFORE_NAME, streets.PARTICLES
+_STREET_WORD = rf"(?:(?<!\S){_any_of(*_OWN_WORDS).lower()}|{_any_of(streets.ENDING_NAME)})(?!\S)"
+_GROUP, _BYTE = r"\p{XDigit}{1,4}+", r"\p{XDigit}{2}"
+# Global, link-local and private addresses, in full or with their zeros left out.
+_IPV6 = (
+    rf"(?:[23]\p{{XDigit}}{{3}}|(?i:fe80|fd{_BYTE}))"
+    rf"(?:(?::{_GROUP}){{7}}|(?::{_GROUP}){{0,5}}:(?::{_GROUP}){{1,6}})"
+)
+_MAC = rf"(?<![:-]{_BYTE}[:-]){_BYTE}(?:(?::{_BYTE}){{5}}|(?:-{_BYTE}){{5}})(?![:-]{_BYTE})"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _EMAIL = rf"[{_SIGN}][{_SIGN}._%+-]{{0,63}}+@(?:[{_SIGN}-]++\.){{1,8}}[{_SIGN}&&[^0-9]]{{2,}}+"
 _IP = rf"(?:{_OCTET}\.){{3}}{_OCTET}"
@@ -228,6 +286,14 @@ def _number(pattern: str) -> str:
 ENTITY_KINDS = (
     EntityKind("email", _invent_email, _EMAIL, F.lower, _in_same_case),
     EntityKind("ip", _invent_ip, _number(_IP)),
+    EntityKind("ipv6", _invent_hex_groups, _IPV6, F.lower, _in_same_case),
+    EntityKind(
+        "mac",
+        _invent_hex_groups,
+        _MAC,
+        lambda mention: F.translate(F.lower(mention), "-", ":"),
+        _write_mac,
+    ),
     EntityKind("card", _invent_card, _number(_CARD), _card_number, _in_layout),
     EntityKind("iban", _invent_iban, _IBAN, _signs_of, _in_layout),
     EntityKind(
@@ -244,21 +310,17 @@ ENTITY_KINDS = (
         lambda mention: _signs_of(_national_part(mention)),
         _write_phone,
     ),
+    EntityKind("street", _invent_street, f"(?![a-z])(?:{_STREET})", F.lower, _in_same_case),
     EntityKind("female_name", _given_name_inventor("female")),
     EntityKind("male_name", _given_name_inventor("male")),
     EntityKind("surname", _invent_family_name),
 )
 
 
-def _any_of(*lists: str) -> str:
-    return f"(?:{'|'.join(' '.join(lists).split())})"
-
-
 _FEMALE = _any_of(*(script.female_names for script in SCRIPTS))
 _MALE = _any_of(*(script.male_names for script in SCRIPTS))
 _TITLE = _any_of(FEMALE_TITLES, MALE_TITLES, NEUTRAL_TITLES)
 _TITLES = rf"(?:{_TITLE}\.? ){{1,3}}+"
-_NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
 _GIVEN_NAMES = rf"(?:(?:{_FEMALE}|{_MALE}) ){{1,3}}(?:\p{{Lu}}\. )?(?:(?:de|van|von) )?"
 _PATTERNS = "|".join(kind.pattern for kind in ENTITY_KINDS if kind.pattern)
 

@@ -118,3 +118,27 @@ def test_odd_rows_keep_their_other_columns(spark, new):
     expected = [(n, text, *["mine"] * len(CLASHING), count) for n, _, text, count in cases]
     assert_rows(replace_personal_data(docs, KEY), expected)
     assert replaced(spark, []) == []
+
+
+def test_street_and_device_addresses_keep_their_form_and_their_identity(spark):
+    # All addresses are made up for the test.
+    forms = {
+        "12b Old Mill Road": r"[1-9]{2}[a-z] [A-Z][a-z]{2} [A-Z][a-z]{3} Road",
+        "7, rue du Moulin": r"[1-9], rue du [A-Z][a-z]{5}",
+        "Calle del Molino 30": r"Calle del [A-Z][a-z]{5} [1-9]{2}",
+        "Mühlenstraße 5": r"[A-Z][a-z]{5}straße [1-9]",
+        "2001:db8::8a2e:7": r"2001:[a-f]{2}\d::\d[a-f]\d[a-f]:\d",
+        "FE80:0:0:0:1:2:3:AB": r"FE80(:\d){6}:[A-F]{2}",
+        "02:1a:2b:3c:4d:5e": r"02(:\d[a-f]){5}",
+        "02-1A-2B-3C-4D-5E": r"02(-\d[A-F]){5}",
+    }
+    harmless = ["feed::add", "12:30:45", "Mill Road", "3 Red Stones", ":".join(["1a"] * 16)]
+    texts = [f"At {mention}, yes: {mention}." for mention in [*forms, *harmless]]
+    rows = replace_personal_data(documents(spark, enumerate(texts)), "key").collect()
+    results = [row.text for row in sorted(rows)]
+
+    surrogates = [re.fullmatch(r"At (.+), yes: \1\.", text)[1] for text in results]
+    for (mention, form), surrogate in zip(forms.items(), surrogates):
+        assert re.fullmatch(form, surrogate) and surrogate != mention
+    assert surrogates[7] == surrogates[6].upper().replace(":", "-")
+    assert surrogates[len(forms) :] == harmless
