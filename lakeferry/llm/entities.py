@@ -329,9 +329,11 @@ PERSON = (
     rf"(?![a-z]){_WORD_START}(?=\pL++\.? \p{{Lu}})"
     rf"(?:(?:{_TITLES})?{_GIVEN_NAMES}|{_TITLES}(?:{_NAME_WORD} )?){_NAME_WORD}{_WORD_END}"
 )
-MENTION = f"{_WORD_START}(?:{_PATTERNS}){_WORD_END}"
+# Most words are all small letters. One scan rules those out before any kind's pattern is tried.
+_MENTION_START = rf"(?<![a-z])(?![a-zß-ÿ]*+[.,]?+\s)(?<![{_SIGN}])"
+MENTION = f"{_MENTION_START}(?:{_PATTERNS}){_WORD_END}"
 # In a text that names a person, any capitalised word may refer to that person again.
-MENTION_OR_NAME = f"{_WORD_START}(?:{_PATTERNS}|{_NAME_WORD}){_WORD_END}"
+MENTION_OR_NAME = f"{_MENTION_START}(?:{_PATTERNS}|{_NAME_WORD}){_WORD_END}"
 
 
 def name_words(person: Column) -> Column:
