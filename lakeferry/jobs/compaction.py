@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from posixpath import basename, dirname
+from threading import Semaphore
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +12,15 @@ from pyspark.sql.types import StructType
 from lakeferry.functions.clock import instant, utc_now
 from lakeferry.functions.columns import floor_div
 from lakeferry.functions.text import EXACT_TIMESTAMPS
-from lakeferry.operators.frames import local_frame
 from lakeferry.operators.raw import FILE_ID, ROW_NO
-from lakeferry.parallel import Outcomes, for_each_table
+from lakeferry.parallel import Outcomes, for_each_table, in_parallel
 from lakeferry.plans.lake import compaction_batches, is_readable, undersized, upkeep_files
 from lakeferry.plans.loads import unloaded_files
 from lakeferry.schemas import SCHEMAS
-from lakeferry.settings import FILESIZE_MB
+from lakeferry.settings import BATCHES_AT_ONCE, FILESIZE_MB
 from lakeferry.sinks.files import file_system
 from lakeferry.sinks.folder import COMPACTION, LakeFolder, published_name
-from lakeferry.sinks.scratch import materialize, temporary_scratch
+from lakeferry.sinks.scratch import Routed, temporary_scratch
 from lakeferry.sinks.warehouse import Warehouse
 from lakeferry.sources.lake import Lake, TableReader
 from lakeferry.sources.parquet_lake import ParquetLake
@@ -55,7 +55,7 @@ def compact_lake(
         chosen = lake.with_footers(files if rewrite_all else undersized(files, filesize_mb))
         planned = compaction_batches(chosen.where(is_readable()), filesize_mb)
         saves_files = F.col("files_now") > F.col("target.file_count")
-        return _rewrite(lake, materialize(planned.where(saves_files | rewrite_all)))
+        return _rewrite(lake, Routed(planned.where(saves_files | rewrite_all), "batch"))
 
 
 def compact_folder(
@@ -70,46 +70,51 @@ def compact_folder(
     compact_lake(lake, filesize_mb, basename(path), warehouse=warehouse).or_raise()
 
 
-def _rewrite(lake: Lake, files: DataFrame) -> Outcomes:
+def _rewrite(lake: Lake, plan: Routed) -> Outcomes:
+    """Batches share no file, so those of one large folder needn't wait for each other."""
+    targets = plan.all().select("folder", "batch", "target.file_count", "target.rows_per_file")
     batches = defaultdict(list)
-    for folder, batch in sorted(files.select("folder", "batch").distinct().collect()):
-        batches[folder].append(batch)
-    reader = lake.reader(files, "batch")
+    for target in sorted(targets.distinct().collect()):
+        batches[target.folder].append(target)
+    reader, slots = lake.reader(plan.all(), "batch"), Semaphore(BATCHES_AT_ONCE)
 
     def compact(name: str) -> int:
         folder = lake.folder(name)
-        return sum(_rewrite_batch(folder, reader, files, batch) for batch in batches[name])
+
+        def rewrite(target: Row) -> int:
+            with slots:
+                return _rewrite_batch(folder, reader, plan.of(target.batch), target)
+
+        folder.finish(COMPACTION)
+        return sum(in_parallel(rewrite, batches[name], BATCHES_AT_ONCE))
 
     return for_each_table(compact, batches)
 
 
-def _rewrite_batch(folder: LakeFolder, reader: TableReader, files: DataFrame, batch: str) -> int:
+def _rewrite_batch(folder: LakeFolder, reader: TableReader, files: DataFrame, target: Row) -> int:
     """Swap one batch, whose bounded list of files is all that is collected or broadcast."""
-    files = files.where(F.col("batch") == batch)
-    entries = files.select("file_id", "file_name", "stored", "target").collect()
 
-    def describe(label: str) -> str:
+    def describe(label: str) -> DataFrame:
         stored = F.col("target").withField("label", F.lit(label))
         stored = stored.withField("compacted_at", instant(utc_now())).alias("stored")
         record = F.struct(*StructType.fromDDL(SCHEMAS["lake_files"]).names, stored)
-        lines = files.select(F.to_json(record, EXACT_TIMESTAMPS)).collect()
-        return "\n".join(line for (line,) in lines)
+        return files.select(F.to_json(record, EXACT_TIMESTAMPS))
 
-    folder.publish(
-        _in_target_files(reader.source_rows(batch), entries),
+    entries = files.select("file_name", "stored").collect()
+    folder.swap_in(
+        _in_target_files(reader.source_rows(target.batch), files, target),
         COMPACTION,
-        replacing=[name for entry in entries for name in _stored_names(entry)],
-        expected_rows=reader.row_count(batch),
+        replacing=[name for entry in entries for name in _stored_names(*entry)],
+        expected_rows=reader.row_count(target.batch),
         describe=describe,
     )
-    return entries[0].target.file_count
+    return target.file_count
 
 
-def _in_target_files(rows: DataFrame, entries: list[Row]) -> DataFrame:
+def _in_target_files(rows: DataFrame, files: DataFrame, target: Row) -> DataFrame:
     """One partition per new file, with every row at the place that the plan has recorded for it."""
-    starts = [(entry.file_id, entry.target.first_row) for entry in entries]
-    starts = local_frame(rows.sparkSession, starts, f"{FILE_ID} bigint, first_row bigint")
-    target, position = entries[0].target, F.col("first_row") + F.col(ROW_NO) - 1
+    starts = files.select(F.col("file_id").alias(FILE_ID), "target.first_row")
+    position = F.col("first_row") + F.col(ROW_NO) - 1
     return (
         rows.select(F.struct("*").alias("row"), FILE_ID, ROW_NO)
         .join(F.broadcast(starts), FILE_ID)
@@ -120,9 +125,9 @@ def _in_target_files(rows: DataFrame, entries: list[Row]) -> DataFrame:
     )
 
 
-def _stored_names(entry: Row) -> list[str]:
+def _stored_names(file_name: str, stored: Row | None) -> list[str]:
     """The files to replace for an entry. Those of an earlier batch are named by its first entry."""
-    if entry.stored is None:
-        return [entry.file_name]
-    count = entry.stored.file_count if entry.stored["index"] == 0 else 0
-    return [published_name(entry.stored.label, index) for index in range(count)]
+    if stored is None:
+        return [file_name]
+    count = stored.file_count if stored["index"] == 0 else 0
+    return [published_name(stored.label, index) for index in range(count)]

@@ -218,6 +218,20 @@ def test_listing_a_folder_takes_any_name_and_skips_hidden_ones(spark, tmp_path):
     assert file_system(spark, str(tmp_path)).names(str(tmp_path)) == ["a,b", "c d", "{e}"]
 
 
+@pytest.mark.parametrize("folder", ["plain", "a b,c", "{a,b}[0]*", "a\\b", "10:30", "a?b#c:d"])
+def test_looking_up_names_takes_them_literally(spark, tmp_path, folder):
+    present = ["a", "a,b", "c d", "{e}", "f[0]", "g\\h", "10:30", "_i", "größe", "j%20+(k)$^|#"]
+    absent = ["b", "*", "?", "e", "f0", "11:30", "(", "a.parquet"]
+    path = tmp_path / folder
+    files = file_system(spark, str(tmp_path))
+    assert files.existing(f"file:{path}", present) == []
+    path.mkdir()
+    for name in [*present, "other"]:
+        (path / name).touch()
+    for names, found in ((absent + present, present), (["a"], ["a"]), (["b"], []), ([], [])):
+        assert files.existing(f"file:{path}", names) == found
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_failing_table_does_not_stop_the_others():
     outcomes = for_each_table(int, ["1", "two", "3"])

@@ -2,6 +2,8 @@
 
 import random
 from datetime import UTC, timedelta
+from threading import Barrier
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -25,7 +27,7 @@ from lakeferry.reports.storage import replaced_files
 from lakeferry.sinks.files import FileSystem
 from lakeferry.sinks.raw_table import RawColumn
 from lakeferry.sinks.scratch import materialize
-from lakeferry.sinks.table import Table
+from lakeferry.sinks.table import Table, verify_count
 from lakeferry.sinks.warehouse import Warehouse
 from lakeferry.sources.exported_lake import ExportedLake
 from lakeferry.sources.lake import UnreadableFiles
@@ -157,6 +159,56 @@ class TestCompaction:
         assert_rows(warehouse.scan("T", ["id"]), [("1",), ("2",), ("3",)])
 
 
+class TestCompactingManyFiles:
+    FILES = 1200
+
+    @pytest.fixture
+    def exported(self, spark, tmp_path):
+        numbers = range(self.FILES)
+        files = [(n, f"lake/t/{n}.parquet", 10, NOW, [("id", "bigint")], 1) for n in numbers]
+        rows = frame(spark, "lake_rows", [(n, 1, "I", NOW, n, []) for n in numbers])
+        return ExportedLake(frame(spark, "lake_files", files), rows.repartition(4), str(tmp_path))
+
+    def test_replaced_files_are_not_looked_up_one_by_one(self, exported):
+        folder, present = exported.folder("t"), {"0.parquet", "700.parquet", "999.parquet"}
+        local_path(folder.path).mkdir()
+        for name in present:
+            (local_path(folder.path) / name).touch()
+        counted = patch.object(FileSystem, "exists", autospec=True, side_effect=FileSystem.exists)
+        with counted as exists:
+            assert compact_lake(exported).or_raise() == {"t": 1}
+        assert exists.call_count < 50
+        assert {path.name for path in local_path(folder.archive).rglob("*.parquet")} == present
+        assert_rows(folder.read().select("id"), [(n,) for n in range(self.FILES)])
+        assert exported.with_storage(exported.listing()).where("stored IS NULL").isEmpty()
+
+    def test_a_group_is_not_scattered_over_a_file_per_task(self, exported):
+        files = exported.listing().withColumn("group", F.expr("string(file_id % 3)"))
+        rows = exported.reader(files, "group").source_rows("0")
+        assert_rows(rows.groupBy(F.input_file_name()).count().select("count"), [(self.FILES // 3,)])
+
+    def test_batches_run_side_by_side_and_a_rerun_finishes_them(self, lake, monkeypatch):
+        both_staged = Barrier(2, timeout=20)
+
+        def verify_together(*arguments):
+            both_staged.wait()
+            verify_count(*arguments)
+
+        monkeypatch.setattr("lakeferry.settings.FILES_AT_ONCE", 2)
+        monkeypatch.setattr("lakeferry.sinks.folder.verify_count", verify_together)
+        for number in range(4):
+            land(lake, f"t/old{number}", "id int", [(number,)])
+        folder, rows = lake.folder("t"), [(number,) for number in range(4)]
+        with stopped_at(FileSystem, "move", lambda _, source, _target: "/t/old" in source):
+            compact_lake(lake).or_raise()
+        assert len(list(local_path(folder.staging).iterdir())) == 2
+        assert_rows(folder.read(), rows)
+
+        assert compact_lake(lake).or_raise() == {}
+        assert len(folder.file_names()) == 2 and not list(local_path(folder.staging).iterdir())
+        assert_rows(lake.read("t"), rows)
+
+
 class TestBackfill:
     def test_tables_are_replaced_unless_denied_or_failing(self, spark, lake, warehouse):
         for name in ("USERS", "IMAGES", "BROKEN"):
