Stop rereading responses while delivering entities

Symptom: nightly_entity_ingest read 18 rows for each response, and every further entity cost another pass over all bodies.
Evidence: On 271,561 responses, the eleven conversions read 2,681,657 rows. Each of the twelve appends then counted its rows, and read them again to sample ranges before it wrote them.
Fix: Split the responses by entity in one pass that sorts nothing. Count all partitions in one job and cut the write ranges from those counts. Gather the errors once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1160 -> 1114 s, shuffle 1.02 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 1.47 GB, longest task 31 -> 35 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 4277 -> 3683 s, shuffle 6.12 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 25.35 -> 8.44 GB, longest task 73 -> 71 s, peak JVM execution memory of a task 239 -> 206 MB; with hot keys, at 1 GB of input CPU 1220 -> 1035 s, shuffle 1.02 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 1.47 GB, longest task 39 -> 30 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -12,8 +12,14 @@ from lakeferry.operators import conversion
 from lakeferry.operators.frames import empty_frame, union_all
 from lakeferry.parallel import Outcomes, for_each_table
 from lakeferry.sinks.files import file_system, path_segment, unglobbed, unique_name
-from lakeferry.sinks.partitioned import DAILY, ErrorOutput, PartitionedOutput, with_date_parts
-from lakeferry.sinks.scratch import materialize, temporary_scratch, unmarked_writer
+from lakeferry.sinks.partitioned import (
+    DAILY,
+    ErrorOutput,
+    PartitionedOutput,
+    Touched,
+    with_date_parts,
+)
+from lakeferry.sinks.scratch import materialize, split_by, temporary_scratch, unmarked_writer
 from lakeferry.sinks.table import verify_count
 
 # The one column of an entity table that is neither declared nor a partition.
@@ -23,6 +29,8 @@ OUTPUT, ERRORS = "output", "errors"
 _VERIFIED, _REPLACED = "_verified", "_replaced"
 # In a table's folder, the columns that it has beyond the declared ones.
 _ADDED_COLUMNS = "_added_columns.json"
+# With a file open for each entity, a task splits responses without sorting their bodies.
+_OPEN_FILES = 64
 
 _RESPONSE_COLUMNS = {
     RESPONSE_ID: "bigint",
@@ -62,10 +70,9 @@ class EntityStore:
         """Deliver the responses of all declared entities, or of one, and quarantine the rest."""
         wanted = responses.where(F.col("entity").isin(self.entities(entity)))
         with temporary_scratch(self.spark):
-            outcomes = for_each_table(partial(self._deliver_entity, wanted), _entities_of(wanted))
-            if outcomes.succeeded:
-                self._write_errors(union_all(list(outcomes.succeeded.values())))
-        return Outcomes(dict.fromkeys(outcomes.succeeded), outcomes.failed)
+            converted = self._convert_all(wanted.select(*_RESPONSE_COLUMNS))
+            written = self._write_all(converted.succeeded) if converted.succeeded else Outcomes()
+        return Outcomes(dict.fromkeys(written.succeeded), converted.failed | written.failed)
 
     def quarantine(self, responses: DataFrame, error_type: str | None = None) -> None:
         """Store only what can't be delivered, or one type of it, for undeclared entities too."""
@@ -134,11 +141,39 @@ class EntityStore:
     def _dated(self, responses: DataFrame) -> DataFrame:
         return with_date_parts(responses.select(*_RESPONSE_COLUMNS), "received_at", self.date_parts)
 
-    def _deliver_entity(self, responses: DataFrame, entity: str) -> DataFrame:
+    def _write_all(self, converted: Mapping[str, DataFrame]) -> Outcomes:
+        """Append each entity's records, and the errors of those that succeed, from one count."""
+        places = [rows.select(RESPONSE_ID, *self._errors.parts) for rows in converted.values()]
+        in_tables, in_errors = {entity: {} for entity in converted}, {}
+        for values, share in self._errors.touched_by(union_all(places)).items():
+            *date, error_type, entity = values
+            if error_type:
+                in_errors[values] = share
+            else:
+                in_tables[entity][tuple(date)] = share
+
+        def deliver(entity: str) -> DataFrame:
+            return self._deliver_entity(converted[entity], entity, in_tables[entity])
+
+        outcomes = for_each_table(deliver, converted)
+        if outcomes.succeeded and in_errors:
+            # Were they left a union, Spark would join each entity's errors to all stored keys.
+            errors = materialize(union_all(list(outcomes.succeeded.values())))
+            self._write_errors(errors, None if outcomes.failed else in_errors)
+        return outcomes
+
+    def _deliver_entity(self, converted: DataFrame, entity: str, touched: Touched) -> DataFrame:
         """Append an entity's fitting documents to its table, and return its other responses."""
-        converted = self._convert(responses, entity)
-        self._write_records(entity, converted.where(F.isnull("error_type")))
-        return converted.where(F.isnotnull("error_type")).drop("record")
+        self._write_records(entity, converted.where(F.isnull("error_type")), touched)
+        return converted.where(F.isnotnull("error_type")).drop("record", "faults")
+
+    def _convert_all(self, responses: DataFrame) -> Outcomes:
+        """The typed records of each entity, from two passes over the bodies at most."""
+        entities = _entities_of(responses)
+        if len(entities) <= 2:
+            return for_each_table(partial(self._convert, responses), entities)
+        with split_by(responses, "entity", entities, _OPEN_FILES) as own:
+            return for_each_table(lambda entity: self._convert(own[entity], entity), entities)
 
     def _convert(self, responses: DataFrame, entity: str) -> DataFrame:
         """One entity's typed records. Only the bodies that go to the error output are kept."""
@@ -146,18 +181,21 @@ class EntityStore:
         body = F.when(F.isnotnull("error_type"), F.col("body"))
         return materialize(conversion.convert(own, self.columns(entity)).withColumn("body", body))
 
-    def _write_records(self, entity: str, converted: DataFrame) -> None:
+    def _write_records(
+        self, entity: str, converted: DataFrame, touched: Touched | None = None
+    ) -> None:
         names, carried = self.stored_names(self.columns(entity)), [RESPONSE_ID, *self.date_parts]
         self._table(entity).append_new(
             converted.select("record", *carried),
             lambda rows: rows.select(F.inline(F.array("record")), *carried).toDF(*names, *carried),
+            touched,
         )
 
-    def _write_errors(self, failed: DataFrame) -> None:
+    def _write_errors(self, failed: DataFrame, touched: Touched | None = None) -> None:
         dated = (F.concat(F.lit(f"{part}="), part) for part in self.date_parts)
         folder = F.concat_ws("/", F.lit(ERRORS), "entity", *dated, "error_type", F.lit(""))
         rows = failed.withColumn("folder", folder).select(*_ERROR_COLUMNS, *self.date_parts)
-        self._errors.append_new(rows)
+        self._errors.append_new(rows, touched=touched)
 
     def _table(self, entity: str) -> PartitionedOutput:
         return PartitionedOutput(self.spark, self._path(entity), self.date_parts, [RESPONSE_ID])

@@ -9,6 +9,7 @@ decides where the cuts fall: every row is processed, and results are exact for a
 first unless it is a plain scan.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -86,6 +87,14 @@ def _with_neighbour(
     )
 
 
+def range_number(rows: DataFrame, order: Order, cuts: Sequence[tuple]) -> Column:
+    """How many of the sorted `cuts`, each with a value per `order` column, a row has reached."""
+    place = F.struct(*order)
+    schema = rows.select(place).schema[0].dataType
+    listed = json.dumps([dict(zip(schema.names, cut)) for cut in cuts], default=str)
+    return _count_up_to(F.from_json(F.lit(listed), ArrayType(schema)), len(cuts), place)
+
+
 class _Cuts(NamedTuple):
     """Whether a row's key is cut, and a number that never falls along such a key's order."""
 

@@ -1,8 +1,9 @@
 """A Spark session with the settings that suit the library."""
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -31,3 +32,16 @@ def task_count(spark: SparkSession) -> int:
     """The number of tasks that this session spreads a large shuffle over."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def with_setting(rows: DataFrame, name: str, value: str) -> DataFrame:
+    """`rows` in a session that differs in one setting, so that other threads' jobs keep theirs."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for setting in (spark.conf.getAll | {name: value}).items() - own.conf.getAll.items():
+        own.conf.set(*setting)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

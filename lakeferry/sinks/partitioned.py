@@ -7,13 +7,17 @@ a write that stopped halfway: the rerun adds just the rows that are missing.
 
 import math
 import secrets
-from collections.abc import Callable, Iterable, Sequence
+from bisect import bisect_right
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import accumulate
 from posixpath import dirname
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeferry.operators.ordered import range_number
 from lakeferry.parallel import in_parallel
 from lakeferry.session import task_count
 from lakeferry.sinks.files import file_system, path_segment, unglobbed
@@ -29,6 +33,18 @@ _ROWS_PER_TASK = 50_000
 _WORK_FOLDER = "mapreduce.job.application.attempt.id"
 
 
+class Share(NamedTuple):
+    """How many rows a write has for one partition, and the range of their first key."""
+
+    rows: int
+    least: Any
+    greatest: Any
+
+
+# The share of each partition that a write has rows for, by the partition's values.
+Touched = Mapping[tuple, Share]
+
+
 def with_date_parts(rows: DataFrame, timestamp: str, parts: Sequence[str] = DAILY) -> DataFrame:
     """Add the zero-padded `parts` of a timestamp column as text columns."""
     digits = {part: 4 if part == "year" else 2 for part in parts}
@@ -47,36 +63,58 @@ class PartitionedOutput:
         self.keys = list(keys)
         self._files = file_system(spark, path)
 
+    def touched_by(self, rows: DataFrame) -> Touched:
+        """The partitions that `rows` fall in."""
+        key = self.keys[0]
+        found = rows.groupBy(*self.parts).agg(F.count("*"), F.min(key), F.max(key)).collect()
+        return {row[:-3]: Share(*row[-3:]) for row in found}
+
     def append_new(
-        self, rows: DataFrame, convert: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        rows: DataFrame,
+        convert: Callable[[DataFrame], DataFrame] | None = None,
+        touched: Touched | None = None,
     ) -> None:
         """Append one row for each key that is not stored yet.
 
-        `rows` is scanned more than once. `convert` gives them their stored form, last of all.
+        `rows` is scanned twice, or once if the caller knows which partitions are `touched`.
+        `convert` gives them their stored form, last of all.
         """
-        touched = {row[:-1]: row[-1] for row in rows.groupBy(*self.parts).count().collect()}
+        touched = self.touched_by(rows) if touched is None else touched
         if not touched:
             return
         if self._files.exists(self.path):
             rows = rows.join(self._stored_keys(rows, touched), self.keys, "left_anti")
         # Ranges give a small partition one file, and spread a large one over many tasks.
-        work = max(len(touched) / _PARTITIONS_PER_TASK, sum(touched.values()) / _ROWS_PER_TASK)
+        total = sum(share.rows for share in touched.values())
+        work = max(len(touched) / _PARTITIONS_PER_TASK, total / _ROWS_PER_TASK)
         tasks = min(math.ceil(work), task_count(self.spark))
+        rows = rows.withColumn("_range", self._range_of(rows, touched, tasks))
         # Copies meet in the same range, so dropping them needs no shuffle of its own.
-        place = [*self.parts, *self.keys]
-        rows = rows.repartitionByRange(tasks, *place).dropDuplicates(place)
+        place = [*self.parts, *self.keys, "_range"]
+        rows = rows.repartitionById(tasks, "_range").dropDuplicates(place).drop("_range")
         self._write(convert(rows) if convert else rows)
 
     def read(self, schema: str | StructType) -> DataFrame:
         """The stored rows. Declaring the partition columns as text keeps their zero padding."""
         return self.spark.read.schema(schema).parquet(*self._existing([self.path]))
 
-    def _stored_keys(self, rows: DataFrame, partitions: Iterable[Sequence]) -> DataFrame:
+    def _range_of(self, rows: DataFrame, touched: Touched, ranges: int) -> Column:
+        """Which of some equally large `ranges` a row falls in, by partition and hash of its key.
+
+        The counts say where to cut. `repartitionByRange` would read all rows again to sample them.
+        """
+        fraction = F.pmod(F.xxhash64(*self.keys), F.lit(2**32)) / 2**32
+        return range_number(rows, [*self.parts, fraction], list(_even_cuts(touched, ranges)))
+
+    def _stored_keys(self, rows: DataFrame, touched: Touched) -> DataFrame:
         """The stored keys that `rows` might repeat. Files are sorted, so a range skips most."""
-        folders = self._existing([self._folder(values) for values in partitions])
+        folders = self._existing([self._folder(values) for values in touched])
         stored = self.spark.read.schema(rows.select(*self.keys).schema).parquet(*folders)
-        key = F.col(self.keys[0])
-        return stored.where(key.between(*rows.agg(F.min(key), F.max(key)).first()))
+        keyed = [share for share in touched.values() if share.least is not None]
+        least = min((share.least for share in keyed), default=None)
+        greatest = max((share.greatest for share in keyed), default=None)
+        return stored.where(F.col(self.keys[0]).between(least, greatest))
 
     def _existing(self, folders: Sequence[str]) -> list[str]:
         return [unglobbed(folder) for folder in folders if self._files.exists(folder)]
@@ -122,3 +160,14 @@ class ErrorOutput(PartitionedOutput):
         else:
             self._files.make_folder(dirname(target))
             self._files.move(staged, target)
+
+
+def _even_cuts(touched: Touched, ranges: int) -> Iterator[tuple]:
+    """Where each range but the first begins: a partition's values, and a fraction of its rows."""
+    # Nulls come first, as they do in Spark.
+    in_order = sorted(touched, key=lambda values: [(value is not None, value) for value in values])
+    ends = list(accumulate(touched[values].rows for values in in_order))
+    for number in range(1, ranges):
+        start = number * ends[-1] // ranges
+        index = bisect_right(ends, start)
+        yield *in_order[index], 1 - (ends[index] - start) / touched[in_order[index]].rows

@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -11,6 +11,7 @@ from tempfile import TemporaryDirectory
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.session import with_setting
 from lakeferry.sinks.files import file_system, unglobbed, unique_name
 
 _temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
@@ -66,6 +67,33 @@ class Routed:
         return self._stored.where(in_folder & (F.col(self._by) == value)).drop("_route")
 
 
+@contextmanager
+def split_by(
+    rows: DataFrame, by: str, values: Sequence[str], open_files: int = 0
+) -> Iterator[dict[str, DataFrame]]:
+    """The rows of each of a few `values`, stored in one pass and removed when the block ends.
+
+    Unlike with `Routed`, joins know the size of each part. A task sorts its rows to write them,
+    unless it may keep more `open_files` than there are values.
+    """
+    spark = rows.sparkSession
+    wanted = F.lit(list(values)).cast("array<string>")
+    numbered = rows.withColumn("_part", F.array_position(wanted, F.col(by)))
+    if open_files:
+        setting = "spark.sql.maxConcurrentOutputFileWriters"
+        numbered = with_setting(numbered, setting, str(open_files))
+    files = file_system(spark, root := _shared_root(spark))
+
+    def read(part: str) -> DataFrame:
+        paths = [unglobbed(part)] if files.exists(part) else []
+        return spark.read.schema(rows.schema).parquet(*paths)
+
+    with files.temporary_folder(root, "split") as folder:
+        if values:
+            unmarked_writer(numbered).parquet(folder, "append", "_part")
+        yield {value: read(f"{folder}/_part={number}") for number, value in enumerate(values, 1)}
+
+
 def in_chunks(rows: DataFrame, size: int) -> Iterator[DataFrame]:
     """All of the stored `rows`, in parts of about `size` or fewer; no part if there is no row."""
     count = math.ceil(rows.count() / size)

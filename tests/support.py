@@ -2,8 +2,10 @@
 
 import math
 import os
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -111,6 +113,36 @@ def stopped_at(owner: type, method: str, when=lambda *_: True) -> Iterator[None]
     assert "Stopped" in f"{failure.value!r} {failure.value} {failure.value.__cause__!r}"
 
 
+@dataclass
+class Work:
+    """The rows that tasks read from files and shuffled, and the most memory that a stage took."""
+
+    rows_read: int = 0
+    rows_shuffled: int = 0
+    peak_memory: int = 0
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Work]:
+    """The work of the block's jobs, filled in when it ends."""
+    context, tag, work = spark.sparkContext, uuid.uuid4().hex, Work()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    for number in {number for job in jobs for number in job.stageIds}:
+        # Skipped stages are the first that a long session forgets.
+        if context.statusTracker().getStageInfo(number):
+            stage = engine.statusStore().lastStageAttempt(number)
+            work.rows_read += stage.inputRecords()
+            work.rows_shuffled += stage.shuffleWriteRecords()
+            work.peak_memory = max(work.peak_memory, stage.peakExecutionMemory())
+
+
 def run_sql(folder: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables in `folder`."""
     with duckdb.connect() as connection:

@@ -3,6 +3,7 @@
 import json
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from itertools import cycle
 from queue import Queue
 from threading import Event
 from unittest.mock import patch
@@ -17,8 +18,9 @@ from lakeferry.parallel import Outcomes
 from lakeferry.reports.records import proposed_columns
 from lakeferry.sinks.files import FileSystem
 from lakeferry.sinks.partitioned import HOURLY
+from lakeferry.sinks.scratch import materialize
 from lakeferry.streaming.delivery import deliver_stream
-from tests.support import assert_rows, codecs, frame, stopped_at, write_parquet
+from tests.support import assert_rows, codecs, frame, measured, stopped_at, write_parquet
 
 SCHEMAS = {
     "invoice": {
@@ -30,6 +32,7 @@ SCHEMAS = {
     },
     "vendor": {"total": "boolean"},
 }
+MANY_SCHEMAS = {name: {"total": "int"} for name in ("a", "b", "c", "d", "e", "f/g")}
 # This reading doesn't exist on clocks in New York.
 ARRIVAL = datetime(2024, 3, 10, 2, 30)
 
@@ -76,6 +79,13 @@ def deliver(store, responses, entity=None):
     store.deliver(frame(store.spark, "api_responses", responses), entity).or_raise()
 
 
+def mixed_responses(spark, count, body):
+    """One file in which the entities of `MANY_SCHEMAS` take turns and every seventh call failed."""
+    statuses, entities = cycle([500, *[200] * 6]), cycle(MANY_SCHEMAS)
+    rows = [response(number, body, next(statuses), next(entities)) for number in range(count)]
+    return materialize(frame(spark, "api_responses", rows).coalesce(1))
+
+
 def assert_all_delivered(store):
     assert_rows(store.read("invoice"), INVOICES)
     assert_rows(store.read("vendor"), [(True, 7, "2024", "03", "05")])
@@ -92,6 +102,38 @@ def test_each_response_goes_to_its_table_or_error_folder_once(spark, tmp_path, s
     assert codecs(tmp_path / "output/vendor/year=2024/month=03/day=05") == {"SNAPPY"}
 
 
+def test_delivery_does_not_read_all_responses_for_each_entity(spark, tmp_path):
+    store = EntityStore(spark, str(tmp_path), MANY_SCHEMAS)
+    responses = mixed_responses(spark, 84, {})
+    with measured(spark) as work:
+        store.deliver(responses).or_raise()
+    assert 84 <= work.rows_read <= 7 * 84
+    assert [store.read(entity).count() for entity in MANY_SCHEMAS] == [12] * 6
+    assert store.read_errors().count() == 12
+
+
+def test_odd_responses_and_a_failing_entity_leave_the_other_deliveries_whole(spark, tmp_path):
+    store = EntityStore(spark, str(tmp_path), MANY_SCHEMAS | {"broken": {"total": "date"}})
+    responses = [
+        response(1, {"total": 1}, entity="a"),
+        response(None, {"total": 2}, entity="a"),
+        response(3, {"total": 3}, entity="f/g", received_at=None),
+        response(4, None, entity="b"),
+        response(5, "", entity="b"),
+        response(6, {}, entity=None),
+        response(7, {}, entity="broken"),
+    ]
+    assert store.deliver(frame(spark, "api_responses", [])) == Outcomes()
+    outcomes = store.deliver(frame(spark, "api_responses", responses * 2))
+
+    assert (list(outcomes.succeeded), list(outcomes.failed)) == (["a", "b", "f/g"], ["broken"])
+    assert_rows(store.read("a").select("total", "response_id"), [(1, 1), (2, None)])
+    assert_rows(store.read("f/g"), [(3, 3, None, None, None)])
+    assert not (tmp_path / "output/b").exists()
+    errors = store.read_errors().select("response_id", "error_type", "body")
+    assert_rows(errors, [(4, "malformed", None), (5, "malformed", "")])
+
+
 @pytest.mark.usefixtures("zone_with_summer_time")
 def test_hourly_partitions(spark, tmp_path):
     store = EntityStore(spark, str(tmp_path), SCHEMAS, HOURLY)

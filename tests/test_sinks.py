@@ -2,13 +2,14 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lakeferry.parallel import TablesFailed, for_each_table
 from lakeferry.sinks.files import FileSystem, file_system
 from lakeferry.sinks.partitioned import PartitionedOutput
-from lakeferry.sinks.scratch import Routed, materialize, scratch_folder, temporary_scratch
+from lakeferry.sinks.scratch import Routed, materialize, scratch_folder, split_by, temporary_scratch
 from lakeferry.sinks.table import (
     Batch,
     ConcurrentWrite,
@@ -18,7 +19,7 @@ from lakeferry.sinks.table import (
     key_buckets,
 )
 from tests.lake_files import land
-from tests.support import assert_rows, frame, local_path, stopped_at, write_parquet
+from tests.support import assert_rows, frame, local_path, measured, stopped_at, write_parquet
 
 
 def numbers(spark, *values):
@@ -186,6 +187,27 @@ class TestPartitionedOutput:
         output.append_new(frame(spark, self.SCHEMA, [(2, "02"), (3, "02"), (4, "03")]))
         assert_rows(output.read(self.SCHEMA), [(1, "01"), (2, "02"), (3, "02"), (4, "03")])
 
+    def test_a_large_partition_is_spread_evenly_without_a_scan_to_sample_it(self, spark, output):
+        values = [(n, f"{n:02}" if n < 16 else "07") for n in range(2000)]
+        rows = materialize(frame(spark, self.SCHEMA, values * 2).withColumn("body", F.lit("text")))
+        with measured(spark) as work:
+            output.append_new(rows)
+        assert work.rows_read == 2 * 4000 and work.rows_shuffled < 4000 + 2000
+        assert_rows(output.read(self.SCHEMA), values)
+
+        paths = Path(output.path).glob("day=07/*.parquet")
+        files = [pq.ParquetFile(path).read()["id"].to_pylist() for path in paths]
+        assert len(files) == 4 and all(400 < len(ids) < 600 and ids == sorted(ids) for ids in files)
+
+    def test_null_keys_and_partitions_are_kept(self, spark, output):
+        values = [(None, "01"), *((n, None) for n in range(10, 40))]
+        values += [(n, f"{n:02}") for n in range(2, 10)]
+        output.append_new(frame(spark, self.SCHEMA, values * 2))
+        # A null key equals no stored one.
+        output.append_new(frame(spark, self.SCHEMA, [(None, "01"), (2, "02")]))
+        output.append_new(frame(spark, self.SCHEMA, [(None, "03")]))
+        assert_rows(output.read(self.SCHEMA), [*values, (None, "01"), (None, "03")])
+
     def test_tasks_of_a_killed_write_are_not_published_later(self, spark, output):
         finished_task = Path(output.path) / "_temporary/0/task_202403160000_0001_m_000000"
         write_parquet(finished_task / "day=01/part-00000.parquet", "id int", [(1,)])
@@ -211,6 +233,17 @@ class TestScratch:
         routed = Routed(frame(spark, "n int, name string", enumerate(names)), "name")
         assert [values_of(routed.of(name)) for name in names] == [[n] for n in range(len(names))]
 
+    def test_a_split_reads_once_without_sorting_and_leaves_nothing_behind(self, spark):
+        names = ["a", "A", "", "a/b=c"]
+        rows = materialize(frame(spark, "n int, name string", enumerate([*names, None, "other"])))
+        settings, wanted = spark.conf.getAll, [*names, "absent"]
+        with measured(spark) as work, split_by(rows, "name", wanted, open_files=8) as parts:
+            assert [values_of(part) for part in parts.values()] == [[0], [1], [2], [3], []]
+            files = [local_path(path) for path in parts["a"].inputFiles()]
+            assert spark.conf.getAll == settings
+        assert (work.rows_read, work.peak_memory) == (6 + 4, 0)
+        assert files and not any(path.exists() for path in files)
+
 
 def test_listing_a_folder_takes_any_name_and_skips_hidden_ones(spark, tmp_path):
     for name in ("a,b", "c d", "{e}", "_hidden", ".hidden"):
