Follow up failed calls without rereading all calls

Symptom: extract_and_deliver went back to all fetched calls whenever it needed the few that had failed.
Evidence: Storing errors, planning retries and finding last failures scanned the first calls five times. The five retries stayed a union, so Spark repeated each join per attempt, and the last query's plan held 61 scans of intermediate files.
Fix: Store each chunk's failed calls, its retries and the given-up calls once, and let the later steps read those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3173 -> 2099 s, shuffle 3.15 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 13.12 -> 4.95 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 659 -> 659 MB; at 6 GB of input CPU 8315 -> 6556 s, shuffle 19.76 -> 20.45 GB, spill 0.00 -> 0.00 GB, read 77.49 -> 28.73 GB, longest task 57 -> 65 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 1 GB of input CPU 2726 -> 2284 s, shuffle 2.53 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 10.62 -> 4.40 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 1723 -> 659 MB.

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
 from time import sleep
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,13 +116,16 @@ def extract(
     requests = listed.join(earlier, _LISTED, "left_anti")
     requests = materialize(requests.withColumn("url", plan.record_url(service.base_url)))
 
-    first_calls = stored.commit_chunks(requests, service, partial(_fetch, service, attempt=0))
-    to_retry = first_calls.where(~succeeded() & (retries > 0)).select(*requests.columns)
-    retry = partial(fetch_with_retries, service, retries=retries, alert=None, first_attempt=1)
-    calls = first_calls.unionByName(stored.commit_chunks(to_retry, service, retry))
+    def retry(chunk: DataFrame) -> DataFrame:
+        # Were they left a union, Spark would join each attempt's calls to all stored keys.
+        return materialize(fetch_with_retries(service, chunk, retries, alert=None, first_attempt=1))
 
-    failed = calls.where(~succeeded())
-    given_up = failed.where(F.col("attempt") == retries)
+    first = stored.commit_chunks(requests, service, partial(_fetch, service, attempt=0))
+    to_retry = first.failed.where(F.lit(retries > 0)).select(*requests.columns)
+    later = stored.commit_chunks(to_retry, service, retry)
+    calls, failed = first.calls.unionByName(later.calls), first.failed.unionByName(later.failed)
+
+    given_up = materialize((later if retries else first).failed.where(F.col("attempt") == retries))
     if not given_up.isEmpty():
         stored.give_up(given_up.select(*requests.columns))
         alert(given_up)
@@ -182,6 +186,13 @@ def _fetch(service: Service, requests: DataFrame, attempt: int) -> DataFrame:
     return materialize(service.fetch(requests, attempt))
 
 
+class _Committed(NamedTuple):
+    """Calls that were stored, and a copy of the failed ones that spares a scan of them all."""
+
+    calls: DataFrame
+    failed: DataFrame
+
+
 class _CallLog:
     """The outputs of extractions, by the date of their run."""
 
@@ -206,20 +217,21 @@ class _CallLog:
 
     def commit_chunks(
         self, requests: DataFrame, service: Service, fetch: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
+    ) -> _Committed:
         """Fetch, store and pass on one chunk after another; returns all their calls."""
-        chunks = [empty_frame(self._spark, _CALLS)]
+        nothing, was_answered = empty_frame(self._spark, _CALLS), F.isnotnull("response_id")
+        chunks, failures = [nothing], [nothing]
         for chunk in in_chunks(requests, service.chunk_size):
             chunks.append(calls := fetch(chunk))
-            answered = calls.where(F.isnotnull("response_id"))
+            failures.append(failed := materialize(calls.where(~succeeded())))
             outputs = {
                 self._fetched: calls.where(succeeded()),
-                self._errors: with_error_envelopes(answered),
+                self._errors: with_error_envelopes(failed.where(was_answered)),
             }
             in_parallel(lambda entry: entry[0].append_new(entry[1]), outputs.items())
             if self._pass_on:
-                self._pass_on(answered)
-        return union_all(chunks)
+                self._pass_on(calls.where(was_answered))
+        return _Committed(union_all(chunks), union_all(failures))
 
     def give_up(self, requests: DataFrame) -> None:
         self._given_up.append_new(requests)

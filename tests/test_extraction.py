@@ -25,7 +25,15 @@ from lakeferry.queries.expected import expected_sql
 from lakeferry.sources import http
 from lakeferry.sources.oauth import Credentials
 from lakeferry.sources.service import RecordedService
-from tests.support import NOW, assert_matches_sql, assert_rows, frame, stopped_at, write_parquet
+from tests.support import (
+    NOW,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    measured,
+    stopped_at,
+    write_parquet,
+)
 
 URL = "https://erp.example/record/v1"
 RUN_DATE = date(2024, 3, 1)
@@ -87,6 +95,35 @@ def test_failures_are_retried_five_times_and_only_the_rest_is_reported(spark, tm
     assert_rows(errors, [("1", "No", 5), ("2", "No", 6), ("3", None, 6)])
 
 
+def test_a_few_failures_are_followed_up_without_rereading_all_calls(spark, tmp_path):
+    service = service_with(spark, 500, lambda record, _attempt: 200 if record % 50 else 500)
+    with measured(spark) as work:
+        run = extract_entity(service, "invoice", RUN_DATE, "1", str(tmp_path), retries=2)
+        assert outcome_of(run) == (500, 490, 10, "partial")
+    assert 500 <= work.rows_read <= 8 * 500
+
+
+@pytest.mark.parametrize("retries", [0, 2])
+def test_repeated_null_and_missing_answers_give_one_row_per_record(spark, tmp_path, retries):
+    items = [{"id": record} for record in ("a", "a", None, "b", "c", "d")]
+    listing = json.dumps({"totalResults": len(items), "items": items})
+    pages = [(1, offset, "invoice", RUN_DATE, "1", NOW, 200, listing) for offset in (-1, 0)]
+    calls = [("a", 0, 200), ("b", 0, None), ("b", 2, 200), ("c", 0, 500), (None, 0, 200)]
+    answers = [
+        (number, 1, "invoice", record, "u", attempt, NOW, NOW, status, None)
+        for number, (record, attempt, status) in enumerate(calls)
+    ]
+    recorded = frame(spark, "api_pages", pages * 2), frame(spark, "api_responses", answers * 2)
+    service = RecordedService(*recorded, URL)
+    run = extract_entity(service, "invoice", RUN_DATE, "1", str(tmp_path), retries=retries)
+
+    late = ("b", 2, "fetched") if retries else ("b", 1, "failed")
+    expected = [("a", 0, "fetched"), late, ("c", 3, "failed"), ("d", None, "missing")]
+    assert_rows(run.records.select("record_id", "response_id", "outcome"), expected)
+    given_up = spark.read.parquet(f"{tmp_path}/given_up").select("record_id")
+    assert_rows(given_up, [row[:1] for row in expected if row[2] != "fetched"])
+
+
 def test_a_daily_run_sends_its_filter_and_can_be_repeated(spark, tmp_path):
     window = 'lastModifiedDate ON_OR_AFTER "29/02/2024" AND lastModifiedDate BEFORE "01/03/2024"'
     service, output, alerts = service_with(spark, 2, query=window), str(tmp_path), []
