@@ -1,6 +1,7 @@
 """Give entity tables the fields that their declarations dropped, from the stored responses."""
 
-from functools import partial
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,16 @@ from lakeferry.jobs.catalog import recrawl
 from lakeferry.jobs.delivery import RESPONSE_ID, EntityStore
 from lakeferry.operators.calls import succeeded
 from lakeferry.operators.conversion import undeclared_members
+from lakeferry.operators.frames import union_all, union_tables
 from lakeferry.parallel import Outcomes, for_each_table
-from lakeferry.sinks.scratch import materialize, temporary_scratch
+from lakeferry.sinks.scratch import materialize, split_by, temporary_scratch
+
+
+class _Table(NamedTuple):
+    """An entity's table before it is widened."""
+
+    rows: DataFrame
+    columns: Mapping[str, str]
 
 
 def widen_entities(
@@ -21,25 +30,51 @@ def widen_entities(
     A table without such keys isn't rewritten. One with a row whose body is no longer among
     `responses` fails and stays as it is, as that row's new values would be unknown.
     """
+    entities = store.entities(entity)
+    opened = for_each_table(lambda name: _Table(store.read(name), store.columns(name)), entities)
     with temporary_scratch(store.spark):
-        outcomes = for_each_table(partial(_widen, store, responses), store.entities(entity))
+        extras = materialize(_extras(responses, opened.succeeded))
+        outcomes = _widen_all(store, opened.succeeded, extras)
     recrawl(store.spark, store.output, database).or_raise()
-    return outcomes
+    return Outcomes(outcomes.succeeded, opened.failed | outcomes.failed)
+
+
+def _widen_all(store: EntityStore, tables: Mapping[str, _Table], extras: DataFrame) -> Outcomes:
+    keys = extras.select("entity", F.explode(F.map_keys("extras"))).distinct().collect()
+    growing = sorted({entity for entity, _ in keys})
+    with split_by(extras, "entity", growing, open_files=len(growing) + 1) as own:
 
+        def widen(entity: str) -> list[str]:
+            if added := sorted(key for owner, key in keys if owner == entity):
+                _widen(store, entity, tables[entity], own[entity], added)
+            return added
 
-def _widen(store: EntityStore, responses: DataFrame, entity: str) -> list[str]:
-    rows, columns = store.read(entity), store.columns(entity)
-    extras = materialize(
-        responses.where(succeeded() & (F.col("entity") == entity))
-        .select(RESPONSE_ID, undeclared_members(F.col("body"), columns).alias("extras"))
-        .join(rows.select(RESPONSE_ID), RESPONSE_ID, "left_semi")
-        .dropDuplicates([RESPONSE_ID])
+        return for_each_table(widen, tables)
+
+
+def _extras(responses: DataFrame, tables: Mapping[str, _Table]) -> DataFrame:
+    """The undeclared members of each row of the tables that has a body, from one pass over them."""
+    spark, ids = responses.sparkSession, f"entity string, {RESPONSE_ID} bigint"
+    delivered = union_tables(spark, lambda name: tables[name].rows, tables, ids)
+    schemas = {name: table.columns for name, table in tables.items()}
+    members = undeclared_members(F.col("body"), F.col("entity"), schemas)
+    is_wanted = succeeded() & F.col("entity").isin(list(tables)) & F.isnotnull(RESPONSE_ID)
+    parsed = responses.where(is_wanted).select("entity", RESPONSE_ID, members.alias("extras"))
+    # One aggregation drops both the copies of a response and those that were never delivered.
+    return (
+        union_all([parsed, delivered.withColumn("in_table", F.lit(True))])
+        .groupBy("entity", RESPONSE_ID)
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("extras", "in_table")))
+        .where(F.col("in_table") & F.isnotnull("extras"))
+        .drop("in_table")
     )
-    keys = extras.select(F.explode(F.map_keys("extras"))).distinct()
-    if added := sorted(row[0] for row in keys.collect()):
-        names = store.stored_names([*columns, *added])[len(columns) :]
-        values = (F.col("extras")[key].alias(name) for key, name in zip(added, names))
-        boxed = rows.select(RESPONSE_ID, F.struct("*").alias("row"))
-        widened = boxed.join(extras, RESPONSE_ID).select("row.*", *values)
-        store.replace(entity, widened, dict.fromkeys(added, "string"))
-    return added
+
+
+def _widen(
+    store: EntityStore, entity: str, table: _Table, extras: DataFrame, added: list[str]
+) -> None:
+    names = store.stored_names([*table.columns, *added])[len(table.columns) :]
+    values = (F.col("extras")[key].alias(name) for key, name in zip(added, names))
+    boxed = table.rows.select(RESPONSE_ID, F.struct("*").alias("row"))
+    widened = boxed.join(extras, RESPONSE_ID).select("row.*", *values)
+    store.replace(entity, widened, dict.fromkeys(added, "string"))

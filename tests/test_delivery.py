@@ -219,6 +219,42 @@ def test_widening_fills_past_rows_once_and_holds_for_later_ones(spark, tmp_path,
     assert "note" in spark.table("widened.vendor").columns
 
 
+def test_widening_does_not_read_all_responses_for_each_entity(spark, tmp_path):
+    store = EntityStore(spark, str(tmp_path), MANY_SCHEMAS)
+    responses = mixed_responses(spark, 84, {"Note": "x"})
+    store.deliver(responses).or_raise()
+    with measured(spark) as work:
+        added = widen_entities(store, responses, "widened_at_once").or_raise()
+    assert added == dict.fromkeys(MANY_SCHEMAS, ["note"])
+    assert 84 <= work.rows_read <= 7 * 84
+
+
+def test_only_the_bodies_of_its_own_rows_widen_a_table(spark, tmp_path, store):
+    delivered = [
+        response(1, {"memo": "declared here"}),
+        response(None, {"without_id": 1}),
+        response(2, {"total": "misfit", "of_misfit": 1}),
+        response(3, {"of_failure": 1}, status=500),
+        response(4, None),
+        response(5, {"of_nobody": 1}, entity=None),
+        response(1, {"Memo": "but not here"}, entity="vendor"),
+        response(2, {}, entity="vendor"),
+    ]
+    deliver(store, delivered)
+    responses = frame(spark, "api_responses", [*delivered, response(6, {"pending": 1})] * 2)
+    added = widen_entities(store, responses, "widened_apart").or_raise()
+    assert added == {"invoice": [], "vendor": ["memo"]}
+    memos = store.read("vendor").select("response_id", "memo")
+    assert_rows(memos, [(1, "but not here"), (2, None)])
+
+
+@pytest.mark.parametrize("schemas", [{}, SCHEMAS], ids=["no entities", "no rows"])
+def test_widening_an_empty_store_adds_nothing(spark, tmp_path, schemas):
+    store = EntityStore(spark, str(tmp_path), schemas)
+    added = widen_entities(store, frame(spark, "api_responses", RESPONSES), "widened_empty")
+    assert added.or_raise() == dict.fromkeys(schemas, [])
+
+
 def test_a_crawl_finds_new_columns_and_partitions_and_deletes_no_file(spark, tmp_path, store):
     deliver(store, RESPONSES, "vendor")
     recrawl(spark, store.output, "crawled").or_raise()
